@@ -69,9 +69,10 @@ def _is_covered(waits: Waits) -> Column:
 
 
 def judged_orders(feed: DataFrame, wait_ms: int = DEFAULT_WAITS.app_ms) -> DataFrame:
-    """Each order with `paid_ms`, its id's first payment from then on, and whether it is `unpaid`."""
+    """Each order with the times of its id's next and previous payments, and whether it is `unpaid`."""
     payment_time = F.when(F.col("side") == PAY, F.col("ts_ms"))
-    scanned = scan(usable(feed), ["order_id"], TURN, paid_ms=min_after(payment_time))
+    nearest = {"paid_ms": min_after(payment_time), "last_paid_ms": max_before(payment_time)}
+    scanned = scan(usable(feed), ["order_id"], TURN, **nearest)
     unpaid = F.coalesce(F.col("paid_ms") > F.col("ts_ms") + wait_ms, F.lit(True))
     return scanned.where(F.col("side") == APP).withColumn("unpaid", unpaid)
 

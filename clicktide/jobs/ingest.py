@@ -81,11 +81,12 @@ def ingest_click_messages(
     quarantine = job.sink("quarantine", f"{verdict}, payload string, received_ms bigint")
 
     def route(batch: MicroBatch) -> None:
-        clicks.put(batch.rows.where(F.col("verdict") == OK), batch.number)
-        quarantine.put(batch.rows.where(F.col("verdict") != OK), batch.number)
+        parsed = materialize(parse_click_messages(batch.rows))
+        clicks.put(parsed.where(F.col("verdict") == OK), batch.number)
+        quarantine.put(parsed.where(F.col("verdict") != OK), batch.number)
 
     messages = first_sightings(job.read(CLICK_MESSAGES, source), ["msg_id"], "received_ms", remember_ms)
-    job.each_batch(parse_click_messages(messages), "messages", route, mode="update")
+    job.each_batch(messages, "messages", route, mode="update")
     job.run()
     return stack(clicks.read(), quarantine.read().select("msg_id", "verdict"))
 

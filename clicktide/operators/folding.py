@@ -44,7 +44,7 @@ def window_reduce(
     needed = dict.fromkeys([*groups, *order, value])
     values = windows.assign(rows, time).select(*needed, F.lit(1).cast("bigint").alias("count"))
     if associative and (timeline := Timeline(values, groups, order)).hot_keys:
-        sliced = values.withColumn(SLICE, timeline.slice_number())
+        sliced = timeline.with_slice(values)
         values, order = _fold_groups(sliced, [*groups, SLICE], order, value, rule, True), [SLICE]
     folded = _fold_groups(values, groups, order, value, rule, associative)
     return folded.select("start_ms", windows.end(), *keys, "count", value)

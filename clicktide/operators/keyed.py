@@ -105,7 +105,7 @@ class _Passes:
         )
 
     def run(self) -> Progress:
-        sliced = stack(self._rows, self._saved).withColumn(SLICE, self._timeline.slice_number())
+        sliced = self._timeline.with_slice(stack(self._rows, self._saved))
         output = self._one_pass(sliced.withColumn(_CHAIN, F.col(SLICE)))
         if self._task.continued:
             output = self._settle(sliced, materialize(output))
@@ -159,8 +159,8 @@ class _Passes:
             .select(*self._keys, *_SAVED, (F.col(SLICE) + 1).alias(SLICE))
             .where(int_table(chain_of, SLICE) == F.col(SLICE))
         )
-        chained = stack(sliced, handed_over).withColumn(_CHAIN, int_table(chain_of, SLICE))
-        return chained.where(F.col(_CHAIN).isNotNull())
+        chain_if_any = F.explode(F.array_compact(F.array(int_table(chain_of, SLICE))))
+        return stack(sliced, handed_over).withColumn(_CHAIN, chain_if_any)
 
     def _end_digests(self, output: DataFrame) -> dict[int, str]:
         """A fingerprint of the state that each slice hands on; at most one per cut."""

@@ -141,26 +141,24 @@ class Timeline:
             self._cuts += cuts
             self._hot_hashes.append(key_hash)
 
-    def slice_number(self) -> Column:
-        """Each row's slice, found by binary search in the sorted cuts."""
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice number, found by binary search in the sorted cuts.
+
+        The search is one projection per step, which keeps it in generated code. Do not filter on
+        the result directly: Spark would push the filter down and nest all steps into it.
+        """
+        rows = rows.withColumn(SLICE, F.lit(0))
         if not self._cuts:
-            return F.lit(0)
+            return rows
         cuts = json_literal(f"[{','.join(self._cuts)}]", self._cut_type, **_EXACT_JSON)
-        position = F.struct(*self.keys, *self.order)
-        strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-
-        def try_stride(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        def if_own_key(passed: Column) -> Column:
-            own_key = passed > 0
-            for key in self.keys:
-                own_key &= F.get(cuts, passed - 1)[key].eqNullSafe(F.col(key))
-            return F.when(own_key, passed).otherwise(0)
-
-        search = F.aggregate(F.lit(strides), F.lit(0), try_stride, if_own_key)
-        return F.when(self._may_be_hot(), search).otherwise(0)
+        position, passed = F.struct(*self.keys, *self.order), F.col(SLICE)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            reached = F.get(cuts, passed + (2**bit - 1)) <= position
+            rows = rows.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
+        cut_is_of_own_key = passed > 0
+        for key in self.keys:
+            cut_is_of_own_key &= F.get(cuts, passed - 1)[key].eqNullSafe(F.col(key))
+        return rows.withColumn(SLICE, F.when(cut_is_of_own_key, passed).otherwise(0))
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to `rows`, which must have the keys and order columns."""
@@ -171,15 +169,12 @@ class Timeline:
             for name, fold in folds.items()
         ]
         return (
-            rows.withColumn(SLICE, self.slice_number())
+            self.with_slice(rows)
             .withColumns(self._within([*self.keys, SLICE], folds))
             .join(F.broadcast(self._from_other_slices(rows, folds)), SLICE, "left")
             .select(*rows.columns, *whole)
         )
 
-    def _may_be_hot(self) -> Column:
-        return _key_hash(self.keys).isin(self._hot_hashes)
-
     def _within(self, groups: Sequence[str], folds: dict[str, Fold]) -> dict[str, Column]:
         window = Window.partitionBy(*groups)
         return {name: fold.along(fold.value, window, self.order) for name, fold in folds.items()}
@@ -194,8 +189,8 @@ class Timeline:
             fold.along(F.col(name), same_key, [SLICE]).alias(f"_other_{name}")
             for name, fold in folds.items()
         ]
-        hot_slices = rows.where(self._may_be_hot()).groupBy(self.slice_number().alias(SLICE))
-        return hot_slices.agg(*totals).select(SLICE, *others)
+        hot_rows = rows.where(_key_hash(self.keys).isin(self._hot_hashes))
+        return self.with_slice(hot_rows).groupBy(SLICE).agg(*totals).select(SLICE, *others)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

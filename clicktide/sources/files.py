@@ -31,6 +31,9 @@ class SharedPath:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> SharedPath:
         self._fs.mkdirs(self._path)
         return self

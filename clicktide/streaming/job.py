@@ -26,16 +26,25 @@ from clicktide.streaming.event_time import with_event_time
 # The time of the row that signals the end of input. Less any disorder, it is past the end of time.
 END_MARKER_MS = 2 * END_OF_TIME_MS
 
-# Where the session has not chosen otherwise, state is kept on disk, so it need not fit in memory.
+# The settings below apply where the session has not chosen otherwise.
+_DEFAULTS = {
+    # Pieces of a session window are merged before the shuffle, which shrinks hot keys.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A micro-batch is cached for seconds only.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+# State is kept on disk, unless all the input that there will ever be is known to be this small.
+_MAX_INPUT_BYTES_FOR_HEAP_STATE = 16 * 2**20
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local disk, Spark's default way to rename a checkpoint file starts several processes.
-_PLAIN_RENAMES = {
+# On a local disk, Spark's default way to rename a checkpoint file starts several processes, and
+# Hadoop already keeps a checksum of every file.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
@@ -100,12 +109,14 @@ class StreamJob:
         self._restart = SharedPath(spark, restart)
         self._options = options
         self._end_folder = (self._restart / "end-of-input").make_folder()
+        self._sources: set[str] = set()
         self._writers: list[DataStreamWriter] = []
         if self._end_folder.names() and options.until is not Until.END_OF_INPUT:
             raise ValueError(f"the input of {restart} has ended; all further rows would be late")
 
     def read(self, feed: Feed, path: str) -> DataFrame:
         """A feed as a stream in which event time plays no part."""
+        self._sources.add(path)
         limit = self._options.max_files_per_trigger
         options = {"maxFilesPerTrigger": str(limit)} if limit else {}
         return feed.stream(self._spark, path, self._options.source_format, **options)
@@ -177,7 +188,7 @@ class StreamJob:
         def on_trigger(batch_rows: DataFrame, number: int) -> None:
             since_ms, until_ms = (self._watermark(name, n) for n in (number - 1, number))
             session = batch_rows.sparkSession
-            batch_rows.persist()
+            batch_rows = batch_rows.coalesce(2**31 - 1).persist()
             try:
                 # Counting runs every partition, which commits the state behind the rows.
                 if batch_rows.count() or until_ms > since_ms:
@@ -227,13 +238,22 @@ class StreamJob:
         entry = (self._restart / f"queries/{name}/offsets/{batch_number}").read_text()
         return min(END_OF_TIME_MS, json.loads(entry.splitlines()[1])["batchWatermarkMs"])
 
+    def _settings(self) -> dict[str, str]:
+        sources = [SharedPath(self._spark, path) for path in self._sources]
+        is_small = (
+            self._options.until is Until.END_OF_INPUT
+            and all(source.exists() for source in sources)
+            and sum(source.total_bytes() for source in sources) <= _MAX_INPUT_BYTES_FOR_HEAP_STATE
+        )
+        state = {} if is_small else _STATE_ON_DISK
+        return _DEFAULTS | state | (_LOCAL_DISK if self._restart.is_local() else {})
+
     def _run_queries(
         self, trigger: dict, is_done: Callable[[StreamingQuery], bool] = lambda query: False
     ) -> None:
-        defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if self._restart.is_local() else {})
         running: list[StreamingQuery] = []
         try:
-            with scoped_settings(self._spark, not_yet_set(self._spark, defaults)):
+            with scoped_settings(self._spark, not_yet_set(self._spark, self._settings())):
                 for writer in self._writers:
                     running.append(writer.trigger(**trigger).start())
             while running:

@@ -1,3 +1,3 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.brute_force", "tests.compare")

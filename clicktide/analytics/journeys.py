@@ -24,6 +24,7 @@ from clicktide.operators.ordered import (
     sum_before,
 )
 from clicktide.operators.ranking import rank
+from clicktide.sources.scratch import materialize
 
 # A longer pause between two clicks ends a visit.
 VISIT_GAP_MS = 30 * MINUTE
@@ -85,7 +86,7 @@ def sessions(clicks: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
 
 def transitions(clicks: DataFrame) -> DataFrame:
     """Per pair of paths: the `moves` between them, their share of all exits, and the mean stay."""
-    pairs = (
+    pairs = materialize(
         with_moves(clicks, page_path())
         .where(F.col("next_page").isNotNull())
         .groupBy(F.col("page").alias("from_path"), F.col("next_page").alias("to_path"))

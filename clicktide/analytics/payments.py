@@ -16,24 +16,26 @@ from pyspark.sql import functions as F
 from clicktide.analytics.reconciliation import (
     APP,
     DEFAULT_WAITS,
+    ENTRY_COLUMNS,
     PAY,
     TURN,
     Waits,
-    order_feed,
     usable,
 )
-from clicktide.functions.clock import MINUTE, SECOND, floor_to, utc_day
+from clicktide.functions.clock import END_OF_TIME_MS, MINUTE, SECOND, floor_to, utc_day
 from clicktide.operators.joins import interval_join, lookup, stack
 from clicktide.operators.keyed import Progress
 from clicktide.operators.ordered import count_before, max_before, min_after, scan
 from clicktide.operators.ranking import exact_percentiles
 from clicktide.operators.windows import Windows
+from clicktide.sources.schemas import empty_table
 from clicktide.sources.scratch import materialize
 
 APP_WAIT_CANDIDATES_MS = (SECOND, 5 * SECOND, 30 * SECOND, 5 * MINUTE)
 PAY_WAIT_CANDIDATES_MS = (0, SECOND, 5 * SECOND)
 DELAY_PERCENTS = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99}
 SUCCESS, REFUNDED = "success", "refunded"
+INTERVAL_CARRIED_COLUMNS = f"{ENTRY_COLUMNS}, status string, was_covered boolean"
 
 
 def with_nearest(feed: DataFrame) -> DataFrame:
@@ -59,11 +61,14 @@ def with_nearest(feed: DataFrame) -> DataFrame:
     )
 
 
+def _own_wait(waits: Waits) -> Column:
+    return F.when(F.col("side") == APP, waits.app_ms).otherwise(waits.pay_ms)
+
+
 def _is_covered(waits: Waits) -> Column:
     """For a row of `with_nearest`: whether it and a row of the other feed lie within their waits."""
-    is_order, time = F.col("side") == APP, F.col("ts_ms")
-    own_wait = F.when(is_order, waits.app_ms).otherwise(waits.pay_ms)
-    other_wait = F.when(is_order, waits.pay_ms).otherwise(waits.app_ms)
+    time, own_wait = F.col("ts_ms"), _own_wait(waits)
+    other_wait = waits.app_ms + waits.pay_ms - own_wait
     near = (F.col("later_ms") - time <= own_wait) | (time - F.col("earlier_ms") <= other_wait)
     return F.coalesce(near, F.lit(False))
 
@@ -87,30 +92,47 @@ def advance_payment_alerts(
     return Progress(unpaid.where(is_due), unpaid.where(~is_due))
 
 
-def interval_pairs(
-    orders: DataFrame, payments: DataFrame, waits: Waits = DEFAULT_WAITS
-) -> DataFrame:
+def interval_pairs(feed: DataFrame, waits: Waits = DEFAULT_WAITS) -> DataFrame:
     """Every order and payment of one id within the waits as 'matched', and the rows in no pair."""
+    nothing = empty_table(feed.sparkSession, INTERVAL_CARRIED_COLUMNS)
+    return advance_interval_pairs(feed, nothing, END_OF_TIME_MS, waits).results
+
+
+def advance_interval_pairs(
+    feed: DataFrame, waiting: DataFrame, until_ms: int, waits: Waits = DEFAULT_WAITS
+) -> Progress:
+    """`interval_pairs` in instalments. Rows whose wait has not ended by `until_ms` are carried."""
+    rows = stack(usable(feed), waiting)
+    is_order, was_covered = F.col("side") == APP, F.col("was_covered")
     order_fields = {"seq": "app_seq", "ts_ms": "app_ts_ms"}
     payment_fields = {"seq": "pay_seq", "ts_ms": "pay_ts_ms", "status": "pay_status"}
+
+    def side(name: str, fields: dict[str, str]) -> DataFrame:
+        own = rows.where(F.col("side") == name).withColumnsRenamed(fields)
+        return own.select("order_id", *fields.values(), was_covered.isNull().alias(f"new_{name}"))
+
     pairs = interval_join(
-        usable(orders).select("order_id", *order_fields).withColumnsRenamed(order_fields),
-        usable(payments).select("order_id", *payment_fields).withColumnsRenamed(payment_fields),
+        side(APP, order_fields),
+        side(PAY, payment_fields),
         ["order_id"],
         "app_ts_ms",
         "pay_ts_ms",
         before_ms=waits.pay_ms,
         after_ms=waits.app_ms,
     )
-    is_order = F.col("side") == APP
-    alone = with_nearest(order_feed(orders, payments)).where(~_is_covered(waits))
-    alerts = alone.select(
+    new_pairs = pairs.where(F.col("new_app") | F.col("new_pay")).drop("new_app", "new_pay")
+
+    covered = _is_covered(waits) | F.coalesce(was_covered, F.lit(False))
+    judged = with_nearest(rows).withColumn("was_covered", covered)
+    is_over = F.col("ts_ms") + _own_wait(waits) < until_ms
+    alerts = judged.where(is_over & ~was_covered).select(
         "order_id",
         F.when(is_order, "payment_missing").otherwise("app_missing").alias("outcome"),
         *[F.when(is_order, F.col(old)).alias(new) for old, new in order_fields.items()],
         *[F.when(~is_order, F.col(old)).alias(new) for old, new in payment_fields.items()],
     )
-    return alerts.unionByName(pairs.withColumn("outcome", F.lit("matched")))
+    matches = new_pairs.withColumn("outcome", F.lit("matched"))
+    return Progress(alerts.unionByName(matches), judged.where(~is_over))
 
 
 def orderless_payments(feed: DataFrame, wait_ms: int = DEFAULT_WAITS.app_ms) -> DataFrame:

@@ -9,42 +9,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.analytics.lateness import with_high_water
-from clicktide.functions.clock import utc_day
 from clicktide.operators.joins import lookup, stack
 from clicktide.operators.keyed import Progress
 from clicktide.operators.ranking import rank
 from clicktide.operators.windows import BOUNDS, Windows
 
-DAY_VISITOR_COLUMNS = "day date, user_name string, clicks bigint"
+DAY_VISITOR = ("day", "user_name")
+DAY_TOTAL_COLUMNS = "day date, clicks bigint, visitors bigint"
 URL_SUMMARY_COLUMNS = "click_day date, url string, day_clicks bigint, clicks_estimate bigint"
 
 
-def advance_day_totals(counts: DataFrame, day_visitors: DataFrame, until_ms: int) -> Progress:
+def first_visits(counts: DataFrame, known_visitors: DataFrame) -> DataFrame:
+    """The first window of each `day` and user in `counts`, unless the user is known that day."""
+    firsts = counts.groupBy(*DAY_VISITOR).agg(*[F.min(bound).alias(bound) for bound in BOUNDS])
+    return lookup(firsts, known_visitors, DAY_VISITOR, "left_anti")
+
+
+def advance_day_totals(counts: DataFrame, newcomers: DataFrame, totals: DataFrame) -> Progress:
     """The day's page views and exact visitors up to the end of each newly closed window.
 
-    `counts` has the `clicks` per closed window and user. The open day's visitors are carried, one
-    row each. The running sums see one row per window of a day.
+    `counts` has the `clicks` per day, window and user, and `newcomers` their `first_visits`. The
+    days' `totals` are carried. The running sums see one row per window of a day.
     """
-    visits = stack(counts.withColumn("day", utc_day("start_ms")), day_visitors)
-    visitors = visits.groupBy("day", "user_name").agg(
-        F.sum("clicks").alias("clicks"),
-        *[F.when(F.count(bound) == F.count("*"), F.min(bound)).alias(bound) for bound in BOUNDS],
-    )
-    # Carried visitors have no window, so their totals sort ahead of the day's new windows.
+    gains = stack(counts, newcomers.withColumn("visitors", F.lit(1)), totals)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("clicks", "visitors")]
+    # Carried totals have no window, so they sort ahead of the day's new windows.
     so_far = Window.partitionBy("day").orderBy("start_ms")
-    totals = (
-        stack(visits, visitors.drop("clicks").withColumn("is_first", F.lit(True)))
-        .groupBy("day", *BOUNDS)
-        .agg(F.sum("clicks").alias("pv"), F.count("is_first").alias("new_visitors"))
+    figures = (
+        gains.groupBy("day", *BOUNDS)
+        .agg(*sums)
         .select(
             *BOUNDS,
-            F.sum("pv").over(so_far).alias("pv_today"),
-            F.sum("new_visitors").over(so_far).alias("uv_today"),
-            "new_visitors",
+            F.sum("clicks").over(so_far).alias("pv_today"),
+            F.sum("visitors").over(so_far).alias("uv_today"),
+            F.col("visitors").alias("new_visitors"),
         )
     )
-    still_open = F.col("day") >= utc_day(F.lit(until_ms))
-    return Progress(totals.where(F.col("start_ms").isNotNull()), visitors.where(still_open))
+    return Progress(figures.dropna(subset=["start_ms"]), gains.groupBy("day").agg(*sums))
 
 
 def judge_lateness(

@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.analytics.payments import advance_payment_alerts
+from clicktide.analytics.payments import (
+    INTERVAL_CARRIED_COLUMNS,
+    advance_interval_pairs,
+    advance_payment_alerts,
+)
 from clicktide.analytics.reconciliation import (
     DEFAULT_WAITS,
     ENTRY_COLUMNS,
@@ -85,6 +89,29 @@ def monitor_outcome_rates(
     return sink.read()
 
 
+def pair_by_interval(
+    spark: SparkSession,
+    orders: str,
+    payments: str,
+    output: str,
+    restart: str,
+    options: StreamOptions = LIVE,
+    waits: Waits = DEFAULT_WAITS,
+) -> DataFrame:
+    """Pair each order with all payments of its id in the next 5 seconds, and report the rest."""
+    job = StreamJob(spark, output, restart, options)
+    sink = job.append_stepwise(
+        hold_until_final(_read_both(job, orders, payments)),
+        "interval-pairs",
+        "order_id string, outcome string, app_seq bigint, app_ts_ms bigint, "
+        "pay_seq bigint, pay_ts_ms bigint, pay_status string",
+        lambda *instalment: advance_interval_pairs(*instalment, waits),
+        INTERVAL_CARRIED_COLUMNS,
+    )
+    job.run()
+    return sink.read()
+
+
 def alert_on_missing_payments(
     spark: SparkSession,
     orders: str,

@@ -14,6 +14,7 @@ from clicktide.analytics.journeys import attributable
 from clicktide.functions.urls import item_url
 from clicktide.operators.joins import lookup, stack
 from clicktide.operators.ranking import rank
+from clicktide.session import iterative
 from clicktide.sources.scratch import materialize
 
 # The group of all items, which every user favours as if they had seen one item of it.
@@ -22,6 +23,7 @@ _ALL_ITEMS = 0
 _WHOLE_VOTE = 10_000
 
 
+@iterative
 def suggest_items(
     clicks: DataFrame, cut_ms: int, top: int = 5, max_groups: int = 64, passes: int = 2
 ) -> DataFrame:

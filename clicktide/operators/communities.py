@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.joins import lookup, stack
+from clicktide.session import iterative
 from clicktide.sources.scratch import materialize
 
 _MOVES_PER_LEVEL = 4
@@ -19,6 +20,7 @@ _MOVES_PER_LEVEL = 4
 _MIN_GAIN = 0.01
 
 
+@iterative
 def find_communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to `nodes` their `community`, one node's `id`. The direction of `links` is ignored."""
     src, dst = F.col("src"), F.col("dst")

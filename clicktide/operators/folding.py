@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clicktide.operators.keyed import drain
+from clicktide.operators.arrow_rows import drain, in_sorted_groups, tuples_of
 from clicktide.operators.ordered import SLICE, Timeline
 from clicktide.operators.windows import Windows
 
@@ -58,8 +58,7 @@ def _fold_groups(
     rule: Rule,
     associative: bool,
 ) -> DataFrame:
-    ordered = rows.repartition(*groups).sortWithinPartitions(*groups, *order)
-    ordered = ordered.select(*groups, value, "count")
+    ordered = in_sorted_groups(rows, groups, order).select(*groups, value, "count")
     schema = ordered.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
     fold = _reduce_pairwise if associative else reduce
@@ -69,8 +68,7 @@ def _fold_groups(
 
     def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, _Partial]]:
         for batch in batches:
-            *group_columns, values, counts = (column.to_pylist() for column in batch.columns)
-            yield from zip(zip(*group_columns), zip(values, counts))
+            yield from zip(tuples_of(batch, groups), tuples_of(batch, [value, "count"]))
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         output = []

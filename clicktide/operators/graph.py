@@ -7,21 +7,24 @@ Sums are combined before the shuffle, and the joins are of the kind that Spark s
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement, count
+from itertools import count, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clicktide.operators.joins import lookup, stack
+from clicktide.session import iterative
 from clicktide.sources.scratch import materialize
 
 _WALK_STEPS_PER_BLOCK = 10
 _SEARCH_STEPS_PER_BLOCK = 5
+_INCREMENTS = [f"increment_{age}" for age in range(4)]
 # Lengths double for ever on a ring that no source reaches; they stop here, beyond any real path.
 _FARTHER_THAN_ANY = 2**60
 
 
+@iterative
 def propagate(values: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     """Send each node's `value` along its links, times their `weight`, `steps` times over.
 
@@ -29,11 +32,12 @@ def propagate(values: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     """
     for step in range(1, steps + 1):
         values = _along(links, values).agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
-        if step % _WALK_STEPS_PER_BLOCK == 0 and step < steps:
+        if step % _WALK_STEPS_PER_BLOCK == 0 or step == steps:
             values = materialize(values)
     return values
 
 
+@iterative
 def stationary_shares(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """The long-run `share` of steps that a walker spends on each node (PageRank).
 
@@ -42,55 +46,56 @@ def stationary_shares(nodes: DataFrame, links: DataFrame, tolerance: float) -> D
 
     The shares are proportional to the solution of ``visits = 1 + inflow(visits)``. If that equation
     is off by at most e at every node, so is each node's `visits`, relatively, which gives a strict
-    rule for stopping. After each block, its iterates are mixed to cancel their errors (reduced rank
-    extrapolation), which saves about two steps in three.
+    rule for stopping. After each block, its last iterates are mixed to cancel their errors (reduced
+    rank extrapolation), which saves about two steps in three.
     """
-    errors = [f"error_{step}" for step in range(_WALK_STEPS_PER_BLOCK + 1)]
+    # A link without weight from each node to itself carries its `visits` and latest increments on.
     stays = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))
     links = materialize(stack(links.select("src", "dst", "weight"), stays))
-    estimate = nodes.select("id", F.lit(0.0).alias("visits"), F.lit(1.0).alias(errors[0]))
+    oldest, *newer = map(F.col, _INCREMENTS)
+    shifted = zip(["visits", *_INCREMENTS], [F.col("visits") + oldest, *newer])
+    step = [F.sum(F.when(F.col("weight").isNull(), kept)).alias(name) for name, kept in shifted]
+    step.append(F.zeroifnull(F.sum(newer[-1] * F.col("weight"))).alias(_INCREMENTS[-1]))
+
+    estimate = nodes.select("id", F.lit(0.0).alias("visits"), F.lit(1.0).alias(_INCREMENTS[-1]))
     while True:
-        for sent, received in zip(errors, errors[1:]):
-            kept = [
-                F.sum(F.when(F.col("weight").isNull(), F.col(name))).alias(name)
-                for name in estimate.drop("id").columns
-            ]
-            inflow = F.zeroifnull(F.sum(F.col(sent) * F.col("weight"))).alias(received)
-            estimate = _along(links, estimate).agg(*kept, inflow)
-        estimate, worst_error, total = _extrapolate(materialize(estimate), errors)
+        estimate = estimate.withColumns(dict.fromkeys(_INCREMENTS[:-1], F.lit(0.0)))
+        for _ in range(_WALK_STEPS_PER_BLOCK):
+            estimate = _along(links, estimate).agg(*step)
+        estimate, worst_error, total = _extrapolate(materialize(estimate))
         if 2 * worst_error <= tolerance * (1 - worst_error):
             return estimate.select("id", (F.col("visits") / total).alias("share"))
 
 
-def _extrapolate(block: DataFrame, errors: list[str]) -> tuple[DataFrame, float, float]:
-    """The best mix of a block's iterates, its largest error and its sum.
+def _extrapolate(block: DataFrame) -> tuple[DataFrame, float, float]:
+    """The best mix of a block's last iterates, its largest error and its sum.
 
-    The last iterate stands in if the mix is no better, so that every block makes progress.
+    The error of an iterate is its next increment. The last iterate stands in if the mix is no
+    better, so that every block makes progress.
     """
-    pairs = list(combinations_with_replacement(range(len(errors)), 2))
-    sums = block.selectExpr(*[f"sum({errors[a]} * {errors[b]})" for a, b in pairs]).first()
-    products = np.zeros((len(errors), len(errors)))
-    for (a, b), product in zip(pairs, sums):
-        products[a, b] = products[b, a] = product or 0.0
+    size = len(_INCREMENTS)
+    sums = block.selectExpr(*[f"sum({a} * {b})" for a, b in product(_INCREMENTS, repeat=2)]).first()
+    products = np.reshape([value or 0.0 for value in sums], (size, size))
     ridge = np.diag(1e-13 * products.diagonal() + 1e-100)
-    least_squares = np.linalg.solve(products + ridge, np.ones(len(errors)))
+    least_squares = np.linalg.solve(products + ridge, np.ones(size))
 
     def combined(factors: np.ndarray) -> Column:
-        return sum(F.col(name) * float(factor) for name, factor in zip(errors, factors))
+        return sum(F.col(name) * float(factor) for name, factor in zip(_INCREMENTS, factors))
 
     candidates = [
         (F.col("visits") + combined(1 - mix.cumsum()), combined(mix))
-        for mix in (np.eye(len(errors))[-1], least_squares / least_squares.sum())
+        for mix in (np.eye(size)[-1], least_squares / least_squares.sum())
     ]
     measures = [
-        F.array(F.sum(F.abs(error)), F.max(F.abs(error)), F.sum(visits))
+        F.array(*map(F.zeroifnull, [F.sum(F.abs(error)), F.max(F.abs(error)), F.sum(visits)]))
         for visits, error in candidates
     ]
-    figures = block.agg(*measures).first()
-    (visits, error), (_, worst, total) = min(zip(candidates, figures), key=lambda c: c[1][0] or 0.0)
-    return block.select("id", visits.alias("visits"), error.alias(errors[0])), worst or 0.0, total
+    figures = list(block.agg(*measures).first())
+    (visits, error), (_, worst, total) = candidates[figures.index(min(figures))], min(figures)
+    return block.select("id", visits.alias("visits"), error.alias(_INCREMENTS[-1])), worst, total
 
 
+@iterative
 def distances(sources: DataFrame, links: DataFrame) -> DataFrame:
     """The fewest links from any of `sources` to each node that can be reached, as its `distance`.
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.functions.clock import END_OF_TIME_MS
 from clicktide.functions.columns import int_table
+from clicktide.operators.arrow_rows import drain, in_sorted_groups, tuples_of
 from clicktide.operators.handlers import Handlers, KeyContext
 from clicktide.operators.joins import stack
 from clicktide.operators.ordered import SLICE, Timeline
@@ -120,11 +121,8 @@ class _Passes:
 
     def _one_pass(self, chained: DataFrame) -> DataFrame:
         states_first = F.col("saved_timers").isNull()
-        return (
-            chained.repartition(*self._keys, _CHAIN)
-            .sortWithinPartitions(*self._keys, SLICE, states_first, *self._order)
-            .mapInArrow(self._task.run, self._schema)
-        )
+        ordered = in_sorted_groups(chained, [*self._keys, _CHAIN], [states_first, *self._order])
+        return ordered.mapInArrow(self._task.run, self._schema)
 
     def _settle(self, sliced: DataFrame, first_pass: DataFrame) -> DataFrame:
         """Run slices again until each has started from the state in which its predecessor ended."""
@@ -208,10 +206,9 @@ class _Task:
                 output.append((*context.key, *no_result, current_slice, *saved))
 
         for batch in batches:
-            keys = zip(*(batch[name].to_pylist() for name in self.keys))
-            marks = zip(*(batch[name].to_pylist() for name in (SLICE, _CHAIN, *_SAVED)))
-            rows = batch.select(self.columns).to_pylist()
-            for key, (number, chain, state, timers), row in zip(keys, marks, rows):
+            parts = (self.keys, (SLICE, _CHAIN, *_SAVED), self.columns)
+            for key, marks, values in zip(*(tuples_of(batch, columns) for columns in parts)):
+                number, chain, state, timers = marks
                 if number != current_slice or key != context.key:
                     if context:
                         end_slice()
@@ -219,17 +216,10 @@ class _Task:
                         context = KeyContext(key, emit, state, timers or ())
                     current_slice, current_chain = number, chain
                 if timers is None:
+                    row = dict(zip(self.columns, values))
                     context.fire_timers(row[self.clock], on_timer)
                     on_row(row, context)
             yield from drain(output, self.schema)
         if context:
             end_slice()
         yield from drain(output, self.schema)
-
-
-def drain(rows: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Empty a list of tuples into an Arrow batch, if it holds any."""
-    if rows:
-        columns = zip(zip(*rows, strict=True), schema.types, strict=True)
-        yield pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=schema)
-        rows.clear()

@@ -151,14 +151,15 @@ class Timeline:
         if not self._cuts:
             return rows
         cuts = json_literal(f"[{','.join(self._cuts)}]", self._cut_type, **_EXACT_JSON)
-        position, passed = F.struct(*self.keys, *self.order), F.col(SLICE)
+        rows, passed = rows.withColumn("_position", F.struct(*self.keys, *self.order)), F.col(SLICE)
         for bit in reversed(range(len(self._cuts).bit_length())):
-            reached = F.get(cuts, passed + (2**bit - 1)) <= position
+            reached = F.get(cuts, passed + (2**bit - 1)) <= F.col("_position")
             rows = rows.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
         cut_is_of_own_key = passed > 0
         for key in self.keys:
             cut_is_of_own_key &= F.get(cuts, passed - 1)[key].eqNullSafe(F.col(key))
-        return rows.withColumn(SLICE, F.when(cut_is_of_own_key, passed).otherwise(0))
+        number = F.when(cut_is_of_own_key, passed).otherwise(0)
+        return rows.withColumn(SLICE, number).drop("_position")
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to `rows`, which must have the keys and order columns."""

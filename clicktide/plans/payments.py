@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.analytics import payments
-from clicktide.jobs.reconciliation import alert_on_missing_payments
+from clicktide.jobs.reconciliation import alert_on_missing_payments, pair_by_interval
 from clicktide.plans.common import day_sql, replay, stored_order_feed
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
 
@@ -20,7 +20,12 @@ judged AS (
 
 def reconcile_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order paired with its id's payments of the next 5 seconds, and the rows in no pair."""
-    return payments.interval_pairs(APP_ORDERS.load(spark, data_dir), PAYMENTS.load(spark, data_dir))
+    return payments.interval_pairs(stored_order_feed(spark, data_dir))
+
+
+def reconcile_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same pairs and unpaired rows, appended as both streams pass them."""
+    return replay(pair_by_interval, spark, data_dir, APP_ORDERS, PAYMENTS)
 
 
 INTERVAL_PAIRS_SQL = f"""{_WITH_USABLE_SQL}

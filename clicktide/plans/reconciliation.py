@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.analytics import reconciliation
-from clicktide.functions.clock import LAST_CLOCK_MS, day_of
+from clicktide.functions.clock import LAST_CLOCK_MS, SECOND, day_of
 from clicktide.jobs.books import close_books
 from clicktide.jobs.reconciliation import monitor_outcome_rates, reconcile_streams
 from clicktide.plans.common import new_output, replay, stored_order_feed
@@ -44,6 +44,12 @@ def reconcile_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.row_fates(stored_order_feed(spark, data_dir))
 
 
+def reconcile_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches and alerts if a payment, too, waits 5 seconds, as when clocks disagree."""
+    waits = reconciliation.Waits(app_ms=5 * SECOND, pay_ms=5 * SECOND)
+    return reconciliation.reconcile(stored_order_feed(spark, data_dir), waits)
+
+
 def reconcile_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """What reconciliation decides when rows are handled as they arrived."""
     outcomes = reconciliation.reconcile_on_arrival(stored_order_feed(spark, data_dir))

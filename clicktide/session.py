@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python call site of every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_ITERATIVE = {
+    # Equal steps then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A step fans its few input rows out over many links, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 def build_session(
@@ -14,7 +28,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(app_name).config(map=_SESSION)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
@@ -39,3 +53,14 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def iterative(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function, whose first argument is a DataFrame, with defaults for repeated joins."""
+
+    @wraps(function)
+    def with_settings(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        with scoped_settings(rows.sparkSession, not_yet_set(rows.sparkSession, _ITERATIVE)):
+            return function(rows, *args, **kwargs)
+
+    return with_settings

@@ -44,6 +44,10 @@ class VersionedTable:
         """The number that follows the newest version; 0 for a new table."""
         return self._versions[-1] + 1 if self._versions else 0
 
+    def part_count(self) -> int:
+        """How many parts the newest version has."""
+        return len(self._folders())
+
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts in which `rows` fall."""
         return {part for (part,) in rows.select(self._part).distinct().collect()}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import time
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -22,6 +24,7 @@ from clicktide.sources.scratch import scratch_scope
 from clicktide.sources.sinks import Sink
 from clicktide.sources.versioned import VersionedTable
 from clicktide.streaming.event_time import with_event_time
+from clicktide.streaming.keyed_log import KeyedLog
 
 # The time of the row that signals the end of input. Less any disorder, it is past the end of time.
 END_MARKER_MS = 2 * END_OF_TIME_MS
@@ -35,11 +38,13 @@ _DEFAULTS = {
 }
 # State is kept on disk, unless all the input that there will ever be is known to be this small.
 _MAX_INPUT_BYTES_FOR_HEAP_STATE = 16 * 2**20
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _COUNT_STATE_ROWS: "false",
 }
 # On a local disk, Spark's default way to rename a checkpoint file starts several processes, and
 # Hadoop already keeps a checksum of every file.
@@ -78,18 +83,23 @@ class StreamOptions:
 
 LIVE = StreamOptions()
 # A stored table played as a stream: no row is late, and its end closes every window.
-REPLAY = StreamOptions(until=Until.END_OF_INPUT, disorder_ms=LAST_CLOCK_MS, trigger_ms=500)
+REPLAY = StreamOptions(until=Until.END_OF_INPUT, disorder_ms=LAST_CLOCK_MS)
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger. Event time before `until_ms` is final, as that before `since_ms` was."""
+    """The rows of one trigger, during which the watermark moved from `since_ms` to `until_ms`."""
 
     number: int
     rows: DataFrame
     since_ms: int
     until_ms: int
 
+    @property
+    def is_last(self) -> bool:
+        """Whether event time has ended, so that nothing need be kept for later."""
+        return self.until_ms == END_OF_TIME_MS
+
 
 Step = Callable[[DataFrame, DataFrame, int], Progress]
 
@@ -108,10 +118,11 @@ class StreamJob:
         self._output = output
         self._restart = SharedPath(spark, restart)
         self._options = options
-        self._end_folder = (self._restart / "end-of-input").make_folder()
+        self._signals = (self._restart / "signals").make_folder()
+        self._end_signal = self._signals / "end-of-input.csv"
         self._sources: set[str] = set()
         self._writers: list[DataStreamWriter] = []
-        if self._end_folder.names() and options.until is not Until.END_OF_INPUT:
+        if self._end_signal.exists() and options.until is not Until.END_OF_INPUT:
             raise ValueError(f"the input of {restart} has ended; all further rows would be late")
 
     def read(self, feed: Feed, path: str) -> DataFrame:
@@ -121,10 +132,14 @@ class StreamJob:
         options = {"maxFilesPerTrigger": str(limit)} if limit else {}
         return feed.stream(self._spark, path, self._options.source_format, **options)
 
-    def read_with_end(self, feed: Feed, path: str) -> DataFrame:
-        """A feed whose end is signalled by one row with `END_MARKER_MS` as its `ts_ms`."""
-        marker = self._spark.readStream.schema("ts_ms bigint").csv(str(self._end_folder))
-        return stack(self.read(feed, path), marker)
+    def read_with_signals(self, feed: Feed, path: str) -> DataFrame:
+        """A feed joined by the job's own signals, which reach it as files too.
+
+        The end of input is one row with `END_MARKER_MS` as its `ts_ms`. A restart is an empty file:
+        Spark looks at what is due only once a query has run a micro-batch, and input may not come.
+        """
+        signals = self._spark.readStream.schema("ts_ms bigint").csv(str(self._signals))
+        return stack(self.read(feed, path), signals)
 
     def read_timed(self, feed: Feed, path: str, hold_back_ms: int = 0) -> DataFrame:
         """A feed with a watermark, which the end of input raises past everything.
@@ -133,7 +148,7 @@ class StreamJob:
         show each one's `highest_ms`.
         """
         delay_ms = self._options.disorder_ms + hold_back_ms
-        timed = with_event_time(self.read_with_end(feed, path), delay_ms)
+        timed = with_event_time(self.read_with_signals(feed, path), delay_ms)
         # Spark moves no filter below an observation. The watermark therefore follows the whole
         # feed, marker included, whichever rows a job goes on to use.
         observed = timed.observe(feed.name, F.max("ts_ms").alias("highest_ms"))
@@ -147,6 +162,10 @@ class StreamJob:
         """A table under the restart folder, for what one micro-batch hands to the next."""
         return VersionedTable(self._spark, f"{self._restart}/tables/{name}", schema)
 
+    def state_log(self, name: str, schema: str, keys: Sequence[str]) -> KeyedLog:
+        """Like `state_table`, for many keys of which each micro-batch touches few."""
+        return KeyedLog(self._spark, f"{self._restart}/tables/{name}", schema, keys)
+
     def append(self, rows: DataFrame, label: str) -> Sink:
         """Append a stream's rows to a sink."""
         sink = self.sink(label, rows.schema.toDDL())
@@ -174,7 +193,7 @@ class StreamJob:
         def advance(batch: MicroBatch) -> None:
             results, carried = step(batch.rows, state.read(before=batch.number), batch.until_ms)
             sink.put(results, batch.number)
-            if batch.until_ms < END_OF_TIME_MS:
+            if not batch.is_last:
                 state.replace_all(batch.number, carried)
 
         self.each_batch(rows, label, advance)
@@ -188,6 +207,7 @@ class StreamJob:
         def on_trigger(batch_rows: DataFrame, number: int) -> None:
             since_ms, until_ms = (self._watermark(name, n) for n in (number - 1, number))
             session = batch_rows.sparkSession
+            # Coalescing to no limit only sheds a sort order, which can trip Spark's cache.
             batch_rows = batch_rows.coalesce(2**31 - 1).persist()
             try:
                 # Counting runs every partition, which commits the state behind the rows.
@@ -206,10 +226,10 @@ class StreamJob:
         if until is Until.STOPPED:
             self._run_queries(self._periodically())
             return
-        if until is Until.END_OF_INPUT and not self._end_folder.names():
+        if until is Until.END_OF_INPUT and not self._end_signal.exists():
             if self._options.max_files_per_trigger:
                 self._run_queries({"availableNow": True})
-            (self._end_folder / "marker.csv").publish_text(f"{END_MARKER_MS}\n")
+            self._end_signal.publish_text(f"{END_MARKER_MS}\n")
         self._run_queries({"availableNow": True})
 
     def run_by_wall_clock(self) -> None:
@@ -221,9 +241,12 @@ class StreamJob:
             if until is Until.STOPPED or progress is None or progress.numInputRows:
                 return False
             pending = sum(operator.numRowsTotal for operator in progress.stateOperators)
-            return "latestOffset" in progress.durationMs and (until is Until.CAUGHT_UP or not pending)
+            # A micro-batch that is run again after a stop has not looked for new input.
+            is_fresh = {"latestOffset", "addBatch"} <= progress.durationMs.keys()
+            return is_fresh and (until is Until.CAUGHT_UP or not pending)
 
-        self._run_queries(self._periodically(), is_done)
+        with scoped_settings(self._spark, {_COUNT_STATE_ROWS: "true"}):
+            self._run_queries(self._periodically(), is_done)
 
     def _periodically(self) -> dict[str, str]:
         return {"processingTime": f"{self._options.trigger_ms} milliseconds"}
@@ -245,12 +268,15 @@ class StreamJob:
             and all(source.exists() for source in sources)
             and sum(source.total_bytes() for source in sources) <= _MAX_INPUT_BYTES_FOR_HEAP_STATE
         )
-        state = {} if is_small else _STATE_ON_DISK
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        state = {"spark.sql.shuffle.partitions": cores} if is_small else _STATE_ON_DISK
         return _DEFAULTS | state | (_LOCAL_DISK if self._restart.is_local() else {})
 
     def _run_queries(
         self, trigger: dict, is_done: Callable[[StreamingQuery], bool] = lambda query: False
     ) -> None:
+        if (self._restart / "queries").exists():
+            (self._signals / f"restart-{uuid.uuid4().hex}.csv").publish_text("")
         running: list[StreamingQuery] = []
         try:
             with scoped_settings(self._spark, not_yet_set(self._spark, self._settings())):
@@ -259,8 +285,16 @@ class StreamJob:
             while running:
                 for query in list(running):
                     if query.awaitTermination(_POLL_SECONDS) or is_done(query):
-                        query.stop()
+                        _stop_between_triggers(query)
                         running.remove(query)
         finally:
             for query in running:
                 query.stop()
+
+
+def _stop_between_triggers(query: StreamingQuery, patience_seconds: float = 2) -> None:
+    """Stopping is safe at any moment, but an interrupted micro-batch logs errors."""
+    deadline = time.monotonic() + patience_seconds
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.01)
+    query.stop()

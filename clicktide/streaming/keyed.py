@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicktide.operators.handlers import Handlers
+from clicktide.operators.joins import stack
 from clicktide.operators.keyed import SAVED_COLUMNS, keyed_advance
 from clicktide.sources.sinks import Sink
 from clicktide.streaming.event_time import hold_until_final
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.job import MicroBatch, StreamJob
 
 
 def append_processed(
@@ -28,10 +30,17 @@ def append_processed(
     that were not late, however they were delivered, and hot keys are split in the same way.
     """
     key_columns = stream.select(*keys).schema.toNullable().toDDL()
-    return job.append_stepwise(
-        hold_until_final(stream).drop("copies"),
-        label,
-        f"{key_columns}, {handlers.schema}",
-        lambda rows, saved, until_ms: keyed_advance(rows, saved, until_ms, keys, handlers, order),
-        f"{key_columns}, {SAVED_COLUMNS}",
-    )
+    sink = job.sink(label, f"{key_columns}, {handlers.schema}")
+    states = job.state_log(label, f"{key_columns}, {SAVED_COLUMNS}", keys)
+
+    def advance(batch: MicroBatch) -> None:
+        has_due_timer = F.get("saved_timers", 0).between(batch.since_ms, batch.until_ms - 1)
+        woken = stack(batch.rows.select(*keys), states.entries(batch.number).where(has_due_timer))
+        before = states.latest(batch.number, woken)
+        results, after = keyed_advance(batch.rows, before, batch.until_ms, keys, handlers, order)
+        sink.put(results, batch.number)
+        if not batch.is_last:
+            states.update(batch.number, after, removed=before)
+
+    job.each_batch(hold_until_final(stream).drop("copies"), label, advance)
+    return sink

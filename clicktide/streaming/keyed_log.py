@@ -1,0 +1,68 @@
+"""The latest row per key, for state that is far larger than what one micro-batch changes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicktide.operators.joins import lookup, stack
+from clicktide.sources.schemas import as_schema
+from clicktide.sources.versioned import VersionedTable
+
+
+class KeyedLog:
+    """Each version appends only the keys that it changes; every `compact_every` are merged."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 20,
+    ) -> None:
+        self._keys = list(keys)
+        self._columns = as_schema(schema).names
+        self._compact_every = compact_every
+        self._table = VersionedTable(
+            spark, path, f"{schema}, is_removed boolean, version bigint", part=F.col("version")
+        )
+
+    def entries(self, before: int) -> DataFrame:
+        """All that the versions below `before` have logged, superseded rows included."""
+        return self._table.read(before)
+
+    def latest(self, before: int, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in `wanted`."""
+        keys = wanted.select(*self._keys).distinct()
+        return self._newest(lookup(self.entries(before), keys, self._keys, "left_semi"))
+
+    def update(
+        self,
+        version: int,
+        changed: DataFrame,
+        removed: DataFrame | None = None,
+        keep: Column | None = None,
+    ) -> None:
+        """Remove the keys of `removed`, then set the rows of `changed`.
+
+        Rows that fail `keep` have become useless, and go with the next merge.
+        """
+        marks = {"is_removed": F.lit(False), "version": F.lit(version)}
+        entries = changed.select(*self._columns).withColumns(marks)
+        if removed is not None:
+            removals = removed.select(*self._keys).withColumns(marks | {"is_removed": F.lit(True)})
+            entries = stack(entries, removals)
+        if self._table.part_count() < self._compact_every:
+            self._table.replace_parts(version, entries)
+            return
+        merged = self._newest(stack(self.entries(version), entries))
+        merged = merged if keep is None else merged.where(keep)
+        self._table.replace_all(version, merged.withColumns(marks))
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        row = F.when(~F.col("is_removed"), F.struct(*self._columns))
+        newest = F.max_by(row, F.struct("version", ~F.col("is_removed"))).alias("row")
+        return entries.groupBy(*self._keys).agg(newest).dropna(subset=["row"]).select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from clicktide.functions.clock import now_ms
 from clicktide.operators.joins import connect
 
-_LANES_PER_SPLIT = 64
+_LANES_PER_SPLIT = 32
 
 
 def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
@@ -26,13 +26,15 @@ def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
     """
 
     def wait(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = list(state.get[0]) if state.exists else []
+        rows = state.get[0].split("\n") if state.exists else []
         if state.hasTimedOut:
             state.remove()
             times = {"at_ms": key[0] + delay_ms, "emitted_ms": state.getCurrentProcessingTimeMs()}
             yield pd.DataFrame({"row": rows, **times})
         else:
-            state.update((rows + [row for chunk in chunks for row in chunk["row"]],))
+            for chunk in chunks:
+                rows += chunk["row"].tolist()
+            state.update(("\n".join(rows),))
             state.setTimeoutDuration(delay_ms)
 
     row = F.to_json(F.struct("*"))
@@ -47,7 +49,7 @@ def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
         .applyInPandasWithState(
             wait,
             outputStructType="row string, at_ms bigint, emitted_ms bigint",
-            stateStructType="rows array<string>",
+            stateStructType="json_lines string",
             outputMode="append",
             timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
         )

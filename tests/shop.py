@@ -87,9 +87,10 @@ class Inbox:
 
     def deliver(self, rows: list[tuple]) -> None:
         number = len(list(self.folder.iterdir()))
-        path = self.folder / f"{number}.parquet"
-        pq.write_table(as_table(self.feed, rows), path)
-        os.utime(path, (path.stat().st_mtime + number,) * 2)
+        draft = self.folder / ".draft"
+        pq.write_table(as_table(self.feed, rows), draft)
+        os.utime(draft, (draft.stat().st_mtime + number,) * 2)
+        draft.rename(self.folder / f"{number}.parquet")
 
 
 def clicks(*rows: tuple, first_seq: int = 0) -> list[tuple]:

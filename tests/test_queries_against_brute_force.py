@@ -45,6 +45,11 @@ def test_row_fates(spark, shop, feed):
     assert_rows(result, [key + value for key, value in expected.items()])
 
 
+def test_reconciliation_in_which_payments_wait_too(spark, shop, feed):
+    result = reconciliation.reconcile_with_grace(spark, str(shop))
+    assert_rows(result, brute_force.outcomes(feed, 5000, 5000))
+
+
 def test_reconciliation_in_order_of_arrival(spark, shop, feed):
     result = reconciliation.reconcile_arrival_order(spark, str(shop))
     assert_rows(result, brute_force.outcomes_on_arrival(feed))

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from clicktide.analytics.reconciliation import (
     APP,
     DEFAULT_WAITS,
-    ENTRY_COLUMNS,
     PAY,
     TURN,
     Waits,
     usable,
 )
 from clicktide.functions.clock import END_OF_TIME_MS, MINUTE, SECOND, floor_to, utc_day
-from clicktide.operators.joins import interval_join, lookup, stack
+from clicktide.operators.intervals import interval_join
+from clicktide.operators.joins import lookup, stack
 from clicktide.operators.keyed import Progress
 from clicktide.operators.ordered import count_before, max_before, min_after, scan
 from clicktide.operators.ranking import exact_percentiles
@@ -35,7 +35,9 @@ APP_WAIT_CANDIDATES_MS = (SECOND, 5 * SECOND, 30 * SECOND, 5 * MINUTE)
 PAY_WAIT_CANDIDATES_MS = (0, SECOND, 5 * SECOND)
 DELAY_PERCENTS = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99}
 SUCCESS, REFUNDED = "success", "refunded"
-INTERVAL_CARRIED_COLUMNS = f"{ENTRY_COLUMNS}, status string, was_covered boolean"
+INTERVAL_CARRIED_COLUMNS = (
+    "order_id string, side string, seq bigint, status string, ts_ms bigint, was_covered boolean"
+)
 
 
 def with_nearest(feed: DataFrame) -> DataFrame:
@@ -102,37 +104,23 @@ def advance_interval_pairs(
     feed: DataFrame, waiting: DataFrame, until_ms: int, waits: Waits = DEFAULT_WAITS
 ) -> Progress:
     """`interval_pairs` in instalments. Rows whose wait has not ended by `until_ms` are carried."""
-    rows = stack(usable(feed), waiting)
     is_order, was_covered = F.col("side") == APP, F.col("was_covered")
-    order_fields = {"seq": "app_seq", "ts_ms": "app_ts_ms"}
-    payment_fields = {"seq": "pay_seq", "ts_ms": "pay_ts_ms", "status": "pay_status"}
-
-    def side(name: str, fields: dict[str, str]) -> DataFrame:
-        own = rows.where(F.col("side") == name).withColumnsRenamed(fields)
-        return own.select("order_id", *fields.values(), was_covered.isNull().alias(f"new_{name}"))
-
-    pairs = interval_join(
-        side(APP, order_fields),
-        side(PAY, payment_fields),
-        ["order_id"],
-        "app_ts_ms",
-        "pay_ts_ms",
-        before_ms=waits.pay_ms,
-        after_ms=waits.app_ms,
-    )
-    new_pairs = pairs.where(F.col("new_app") | F.col("new_pay")).drop("new_app", "new_pay")
-
-    covered = _is_covered(waits) | F.coalesce(was_covered, F.lit(False))
-    judged = with_nearest(rows).withColumn("was_covered", covered)
+    entries = stack(usable(feed).drop("received_ms"), waiting).drop("channel")
+    pairs, rows = interval_join(entries, is_order, ["order_id"], waits.pay_ms, waits.app_ms)
+    rows = rows.withColumn("was_covered", F.col("is_paired") | was_covered.eqNullSafe(True))
     is_over = F.col("ts_ms") + _own_wait(waits) < until_ms
-    alerts = judged.where(is_over & ~was_covered).select(
-        "order_id",
-        F.when(is_order, "payment_missing").otherwise("app_missing").alias("outcome"),
-        *[F.when(is_order, F.col(old)).alias(new) for old, new in order_fields.items()],
-        *[F.when(~is_order, F.col(old)).alias(new) for old, new in payment_fields.items()],
+
+    order, payment, row = F.col("left"), F.col("right"), F.struct(*entries.columns)
+    new_pairs = pairs.where(order["was_covered"].isNull() | payment["was_covered"].isNull())
+    alone = rows.where(is_over & ~was_covered).select(F.when(is_order, row), F.when(~is_order, row))
+    outcome = F.when(payment.isNull(), "payment_missing").when(order.isNull(), "app_missing")
+    results = new_pairs.union(alone).select(
+        F.coalesce(order, payment)["order_id"].alias("order_id"),
+        outcome.otherwise("matched").alias("outcome"),
+        *[order[name].alias(f"app_{name}") for name in ("seq", "ts_ms")],
+        *[payment[name].alias(f"pay_{name}") for name in ("seq", "ts_ms", "status")],
     )
-    matches = new_pairs.withColumn("outcome", F.lit("matched"))
-    return Progress(alerts.unionByName(matches), judged.where(~is_over))
+    return Progress(results, rows.where(~is_over))
 
 
 def orderless_payments(feed: DataFrame, wait_ms: int = DEFAULT_WAITS.app_ms) -> DataFrame:

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import floor_to
-
 
 def connect(tag: str = "side", /, **feeds: DataFrame) -> DataFrame:
     """Stack tables or streams of different shapes; column `tag` tells where each row came from.
@@ -35,28 +33,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def interval_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_time: str,
-    right_time: str,
-    before_ms: int,
-    after_ms: int,
-) -> DataFrame:
-    """Pair rows of equal keys whose right time is `before_ms` before to `after_ms` after the left.
-
-    Both ends are inclusive. Time is part of the join key, in buckets as long as the interval, so
-    a hot key spreads over its buckets and a row meets only the rows near it.
-    """
-    width = before_ms + after_ms + 1
-    earliest, latest = F.col(left_time) - before_ms, F.col(left_time) + after_ms
-    reached = F.sequence(floor_to(earliest, width), floor_to(latest, width), F.lit(width))
-    return (
-        left.withColumn("_bucket", F.explode(reached))
-        .join(right.withColumn("_bucket", floor_to(right_time, width)), [*keys, "_bucket"])
-        .where(F.col(right_time).between(earliest, latest))
-        .drop("_bucket")
-    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktide.analytics.payments import interval_pairs
 from clicktide.analytics.reconciliation import TURN, Waits, matcher, order_feed, reconcile, usable
@@ -12,6 +13,7 @@ from clicktide.functions.clock import DAY
 from clicktide.jobs.books import close_books
 from clicktide.operators.keyed import keyed_process
 from clicktide.plans.common import stored_order_feed
+from clicktide.plans.payments import INTERVAL_PAIRS_SQL
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
 from tests.compare import assert_rows, assert_same
 from tests.shop import make_shop, orders, payments
@@ -55,6 +57,26 @@ def test_the_scan_and_the_handlers_agree(spark, awkward, tiny_slices, wait_ms):
     assert_same(reconcile(feed, waits), keyed_process(feed, ["order_id"], matcher(waits), TURN))
 
 
+def test_a_crowded_moment_costs_only_the_pairs_it_gives(spark):
+    size, number = 300_000, F.col("id")
+    crowd = spark.range(size).select(number.alias("seq"), F.lit("probe").alias("order_id"))
+    # All payments but one come a millisecond too early; comparing all pairs would take hours.
+    paid_ms = F.when(F.col("seq") == 7, 1000).otherwise(999)
+    feed = order_feed(
+        crowd.withColumn("ts_ms", F.lit(1000)),
+        crowd.withColumns({"ts_ms": paid_ms, "status": F.lit("success")}),
+    )
+    counts = interval_pairs(feed).groupBy("outcome").count()
+    assert_rows(counts, [("matched", size), ("app_missing", size - 1)])
+
+
+def test_pairs_with_waits_on_both_sides(spark, awkward, tiny_slices):
+    expected = awkward.sql(
+        INTERVAL_PAIRS_SQL.replace("o.ts_ms AND o.ts_ms + 5000", "o.ts_ms - 250 AND o.ts_ms + 600000")
+    )
+    assert_same(interval_pairs(stored_order_feed(spark, str(awkward)), Waits(600_000, 250)), expected)
+
+
 def test_negative_waits_are_rejected():
     with pytest.raises(ValueError):
         Waits(5000, -1)

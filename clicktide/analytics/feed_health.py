@@ -76,7 +76,7 @@ def stalls(feeds: Mapping[str, DataFrame], silence_ms: int = MINUTE) -> DataFram
                 (F.col("earlier") + F.col(f"through_{n}")).alias("rows_through"),
             )
         )
-    period_edges = arrivals.groupBy("period").agg(*edges)
+    period_edges = materialize(arrivals.groupBy("period").agg(*edges))
     periods = lookup(arrivals, period_edges, ["period"]).groupBy(*period_edges.columns).agg(*counts)
     totals = scan(materialize(periods), [], ["period"], earlier=sum_before("rows"))
     active = totals.select(F.inline(F.array(*spans))).where(F.col("first_ms").isNotNull())

@@ -36,7 +36,9 @@ def attributable(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
 
 
-def with_moves(clicks: DataFrame, page: ColumnOrName = "url", gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+def with_moves(
+    clicks: DataFrame, page: ColumnOrName = "url", gap_ms: int = VISIT_GAP_MS
+) -> DataFrame:
     """Each click on a `page` with the user's `previous_page` and `next_page` and `stay_ms`.
 
     A move joins two neighbouring clicks at most `gap_ms` apart; without one, the columns on that
@@ -71,16 +73,14 @@ def sessions(clicks: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     numbered = timeline.scan(marked, opened=sum_before("opens"))
 
     click = F.struct(*CLICK_ORDER, "url")
-    return (
-        numbered.groupBy("user_name", (F.col("opened") + F.col("opens")).alias("session_no"))
-        .agg(
-            F.min("ts_ms").alias("first_ms"),
-            F.max("ts_ms").alias("last_ms"),
-            F.min(click)["url"].alias("entry_url"),
-            F.max(click)["url"].alias("exit_url"),
-            F.count("*").alias("clicks"),
-            F.count_distinct("url").alias("urls"),
-        )
+    session_no = (F.col("opened") + F.col("opens")).alias("session_no")
+    return numbered.groupBy("user_name", session_no).agg(
+        F.min("ts_ms").alias("first_ms"),
+        F.max("ts_ms").alias("last_ms"),
+        F.min(click)["url"].alias("entry_url"),
+        F.max(click)["url"].alias("exit_url"),
+        F.count("*").alias("clicks"),
+        F.count_distinct("url").alias("urls"),
     )
 
 
@@ -195,7 +195,8 @@ def attribution(
     """
     steps = (
         attributable(clicks)
-        .select("user_name", *CLICK_ORDER, item_url().alias("item"), checkout_order_id().alias("id"))
+        .withColumns({"item": item_url(), "id": checkout_order_id()})
+        .select("user_name", *CLICK_ORDER, "item", "id")
         .where(F.col("item").isNotNull() | F.col("id").isNotNull())
     )
     item_click = F.when(F.col("item").isNotNull(), F.struct("ts_ms", "item"))

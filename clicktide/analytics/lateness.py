@@ -22,7 +22,7 @@ DISORDER_CANDIDATES_MS = (0, 100, SECOND, 10 * SECOND, MINUTE, HOUR)
 
 
 def with_high_water(rows: DataFrame) -> DataFrame:
-    """Add `high_ms`, the highest `ts_ms` among the rows that arrived earlier; null for the first."""
+    """Add `high_ms`, the highest `ts_ms` of the rows that arrived earlier; null for the first."""
     return scan(rows.where(F.col("ts_ms").isNotNull()), [], ["seq"], high_ms=max_before("ts_ms"))
 
 

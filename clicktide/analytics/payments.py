@@ -24,8 +24,8 @@ from clicktide.analytics.reconciliation import (
 from clicktide.functions.clock import END_OF_TIME_MS, MINUTE, SECOND, floor_to, utc_day
 from clicktide.operators.intervals import interval_join
 from clicktide.operators.joins import lookup, stack
-from clicktide.operators.keyed import Progress
 from clicktide.operators.ordered import count_before, max_before, min_after, scan
+from clicktide.operators.progress import Progress
 from clicktide.operators.ranking import exact_percentiles
 from clicktide.operators.windows import Windows
 from clicktide.sources.schemas import empty_table
@@ -68,7 +68,7 @@ def _own_wait(waits: Waits) -> Column:
 
 
 def _is_covered(waits: Waits) -> Column:
-    """For a row of `with_nearest`: whether it and a row of the other feed lie within their waits."""
+    """For a row of `with_nearest`: whether a row of the other feed lies within the waits."""
     time, own_wait = F.col("ts_ms"), _own_wait(waits)
     other_wait = waits.app_ms + waits.pay_ms - own_wait
     near = (F.col("later_ms") - time <= own_wait) | (time - F.col("earlier_ms") <= other_wait)
@@ -76,7 +76,7 @@ def _is_covered(waits: Waits) -> Column:
 
 
 def judged_orders(feed: DataFrame, wait_ms: int = DEFAULT_WAITS.app_ms) -> DataFrame:
-    """Each order with the times of its id's next and previous payments, and whether it is `unpaid`."""
+    """Each order with its id's next and previous payment times, and whether it is `unpaid`."""
     payment_time = F.when(F.col("side") == PAY, F.col("ts_ms"))
     nearest = {"paid_ms": min_after(payment_time), "last_paid_ms": max_before(payment_time)}
     scanned = scan(usable(feed), ["order_id"], TURN, **nearest)

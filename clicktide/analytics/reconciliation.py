@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from clicktide.functions.clock import END_OF_TIME_MS, MINUTE, SECOND, floor_to
 from clicktide.operators.handlers import Handlers, KeyContext
 from clicktide.operators.joins import connect, stack
-from clicktide.operators.keyed import SAVED_COLUMNS, Progress, keyed_advance, keyed_process
+from clicktide.operators.keyed import SAVED_COLUMNS, keyed_advance, keyed_process
 from clicktide.operators.ordered import count_before, max_before, row_after, row_before, scan
+from clicktide.operators.progress import Progress
 
 # The sides of the connected feed. Their names sort in the order in which they take turns.
 APP, PAY, TIMER = "app", "pay", "timer"
@@ -144,7 +145,9 @@ def reconcile_on_arrival(feed: DataFrame, waits: Waits = DEFAULT_WAITS) -> DataF
     """
     arrival = ("received_ms", "side", "seq")
     rows = usable(feed).select("order_id", "channel", "status", "ts_ms", *arrival)
-    highest = {side: max_before(F.when(F.col("side") == side, F.col("ts_ms"))) for side in (APP, PAY)}
+    highest = {
+        side: max_before(F.when(F.col("side") == side, F.col("ts_ms"))) for side in (APP, PAY)
+    }
     slower = F.least(*[F.coalesce(side, F.lit(-END_OF_TIME_MS)) for side in highest])
     clocked = scan(rows, [], arrival, **highest).withColumn("clock_ms", slower).drop(*highest)
     return keyed_process(clocked, ["order_id"], matcher(waits), arrival, "clock_ms")
@@ -160,7 +163,7 @@ def outcome_rates(outcomes: DataFrame, period_ms: int = MINUTE) -> DataFrame:
 
 
 def matcher(waits: Waits) -> Handlers:
-    """The rules as per-key handlers. An id's state is the side and the fields of its waiting row."""
+    """The rules as per-key handlers. An id's state maps its waiting side to that row's fields."""
     wait_ms = {APP: waits.app_ms, PAY: waits.pay_ms}
     shown = {APP: ("seq", "channel", "ts_ms"), PAY: ("seq", "channel", "status", "ts_ms")}
     absent = {side: [None] * len(names) for side, names in shown.items()}
@@ -226,7 +229,8 @@ def _fates(entries: DataFrame, app_wait_ms: int) -> DataFrame:
 def _outcomes(fates: DataFrame) -> DataFrame:
     """Expiries, and each match once, as its payment saw it."""
     is_payment, matched = F.col("side") == PAY, F.col("fate") == "matched"
-    outcome = F.when(matched, "matched").when(is_payment, "app_missing").otherwise("payment_missing")
+    alert = F.when(is_payment, "app_missing").otherwise("payment_missing")
+    outcome = F.when(matched, "matched").otherwise(alert)
     order_fields = [
         F.when(is_payment, F.col("partner")[name]).otherwise(F.col(name)).alias(f"app_{name}")
         for name in ("seq", "channel", "ts_ms")

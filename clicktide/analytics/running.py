@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from clicktide.analytics.lateness import with_high_water
 from clicktide.operators.joins import lookup, stack
-from clicktide.operators.keyed import Progress
+from clicktide.operators.progress import Progress
 from clicktide.operators.ranking import rank
 from clicktide.operators.windows import BOUNDS, Windows
+from clicktide.sources.scratch import materialize
 
 DAY_VISITOR = ("day", "user_name")
 DAY_TOTAL_COLUMNS = "day date, clicks bigint, visitors bigint"
@@ -49,20 +50,26 @@ def advance_day_totals(counts: DataFrame, newcomers: DataFrame, totals: DataFram
 
 
 def judge_lateness(
-    clicks: DataFrame, high_ms: int | None, windows: Windows, disorder_ms: int
+    clicks: DataFrame,
+    open_counts: DataFrame,
+    high_ms: int | None,
+    windows: Windows,
+    disorder_ms: int,
 ) -> DataFrame:
     """Per window and user, the `clicks` that came in time and those `dropped` as too late.
 
     A click is too late if one that arrived before it had closed its window. That is decided row
-    by row, by `seq`, so it does not depend on how the feed is cut up. `high_ms` is the highest
-    time of the earlier instalments.
+    by row, by `seq`, so it does not depend on how the feed is cut up. The earlier instalments left
+    the `open_counts`, which are added, and their highest time, `high_ms`.
     """
     high = F.greatest("high_ms", F.lit(high_ms))
-    too_late = F.coalesce(F.col("end_ms") <= high - disorder_ms, F.lit(False))
-    return (
-        windows.assign(with_high_water(clicks))
+    too_late = F.coalesce(F.col("end_ms") <= high - disorder_ms, F.lit(False)).cast("bigint")
+    judged = windows.assign(with_high_water(clicks))
+    judged = judged.withColumns({"clicks": 1 - too_late, "dropped": too_late})
+    return materialize(
+        stack(judged, open_counts)
         .groupBy(*BOUNDS, "user_name")
-        .agg(F.count_if(~too_late).alias("clicks"), F.count_if(too_late).alias("dropped"))
+        .agg(F.sum("clicks").alias("clicks"), F.sum("dropped").alias("dropped"))
     )
 
 
@@ -80,7 +87,8 @@ def merge_url_summaries(clicks: DataFrame, summaries: DataFrame, counters: int)
         .agg(F.sum("weight").alias("weight"))
     )
     known_totals = summaries.select("click_day", F.col("day_clicks").alias("weight")).distinct()
-    totals = stack(fresh, known_totals).groupBy("click_day").agg(F.sum("weight").alias("day_clicks"))
+    days = stack(fresh, known_totals).groupBy("click_day")
+    totals = days.agg(F.sum("weight").alias("day_clicks"))
     lowest = F.max(F.when(F.col("pos") == counters, F.col("weight")).otherwise(0))
     estimate = F.col("weight") - lowest.over(Window.partitionBy("click_day"))
     kept = rank(counts, ["click_day"], "weight", ["url"], counters)

@@ -20,7 +20,7 @@ def importance(clicks: DataFrame, follow: float = 0.85, tolerance: float = 0.001
     Otherwise the surfer jumps to any url.
     """
     if not 0 <= follow < 1:
-        raise ValueError(f"the chance to follow a move must be at least 0 and below 1, got {follow}")
+        raise ValueError(f"the chance to follow a move must lie in [0, 1), got {follow}")
     urls, links = _numbered_graph(clicks)
     chance = follow * F.col("moves") / F.col("exits")
     shares = stationary_shares(urls, links.withColumn("weight", chance), tolerance)
@@ -80,12 +80,12 @@ def communities(clicks: DataFrame) -> DataFrame:
 
 def _url_pairs(clicks: DataFrame) -> DataFrame:
     """How often each `url` was followed by each `next_url`, which is null at the end of a visit."""
-    pairs = with_moves(clicks).groupBy(F.col("page").alias("url"), F.col("next_page").alias("next_url"))
-    return materialize(pairs.agg(F.count("*").alias("moves")))
+    pairs = with_moves(clicks).groupBy("page", "next_page").count()
+    return materialize(pairs.toDF("url", "next_url", "moves"))
 
 
 def _numbered_graph(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The urls with `id`, `clicks` and `exits`, and the links with `moves` and their start's row."""
+    """Urls with `id`, `clicks` and `exits`; links with `moves` and the columns of their start."""
     pairs = _url_pairs(clicks)
     exits = F.sum(F.when(F.col("next_url").isNotNull(), F.col("moves")))
     counted = pairs.groupBy("url").agg(F.sum("moves").alias("clicks"), exits.alias("exits"))

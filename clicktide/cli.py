@@ -18,7 +18,7 @@ from clicktide.analytics.reconciliation import Waits
 from clicktide.jobs import books, ingest, reconciliation, signals, tables, traffic
 from clicktide.operators.windows import Windows
 from clicktide.session import build_session
-from clicktide.streaming.job import StreamOptions, Until
+from clicktide.streaming.options import StreamOptions, Until
 
 Job = Callable[..., DataFrame]
 

@@ -25,8 +25,8 @@ def parse_click_messages(messages: DataFrame) -> DataFrame:
     """Add a `verdict` on each `payload` and, where it is 'ok', `user_name`, `url` and `ts_ms`.
 
     A payload is 'malformed' unless it is exactly one JSON object. It has a 'bad_field' if `name` or
-    `url` is neither text nor null, or `timeStamp` is neither a plain integer clock reading nor null.
-    A click without a time is stamped with its `received_ms`.
+    `url` is neither text nor null, or `timeStamp` is neither null nor a plain integer within the
+    clock's range. A click without a time is stamped with its `received_ms`.
     """
     schema = "name variant, url variant, timeStamp variant, unreadable string"
     fields = F.col("_fields")

@@ -81,7 +81,7 @@ def _bookings(fates: DataFrame, still_open: DataFrame, first_day: date) -> DataF
 
 
 def _open_at(spark: SparkSession, output: str, midnight_ms: int) -> VersionedTable:
-    """The waiting orders and pending timers at a midnight; each run that ends there is a version."""
+    """The orders and timers that were open at a midnight. Each run to end there adds a version."""
     return VersionedTable(spark, f"{output}/open-at-midnight/{midnight_ms}", ENTRY_COLUMNS)
 
 

@@ -13,7 +13,8 @@ from clicktide.sources.schemas import conform
 from clicktide.sources.scratch import materialize, scratch_scope
 from clicktide.sources.sinks import insert_new, read_table
 from clicktide.streaming.dedup import first_sightings
-from clicktide.streaming.job import LIVE, MicroBatch, StreamJob, StreamOptions
+from clicktide.streaming.job import MicroBatch, StreamJob
+from clicktide.streaming.options import LIVE, StreamOptions
 
 CLICK_COLUMNS = "seq bigint, user_name string, url string, ts timestamp, click_day date"
 _LEDGER_KEY = ("file_name", "line_no")
@@ -85,7 +86,8 @@ def ingest_click_messages(
         clicks.put(parsed.where(F.col("verdict") == OK), batch.number)
         quarantine.put(parsed.where(F.col("verdict") != OK), batch.number)
 
-    messages = first_sightings(job.read(CLICK_MESSAGES, source), ["msg_id"], "received_ms", remember_ms)
+    delivered = job.read(CLICK_MESSAGES, source)
+    messages = first_sightings(delivered, ["msg_id"], "received_ms", remember_ms)
     job.each_batch(messages, "messages", route, mode="update")
     job.run()
     return stack(clicks.read(), quarantine.read().select("msg_id", "verdict"))
@@ -106,12 +108,8 @@ def drop_resent_clicks(
     job = StreamJob(spark, output, restart, options)
     identity = ["user_name", "url", "ts_ms"]
     sent = job.read(PAGE_VIEWS, source).dropna(subset=["ts_ms"]).select(*identity, "seq")
-    sink = job.append_transformed(
-        first_sightings(sent, identity, "ts_ms", remember_ms),
-        "clicks",
-        "user_name string, url string, ts_ms bigint, seq bigint",
-        lambda clicks: clicks,
-        mode="update",
-    )
+    sink = job.sink("clicks", "user_name string, url string, ts_ms bigint, seq bigint")
+    clicks = first_sightings(sent, identity, "ts_ms", remember_ms)
+    job.each_batch(clicks, "clicks", lambda batch: sink.put(batch.rows, batch.number), "update")
     job.run()
     return sink.read()

@@ -26,10 +26,11 @@ from clicktide.analytics.reconciliation import (
 )
 from clicktide.functions.clock import MINUTE
 from clicktide.functions.report_lines import reconciliation_line
-from clicktide.operators.keyed import Progress
+from clicktide.operators.progress import Progress
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
 from clicktide.streaming.event_time import hold_until_final
-from clicktide.streaming.job import LIVE, StreamJob, StreamOptions
+from clicktide.streaming.job import StreamJob
+from clicktide.streaming.options import LIVE, StreamOptions
 
 
 def reconcile_streams(

@@ -14,12 +14,13 @@ from clicktide.analytics.reconciliation import APP, PAY, order_feed, usable
 from clicktide.analytics.traffic import clicks_per, views_and_visitors, visitor_sketch
 from clicktide.functions.clock import DAY, HOUR, day_start_ms, now_ms, utc_day
 from clicktide.functions.urls import page_path
-from clicktide.operators.joins import stack
+from clicktide.operators.joins import connect, stack
 from clicktide.operators.windows import BOUNDS, SLIDING, TUMBLING, Transform, window_aggregate
 from clicktide.sources.feeds import APP_ORDERS, PAGE_VIEWS, PAYMENTS
 from clicktide.sources.sinks import read_table, replace_days
 from clicktide.sources.versioned import VersionedTable
-from clicktide.streaming.job import LIVE, MicroBatch, StreamJob, StreamOptions
+from clicktide.streaming.job import MicroBatch, StreamJob
+from clicktide.streaming.options import LIVE, StreamOptions
 
 
 class _Report(NamedTuple):
@@ -56,17 +57,17 @@ def backfill_reports(
     clicks = PAGE_VIEWS.read(spark, source).where(is_needed)
     in_range = F.unix_date("report_day").between(first_ms // DAY, last_ms // DAY)
 
-    totals = []
+    totals = {}
     for name in reports:
         build, counted = REPORTS[name]
         rows = build(clicks).withColumn("report_day", utc_day("start_ms")).where(in_range)
         replace_days(rows, f"{output}/{name}", "report_day")
         written = read_table(spark, f"{output}/{name}", rows.schema).where(in_range)
-        totals.append(written.select(F.lit(name).alias("report"), "report_day", F.col(counted).alias("n")))
+        totals[name] = written.select("report_day", F.col(counted).alias("clicks"))
     return (
-        stack(*totals)
+        connect("report", **totals)
         .groupBy("report", "report_day")
-        .agg(F.count("*").alias("result_rows"), F.sum("n").alias("clicks"))
+        .agg(F.count("*").alias("result_rows"), F.sum("clicks").alias("clicks"))
     )
 
 
@@ -78,13 +79,11 @@ class WindowTraffic:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        window, day = "start_ms bigint, end_ms bigint", F.unix_date(utc_day("start_ms"))
-        self._visitors = VersionedTable(
-            spark, f"{path}/visitors", f"{window}, user_name string, pv bigint, last_seq bigint", day
-        )
-        self._windows = VersionedTable(
-            spark, f"{path}/windows", f"{window}, pv bigint, uv bigint, last_seq bigint", day
-        )
+        visitors = "start_ms bigint, end_ms bigint, user_name string, pv bigint, last_seq bigint"
+        windows = "start_ms bigint, end_ms bigint, pv bigint, uv bigint, last_seq bigint"
+        day = F.unix_date(utc_day("start_ms"))
+        self._visitors = VersionedTable(spark, f"{path}/visitors", visitors, day)
+        self._windows = VersionedTable(spark, f"{path}/windows", windows, day)
 
     def merge(self, clicks: DataFrame, load_number: int) -> None:
         """Merge a load. Loads are numbered in rising order; one that is in already is skipped."""
@@ -96,8 +95,8 @@ class WindowTraffic:
         visitors = stack(
             window_aggregate(clicks, TUMBLING, counted, ["user_name"]),
             self._visitors.read(parts=days),
-        )
-        self._visitors.replace_parts(load_number, visitors.groupBy(*BOUNDS, "user_name").agg(*summed))
+        ).groupBy(*BOUNDS, "user_name")
+        self._visitors.replace_parts(load_number, visitors.agg(*summed))
         windows = self._visitors.read(parts=days).groupBy(*BOUNDS)
         self._windows.replace_parts(load_number, windows.agg(*summed, F.count("*").alias("uv")))
 
@@ -107,14 +106,14 @@ class WindowTraffic:
 
 
 def merge_click_load(spark: SparkSession, source: str, output: str, load_number: int) -> DataFrame:
-    """Merge one numbered load of clicks into the stored traffic per window, and return the table."""
+    """Merge one numbered load of clicks into the stored traffic per window."""
     table = WindowTraffic(spark, output)
     table.merge(PAGE_VIEWS.read(spark, source), load_number)
     return table.read()
 
 
 def merge_click_history(spark: SparkSession, source: str, output: str, loads: int = 3) -> DataFrame:
-    """Fill the stored traffic per window from a long history, in `loads` resumable ranges of `seq`."""
+    """Fill the stored traffic per window from a finished history, in resumable ranges of `seq`."""
     table, clicks = WindowTraffic(spark, output), PAGE_VIEWS.read(spark, source)
     low, high = clicks.agg(F.min("seq"), F.max("seq")).fillna(0).first()
     cuts = [low + (high - low + 1) * number // loads for number in range(loads + 1)]
@@ -159,7 +158,8 @@ def track_order_state(
         F.min("seen_hour").alias("first_seen_hour"),
     )
     fields = [F.col(side)[name].alias(f"{side}_{name}") for side in shown for name in shown[side]]
-    job.each_batch(latest.select("order_id", *fields, "first_seen_hour"), "latest", upsert, "update")
+    changed = latest.select("order_id", *fields, "first_seen_hour")
+    job.each_batch(changed, "latest", upsert, mode="update")
     job.run()
     return table.read().drop("first_seen_hour")
 
@@ -187,7 +187,7 @@ def summarize_page_visitors(
 
 
 def recent_page_visitors(spark: SparkSession, output: str, days: int = 7) -> DataFrame:
-    """From the stored summaries alone: each page's visitors over the `days` up to each of its own."""
+    """From the summaries alone: a page's visitors in the `days` up to each day it was clicked."""
     summaries = read_table(
         spark, f"{output}/page-visitors", "page_path string, visitors binary, click_day date"
     )

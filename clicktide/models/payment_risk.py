@@ -38,7 +38,8 @@ def unpaid_risk(
     )
     unpaid, placed = F.count_if("unpaid"), F.count("*")
     known_from = floor_to(F.col("ts_ms") + wait_ms, period_ms) + period_ms
-    outages = orders.groupBy(known_from.alias("period")).agg((2 * unpaid > placed + 1).alias("in_outage"))
+    mostly_unpaid = (2 * unpaid > placed + 1).alias("in_outage")
+    outages = orders.groupBy(known_from.alias("period")).agg(mostly_unpaid)
     in_period = orders.withColumn("period", floor_to("ts_ms", period_ms))
     orders = lookup(in_period, outages.where("in_outage"), ["period"], "left")
 

@@ -27,7 +27,11 @@ _WHOLE_VOTE = 10_000
 def suggest_items(
     clicks: DataFrame, cut_ms: int, top: int = 5, max_groups: int = 64, passes: int = 2
 ) -> DataFrame:
-    """The `top` unseen items, best first, for each user who viewed any item before `cut_ms`."""
+    """The `top` unseen items, best first, for each user who viewed any item before `cut_ms`.
+
+    The `max_groups` most popular items each found a group, and all items are then regrouped
+    `passes` times. The result is the exact top of the model's scores over the whole catalogue.
+    """
     seen = materialize(
         attributable(clicks)
         .where(F.col("ts_ms") < cut_ms)
@@ -35,21 +39,28 @@ def suggest_items(
         .dropna()
         .distinct()
     )
-    items = seen.groupBy("item_url").agg(F.count("*").alias("users"))
+    items = materialize(seen.groupBy("item_url").agg(F.count("*").alias("users")))
     founders = items.orderBy(F.desc("users"), "item_url").limit(max_groups)
     grouped = founders.withColumn("group", F.xxhash64("item_url").bitwiseOR(1))
     for _ in range(passes):
         grouped = materialize(_regroup(seen, items, grouped))
 
-    listed = materialize(stack(grouped, items.withColumn("group", F.lit(_ALL_ITEMS))))
-    charts = rank(listed, ["group"], "users", ["item_url"]).join(F.broadcast(_views(listed)), "group")
-    charts = materialize(charts.select("group", "pos", "item_url", (F.col("users") / F.col("views")).alias("pull")))
+    charts = _charts(stack(grouped, items.withColumn("group", F.lit(_ALL_ITEMS))))
     scores = (
         lookup(_first_unseen(seen, charts, top), charts, ["group", "pos"])
         .groupBy("user_name", "item_url")
         .agg(F.max(F.col("liking") * F.col("pull")).alias("score"))
     )
-    return rank(scores, ["user_name"], "score", ["item_url"], top).select("user_name", "pos", "item_url")
+    best = rank(scores, ["user_name"], "score", ["item_url"], top)
+    return best.select("user_name", "pos", "item_url")
+
+
+def _charts(grouped: DataFrame) -> DataFrame:
+    """Each group's items by popularity, with their `pull`: their share of the group's views."""
+    ranked = rank(grouped, ["group"], "users", ["item_url"])
+    ranked = ranked.join(F.broadcast(_views(grouped)), "group")
+    pull = (F.col("users") / F.col("views")).alias("pull")
+    return materialize(ranked.select("group", "pos", "item_url", pull))
 
 
 def _views(grouped: DataFrame) -> DataFrame:
@@ -63,7 +74,8 @@ def _regroup(seen: DataFrame, items: DataFrame, grouped: DataFrame) -> DataFrame
     A viewer has one vote, shared out over their groups, so robots and shared accounts count no
     more than anyone else.
     """
-    placed = lookup(seen, grouped.select("item_url", F.col("group").alias("own")), ["item_url"], "left")
+    own_groups = grouped.select("item_url", F.col("group").alias("own"))
+    placed = lookup(seen, own_groups, ["item_url"], "left")
     tastes = (
         placed.dropna()
         .groupBy("user_name", F.col("own").alias("group"))
@@ -86,19 +98,21 @@ def _regroup(seen: DataFrame, items: DataFrame, grouped: DataFrame) -> DataFrame
 
 
 def _first_unseen(seen: DataFrame, charts: DataFrame, top: int) -> DataFrame:
-    """Places in the charts that include each user's first `top` unseen ones of each of their groups.
+    """Unseen places in the charts, among them the first `top` of each of a user's groups.
 
     Every such place lies at most `top` below the head of the chart or a seen place, and no lower
     than `top` plus the number of seen places. `liking` is the user's weight for the group.
     """
     places = lookup(seen, charts, ["item_url"]).select("user_name", "group", "pos")
     counts = places.groupBy("user_name", "group").count()
-    starts = stack(lookup(places, counts, ["user_name", "group"]), counts.withColumn("pos", F.lit(0)))
+    heads = counts.withColumn("pos", F.lit(0))
+    starts = stack(lookup(places, counts, ["user_name", "group"]), heads)
     lowest, step = F.col("count") + top, F.col("step")
+    steps = F.sequence(F.lit(0), F.least(F.lit(top), lowest - F.col("pos")))
     liking = F.when(F.col("group") == _ALL_ITEMS, 1).otherwise(F.col("count")).alias("liking")
     return (
         starts.where(F.col("pos") <= lowest)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(F.lit(top), lowest - F.col("pos")))))
+        .withColumn("step", F.explode(steps))
         .groupBy("user_name", "group", liking, (F.col("pos") + step).alias("pos"))
         .agg(F.min(step).alias("step"))
         .where(step > 0)

@@ -25,5 +25,7 @@ def segment_visitors(clicks: DataFrame, segments: int = 4, seed: int = 1) -> Dat
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
-    return assigned.select("user_name", "clicks", F.col("prediction").cast("bigint").alias("segment"))
+        model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
+        assigned = model.transform(points)
+    segment = F.col("prediction").cast("bigint").alias("segment")
+    return assigned.select("user_name", "clicks", segment)

@@ -46,13 +46,11 @@ def _summed(links: DataFrame) -> DataFrame:
 
 def _measure(links: DataFrame) -> tuple[DataFrame, float, float]:
     """Each node's `degree`, their sum, and the modularity if every node is a community."""
-    degrees = materialize(
-        links.groupBy("src").agg(
-            F.sum("weight").cast("double").alias("degree"),
-            F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)).alias("inner"),
-        )
-    )
-    total, inner, squares = degrees.agg(F.sum("degree"), F.sum("inner"), F.sum(F.pow("degree", 2))).first()
+    loops = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
+    sums = [F.sum("weight").cast("double").alias("degree"), F.sum(loops).alias("inner")]
+    degrees = materialize(links.groupBy("src").agg(*sums))
+    totals = degrees.agg(F.sum("degree"), F.sum("inner"), F.sum(F.pow("degree", 2)))
+    total, inner, squares = totals.first()
     return degrees, total, inner / total - squares / total**2 if total else 0.0
 
 
@@ -65,7 +63,9 @@ def _move_nodes(links: DataFrame, degrees: DataFrame, total: float) -> DataFrame
     own_place = degrees.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
     ties = lookup(links.where(F.col("src") != F.col("dst")), degrees, ["src"])
     ties = materialize(stack(ties, own_place))
-    gain = F.col("weight") - degree * (F.col("volume") - F.when(is_own, degree).otherwise(0)) / total
+    volume_of_others = F.col("volume") - F.when(is_own, degree).otherwise(0)
+    gain = F.col("weight") - degree * volume_of_others / total
+    holds_the_node = F.bool_or(F.col("src") == F.col("dst"))
 
     labels = degrees.select(F.col("src").alias("id"), "degree", F.col("src").alias("label"))
     for move in range(_MOVES_PER_LEVEL):
@@ -76,7 +76,7 @@ def _move_nodes(links: DataFrame, degrees: DataFrame, total: float) -> DataFrame
         labels = materialize(
             lookup(ties, places, ["dst"])
             .groupBy("src", "degree", "label", "volume")
-            .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("src") == F.col("dst")).alias("is_own"))
+            .agg(F.sum("weight").alias("weight"), holds_the_node.alias("is_own"))
             .groupBy(F.col("src").alias("id"), "degree")
             .agg(allowed(best, own).alias("label"))
         )

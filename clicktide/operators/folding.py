@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from clicktide.operators.arrow_rows import drain, in_sorted_groups, tuples_of
 from clicktide.operators.ordered import SLICE, Timeline
-from clicktide.operators.windows import Windows
+from clicktide.operators.windows import BOUNDS, Windows
 
 Rule = Callable[[Any, Any], Any]
 # A value, and the number of rows that went into it.
@@ -40,14 +40,26 @@ def window_reduce(
     is folded in slices by many tasks; it need not be commutative. Otherwise one task must see the
     whole group. Sums, minima and the like are faster in `window_aggregate`.
     """
-    groups = ["start_ms", *keys]
+    return reduce_in_windows(windows.assign(rows, time), keys, value, rule, associative, order)
+
+
+def reduce_in_windows(
+    window_rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    rule: Rule,
+    associative: bool = False,
+    order: Sequence[str] = ("ts_ms", "seq"),
+) -> DataFrame:
+    """`window_reduce` as whole-window code, which can also run on a stream's closed windows."""
+    groups = [*BOUNDS, *keys]
     needed = dict.fromkeys([*groups, *order, value])
-    values = windows.assign(rows, time).select(*needed, F.lit(1).cast("bigint").alias("count"))
+    values = window_rows.select(*needed, F.lit(1).cast("bigint").alias("count"))
     if associative and (timeline := Timeline(values, groups, order)).hot_keys:
         sliced = timeline.with_slice(values)
         values, order = _fold_groups(sliced, [*groups, SLICE], order, value, rule, True), [SLICE]
     folded = _fold_groups(values, groups, order, value, rule, associative)
-    return folded.select("start_ms", windows.end(), *keys, "count", value)
+    return folded.select(*groups, "count", value)
 
 
 def _fold_groups(

@@ -131,8 +131,8 @@ def _skip_chain_nodes(links: DataFrame, known: DataFrame) -> DataFrame:
     """Start each link one node further back, where its start is unreached and has one way in."""
     only_ways_in = (
         links.groupBy(F.col("dst").alias("id"))
-        .agg(F.count("*").alias("ways"), F.min("src").alias("origin"), F.min("length").alias("lead"))
-        .where(F.col("ways") == 1)
+        .agg(F.count("*").alias("n"), F.min("src").alias("origin"), F.min("length").alias("lead"))
+        .where(F.col("n") == 1)
         .join(known, "id", "left_anti")
     )
     skipping = lookup(links, only_ways_in.withColumnRenamed("id", "src"), ["src"], "left")

@@ -17,7 +17,7 @@ _ROWS_PER_BLOCK = 64
 
 
 class IntervalJoin(NamedTuple):
-    """The `pairs`, as the structs `left` and `right`, and all `rows` with whether each `is_paired`."""
+    """The `pairs`, as the structs `left` and `right`, and all `rows`, each with `is_paired`."""
 
     pairs: DataFrame
     rows: DataFrame

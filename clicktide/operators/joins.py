@@ -24,7 +24,7 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add to `rows` the other columns of `table`, which has one row per key. Null equals null.
+    """Join `rows` to `table`, which has one or a few rows per key. Null equals null.
 
     Adaptive execution broadcasts `table` if it proves small, and otherwise splits the partitions
     of hot keys. It can only split a join whose two sides come straight from shuffles. A null-safe

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +28,7 @@ from clicktide.operators.arrow_rows import drain, in_sorted_groups, tuples_of
 from clicktide.operators.handlers import Handlers, KeyContext
 from clicktide.operators.joins import stack
 from clicktide.operators.ordered import SLICE, Timeline
+from clicktide.operators.progress import Progress
 from clicktide.sources.schemas import as_schema, empty_table
 from clicktide.sources.scratch import materialize
 
@@ -39,13 +39,6 @@ _SAVED = ("saved_state", "saved_timers")
 _CHAIN = "_chain"
 
 
-class Progress(NamedTuple):
-    """What a stretch of input gave, and what the next stretch must start from."""
-
-    results: DataFrame
-    carried: DataFrame
-
-
 def keyed_process(
     rows: DataFrame,
     keys: Sequence[str],
@@ -75,7 +68,7 @@ def keyed_advance(
 
 
 class _Passes:
-    """The Spark jobs of one call. Their output mixes results with the states in which slices end."""
+    """The Spark jobs of one call. Their output mixes results with the end states of slices."""
 
     def __init__(
         self,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.analytics.reconciliation import order_feed
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS, Feed
 from clicktide.sources.scratch import scratch_folder
-from clicktide.streaming.job import REPLAY, StreamOptions
+from clicktide.streaming.options import REPLAY, StreamOptions
 
 
 def stored_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ marked AS (
     SELECT *, coalesce(ts_ms - lag(ts_ms) OVER made > 1800000, true) AS opens
     FROM user_clicks WINDOW made AS (PARTITION BY user_name ORDER BY ts_ms, seq)),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_name ORDER BY ts_ms, seq) AS session_no
-    FROM marked)
+    SELECT *, count(*) FILTER (opens) OVER so_far AS session_no
+    FROM marked WINDOW so_far AS (PARTITION BY user_name ORDER BY ts_ms, seq))
 SELECT user_name, session_no, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms,
     first(url ORDER BY ts_ms, seq) AS entry_url, last(url ORDER BY ts_ms, seq) AS exit_url,
     count(*) AS clicks, count(DISTINCT url) AS urls
@@ -67,7 +67,8 @@ def top_click_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_ROUTES_SQL = f"""{_WITH_STEPS_SQL}
 SELECT {day_sql("ts_ms")} AS route_day,
-    row_number() OVER (PARTITION BY route_day ORDER BY count(*) DESC, path_1, path_2, path_3) AS pos,
+    row_number() OVER (PARTITION BY route_day ORDER BY count(*) DESC, path_1, path_2, path_3)
+        AS pos,
     path_1, path_2, path_3, count(*) AS trips, count(DISTINCT user_name) AS users
 FROM steps WHERE stay_1 <= 1800000 AND stay_2 <= 1800000
 GROUP BY route_day, path_1, path_2, path_3 QUALIFY pos <= 10

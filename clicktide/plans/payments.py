@@ -148,7 +148,8 @@ def waiting_orders_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BACKLOG_SQL = f"""{_WITH_USABLE_SQL},
 waits AS (
-    SELECT seq, ts_ms AS since, least(paid_ms, ts_ms + 5000) AS till FROM judged WHERE till > since),
+    SELECT seq, ts_ms AS since, least(paid_ms, ts_ms + 5000) AS till
+    FROM judged WHERE till > since),
 clipped AS (
     SELECT seq, start_ms, greatest(since, start_ms) AS since, least(till, start_ms + 10000) AS till
     FROM (SELECT *, unnest(range(since - since % 10000, till, 10000)) AS start_ms FROM waits)),

@@ -7,15 +7,14 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktide.functions.clock import END_OF_TIME_MS, LAST_CLOCK_MS
+from clicktide.functions.clock import END_OF_TIME_MS
 from clicktide.operators.joins import stack
-from clicktide.operators.keyed import Progress
+from clicktide.operators.progress import Progress
 from clicktide.operators.windows import Transform
 from clicktide.session import not_yet_set, scoped_settings
 from clicktide.sources.feeds import Feed
@@ -25,67 +24,14 @@ from clicktide.sources.sinks import Sink
 from clicktide.sources.versioned import VersionedTable
 from clicktide.streaming.event_time import with_event_time
 from clicktide.streaming.keyed_log import KeyedLog
+from clicktide.streaming.options import LIVE, StreamOptions, Until
+from clicktide.streaming.settings import COUNT_STATE_ROWS, preferred_settings
 
 # The time of the row that signals the end of input. Less any disorder, it is past the end of time.
 END_MARKER_MS = 2 * END_OF_TIME_MS
-
-# The settings below apply where the session has not chosen otherwise.
-_DEFAULTS = {
-    # Pieces of a session window are merged before the shuffle, which shrinks hot keys.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A micro-batch is cached for seconds only.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
-# State is kept on disk, unless all the input that there will ever be is known to be this small.
-_MAX_INPUT_BYTES_FOR_HEAP_STATE = 16 * 2**20
-_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    _COUNT_STATE_ROWS: "false",
-}
-# On a local disk, Spark's default way to rename a checkpoint file starts several processes, and
-# Hadoop already keeps a checksum of every file.
-_LOCAL_DISK = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
 _POLL_SECONDS = 0.2
 
 
-class Until(Enum):
-    """When a job returns."""
-
-    STOPPED = "stopped"
-    """Never by itself: it follows the input until it is interrupted."""
-    CAUGHT_UP = "caught-up"
-    """Once the present input is read. Open windows and timers wait for the next run."""
-    END_OF_INPUT = "end-of-input"
-    """Once the present input is read and, as no more will come, all is closed and fired."""
-
-
-@dataclass(frozen=True)
-class StreamOptions:
-    """How a job is run, as opposed to what it computes."""
-
-    until: Until = Until.STOPPED
-    disorder_ms: int = 0
-    trigger_ms: int = 1000
-    max_files_per_trigger: int | None = None
-    source_format: str = "parquet"
-    sink_format: str = "parquet"
-
-
-LIVE = StreamOptions()
-# A stored table played as a stream: no row is late, and its end closes every window.
-REPLAY = StreamOptions(until=Until.END_OF_INPUT, disorder_ms=LAST_CLOCK_MS)
-
-
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one trigger, during which the watermark moved from `since_ms` to `until_ms`."""
@@ -173,11 +119,11 @@ class StreamJob:
         return sink
 
     def append_transformed(
-        self, rows: DataFrame, label: str, schema: str, transform: Transform, mode: str = "append"
+        self, rows: DataFrame, label: str, schema: str, transform: Transform
     ) -> Sink:
         """Append what batch code makes of each micro-batch."""
         sink = self.sink(label, schema)
-        self.each_batch(rows, label, lambda batch: sink.put(transform(batch.rows), batch.number), mode)
+        self.each_batch(rows, label, lambda batch: sink.put(transform(batch.rows), batch.number))
         return sink
 
     def append_stepwise(
@@ -233,7 +179,7 @@ class StreamJob:
         self._run_queries({"availableNow": True})
 
     def run_by_wall_clock(self) -> None:
-        """`run` for a job whose state is pending wall-clock timers; the end of input awaits them."""
+        """`run` for a job whose state is wall-clock timers, which the end of input waits for."""
         until = self._options.until
 
         def is_done(query: StreamingQuery) -> bool:
@@ -245,7 +191,7 @@ class StreamJob:
             is_fresh = {"latestOffset", "addBatch"} <= progress.durationMs.keys()
             return is_fresh and (until is Until.CAUGHT_UP or not pending)
 
-        with scoped_settings(self._spark, {_COUNT_STATE_ROWS: "true"}):
+        with scoped_settings(self._spark, {COUNT_STATE_ROWS: "true"}):
             self._run_queries(self._periodically(), is_done)
 
     def _periodically(self) -> dict[str, str]:
@@ -263,23 +209,23 @@ class StreamJob:
 
     def _settings(self) -> dict[str, str]:
         sources = [SharedPath(self._spark, path) for path in self._sources]
-        is_small = (
-            self._options.until is Until.END_OF_INPUT
-            and all(source.exists() for source in sources)
-            and sum(source.total_bytes() for source in sources) <= _MAX_INPUT_BYTES_FOR_HEAP_STATE
+        is_final = self._options.until is Until.END_OF_INPUT and all(s.exists() for s in sources)
+        preferred = preferred_settings(
+            sum(source.total_bytes() for source in sources) if is_final else None,
+            self._spark.sparkContext.defaultParallelism,
+            self._restart.is_local(),
         )
-        cores = str(self._spark.sparkContext.defaultParallelism)
-        state = {"spark.sql.shuffle.partitions": cores} if is_small else _STATE_ON_DISK
-        return _DEFAULTS | state | (_LOCAL_DISK if self._restart.is_local() else {})
+        return not_yet_set(self._spark, preferred)
 
     def _run_queries(
         self, trigger: dict, is_done: Callable[[StreamingQuery], bool] = lambda query: False
     ) -> None:
+        """Run all queries until each ends or `is_done`. If one fails, the others are stopped."""
         if (self._restart / "queries").exists():
             (self._signals / f"restart-{uuid.uuid4().hex}.csv").publish_text("")
         running: list[StreamingQuery] = []
         try:
-            with scoped_settings(self._spark, not_yet_set(self._spark, self._settings())):
+            with scoped_settings(self._spark, self._settings()):
                 for writer in self._writers:
                     running.append(writer.trigger(**trigger).start())
             while running:

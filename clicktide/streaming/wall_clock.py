@@ -25,7 +25,9 @@ def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
     A bundle is a fraction of one input split, which bounds its size whatever the rows' keys are.
     """
 
-    def wait(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def wait(
+        key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         rows = state.get[0].split("\n") if state.exists else []
         if state.hasTimedOut:
             state.remove()

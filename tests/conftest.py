@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from clicktide.operators.ordered import MIN_SLICE_ROWS
 from clicktide.session import build_session, scoped_settings
-from tests.shop import Shop, awkward_shop
+from tests.shop import TINY_SLICE_ROWS, Shop, awkward_shop
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +49,7 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> Shop:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Makes a key of a few dozen rows count as hot."""
-    with scoped_settings(spark, {MIN_SLICE_ROWS: "5"}):
+    with scoped_settings(spark, {MIN_SLICE_ROWS: TINY_SLICE_ROWS}):
         yield
 
 
@@ -59,3 +60,29 @@ def shop(request: pytest.FixtureRequest) -> Shop:
         return request.getfixturevalue("stored_shop")
     request.getfixturevalue("tiny_slices")
     return request.getfixturevalue("awkward")
+
+
+@pytest.fixture(scope="session")
+def _background() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession, _background) -> Callable:
+    """Runs ``check(session, **parameters)`` for all cases of a test at once and awaits this one.
+
+    Small Spark jobs leave most cores idle, so this is much faster than one case after another.
+    Each case has a session, and so settings, of its own.
+    """
+    pool, outcomes = _background
+
+    def run(check: Callable) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in outcomes:
+                parameters = case.callspec.params
+                outcomes[case.nodeid] = pool.submit(check, spark.newSession(), **parameters)
+        outcomes[request.node.nodeid].result()
+
+    return run

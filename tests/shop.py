@@ -19,6 +19,8 @@ from clicktide.sources.feeds import Feed
 
 ALL_FEEDS = [feed for feed in vars(feeds).values() if isinstance(feed, Feed)]
 MIDNIGHT_MS = 1_741_910_400_000
+# With slices this small, a key of a few dozen rows counts as hot.
+TINY_SLICE_ROWS = "5"
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -26,7 +28,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_USERS = ["guest"] * 5 + ["ada", "Ada", "ada ", "", None, "zoë", "zoë", "o'\"k", "🦊"]
+_USERS = ["guest"] * 5 + ["ada", "Ada", "ada ", "", None, "zo\u00eb", "zoe\u0308", "o'\"k", "🦊"]
 _IDS = ["probe"] * 6 + ["", None, "A", "a", " a"] + [f"od-{n}" for n in range(7)]
 _URLS = [
     *["/start"] * 5,
@@ -116,7 +118,8 @@ def awkward_shop(folder: Path, seed: int = 7) -> Shop:
     statuses = ["success"] * 4 + ["Success", "declined", "refunded", "", None]
     ids = _IDS * 12 + [f"once-{n}" for n in range(100)]
     epoch = datetime(1970, 1, 1)
-    moments = [None, *(epoch + timedelta(hours=3 * h, microseconds=u) for h in (0, 1, 9) for u in (-1, 0))]
+    edges = [epoch + timedelta(hours=hours) for hours in (0, 3, 27)]
+    moments = [None, *edges, *(edge - timedelta(microseconds=1) for edge in edges)]
     return make_shop(
         folder,
         page_views=_live_feed(rng, 1500, _USERS, _URLS),
@@ -148,7 +151,7 @@ def _live_feed(rng: random.Random, size: int, *choices: list) -> list[tuple]:
         ts_ms = rng.choice([None, 0, 4999]) if rng.random() < 0.03 else sent_ms
         content = [rng.choice(values) for values in choices]
         for _ in range(1 + (rng.random() < 0.05)):
-            lag_ms = rng.choice([-300, 7000, 2 * HOUR]) if rng.random() < 0.1 else rng.choice([0, 40])
+            lag_ms = rng.choice([-300, 7000, 2 * HOUR] if rng.random() < 0.1 else [0, 40])
             rows.append((*content, ts_ms, sent_ms + lag_ms))
     rows.sort(key=lambda row: row[-1])
     rows[-9] = (*[values[0] for values in choices], LAST_CLOCK_MS - 9 * DAY, rows[-9][-1])
@@ -165,16 +168,16 @@ PAYLOADS = [
     *['{"Name":7,"timestamp":"x"}', '{"name":"a","name":"a"}', '{"x":{"k":1,"k":2}}', " {} \n"],
     *[None, "", " ", "null", "7", '"{}"', "[]", '[{"name":"a"}]', "not json", '{"name":"a"'],
     *["{} x", "{}{}", "{},{}", '{}]', '{},"x":1', "{'name':'a'}", '{"x":NaN}', '{"name":"a",}'],
-    *['{"x":"\\q"}', '{"x":"a\tb"}', '{"unreadable":"x"}', "﻿{}", '{name:"a"}', "{}/**/"],
+    *['{"x":"\\q"}', '{"x":"a\tb"}', '{"unreadable":"x"}', "\ufeff{}", '{name:"a"}', "{}/**/"],
 ]
 
 
 def _ledger_lines() -> list[tuple]:
     lines = [
         *["header", None, "", "\r", "\r\r", " ", "a,web,5", "a,web,5\r", "a,web,5\r\r", "a,,007"],
-        *[",web,5", " ,web,5", "a,web,", "a,web, 5", "a,web,-5", "a,web,5.0", "a,web,٥", "a,web,5\n"],
+        *[",web,5", " ,web,5", "a,web,", "a,web, 5", "a,web,-5", "a,web,5.0", "a,web,٥"],
         *["a,web," + "9" * 14, "a,web," + "9" * 15, "a,gate,success,5", "a,,,5", ",,,", ",,"],
-        *['"a,b",web,5', "a,gate,success,5,", "a"],
+        *['"a,b",web,5', "a,gate,success,5,", "a", "a,web,5\n"],
     ]
     return [
         (f"{feed}/day.csv", number, feed, line)

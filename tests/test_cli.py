@@ -18,13 +18,14 @@ def small_shop(tmp_path):
 def test_a_streaming_job_runs_with_its_folders_and_parameters(spark, small_shop, tmp_path):
     folders = f"--source {small_shop.path(PAGE_VIEWS)} --output {tmp_path}/o --restart {tmp_path}/r"
     main(f"count-user-clicks {folders} --until end-of-input --windows 60000".split(), spark)
-    assert_rows(spark.read.parquet(f"{tmp_path}/o/count-click"), [("count-click", 0, 60_000, "ada", 2)])
+    written = spark.read.parquet(f"{tmp_path}/o/count-click")
+    assert_rows(written, [("count-click", 0, 60_000, "ada", 2)])
 
 
 def test_a_batch_job_takes_lists_and_days(spark, small_shop, tmp_path):
     folders = f"--source {small_shop.path(PAGE_VIEWS)} --output {tmp_path}/o"
     main(f"backfill-reports {folders} --reports pv_uv --first-day 1970-01-01".split(), spark)
-    assert [path.name for path in (tmp_path / "o").glob("*/report_day=*")] == ["report_day=1970-01-01"]
+    assert list(tmp_path.glob("o/*/report_day=*")) == [tmp_path / "o/pv_uv/report_day=1970-01-01"]
 
 
 def test_a_named_query_is_written(spark, small_shop, tmp_path):

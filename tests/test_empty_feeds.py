@@ -17,5 +17,9 @@ def empty_shop(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", sorted(named_queries()))
-def test_empty_feeds(spark, empty_shop, name):
-    assert len(named_queries()[name](spark, str(empty_shop)).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_feeds(side_by_side, empty_shop, name):
+    def check(spark, name):
+        rows = named_queries()[name](spark, str(empty_shop)).collect()
+        assert len(rows) == FIXED_ROWS.get(name, 0)
+
+    side_by_side(check)

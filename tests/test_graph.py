@@ -16,7 +16,8 @@ from tests.compare import assert_rows, tuples
 
 def test_distances_along_long_chains_with_shortcuts_and_an_unreached_ring(spark):
     rng = random.Random(3)
-    links = [(n, n + 1) for n in range(3000)] + [(rng.randrange(3000), rng.randrange(3000)) for _ in range(6)]
+    links = [(n, n + 1) for n in range(3000)]
+    links += [(rng.randrange(3000), rng.randrange(3000)) for _ in range(6)]
     links += [(5000 + n, 5000 + (n + 1) % 7) for n in range(7)] + [(5003, 2500), (9, 9)]
     expected, queue = {0: 0}, [0]
     for node in queue:

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from clicktide.analytics.reconciliation import ENTRY_COLUMNS
 from clicktide.analytics.signals import checkout_matcher
+from clicktide.analytics.traffic import url_mix
 from clicktide.jobs import ingest, reconciliation, signals, traffic
+from clicktide.operators.folding import reduce_in_windows
 from clicktide.operators.windows import BOUNDS
 from clicktide.session import scoped_settings
 from clicktide.sources.feeds import APP_ORDERS, PAGE_VIEWS, PAYMENTS, Feed
 from clicktide.sources.versioned import VersionedTable
-from clicktide.streaming.job import StreamOptions, Until
-from tests.compare import assert_rows, tuples
+from clicktide.streaming.job import StreamJob
+from clicktide.streaming.options import REPLAY, StreamOptions, Until
+from tests.compare import assert_rows, assert_same, tuples
 from tests.shop import Inbox, clicks, orders, payments
 
 
@@ -81,7 +84,7 @@ def test_a_stop_between_the_end_of_input_and_its_flush_loses_nothing(spark, tmp_
 def test_a_live_job_follows_its_folder_until_it_is_stopped(spark, tmp_path):
     live = Live(spark, tmp_path, traffic.count_user_clicks)
     results = []
-    runner = threading.Thread(target=lambda: results.append(live(until=Until.STOPPED, trigger_ms=0)))
+    runner = threading.Thread(target=lambda: results.append(live(until=Until.STOPPED)))
     runner.start()
     while runner.is_alive() and not spark.streams.active:
         time.sleep(0.1)
@@ -98,23 +101,43 @@ def test_a_live_job_follows_its_folder_until_it_is_stopped(spark, tmp_path):
 
 def test_whole_window_code_gets_every_copy_and_its_errors_surface(spark, tmp_path):
     def count_rows(window_clicks):
-        counted = window_clicks.groupBy(*BOUNDS).agg(F.count("*").alias("n"), F.max("url").alias("u"))
-        return counted.where(F.assert_true(F.col("u") != "/poison").isNull())
+        checked = window_clicks.where(F.assert_true(F.col("url") != "/poison").isNull())
+        return checked.groupBy(*BOUNDS).count()
 
-    live = Live(spark, tmp_path, traffic.process_whole_windows, code=count_rows, schema="end_ms long, n long")
-    assert_rows(live(clicks(("ada", "/a", 1)) * 3 + clicks(("ada", "/poison", 10_000))), [(10_000, 3)])
+    job, schema = traffic.process_whole_windows, "end_ms bigint, count bigint"
+    live = Live(spark, tmp_path, job, code=count_rows, schema=schema)
+    sent = clicks(("ada", "/a", 1)) * 3 + clicks(("ada", "/poison", 10_000))
+    assert_rows(live(sent), [(10_000, 3)])
     with pytest.raises(StreamingQueryException):
         live(until=Until.END_OF_INPUT)
     assert not spark.streams.active
 
 
+def test_a_callers_rule_folds_the_closed_windows_of_a_stream(spark, tmp_path):
+    def trails(window_clicks):
+        return reduce_in_windows(window_clicks, ["user_name"], "url", lambda a, b: f"({a}{b})")
+
+    job, schema = traffic.process_whole_windows, "end_ms bigint, url string"
+    live = Live(spark, tmp_path, job, code=trails, schema=schema)
+    live(clicks(("ada", "b", 2), ("ada", "a", 1)))
+    assert_rows(live(clicks(("ada", "c", 3), ("ada", "d", 10_000))), [(10_000, "((ab)c)")])
+
+
+def test_a_callers_aggregate_and_finishing_step_run_on_a_stream(spark, awkward, tmp_path):
+    job = StreamJob(spark, f"{tmp_path}/out", f"{tmp_path}/restart", REPLAY)
+    sink = job.append(url_mix(job.read_timed(PAGE_VIEWS, awkward.path(PAGE_VIEWS))), "mix")
+    job.run()
+    assert_same(sink.read(), url_mix(PAGE_VIEWS.load(spark, str(awkward))))
+
+
 def test_event_timers_wait_for_event_time_and_overdue_ones_fire_at_once(spark, tmp_path):
     live = Live(spark, tmp_path, signals.follow_up_by_event_time)
 
     def timers(result):
         return result.where("kind = 'timer'").select("seq", "at_ms", "watermark_ms")
 
-    assert_rows(timers(live(clicks(("ada", "/a", 1000), ("ada", "/a", 1000), ("bob", "/a", 11_000)))), [])
+    sent = clicks(("ada", "/a", 1000), ("ada", "/a", 1000), ("bob", "/a", 11_000))
+    assert_rows(timers(live(sent)), [])
     fired = live(clicks(("bob", "/a", 11_001), first_seq=3))
     assert_rows(timers(fired), [(0, 11_000, 11_000)])
     line = "定时器逻辑触发，当前处理时间为：1970-01-01 00:00:11.0, watermark为：1970-01-01 00:00:11.0"
@@ -160,7 +183,8 @@ def test_a_decided_checkout_can_be_forgotten_after_a_while(spark, tmp_path):
     live = Live(spark, tmp_path, signals.match_checkouts, PAGE_VIEWS, APP_ORDERS, handlers=handlers)
     reloads = clicks(*[("ada", "/checkout?order=a", ms) for ms in (0, 15_000, 15_001)])
     result = live(reloads, orders(("a", 10_000)), until=Until.END_OF_INPUT)
-    assert_rows(result, [("a", "ada", 0, "ordered", 10_000), ("a", "ada", 15_001, "abandoned", None)])
+    outcomes = [(0, "ordered", 10_000), (15_001, "abandoned", None)]
+    assert_rows(result.drop("order_id", "user_name"), outcomes)
 
 
 def test_with_a_short_memory_old_clicks_are_dropped_rather_than_doubled(spark, tmp_path):

@@ -34,8 +34,10 @@ def test_forecast_beats_the_weekly_mean(spark, stored_shop):
     times = [click["ts_ms"] for click in stored_shop.rows(PAGE_VIEWS)]
     hours = Counter(ms - ms % HOUR for ms in times if ms is not None)
     mean = np.mean([hours[CUT_MS - back * HOUR] for back in range(1, 169)])
-    starts, actual, forecast = np.array(sorted(tuples(models.traffic_forecast(spark, str(stored_shop))))).T
-    assert list(zip(starts, actual)) == [(ms, hours[ms]) for ms in range(CUT_MS, CUT_MS + 3 * DAY, HOUR)]
+    rows = sorted(tuples(models.traffic_forecast(spark, str(stored_shop))))
+    starts, actual, forecast = np.array(rows).T
+    assert list(starts) == list(range(CUT_MS, CUT_MS + 3 * DAY, HOUR))
+    assert list(actual) == [hours[start] for start in starts]
     assert forecast.min() >= 0
     assert abs(actual - forecast).sum() <= 0.5 * abs(actual - mean).sum()
 
@@ -48,7 +50,8 @@ def test_forecast_ignores_later_clicks(spark, shop):
 
 def test_held_out_robots_outscore_held_out_people(spark, large_shop):
     rows = tuples(models.robot_visitor_scores(spark, str(large_shop)).where("data_split = 'test'"))
-    robots, people = (np.array([row[3] for row in rows if row[1] is kind]) for kind in (True, False))
+    robots = np.array([score for _, is_robot, _, score in rows if is_robot])
+    people = np.array([score for _, is_robot, _, score in rows if not is_robot])
     assert min(len(robots), len(people)) >= 30
     assert (robots[:, None] > people).mean() >= 0.85
 
@@ -84,7 +87,10 @@ def test_unpaid_risk_is_no_worse_than_the_channel_share(spark, stored_shop):
             else:
                 held_out[order["seq"], order_id, unpaid] = order["channel"]
     everything = sum(history.values(), [])
-    baseline = [(key[2] - np.mean(history.get(name, everything))) ** 2 for key, name in held_out.items()]
+    baseline = [
+        (unpaid - np.mean(history.get(channel, everything))) ** 2
+        for (*_, unpaid), channel in held_out.items()
+    ]
 
     rows = tuples(models.unpaid_order_risk(spark, str(stored_shop)))
     assert sorted(row[:3] for row in rows) == sorted(held_out)

@@ -16,6 +16,16 @@ from tests.compare import assert_rows, tuples
 
 KEYS = st.sampled_from(["hot", "hot", "hot", None, None, "", "cold", "\U0001f98a", "￮"])
 ROWS = st.lists(st.tuples(KEYS, st.none() | st.integers(-2, 2), st.none() | st.integers(-9, 9)))
+FOLDS = (
+    ordered.row_before,
+    ordered.row_after,
+    ordered.latest_before,
+    ordered.max_before,
+    ordered.min_before,
+    ordered.min_after,
+    ordered.sum_before,
+    ordered.sum_after,
+)
 
 
 @settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -42,8 +52,7 @@ def test_every_fold_equals_a_plain_loop(spark, drawn, keys):
                 len(before),
             )
         )
-    names = "row_before row_after latest_before max_before min_before min_after sum_before sum_after"
-    folds = {name: getattr(ordered, name)("value") for name in names.split()}
+    folds = {fold.__name__: fold("value") for fold in FOLDS}
     table = spark.createDataFrame(rows, "key string, time int, seq bigint, value bigint")
     with scoped_settings(spark, {MIN_SLICE_ROWS: "2"}):
         result = scan(table, keys, ["time", "seq"], **folds, count=ordered.count_before())

@@ -97,9 +97,9 @@ def test_event_time_follow_ups(spark, shop, clicks):
 
 def test_wall_clock_follow_ups(spark, awkward):
     began_ms = time.time() * 1000
-    rows = {row[:2]: row[2:] for row in tuples(signals.processing_timers_stream(spark, str(awkward)))}
-    sent = awkward.rows(PAGE_VIEWS)
-    assert len(rows) == 2 * len(sent)
+    emitted = tuples(signals.processing_timers_stream(spark, str(awkward)))
+    rows, sent = {row[:2]: row[2:] for row in emitted}, awkward.rows(PAGE_VIEWS)
+    assert len(emitted) == 2 * len(sent)
     for click in sent:
         user, at_ms, emitted_ms, message = rows["arrival", click["seq"]]
         assert user == click["user_name"] and began_ms <= at_ms <= emitted_ms

@@ -36,7 +36,8 @@ def cases(spark):
     placed = orders(*[(name, ms) for name, case in CASES.items() for ms in case[0]])
     paid = payments(*[(name, ms) for name, case in CASES.items() for ms in case[1]])
     return order_feed(
-        spark.createDataFrame(placed, APP_ORDERS.schema), spark.createDataFrame(paid, PAYMENTS.schema)
+        spark.createDataFrame(placed, APP_ORDERS.schema),
+        spark.createDataFrame(paid, PAYMENTS.schema),
     )
 
 
@@ -71,10 +72,10 @@ def test_a_crowded_moment_costs_only_the_pairs_it_gives(spark):
 
 
 def test_pairs_with_waits_on_both_sides(spark, awkward, tiny_slices):
-    expected = awkward.sql(
-        INTERVAL_PAIRS_SQL.replace("o.ts_ms AND o.ts_ms + 5000", "o.ts_ms - 250 AND o.ts_ms + 600000")
-    )
-    assert_same(interval_pairs(stored_order_feed(spark, str(awkward)), Waits(600_000, 250)), expected)
+    widened = "o.ts_ms - 250 AND o.ts_ms + 600000"
+    expected = awkward.sql(INTERVAL_PAIRS_SQL.replace("o.ts_ms AND o.ts_ms + 5000", widened))
+    feed = stored_order_feed(spark, str(awkward))
+    assert_same(interval_pairs(feed, Waits(600_000, 250)), expected)
 
 
 def test_negative_waits_are_rejected():
@@ -89,7 +90,7 @@ def test_books_carry_orders_and_timers_over_midnight_from_the_store(spark, tmp_p
         app_orders=orders(("a", DAY - 1), ("b", DAY - 5000), ("c", DAY - 5001), ("d", DAY - 2000)),
         payments=payments(("d", DAY - 1000)),
     )
-    # The second day's input holds nothing of the first. The timer of d's first order expires its next.
+    # This input holds nothing of the day before, whose last timer expires the new order of d.
     morning = make_shop(
         tmp_path / "morning",
         app_orders=orders(("d", DAY + 1000), first_seq=9),
@@ -97,7 +98,8 @@ def test_books_carry_orders_and_timers_over_midnight_from_the_store(spark, tmp_p
     )
 
     def close(shop, day):
-        return close_books(spark, shop.path(APP_ORDERS), shop.path(PAYMENTS), f"{tmp_path}/books", day, day)
+        folders = shop.path(APP_ORDERS), shop.path(PAYMENTS), f"{tmp_path}/books"
+        return close_books(spark, *folders, day, day)
 
     books = [(first, 1, 0, 1, 0, 2), (second, 1, 0, 2, 1, 0)]
     assert_rows(close(eve, first), books[:1])

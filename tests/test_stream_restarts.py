@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -14,7 +15,7 @@ from clicktide.functions.clock import DAY
 from clicktide.jobs import ingest, reconciliation, signals, tables, traffic
 from clicktide.plans.common import replay
 from clicktide.sources.feeds import APP_ORDERS, CLICK_MESSAGES, PAGE_VIEWS, PAYMENTS, Feed
-from clicktide.streaming.job import REPLAY, StreamOptions, Until
+from clicktide.streaming.options import REPLAY, StreamOptions, Until
 from tests import brute_force
 from tests.compare import assert_same, tuples
 from tests.shop import MIDNIGHT_MS, Inbox, Shop, make_shop
@@ -52,7 +53,7 @@ def forget_last_commits(restart: Path) -> None:
 
 
 def run_in_deliveries(spark, job, shop: Shop, feeds: list[Feed], folder: Path, order: str | None):
-    """Run the job once per delivery, with a crash after the second; return every run's rows."""
+    """Run the job once per delivery, with a crash after the second, and return its result."""
     inboxes = [Inbox(folder, feed) for feed in feeds]
     deliveries = []
     for feed in feeds:
@@ -100,9 +101,13 @@ def run_in_deliveries(spark, job, shop: Shop, feeds: list[Feed], folder: Path, o
     ],
     ids=lambda value: getattr(getattr(value, "func", value), "__name__", ""),
 )
-def test_deliveries_and_a_crash_change_nothing(spark, sane, tmp_path, job, feeds, order):
-    result = run_in_deliveries(spark, job, sane, feeds, tmp_path, order)
-    assert_same(result, replay(job, spark, str(sane), *feeds))
+def test_deliveries_and_a_crash_change_nothing(side_by_side, sane, tmp_path, job, feeds, order):
+    def check(spark, job, feeds, order):
+        folder = Path(tempfile.mkdtemp(dir=tmp_path))
+        result = run_in_deliveries(spark, job, sane, feeds, folder, order)
+        assert_same(result, replay(job, spark, str(sane), *feeds))
+
+    side_by_side(check)
 
 
 def test_event_timers_survive_stops_and_never_fire_early(spark, sane, tmp_path):
@@ -119,7 +124,8 @@ def test_late_clicks_are_judged_alike_however_they_are_delivered(spark, sane, tm
     assert_same(result, replay(job, spark, str(sane), PAGE_VIEWS, options=strict))
 
     drops = spark.read.parquet(f"{tmp_path}/out/{traffic.DROPPED}")
-    kept, dropped = result.groupBy().sum("clicks").first()[0], drops.groupBy().sum("dropped").first()[0]
+    (kept,) = result.groupBy().sum("clicks").first()
+    (dropped,) = drops.groupBy().sum("dropped").first()
     assert dropped > 0
     assert kept + dropped == sum(row["ts_ms"] is not None for row in sane.rows(PAGE_VIEWS))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicktide.analytics import lateness, rankings, traffic
 from clicktide.operators.folding import window_reduce
 from clicktide.operators.ranking import rank
-from clicktide.operators.windows import SLIDING, TUMBLING, Windows, in_pandas, window_apply
+from clicktide.operators.windows import BOUNDS, SLIDING, TUMBLING, Windows, in_pandas, window_apply
 from clicktide.sources.feeds import PAGE_VIEWS
 from tests.compare import assert_rows, assert_same
 from tests.shop import clicks
@@ -60,7 +60,7 @@ def test_tables_are_windowed_as_spark_windows_streams(few, windows):
     lengths = (f"{ms} milliseconds" for ms in (windows.size_ms, windows.slide_ms))
     native = few.select("seq", F.window(F.timestamp_millis("ts_ms"), *lengths))
     bounds = [F.unix_millis(f"window.{bound}").alias(f"{bound}_ms") for bound in ("start", "end")]
-    assert_same(windows.assign(few).select("seq", "start_ms", "end_ms"), native.select("seq", *bounds))
+    assert_same(windows.assign(few).select("seq", *BOUNDS), native.select("seq", *bounds))
 
 
 @pytest.mark.parametrize("lengths", [(0, 0), (-5, 5), (5, 0), (5, -1), (5, 6)])
@@ -119,6 +119,7 @@ def test_a_long_top_list_is_the_start_of_the_whole_ranking(spark, tiny_slices):
 def test_a_tie_with_the_highest_time_is_not_late(spark):
     sent = clicks(*[("ada", "/a", ms) for ms in (1000, 1000, 12_000, 500, 11_000)])
     table = spark.createDataFrame(sent, PAGE_VIEWS.schema)
-    strict = [(0, None, False), (1, 999, False), (2, 999, False), (3, 11_999, True), (4, 11_999, True)]
-    assert_rows(lateness.watermarks_on_arrival(table).drop("ts_ms"), strict)
+    on_time = [(0, None, False), (1, 999, False), (2, 999, False)]
+    late = [(3, 11_999, True), (4, 11_999, True)]
+    assert_rows(lateness.watermarks_on_arrival(table).drop("ts_ms"), on_time + late)
     assert_rows(lateness.watermarks_on_arrival(table, 1000).where("is_late").select("seq"), [(3,)])

@@ -83,7 +83,7 @@ class WindowTraffic:
         windows = "start_ms bigint, end_ms bigint, pv bigint, uv bigint, last_seq bigint"
         day = F.unix_date(utc_day("start_ms"))
         self._visitors = VersionedTable(spark, f"{path}/visitors", visitors, day)
-        self._windows = VersionedTable(spark, f"{path}/windows", windows, day)
+        self._windows = VersionedTable(spark, f"{path}/windows", windows, day, keep_history=True)
 
     def merge(self, clicks: DataFrame, load_number: int) -> None:
         """Merge a load. Loads are numbered in rising order; one that is in already is skipped."""

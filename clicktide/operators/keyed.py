@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -105,16 +105,19 @@ class _Passes:
             output = self._settle(sliced, materialize(output))
         elif self._task.until_ms < END_OF_TIME_MS:
             output = materialize(output)
-        is_state = F.col("saved_timers").isNotNull()
-        ends_its_key = ~F.col(SLICE).isin(self._task.continued)
         return Progress(
-            output.where(~is_state).drop(SLICE, *_SAVED),
-            output.where(is_state & ends_its_key).select(*self._keys, *_SAVED),
+            output.where(~_is_state()).drop(SLICE, *_SAVED),
+            output.where(_is_state() & ~self._is_continued()).select(*self._keys, *_SAVED),
         )
 
+    def _is_continued(self) -> Column:
+        """Whether another slice of the same key follows a row's slice."""
+        continued = self._task.continued
+        flags = [int(number in continued) for number in range(max(continued, default=0) + 1)]
+        return int_table(flags, SLICE).eqNullSafe(1)
+
     def _one_pass(self, chained: DataFrame) -> DataFrame:
-        states_first = F.col("saved_timers").isNull()
-        ordered = in_sorted_groups(chained, [*self._keys, _CHAIN], [states_first, *self._order])
+        ordered = in_sorted_groups(chained, [*self._keys, _CHAIN], [~_is_state(), *self._order])
         return ordered.mapInArrow(self._task.run, self._schema)
 
     def _settle(self, sliced: DataFrame, first_pass: DataFrame) -> DataFrame:
@@ -146,21 +149,23 @@ class _Passes:
         for chain in chains:
             chain_of[chain.start : chain.stop] = [chain.start] * len(chain)
         handed_over = (
-            output.where(F.col("saved_timers").isNotNull())
+            output.where(_is_state())
             .select(*self._keys, *_SAVED, (F.col(SLICE) + 1).alias(SLICE))
             .where(int_table(chain_of, SLICE) == F.col(SLICE))
         )
-        chain_if_any = F.explode(F.array_compact(F.array(int_table(chain_of, SLICE))))
-        return stack(sliced, handed_over).withColumn(_CHAIN, chain_if_any)
+        chained = stack(sliced, handed_over).withColumn(_CHAIN, int_table(chain_of, SLICE))
+        return chained.where(F.col(_CHAIN).isNotNull())
 
     def _end_digests(self, output: DataFrame) -> dict[int, str]:
         """A fingerprint of the state that each slice hands on; at most one per cut."""
-        handovers = output.where(
-            F.col("saved_timers").isNotNull() & F.col(SLICE).isin(self._task.continued)
-        )
+        handovers = output.where(_is_state() & self._is_continued())
         return dict(handovers.select(SLICE, F.sha2(F.to_json(F.struct(*_SAVED)), 256)).collect())
 
 
+def _is_state() -> Column:
+    return F.col("saved_timers").isNotNull()
+
+
 def _chain_slices(hot_keys: Sequence[range], stale: set[int], length: int) -> list[range]:
     """Cover the stale slices with runs of up to `length` consecutive slices of one key."""
     chains: list[range] = []

@@ -133,33 +133,40 @@ class Timeline:
         self.order = list(order)
         self.hot_keys: list[range] = []
         positions = rows.select(*self.keys, *self.order)
-        self._cut_type = ArrayType(positions.schema)
+        self._position_type = positions.schema
         self._cuts: list[str] = []
         self._hot_hashes: list[int] = []
-        for key_hash, cuts in _choose_cuts(positions, self.keys):
-            self.hot_keys.append(range(len(self._cuts) + 1, len(self._cuts) + len(cuts) + 1))
+        # For each slice number, the place of its key in `hot_keys`.
+        self._owners: list[int | None] = [None]
+        for owner, (key_hash, cuts) in enumerate(_choose_cuts(positions, self.keys)):
+            self.hot_keys.append(range(len(self._owners), len(self._owners) + len(cuts)))
             self._cuts += cuts
             self._hot_hashes.append(key_hash)
+            self._owners += [owner] * len(cuts)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, found by binary search in the sorted cuts.
 
-        The search is one projection per step, which keeps it in generated code. Do not filter on
-        the result directly: Spark would push the filter down and nest all steps into it.
+        The search is one projection per step, which keeps it in generated code.
         """
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self._cuts:
             return rows
-        cuts = json_literal(f"[{','.join(self._cuts)}]", self._cut_type, **_EXACT_JSON)
         rows, passed = rows.withColumn("_position", F.struct(*self.keys, *self.order)), F.col(SLICE)
         for bit in reversed(range(len(self._cuts).bit_length())):
-            reached = F.get(cuts, passed + (2**bit - 1)) <= F.col("_position")
+            midpoints = self._constant(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            reached = F.get(midpoints, F.shiftright(passed, bit + 1)) <= F.col("_position")
             rows = rows.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
+
+        bare_keys = self._constant([self._cuts[slices.start - 1] for slices in self.hot_keys])
+        owner = F.get(bare_keys, int_table(self._owners, passed))
         cut_is_of_own_key = passed > 0
         for key in self.keys:
-            cut_is_of_own_key &= F.get(cuts, passed - 1)[key].eqNullSafe(F.col(key))
+            cut_is_of_own_key &= owner[key].eqNullSafe(F.col(key))
         number = F.when(cut_is_of_own_key, passed).otherwise(0)
-        return rows.withColumn(SLICE, number).drop("_position")
+        # Behind a generator, the steps are hidden from the optimizer. For any filter or join on the
+        # number, it would otherwise nest them into one expression of exponential size.
+        return rows.withColumn(SLICE, F.explode(F.array(number))).drop("_position")
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to `rows`, which must have the keys and order columns."""
@@ -176,6 +183,9 @@ class Timeline:
             .select(*rows.columns, *whole)
         )
 
+    def _constant(self, cuts: list[str]) -> Column:
+        return json_literal(f"[{','.join(cuts)}]", ArrayType(self._position_type), **_EXACT_JSON)
+
     def _within(self, groups: Sequence[str], folds: dict[str, Fold]) -> dict[str, Column]:
         window = Window.partitionBy(*groups)
         return {name: fold.along(fold.value, window, self.order) for name, fold in folds.items()}
@@ -184,8 +194,7 @@ class Timeline:
         """At most one row per cut: each fold over the totals of the key's other slices."""
         position = F.struct(*self.order)
         totals = [fold.slice_total(fold.value, position).alias(n) for n, fold in folds.items()]
-        owners = [0] + [slices.start for slices in self.hot_keys for _ in slices]
-        same_key = Window.partitionBy(int_table(owners, SLICE))
+        same_key = Window.partitionBy(int_table(self._owners, SLICE))
         others = [
             fold.along(F.col(name), same_key, [SLICE]).alias(f"_other_{name}")
             for name, fold in folds.items()
@@ -212,7 +221,8 @@ def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[tuple[int, l
         if drawn_of_largest / fraction <= 2 * slice_rows:
             return []
     else:
-        slice_rows = max(1, positions.count() / wanted)
+        # A table that is one sequence would leave all other tasks idle, so it is cut much sooner.
+        slice_rows = max(1, min_rows / 100, positions.count() / wanted)
 
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     sample = (

@@ -34,7 +34,10 @@ def replay(
     """Run a streaming job over stored feeds to the end of their input, and return its result."""
     sources = [feed.path_in(data_dir) for feed in feeds]
     restart = scratch_folder(spark, "restart")
-    return job(spark, *sources, new_output(spark), str(restart), options, **parameters)
+    try:
+        return job(spark, *sources, new_output(spark), str(restart), options, **parameters)
+    finally:
+        restart.remove()
 
 
 def day_sql(ms: str) -> str:

@@ -22,6 +22,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -52,7 +56,7 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish_text(self, text: str) -> OwnPath:
         """Create this file under a hidden name and rename it, so that it is never seen in part."""
         if self.exists():
             raise FileExistsError(str(self))
@@ -64,13 +68,15 @@ class SharedPath:
             stream.close()
         if not self._fs.rename(draft._path, self._path):
             raise OSError(f"could not publish {self}")
+        return OwnPath(self._spark, str(self))
 
+    def fresh_folder(self, prefix: str) -> OwnPath:
+        """A place inside this folder, under a name that no one else has."""
+        return OwnPath(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
 
-class OwnFolder(SharedPath):
-    """A fresh, uniquely named folder. Only such a folder can be removed, by whoever made it."""
 
-    def __init__(self, parent: SharedPath, prefix: str) -> None:
-        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+class OwnPath(SharedPath):
+    """A file or folder that this program has made itself. No other path can be removed."""
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -11,17 +11,17 @@ from contextvars import ContextVar
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.sources.files import OwnFolder, SharedPath
+from clicktide.sources.files import OwnPath, SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_application_folders: dict[str, OwnFolder] = {}
-_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, OwnPath] = {}
+_scope: ContextVar[OwnPath | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
     """A new folder that lasts until the enclosing `scratch_scope`, or else the program, ends."""
-    return OwnFolder(_scope.get() or _application_folder(spark), purpose)
+    return (_scope.get() or _application_folder(spark)).fresh_folder(purpose)
 
 
 @contextmanager
@@ -43,10 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def _application_folder(spark: SparkSession) -> OwnPath:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = OwnFolder(SharedPath(spark, _shared_root(spark)), "clicktide")
+        folder = SharedPath(spark, _shared_root(spark)).fresh_folder("clicktide")
         _application_folders[application] = folder
         atexit.register(_remove_if_reachable, folder)
     return _application_folders[application]
@@ -61,6 +61,6 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _remove_if_reachable(folder: OwnFolder) -> None:
+def _remove_if_reachable(folder: OwnPath) -> None:
     with suppress(Py4JError, ConnectionError):
         folder.remove()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktide.sources.files import OwnFolder, SharedPath
+from clicktide.sources.files import OwnPath, SharedPath
 from clicktide.sources.schemas import as_schema, conform, empty_table
 
 # Superseded files stay for this many versions, for retries and for readers that are under way.
@@ -23,10 +23,18 @@ class VersionedTable:
     the parts it changes into a fresh folder and then publishes a small list of where every current
     part lies. Readers therefore see whole versions only, and a version that is applied a second
     time is recognised. There must be one writer at a time.
+
+    A writer removes its own superseded files. With `keep_history` it leaves the small lists, so
+    that even a version from long ago is recognised.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, part: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        part: Column | None = None,
+        keep_history: bool = False,
     ) -> None:
         self._spark = spark
         self._schema = as_schema(schema)
@@ -34,7 +42,9 @@ class VersionedTable:
         self._data = SharedPath(spark, f"{path}/data")
         self._lists = SharedPath(spark, f"{path}/versions")
         self._versions = sorted(int(name) for name in self._lists.names())
-        self._own_folders: dict[str, tuple[OwnFolder, int]] = {}
+        self._keep_history = keep_history
+        # What this writer has made, and for how many versions each has been out of use.
+        self._idle_versions: dict[OwnPath, int] = {}
 
     def has(self, version: int) -> bool:
         """Whether this version is published."""
@@ -80,22 +90,21 @@ class VersionedTable:
             return
         if version < self.next_version():
             raise ValueError(f"version {version} comes after version {self._versions[-1]}")
-        folder = OwnFolder(self._data, f"v{version}")
-        name = str(folder).rpartition("/")[2]
+        folder = self._data.fresh_folder(f"v{version}")
         rows = conform(rows, self._schema).withColumn("part", self._part).hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(str(folder))
 
-        current = kept | {entry.removeprefix("part="): name for entry in folder.names()}
-        (self._lists / str(version)).publish_text(json.dumps(current))
+        current = kept | {entry.removeprefix("part="): folder.name for entry in folder.names()}
+        listing = (self._lists / str(version)).publish_text(json.dumps(current))
         self._versions.append(version)
-        self._own_folders[name] = (folder, len(self._versions))
-        self._remove_superseded(set(current.values()))
+        self._idle_versions[folder] = 0
+        if not self._keep_history:
+            self._idle_versions[listing] = 0
+        self._remove_superseded({listing.name, *current.values()})
 
     def _remove_superseded(self, in_use: set[str]) -> None:
-        """Remove the folders that this writer made and no recent version lists."""
-        for name, (folder, last_used) in list(self._own_folders.items()):
-            if name in in_use:
-                self._own_folders[name] = (folder, len(self._versions))
-            elif len(self._versions) - last_used >= KEPT_VERSIONS:
-                folder.remove()
-                del self._own_folders[name]
+        for path, idle in list(self._idle_versions.items()):
+            self._idle_versions[path] = 0 if path.name in in_use else idle + 1
+            if self._idle_versions[path] == KEPT_VERSIONS:
+                path.remove()
+                del self._idle_versions[path]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -31,7 +32,7 @@ FOLDS = (
 @settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(drawn=ROWS.map(lambda rows: rows * 5), keys=st.sampled_from([["key"], []]))
 def test_every_fold_equals_a_plain_loop(spark, drawn, keys):
-    rows = [(key, time, seq, value) for seq, (key, time, value) in enumerate(drawn)]
+    rows = [(key, at, seq, value) for seq, (key, at, value) in enumerate(drawn)]
     in_order = sorted(rows, key=lambda row: (row[1] is not None, row[1], row[2]))
     expected = []
     for row in rows:
@@ -73,6 +74,16 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, same_tim
     assert {user for user, number, _ in groups if number} == {"hot"}
 
 
+def test_as_many_slices_as_a_large_cluster_wants_are_planned_quickly(spark, tiny_slices):
+    rows = spark.range(40_000)
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        timeline = Timeline(rows, [], ["id"])
+    assert len(timeline.hot_keys[0]) == 20_000
+    began = time.monotonic()
+    assert timeline.scan(rows, earlier=ordered.count_before()).where("earlier <> id").isEmpty()
+    assert time.monotonic() - began < 120
+
+
 def test_without_hot_keys_the_scan_is_one_shuffle_and_no_join(spark):
     rows = spark.range(300_000).select((F.col("id") % 1000).alias("user"), "id")
     result = scan(rows, ["user"], ["id"], earlier=ordered.count_before())

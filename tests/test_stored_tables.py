@@ -116,6 +116,7 @@ def test_versions_rise_and_superseded_files_go(spark, tmp_path):
     assert_rows(table.read(), [(1,), (last,)])
     assert_rows(table.read(before=last, parts={0}), [(last - 2,)])
     assert len(list((tmp_path / "data").iterdir())) == KEPT_VERSIONS + 1
+    assert len(list((tmp_path / "versions").glob("[0-9]*"))) == KEPT_VERSIONS
     with pytest.raises(ValueError, match="comes after"):
         table.replace_all(3, spark.range(1))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicktide.analytics.follow_ups import FOLLOW_UP_MS
 from clicktide.functions.clock import HOUR, MINUTE, SECOND
-from clicktide.operators.joins import lookup
+from clicktide.operators.joins import connect, lookup
 from clicktide.operators.ordered import max_before, min_after, scan
 from clicktide.operators.windows import BOUNDS, Windows
 from clicktide.sources.scratch import materialize
@@ -42,33 +42,31 @@ def timer_firings(clicks: DataFrame, delay_ms: int = FOLLOW_UP_MS) -> DataFrame:
     of that millisecond and fired by the first click later than it, which is always one that
     raised the watermark. Timers left to the end of input have no firing click.
     """
-    due, high = F.col("due_ms"), F.col("high_ms")
-    arrivals = with_high_water(clicks).withColumn("due_ms", F.col("ts_ms") + delay_ms)
-    overdue = F.coalesce(due < high, F.lit(False))
-    raises_watermark = F.coalesce(F.col("ts_ms") > high, F.lit(True))
-    firing = F.struct(
-        F.col("seq").alias("fired_seq"), (F.greatest("ts_ms", high) - 1).alias("watermark_ms")
+    time, high = F.col("ts_ms"), F.col("high_ms")
+    arrivals = materialize(with_high_water(clicks.select("seq", "user_name", "ts_ms")))
+    watermark = F.greatest(time, high) - 1
+    firing = F.struct(F.col("seq").alias("fired_seq"), watermark.alias("watermark_ms"))
+    timers = arrivals.select(
+        "seq",
+        "user_name",
+        (time + delay_ms).alias("due_ms"),
+        F.when(time + delay_ms <= watermark, firing).alias("at_once"),
     )
-
-    # A raised watermark stands among the timers, just after those that it is first to reach.
-    as_timer = [F.lit(False), F.col("user_name"), due, F.when(overdue, firing)]
-    as_raise = [F.when(raises_watermark, True), F.lit(None), F.col("ts_ms") - 1, firing]
-    entries = F.stack(F.lit(2), *as_timer, *as_raise)
-    timers_and_raises = (
-        arrivals.select("seq", entries.alias("is_raise", "user_name", "due_ms", "firing"))
-        .where(F.col("is_raise").isNotNull())
-        .groupBy("is_raise", "user_name", "due_ms", "firing")
-        .agg(F.min("seq").alias("set_seq"), F.count("*").alias("clicks"))
+    raises = arrivals.where(high.isNull() | (time > high)).select(
+        "seq", watermark.alias("due_ms"), firing.alias("firing")
     )
+    # Each new watermark sorts just after the last of the timers that it reaches.
     reached = scan(
-        materialize(timers_and_raises),
+        connect("kind", timer=timers, watermark=raises),
         [],
-        ["due_ms", "is_raise", "set_seq"],
-        next_raise=min_after(F.when(F.col("is_raise"), F.col("firing"))),
+        ["due_ms", "kind", "seq"],
+        next_firing=min_after("firing"),
     )
-    timers = reached.where(~F.col("is_raise"))
-    return timers.withColumn("firing", F.coalesce("firing", "next_raise")).select(
-        "set_seq", "user_name", "due_ms", "clicks", "firing.*"
+    return (
+        reached.where(F.col("kind") == "timer")
+        .groupBy("user_name", "due_ms", F.coalesce("at_once", "next_firing").alias("firing"))
+        .agg(F.min("seq").alias("set_seq"), F.count("*").alias("clicks"))
+        .select("set_seq", "user_name", "due_ms", "clicks", "firing.*")
     )
 
 

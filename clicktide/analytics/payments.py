@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.analytics.reconciliation import (
@@ -22,7 +22,7 @@ from clicktide.analytics.reconciliation import (
     usable,
 )
 from clicktide.functions.clock import END_OF_TIME_MS, MINUTE, SECOND, floor_to, utc_day
-from clicktide.operators.intervals import interval_join
+from clicktide.operators.intervals import interval_join, open_totals
 from clicktide.operators.joins import lookup, stack
 from clicktide.operators.ordered import count_before, max_before, min_after, scan
 from clicktide.operators.progress import Progress
@@ -240,27 +240,16 @@ def delay_percentiles(
 def backlog(
     feed: DataFrame, size_ms: int = 10 * SECOND, wait_ms: int = DEFAULT_WAITS.app_ms
 ) -> DataFrame:
-    """How many orders wait for their payment at once, at the peak and on average, per window.
-
-    Each wait is clipped to the windows it touches and becomes a step up and a step down. After
-    summing the steps per millisecond, a window has at most as many rows as milliseconds.
-    """
-    since, start = F.col("ts_ms"), F.col("start_ms")
-    until = F.least("paid_ms", since + wait_ms)
-    touched = F.sequence(floor_to(since, size_ms), floor_to(until - 1, size_ms), F.lit(size_ms))
-    up, down = F.greatest(since, start), F.least(until, start + size_ms)
-    steps = (
-        judged_orders(feed, wait_ms)
-        .where(until > since)
-        .withColumn("start_ms", F.explode(touched))
-        .select(start, F.stack(F.lit(2), up, F.lit(1), down, F.lit(-1)).alias("at_ms", "step"))
-        .groupBy("start_ms", "at_ms")
-        .agg(F.sum("step").alias("step"))
+    """How many orders wait for their payment at once, at the peak and on average, per window."""
+    waits = judged_orders(feed, wait_ms).select(
+        F.col("ts_ms").alias("since_ms"),
+        F.least("paid_ms", F.col("ts_ms") + wait_ms).alias("until_ms"),
+        F.lit(1).alias("waiting"),
     )
-    waiting = F.sum("step").over(Window.partitionBy("start_ms").orderBy("at_ms"))
-    waited_ms = F.sum(F.col("step") * (start - F.col("at_ms")))
+    waited_ms = F.sum(F.col("waiting") * (F.col("until_ms") - F.col("since_ms")))
     return (
-        steps.withColumn("waiting", waiting)
+        open_totals(waits, ["waiting"], size_ms)
+        .withColumnRenamed("period", "start_ms")
         .groupBy("start_ms", Windows.tumbling(size_ms).end())
         .agg(F.max("waiting").alias("peak_waiting"), (waited_ms / size_ms).alias("mean_waiting"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to
 from clicktide.functions.columns import ColumnOrName, as_column
-from clicktide.operators.joins import lookup
+from clicktide.operators.joins import lookup, stack
 from clicktide.operators.windows import (
     BOUNDS,
     SLIDING,
@@ -148,68 +148,32 @@ def rollup(clicks: DataFrame, grains: Mapping[str, int] = GRAINS) -> DataFrame:
 def trailing_visitors(clicks: DataFrame, windows: Windows = TRAILING_HOUR) -> DataFrame:
     """`pv` and `uv` of long, finely sliding windows, without a copy of each click per window.
 
-    Time is cut into blocks as long as a window. A window that starts in a block holds a visitor
-    if it starts no later than their last click of that block, or reaches their first click of the
-    next. So each visitor changes the count at most three times per block, and a running sum over
-    the block's few window starts gives the figures.
+    A click adds a view to a range of window starts. A visitor's clicks within one window length add
+    a visitor to one unbroken range, which is cut where it overlaps that visitor's range before. The
+    window function for that sees one row per user and window length, however much the user clicks.
     """
     size, slide = windows.size_ms, windows.slide_ms
     if size % slide:
         raise ValueError(f"the slide must divide the window's length, got {windows}")
-    block, pane = F.col("block"), floor_to("ts_ms", slide)
-    timed = clicks.where(F.col("ts_ms").isNotNull()).withColumn("block", floor_to("ts_ms", size))
-
-    def change(at: Column, pv: Column | int = 0, uv: int = 0) -> Column:
-        pv, uv = (F.lit(delta).cast("bigint") for delta in (pv, uv))
-        return F.struct(at.alias("start_ms"), pv.alias("pv"), uv.alias("uv"))
-
-    def in_both_blocks(rows: DataFrame, kept: str) -> DataFrame:
-        """When rows that span `first` to `last` leave their block and enter the one before."""
-        leaves, enters = F.col("last") + slide, F.col("first") + slide - size
-        never = F.lit(None).cast("bigint")
-        both = F.stack(F.lit(2), block, leaves, never, block - size, never, enters)
-        return rows.select(both.alias("block", "leaves", "enters"), kept)
-
-    leaves, enters, count = F.col("leaves"), F.col("enters"), F.col("count")
-    from_start = F.when(leaves.isNotNull(), block)
-    has_gap = F.coalesce(leaves < enters, F.lit(True))
-    spans = timed.groupBy("block", "user_name").agg(
-        F.min(pane).alias("first"), F.max(pane).alias("last")
+    until = floor_to("ts_ms", slide) + slide
+    ranges = clicks.where(F.col("ts_ms").isNotNull()).withColumns(
+        {"since_ms": until - size, "until_ms": until}
     )
-    visitor_changes = (
-        in_both_blocks(spans, "user_name")
-        .groupBy("block", "user_name")
-        .agg(F.max(leaves).alias("leaves"), F.max(enters).alias("enters"))
-        .select(
-            "block",
-            F.array(
-                change(from_start, uv=1),
-                change(F.when(has_gap, leaves), uv=-1),
-                change(F.when(has_gap, enters), uv=1),
-            ).alias("changes"),
-        )
-    )
-    panes = timed.groupBy("block", pane.alias("first"), pane.alias("last")).count()
-    view_changes = in_both_blocks(panes, "count").select(
-        "block", F.array(change(from_start, count), change(leaves, -count), change(enters, count))
+    views = ranges.groupBy("since_ms", "until_ms").agg(F.count("*").alias("pv"))
+    covered_until = F.lag("until_ms").over(Window.partitionBy("user_name").orderBy("until_ms"))
+    visitors = (
+        ranges.groupBy("user_name", floor_to("ts_ms", size))
+        .agg(F.min("since_ms").alias("since_ms"), F.max("until_ms").alias("until_ms"))
+        .select(F.greatest("since_ms", covered_until).alias("since_ms"), "until_ms")
+        .withColumn("uv", F.lit(1))
     )
-
-    so_far = Window.partitionBy("block").orderBy("start_ms")
-    next_change = F.coalesce(F.lead("start_ms").over(so_far), block + size)
-    levels = (
-        visitor_changes.union(view_changes)
-        .select("block", F.inline("changes"))
-        .where(F.col("start_ms") < block + size)
-        .groupBy("block", "start_ms")
-        .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
-        .select(
-            F.sequence("start_ms", next_change - slide, F.lit(slide)).alias("starts"),
-            F.sum("pv").over(so_far).alias("pv"),
-            F.sum("uv").over(so_far).alias("uv"),
-        )
+    starts = F.sequence("since_ms", F.col("until_ms") - slide, F.lit(slide))
+    return (
+        open_totals(stack(views, visitors), ["pv", "uv"], size)
+        .where(F.col("pv") > 0)
+        .withColumn("start_ms", F.explode(starts))
+        .select("start_ms", windows.end(), "pv", "uv")
     )
-    busy = levels.where(F.col("pv") > 0).withColumn("start_ms", F.explode("starts"))
-    return busy.select("start_ms", windows.end(), "pv", "uv")
 
 
 def spikes(

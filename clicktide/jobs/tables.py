@@ -46,8 +46,8 @@ def backfill_reports(
 ) -> DataFrame:
     """Rebuild window reports from stored clicks, as tables stored by the day a window starts on.
 
-    A run replaces its own days and leaves the others. Returns control totals per report and day,
-    counted from the written tables.
+    A run replaces the days for which it has rows and leaves the others. Returns control totals per
+    report and day, counted from the written tables.
     """
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"choose reports from {', '.join(REPORTS)}; got {list(reports)}")

@@ -69,7 +69,8 @@ class Handlers:
     """Per-key logic, and the DDL schema of the values that it emits.
 
     A row reaches `on_row` as a dict of its columns other than the key. Handlers must depend on
-    their arguments alone and have no side effects, since Spark may run them more than once.
+    their arguments alone and have no side effects, since they may run more than once. They must
+    also put up with any row as a key's first, since the slices of a hot key start on a guess.
     """
 
     on_row: RowHandler

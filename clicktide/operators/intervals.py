@@ -1,13 +1,14 @@
-"""A join on a range of time whose work is in proportion to its input plus its output."""
+"""Intervals of time: joins on them and sums over them, with no work per pair that isn't output."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.functions.clock import floor_to
 from clicktide.operators.ordered import max_before, scan, sum_before
 from clicktide.sources.scratch import materialize
 
@@ -75,3 +76,29 @@ def interval_join(
         pairs.where(F.col("_number").between(left_behind, entered - 1)).select("left", "right"),
         judged.select(*rows.columns, "is_paired"),
     )
+
+
+def open_totals(intervals: DataFrame, amounts: Sequence[str], period_ms: int) -> DataFrame:
+    """The sums of `amounts` over the intervals that are open at each moment.
+
+    Intervals run from `since_ms` up to, but not including, `until_ms`. So do the result's rows:
+    stretches inside one `period`, over which the sums stay the same.
+
+    Each interval is clipped to the periods it touches and becomes a step up and a step down. With
+    the steps summed per millisecond, the running sum of a period has a bounded number of rows.
+    """
+    since, until, period = F.col("since_ms"), F.col("until_ms"), F.col("period")
+    first, last = floor_to(since, period_ms), floor_to(until - 1, period_ms)
+    up, down = F.greatest(since, period), F.least(until, period + period_ms)
+    steps = F.stack(F.lit(2), up, F.lit(1), down, F.lit(-1)).alias("since_ms", "sign")
+    so_far = Window.partitionBy("period").orderBy("since_ms")
+    return (
+        intervals.where(since < until)
+        .withColumn("period", F.explode(F.sequence(first, last, F.lit(period_ms))))
+        .select("period", steps, *amounts)
+        .groupBy("period", "since_ms")
+        .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in amounts])
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        .withColumn("until_ms", F.lead(since).over(so_far))
+        .where(until.isNotNull())
+    )

@@ -8,7 +8,7 @@ at once, each on the guess that it starts without state. A slice whose predecess
 other state runs again from that state, until every slice starts where the one before it ended,
 which is exactly the sequential result. Logic that forgets its distant past, as waits and matches
 do, settles in two or three passes. Each further pass chains twice as many slices in a task, so
-any logic at all settles in a logarithmic number of passes.
+even logic that never forgets settles in a logarithmic number of passes, at sequential speed.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def keyed_process(
     """All that `handlers` emit for a table: the keys, then the columns of their schema.
 
     Before a row, its key's timers earlier than the row's `clock` fire. The end of the table
-    fires the rest.
+    fires the rest. Rows without a `clock` reading are left out.
     """
     return _Passes(rows, None, keys, handlers, order, clock, END_OF_TIME_MS).run().results
 
@@ -80,6 +80,9 @@ class _Passes:
         clock: str,
         until_ms: int,
     ) -> None:
+        if not keys:
+            raise ValueError("handlers need at least one key column")
+        rows = rows.where(F.col(clock).isNotNull())
         key_fields, saved_fields = rows.select(*keys).schema.fields, as_schema(SAVED_COLUMNS).fields
         if saved is None:
             saved = empty_table(rows.sparkSession, StructType(key_fields + saved_fields))

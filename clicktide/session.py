@@ -34,6 +34,11 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """The part of `settings` on which the session has made no choice of its own."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

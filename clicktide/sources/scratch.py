@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.session import is_single_machine
 from clicktide.sources.files import OwnPath, SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -56,7 +57,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return tempfile.gettempdir()
 

@@ -209,12 +209,8 @@ class StreamJob:
 
     def _settings(self) -> dict[str, str]:
         sources = [SharedPath(self._spark, path) for path in self._sources]
-        is_final = self._options.until is Until.END_OF_INPUT and all(s.exists() for s in sources)
-        preferred = preferred_settings(
-            sum(source.total_bytes() for source in sources) if is_final else None,
-            self._spark.sparkContext.defaultParallelism,
-            self._restart.is_local(),
-        )
+        final_input = sources if self._options.until is Until.END_OF_INPUT else None
+        preferred = preferred_settings(self._spark, self._restart, final_input)
         return not_yet_set(self._spark, preferred)
 
     def _run_queries(

@@ -15,6 +15,7 @@ That takes one ordered scan in the JVM. Other settings run the same rules as per
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -31,6 +32,7 @@ from clicktide.operators.progress import Progress
 # The sides of the connected feed. Their names sort in the order in which they take turns.
 APP, PAY, TIMER = "app", "pay", "timer"
 TURN = ("ts_ms", "side", "seq")
+ARRIVAL = ("received_ms", "side", "seq")
 OUTCOME_KINDS = ("matched", "payment_missing", "app_missing")
 
 ENTRY_COLUMNS = "order_id string, side string, seq bigint, channel string, ts_ms bigint"
@@ -143,14 +145,20 @@ def reconcile_on_arrival(feed: DataFrame, waits: Waits = DEFAULT_WAITS) -> DataF
     Timers then follow the slower feed's highest `ts_ms`, so a lagging feed lengthens all waits,
     and rows match whatever their times.
     """
-    arrival = ("received_ms", "side", "seq")
-    rows = usable(feed).select("order_id", "channel", "status", "ts_ms", *arrival)
-    highest = {
-        side: max_before(F.when(F.col("side") == side, F.col("ts_ms"))) for side in (APP, PAY)
-    }
-    slower = F.least(*[F.coalesce(side, F.lit(-END_OF_TIME_MS)) for side in highest])
-    clocked = scan(rows, [], arrival, **highest).withColumn("clock_ms", slower).drop(*highest)
-    return keyed_process(clocked, ["order_id"], matcher(waits), arrival, "clock_ms")
+    rows = usable(feed).select("order_id", "channel", "status", "ts_ms", *ARRIVAL)
+    return keyed_process(with_slower_clock(rows), ["order_id"], matcher(waits), ARRIVAL, "clock_ms")
+
+
+def with_slower_clock(feed: DataFrame, reached_ms: Mapping[str, int] | None = None) -> DataFrame:
+    """Add `clock_ms`: the lower of the two feeds' highest times when each row arrived.
+
+    `reached_ms` has each side's highest time before this stretch of the feed, if there was any.
+    """
+    time = F.col("ts_ms")
+    highest = {side: max_before(F.when(F.col("side") == side, time)) for side in (APP, PAY)}
+    floors = dict.fromkeys(highest, -END_OF_TIME_MS) | dict(reached_ms or {})
+    slower = F.least(*[F.greatest(side, F.lit(floor)) for side, floor in floors.items()])
+    return scan(feed, [], ARRIVAL, **highest).withColumn("clock_ms", slower).drop(*highest)
 
 
 def outcome_rates(outcomes: DataFrame, period_ms: int = MINUTE) -> DataFrame:

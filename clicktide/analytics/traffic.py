@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to
 from clicktide.functions.columns import ColumnOrName, as_column
+from clicktide.operators.intervals import open_totals
 from clicktide.operators.joins import lookup, stack
 from clicktide.operators.windows import (
     BOUNDS,

@@ -43,6 +43,7 @@ JOBS: tuple[Job, ...] = (
     signals.remind_of_baskets,
     signals.match_checkouts,
     reconciliation.reconcile_streams,
+    reconciliation.reconcile_as_rows_arrive,
     reconciliation.monitor_outcome_rates,
     reconciliation.pair_by_interval,
     reconciliation.alert_on_missing_payments,

@@ -1,13 +1,14 @@
 """Streaming jobs that watch app orders against provider payments.
 
-Rows wait until both feeds' event time has passed them, so results do not depend on which feed is
-ahead, and a silent feed holds everything back. Each job appends its rows once to a sink under
-`output` and keeps waiting rows and pending timers under `restart`.
+Except in `reconcile_as_rows_arrive`, rows wait until both feeds' event time has passed them, so
+results do not depend on which feed is ahead, and a silent feed holds everything back. Each job
+appends its rows once to a sink under `output` and keeps waiting rows and timers under `restart`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktide.analytics.payments import (
     INTERVAL_CARRIED_COLUMNS,
@@ -15,21 +16,28 @@ from clicktide.analytics.payments import (
     advance_payment_alerts,
 )
 from clicktide.analytics.reconciliation import (
+    APP,
+    ARRIVAL,
     DEFAULT_WAITS,
     ENTRY_COLUMNS,
     OUTCOME_COLUMNS,
+    PAY,
     Waits,
     advance_outcomes,
+    matcher,
     order_feed,
     outcome_rates,
     usable,
+    with_slower_clock,
 )
-from clicktide.functions.clock import MINUTE
+from clicktide.functions.clock import END_OF_TIME_MS, MINUTE
 from clicktide.functions.report_lines import reconciliation_line
+from clicktide.operators.joins import stack
 from clicktide.operators.progress import Progress
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
 from clicktide.streaming.event_time import hold_until_final
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.job import END_MARKER_MS, MicroBatch, StreamJob
+from clicktide.streaming.keyed import KeyedStage
 from clicktide.streaming.options import LIVE, StreamOptions
 
 
@@ -60,6 +68,49 @@ def reconcile_streams(
     return sink.read()
 
 
+def reconcile_as_rows_arrive(
+    spark: SparkSession,
+    orders: str,
+    payments: str,
+    output: str,
+    restart: str,
+    options: StreamOptions = LIVE,
+    waits: Waits = DEFAULT_WAITS,
+) -> DataFrame:
+    """Match orders with payments the moment both are in, and never drop a row as late.
+
+    Rows take turns by `received_ms` instead of waiting to be sorted by event time. Only the alerts
+    wait for the slower feed, so a lagging feed lengthens the waits.
+    """
+    job = StreamJob(spark, output, restart, options)
+    sink = job.sink("reconciliation", f"{OUTCOME_COLUMNS}, message string")
+    high_water = job.state_table("high-water", "side string, ts_ms bigint")
+    feed = order_feed(
+        job.read_with_signals(APP_ORDERS, orders), job.read_with_signals(PAYMENTS, payments)
+    )
+    matching = KeyedStage(job, "waiting", feed, ["order_id"], matcher(waits), ARRIVAL, "clock_ms")
+
+    def clock_ms(reached_ms: dict[str, int]) -> int:
+        slower_ms = min(reached_ms.get(side, 0) for side in (APP, PAY))
+        return min(slower_ms - options.disorder_ms, END_OF_TIME_MS)
+
+    def advance(batch: MicroBatch) -> None:
+        before = high_water.read(before=batch.number)
+        after = stack(before, batch.rows).groupBy("side").agg(F.max("ts_ms").alias("ts_ms"))
+        reached_before, reached = dict(before.collect()), dict(after.collect())
+        rows = with_slower_clock(usable(batch.rows), reached_before)
+        rows = rows.withColumn("clock_ms", F.col("clock_ms") - options.disorder_ms)
+        clocked = MicroBatch(batch.number, rows, clock_ms(reached_before), clock_ms(reached))
+        outcomes = matching.advance(clocked)
+        sink.put(outcomes.withColumn("message", reconciliation_line()), batch.number)
+        high_water.replace_all(batch.number, after)
+
+    counts = F.col("order_id").isNotNull() | (F.col("ts_ms") == END_MARKER_MS)
+    job.each_batch(feed.where(counts).dropna(subset=["ts_ms"]), sink.label, advance)
+    job.run()
+    return sink.read()
+
+
 def monitor_outcome_rates(
     spark: SparkSession,
     orders: str,

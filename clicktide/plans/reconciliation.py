@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from clicktide.analytics import reconciliation
 from clicktide.functions.clock import LAST_CLOCK_MS, SECOND, day_of
 from clicktide.jobs.books import close_books
-from clicktide.jobs.reconciliation import monitor_outcome_rates, reconcile_streams
+from clicktide.jobs.reconciliation import (
+    monitor_outcome_rates,
+    reconcile_as_rows_arrive,
+    reconcile_streams,
+)
 from clicktide.plans.common import new_output, replay, stored_order_feed
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
+from clicktide.streaming.options import STRICT
 
 
 def connect_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +61,11 @@ def reconcile_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("order_id", "outcome", "app_seq", "pay_seq")
 
 
+def reconcile_arrival_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same decisions made live, with both sides' fields and the report line."""
+    return replay(reconcile_as_rows_arrive, spark, data_dir, APP_ORDERS, PAYMENTS, options=STRICT)
+
+
 def reconcile_daily_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily books, closed in two runs that each cover about half of the rows."""
     span = [F.min("ts_ms"), F.percentile_approx("ts_ms", 0.5, 100), F.max("ts_ms")]

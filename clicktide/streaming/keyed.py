@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +30,38 @@ def append_processed(
     them, and timers fire between them. The result equals that of `keyed_process` over the rows
     that were not late, however they were delivered, and hot keys are split in the same way.
     """
-    key_columns = stream.select(*keys).schema.toNullable().toDDL()
-    sink = job.sink(label, f"{key_columns}, {handlers.schema}")
-    states = job.state_log(label, f"{key_columns}, {SAVED_COLUMNS}", keys)
+    stage = KeyedStage(job, label, stream, keys, handlers, order)
+    sink = job.sink(label, stage.result_schema)
+    settled = hold_until_final(stream).drop("copies")
+    job.each_batch(settled, label, lambda batch: sink.put(stage.advance(batch), batch.number))
+    return sink
+
+
+class KeyedStage:
+    """Handlers together with their keys' states, which a job keeps under `name`."""
 
-    def advance(batch: MicroBatch) -> None:
+    def __init__(
+        self,
+        job: StreamJob,
+        name: str,
+        stream: DataFrame,
+        keys: Sequence[str],
+        handlers: Handlers,
+        order: Sequence[str],
+        clock: str = "ts_ms",
+    ) -> None:
+        key_columns = stream.select(*keys).schema.toNullable().toDDL()
+        self.result_schema = f"{key_columns}, {handlers.schema}"
+        self._keys = keys
+        self._states = job.state_log(name, f"{key_columns}, {SAVED_COLUMNS}", keys)
+        self._run = partial(keyed_advance, keys=keys, handlers=handlers, order=order, clock=clock)
+
+    def advance(self, batch: MicroBatch) -> DataFrame:
+        """Run the keys that have new rows or due timers, store their states, return the results."""
         has_due_timer = F.get("saved_timers", 0).between(batch.since_ms, batch.until_ms - 1)
-        woken = stack(batch.rows.select(*keys), states.entries(batch.number).where(has_due_timer))
-        before = states.latest(batch.number, woken)
-        results, after = keyed_advance(batch.rows, before, batch.until_ms, keys, handlers, order)
-        sink.put(results, batch.number)
+        due = self._states.entries(batch.number).where(has_due_timer)
+        before = self._states.latest(batch.number, stack(batch.rows.select(*self._keys), due))
+        results, after = self._run(batch.rows, before, batch.until_ms)
         if not batch.is_last:
-            states.update(batch.number, after, removed=before)
-
-    job.each_batch(hold_until_final(stream).drop("copies"), label, advance)
-    return sink
+            self._states.update(batch.number, after, removed=before)
+        return results

@@ -178,6 +178,13 @@ def test_alerts_wait_for_the_slower_feed_and_settled_ids_are_forgotten(spark, tm
     assert carried.next_version() and carried.read().isEmpty()
 
 
+def test_on_arrival_a_match_is_emitted_at_once_even_for_a_late_row(spark, tmp_path):
+    live = Live(spark, tmp_path, reconciliation.reconcile_as_rows_arrive, APP_ORDERS, PAYMENTS)
+    assert_rows(live(orders(("a", 50_000), ("b", 90_000)), payments(("c", 51_000))), [])
+    result = live([], payments(("a", 1000), ("d", 51_001), first_seq=1))
+    assert_rows(result.select("order_id", "outcome"), [("a", "matched"), ("c", "app_missing")])
+
+
 def test_a_decided_checkout_can_be_forgotten_after_a_while(spark, tmp_path):
     handlers = checkout_matcher(remember_ms=5000)
     live = Live(spark, tmp_path, signals.match_checkouts, PAGE_VIEWS, APP_ORDERS, handlers=handlers)

@@ -55,6 +55,12 @@ def test_reconciliation_in_order_of_arrival(spark, shop, feed):
     assert_rows(result, brute_force.outcomes_on_arrival(feed))
 
 
+def test_live_reconciliation_in_order_of_arrival(spark, shop, feed):
+    result = reconciliation.reconcile_arrival_order_stream(spark, str(shop))
+    decisions = result.select("order_id", "outcome", "app_seq", "pay_seq")
+    assert_rows(decisions, brute_force.outcomes_on_arrival(feed))
+
+
 def test_daily_books(spark, shop, feed):
     books = defaultdict(Counter)
     for _, outcome, *_, at_ms in brute_force.outcomes(feed):

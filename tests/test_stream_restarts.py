@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +15,9 @@ from clicktide.functions.clock import DAY
 from clicktide.jobs import ingest, reconciliation, signals, tables, traffic
 from clicktide.plans.common import replay
 from clicktide.sources.feeds import APP_ORDERS, CLICK_MESSAGES, PAGE_VIEWS, PAYMENTS, Feed
-from clicktide.streaming.options import REPLAY, StreamOptions, Until
+from clicktide.streaming.options import STRICT, StreamOptions, Until
 from tests import brute_force
-from tests.compare import assert_same, tuples
+from tests.compare import assert_rows, assert_same, tuples
 from tests.shop import MIDNIGHT_MS, Inbox, Shop, make_shop
 
 CLICKS, ORDERS = [PAGE_VIEWS], [APP_ORDERS, PAYMENTS]
@@ -119,9 +119,9 @@ def test_event_timers_survive_stops_and_never_fire_early(spark, sane, tmp_path):
 
 
 def test_late_clicks_are_judged_alike_however_they_are_delivered(spark, sane, tmp_path):
-    job, strict = traffic.count_punctual_clicks, replace(REPLAY, disorder_ms=0)
+    job = traffic.count_punctual_clicks
     result = run_in_deliveries(spark, job, sane, CLICKS, tmp_path, "seq")
-    assert_same(result, replay(job, spark, str(sane), PAGE_VIEWS, options=strict))
+    assert_same(result, replay(job, spark, str(sane), PAGE_VIEWS, options=STRICT))
 
     drops = spark.read.parquet(f"{tmp_path}/out/{traffic.DROPPED}")
     (kept,) = result.groupBy().sum("clicks").first()
@@ -130,6 +130,21 @@ def test_late_clicks_are_judged_alike_however_they_are_delivered(spark, sane, tm
     assert kept + dropped == sum(row["ts_ms"] is not None for row in sane.rows(PAGE_VIEWS))
 
 
+def test_reconciliation_on_arrival_goes_on_across_deliveries(spark, sane, tmp_path, tiny_slices):
+    inboxes = [Inbox(tmp_path, feed) for feed in ORDERS]
+    folders = [*(str(inbox.folder) for inbox in inboxes), f"{tmp_path}/out", f"{tmp_path}/restart"]
+    cuts = [0, MIDNIGHT_MS - DAY + 9000, MIDNIGHT_MS + 4000, MIDNIGHT_MS + 9 * DAY]
+    for since_ms, until_ms in pairwise(cuts):
+        for inbox in inboxes:
+            rows = [tuple(row.values()) for row in sane.rows(inbox.feed)]
+            inbox.deliver([row for row in rows if since_ms <= row[-1] < until_ms])
+        options = STRICT if until_ms == cuts[-1] else StreamOptions(Until.CAUGHT_UP)
+        result = reconciliation.reconcile_as_rows_arrive(spark, *folders, options)
+        forget_last_commits(tmp_path / "restart")
+    expected = brute_force.outcomes_on_arrival(brute_force.sided(*map(sane.rows, ORDERS)))
+    assert_rows(result.select("order_id", "outcome", "app_seq", "pay_seq"), expected)
+
+
 def test_copies_are_recognised_after_a_restart(spark, sane, tmp_path):
     job = ingest.drop_resent_clicks
     result = run_in_deliveries(spark, job, sane, CLICKS, tmp_path, None)

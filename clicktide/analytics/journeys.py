@@ -14,16 +14,17 @@ from clicktide.functions.columns import ColumnOrName, as_column
 from clicktide.functions.urls import BASKET_PAGE, checkout_order_id, item_url, page_path
 from clicktide.operators.joins import connect, lookup
 from clicktide.operators.ordered import (
-    Timeline,
     latest_before,
     max_before,
     min_before,
     row_after,
     row_before,
     scan,
+    scan_slices,
     sum_before,
 )
 from clicktide.operators.ranking import rank
+from clicktide.operators.slices import Slices
 from clicktide.sources.scratch import materialize
 
 # A longer pause between two clicks ends a visit.
@@ -66,11 +67,11 @@ def with_moves(
 def sessions(clicks: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     """Each user's visits, numbered from 1, with their span, size and entry and exit pages."""
     kept = attributable(clicks).select("user_name", *CLICK_ORDER, "url")
-    timeline = Timeline(kept, ["user_name"], CLICK_ORDER)
+    slices = Slices(kept, ["user_name"], CLICK_ORDER)
     paused = F.coalesce(F.col("ts_ms") - F.col("previous_ms") > gap_ms, F.lit(True))
-    marked = timeline.scan(kept, previous_ms=max_before("ts_ms"))
+    marked = scan_slices(kept, slices, previous_ms=max_before("ts_ms"))
     marked = marked.withColumn("opens", paused.cast("int"))
-    numbered = timeline.scan(marked, opened=sum_before("opens"))
+    numbered = scan_slices(marked, slices, opened=sum_before("opens"))
 
     click = F.struct(*CLICK_ORDER, "url")
     session_no = (F.col("opened") + F.col("opens")).alias("session_no")

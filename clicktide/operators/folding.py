@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clicktide.operators.arrow_rows import drain, in_sorted_groups, tuples_of
-from clicktide.operators.ordered import SLICE, Timeline
+from clicktide.operators.slices import SLICE, Slices
 from clicktide.operators.windows import BOUNDS, Windows
 
 Rule = Callable[[Any, Any], Any]
@@ -55,8 +55,8 @@ def reduce_in_windows(
     groups = [*BOUNDS, *keys]
     needed = dict.fromkeys([*groups, *order, value])
     values = window_rows.select(*needed, F.lit(1).cast("bigint").alias("count"))
-    if associative and (timeline := Timeline(values, groups, order)).hot_keys:
-        sliced = timeline.with_slice(values)
+    if associative and (slices := Slices(values, groups, order)).hot_keys:
+        sliced = slices.number(values)
         values, order = _fold_groups(sliced, [*groups, SLICE], order, value, rule, True), [SLICE]
     folded = _fold_groups(values, groups, order, value, rule, associative)
     return folded.select(*groups, "count", value)

@@ -27,8 +27,8 @@ from clicktide.functions.columns import int_table
 from clicktide.operators.arrow_rows import drain, in_sorted_groups, tuples_of
 from clicktide.operators.handlers import Handlers, KeyContext
 from clicktide.operators.joins import stack
-from clicktide.operators.ordered import SLICE, Timeline
 from clicktide.operators.progress import Progress
+from clicktide.operators.slices import SLICE, Slices
 from clicktide.sources.schemas import as_schema, empty_table
 from clicktide.sources.scratch import materialize
 
@@ -87,7 +87,7 @@ class _Passes:
         if saved is None:
             saved = empty_table(rows.sparkSession, StructType(key_fields + saved_fields))
         self._rows, self._saved, self._keys, self._order = rows, saved, list(keys), list(order)
-        self._timeline = Timeline(rows, keys, order)
+        self._slices = Slices(rows, keys, order)
         self._schema = StructType(
             key_fields + as_schema(f"{handlers.schema}, {SLICE} int").fields + saved_fields
         ).toNullable()
@@ -97,12 +97,12 @@ class _Passes:
             columns=[name for name in rows.columns if name not in keys],
             clock=clock,
             until_ms=until_ms,
-            continued={number for slices in self._timeline.hot_keys for number in slices[:-1]},
+            continued={number for slices in self._slices.hot_keys for number in slices[:-1]},
             schema=to_arrow_schema(self._schema),
         )
 
     def run(self) -> Progress:
-        sliced = self._timeline.with_slice(stack(self._rows, self._saved))
+        sliced = self._slices.number(stack(self._rows, self._saved))
         output = self._one_pass(sliced.withColumn(_CHAIN, F.col(SLICE)))
         if self._task.continued:
             output = self._settle(sliced, materialize(output))
@@ -126,7 +126,7 @@ class _Passes:
     def _settle(self, sliced: DataFrame, first_pass: DataFrame) -> DataFrame:
         """Run slices again until each has started from the state in which its predecessor ended."""
         passes = [first_pass]
-        latest_pass = [0] * self._timeline.hot_keys[-1].stop
+        latest_pass = [0] * self._slices.hot_keys[-1].stop
         ended = self._end_digests(first_pass)
         started: dict[int, str | None] = {}
         while True:
@@ -136,7 +136,7 @@ class _Passes:
             stale = {s + 1 for s in self._task.continued if started.get(s + 1) != ended.get(s)}
             if not stale:
                 return output
-            chains = _chain_slices(self._timeline.hot_keys, stale, 2 ** (len(passes) - 1))
+            chains = _chain_slices(self._slices.hot_keys, stale, 2 ** (len(passes) - 1))
             passes.append(materialize(self._one_pass(self._rerun_input(sliced, output, chains))))
             digests = self._end_digests(passes[-1])
             for chain in reversed(chains):

@@ -1,42 +1,30 @@
 """Ordered scans per key (neighbours, running totals, as-of values) that split hot keys.
 
-A window function sends all rows of a key to one task. Here a sample first shows whether any key
-is too large for that. If none is, the scan is a plain window function. Otherwise each hot key is
-cut into slices of consecutive rows. The window runs per slice, and what the other slices
-contribute comes from a table with one row per slice. The sample decides only where the cuts fall,
-never the result.
+A window function sends all rows of a key to one task. If no key is too large for that, a scan is
+just such a function. Otherwise it runs per slice of each hot key, and what the key's other slices
+contribute comes from a table with one row per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from clicktide.functions.columns import ColumnOrName, as_column, int_table, json_literal
-
-SLICE = "_slice"
-# Session setting: keys are not cut into slices of fewer rows than this.
-MIN_SLICE_ROWS = "spark.clicktide.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-# Bounds the sample, the list of cuts and the broadcast table of slices, whatever the input's size.
-MAX_SLICES = 32_768
-
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from clicktide.functions.columns import ColumnOrName, as_column
+from clicktide.operators.slices import SLICE, Slices
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A value computed from the rows of a key that lie strictly before, or after, each row."""
+    """A value computed from the rows of a key that lie strictly before, or after, each row.
+
+    `over` folds `value` in an ordered window. `slice_total` aggregates the values of a slice, given
+    their positions, to one that can stand for them all. `with_other_slices` joins the fold within a
+    slice to the fold over the other slices' totals.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -118,129 +106,37 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fo
 
     `order` should tell a key's rows apart. Without keys, the whole table is one sequence.
     """
-    return Timeline(rows, keys, order).scan(rows, **folds)
+    return scan_slices(rows, Slices(rows, keys, order), **folds)
 
 
-class Timeline:
-    """The slices into which the hot keys of a table are cut; reusable for several scans.
+def scan_slices(rows: DataFrame, slices: Slices, **folds: Fold) -> DataFrame:
+    """`scan` with slices that are known already, as when one scan builds on another."""
 
-    Slice 0 holds every key that is left whole. The slices of hot keys are numbered from 1, in
-    order, and `hot_keys` has the range of slice numbers of each such key.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self.order = list(order)
-        self.hot_keys: list[range] = []
-        positions = rows.select(*self.keys, *self.order)
-        self._position_type = positions.schema
-        self._cuts: list[str] = []
-        self._hot_hashes: list[int] = []
-        # For each slice number, the place of its key in `hot_keys`.
-        self._owners: list[int | None] = [None]
-        for owner, (key_hash, cuts) in enumerate(_choose_cuts(positions, self.keys)):
-            self.hot_keys.append(range(len(self._owners), len(self._owners) + len(cuts)))
-            self._cuts += cuts
-            self._hot_hashes.append(key_hash)
-            self._owners += [owner] * len(cuts)
-
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by binary search in the sorted cuts.
-
-        The search is one projection per step, which keeps it in generated code.
-        """
-        rows = rows.withColumn(SLICE, F.lit(0))
-        if not self._cuts:
-            return rows
-        rows, passed = rows.withColumn("_position", F.struct(*self.keys, *self.order)), F.col(SLICE)
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            midpoints = self._constant(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            reached = F.get(midpoints, F.shiftright(passed, bit + 1)) <= F.col("_position")
-            rows = rows.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
-
-        bare_keys = self._constant([self._cuts[slices.start - 1] for slices in self.hot_keys])
-        owner = F.get(bare_keys, int_table(self._owners, passed))
-        cut_is_of_own_key = passed > 0
-        for key in self.keys:
-            cut_is_of_own_key &= owner[key].eqNullSafe(F.col(key))
-        number = F.when(cut_is_of_own_key, passed).otherwise(0)
-        # Behind a generator, the steps are hidden from the optimizer. For any filter or join on the
-        # number, it would otherwise nest them into one expression of exponential size.
-        return rows.withColumn(SLICE, F.explode(F.array(number))).drop("_position")
-
-    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold to `rows`, which must have the keys and order columns."""
-        if not self._cuts:
-            return rows.withColumns(self._within(self.keys, folds))
-        whole = [
-            fold.with_other_slices(F.col(name), F.col(f"_other_{name}")).alias(name)
-            for name, fold in folds.items()
-        ]
-        return (
-            self.with_slice(rows)
-            .withColumns(self._within([*self.keys, SLICE], folds))
-            .join(F.broadcast(self._from_other_slices(rows, folds)), SLICE, "left")
-            .select(*rows.columns, *whole)
-        )
-
-    def _constant(self, cuts: list[str]) -> Column:
-        return json_literal(f"[{','.join(cuts)}]", ArrayType(self._position_type), **_EXACT_JSON)
-
-    def _within(self, groups: Sequence[str], folds: dict[str, Fold]) -> dict[str, Column]:
+    def within(*groups: str) -> dict[str, Column]:
         window = Window.partitionBy(*groups)
-        return {name: fold.along(fold.value, window, self.order) for name, fold in folds.items()}
-
-    def _from_other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        """At most one row per cut: each fold over the totals of the key's other slices."""
-        position = F.struct(*self.order)
-        totals = [fold.slice_total(fold.value, position).alias(n) for n, fold in folds.items()]
-        same_key = Window.partitionBy(int_table(self._owners, SLICE))
-        others = [
-            fold.along(F.col(name), same_key, [SLICE]).alias(f"_other_{name}")
-            for name, fold in folds.items()
-        ]
-        hot_rows = rows.where(_key_hash(self.keys).isin(self._hot_hashes))
-        return self.with_slice(hot_rows).groupBy(SLICE).agg(*totals).select(SLICE, *others)
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[tuple[int, list[str]]]:
-    """For each hot key in order: its hash, and where its slices start, as JSON objects."""
-    conf = positions.sparkSession.conf
-    min_rows = int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    wanted = min(MAX_SLICES, _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-
-    if keys:
-        fraction = min(1.0, _SAMPLES_PER_SLICE / min_rows)
-        sizes = positions.sample(fraction, seed=1).groupBy(*keys).count()
-        drawn, drawn_of_largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        slice_rows = max(min_rows, drawn / fraction / wanted)
-        if drawn_of_largest / fraction <= 2 * slice_rows:
-            return []
-    else:
-        # A table that is one sequence would leave all other tasks idle, so it is cut much sooner.
-        slice_rows = max(1, min_rows / 100, positions.count() / wanted)
-
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    sample = (
-        positions.sample(fraction, seed=2)
-        .orderBy(*positions.columns)
-        .limit(4 * wanted * _SAMPLES_PER_SLICE)
-        .select(
-            _key_hash(keys),
-            F.to_json(F.struct(*keys), _EXACT_JSON),
-            F.to_json(F.struct("*"), _EXACT_JSON),
-        )
-        .collect()
+        return {name: fold.along(fold.value, window, slices.order) for name, fold in folds.items()}
+
+    if not slices.hot_keys:
+        return rows.withColumns(within(*slices.keys))
+    whole = [
+        fold.with_other_slices(F.col(name), F.col(f"_other_{name}")).alias(name)
+        for name, fold in folds.items()
+    ]
+    return (
+        slices.number(rows)
+        .withColumns(within(*slices.keys, SLICE))
+        .join(F.broadcast(_from_other_slices(rows, slices, folds)), SLICE, "left")
+        .select(*rows.columns, *whole)
     )
-    stride = max(1, int(slice_rows * fraction))
-    cuts = []
-    for (key_hash, key), rows in groupby(sample, key=lambda row: row[:2]):
-        starts = list(dict.fromkeys([row[2] for row in rows][stride::stride]))
-        if starts:
-            # The bare key has null order columns, so it sorts before all of the key's rows.
-            cuts.append((key_hash, [key, *starts]))
-    return cuts
+
+
+def _from_other_slices(rows: DataFrame, slices: Slices, folds: dict[str, Fold]) -> DataFrame:
+    """One row per slice, of which there is a fixed maximum: each fold over the key's others."""
+    position = F.struct(*slices.order)
+    totals = [fold.slice_total(fold.value, position).alias(name) for name, fold in folds.items()]
+    others = [
+        fold.along(F.col(name), Window.partitionBy(slices.owner()), [SLICE]).alias(f"_other_{name}")
+        for name, fold in folds.items()
+    ]
+    hot_rows = slices.number(rows.where(slices.may_be_hot()))
+    return hot_rows.groupBy(SLICE).agg(*totals).select(SLICE, *others)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from clicktide.operators.ordered import MIN_SLICE_ROWS
+from clicktide.operators.slices import MIN_SLICE_ROWS
 from clicktide.session import build_session, scoped_settings
 from tests.shop import TINY_SLICE_ROWS, Shop, awkward_shop
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clicktide.operators import ordered
-from clicktide.operators.ordered import MIN_SLICE_ROWS, SLICE, Timeline, scan
+from clicktide.operators.ordered import scan, scan_slices
+from clicktide.operators.slices import MIN_SLICE_ROWS, SLICE, Slices
 from clicktide.session import scoped_settings
 from tests.compare import assert_rows, tuples
 
@@ -68,8 +69,8 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, same_tim
         (F.lit(7) if same_time else F.xxhash64(number)).alias("time"),
         number.alias("seq"),
     )
-    timeline = Timeline(rows, ["user"], ["time", "seq"])
-    groups = tuples(timeline.with_slice(rows).groupBy("user", SLICE).count())
+    slices = Slices(rows, ["user"], ["time", "seq"])
+    groups = tuples(slices.number(rows).groupBy("user", SLICE).count())
     assert max(size for *_, size in groups) < 120_000
     assert {user for user, number, _ in groups if number} == {"hot"}
 
@@ -77,10 +78,11 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, same_tim
 def test_as_many_slices_as_a_large_cluster_wants_are_planned_quickly(spark, tiny_slices):
     rows = spark.range(40_000)
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        timeline = Timeline(rows, [], ["id"])
-    assert len(timeline.hot_keys[0]) == 20_000
+        slices = Slices(rows, [], ["id"])
+    assert len(slices.hot_keys[0]) == 20_000
     began = time.monotonic()
-    assert timeline.scan(rows, earlier=ordered.count_before()).where("earlier <> id").isEmpty()
+    numbered = scan_slices(rows, slices, earlier=ordered.count_before())
+    assert numbered.where("earlier <> id").isEmpty()
     assert time.monotonic() - began < 120
 
 
@@ -95,7 +97,18 @@ def test_dates_and_microseconds_can_be_keys_and_order(spark, tiny_slices):
     start = datetime(2025, 3, 3)
     rows = [(date(2025, 3, 3 + n % 2), start + timedelta(microseconds=n), n) for n in range(200)]
     table = spark.createDataFrame(rows, "day date, at timestamp, n int")
-    timeline = Timeline(table, ["day"], ["at"])
-    assert len(timeline.hot_keys) == 2
-    result = timeline.scan(table, earlier=ordered.count_before())
+    slices = Slices(table, ["day"], ["at"])
+    assert len(slices.hot_keys) == 2
+    result = scan_slices(table, slices, earlier=ordered.count_before())
     assert_rows(result.select("n", "earlier"), [(n, n // 2) for n in range(200)])
+
+
+def test_hot_keys_with_equal_hashes_or_broken_text_stay_apart(spark, tiny_slices):
+    # Nulls do not enter a hash, so the first two keys collide. The third is made-up invalid UTF-8.
+    rows = spark.range(300).selectExpr(
+        "id",
+        "CASE id % 3 WHEN 0 THEN 'a' WHEN 2 THEN CAST(X'80' AS string) END AS first",
+        "CASE id % 3 WHEN 1 THEN 'a' END AS second",
+    )
+    result = scan(rows, ["first", "second"], ["id"], earlier=ordered.count_before())
+    assert_rows(result.select("id", "earlier"), [(n, n // 3) for n in range(300)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicktide.analytics.rankings import url_ranking
 from clicktide.analytics.reconciliation import APP, PAY, order_feed, usable
 from clicktide.analytics.traffic import clicks_per, views_and_visitors, visitor_sketch
-from clicktide.functions.clock import DAY, HOUR, day_start_ms, now_ms, utc_day
+from clicktide.functions.clock import DAY, day_start_ms, now_ms, utc_day
 from clicktide.functions.urls import page_path
 from clicktide.operators.joins import connect, stack
 from clicktide.operators.windows import BOUNDS, SLIDING, TUMBLING, Transform, window_aggregate
@@ -132,16 +132,16 @@ def track_order_state(
 ) -> DataFrame:
     """Keep a table with each order id's latest order and latest payment, however late rows come.
 
-    Latest means highest `ts_ms`, then `seq`. The table is stored by the hour in which the job first
-    saw an id, so a micro-batch rewrites only the few, mostly recent, hours that it changes.
+    Latest means highest `ts_ms`, then `seq`. The table is stored by the day on which an id's first
+    delivery was received. That never changes, so a micro-batch knows which days to rewrite.
     """
     job = StreamJob(spark, output, restart, options)
     table = VersionedTable(
         spark,
         f"{output}/order-state",
         "order_id string, app_channel string, app_ts_ms bigint, "
-        "pay_channel string, pay_status string, pay_ts_ms bigint, first_seen_hour bigint",
-        part=F.col("first_seen_hour"),
+        "pay_channel string, pay_status string, pay_ts_ms bigint, first_day date",
+        part=F.unix_date("first_day"),
     )
 
     def upsert(batch: MicroBatch) -> None:
@@ -152,16 +152,17 @@ def track_order_state(
     feed = usable(order_feed(job.read(APP_ORDERS, orders), job.read(PAYMENTS, payments)))
     record = F.struct("ts_ms", "seq", "channel", "status")
     shown = {APP: ("channel", "ts_ms"), PAY: ("channel", "status", "ts_ms")}
-    by_id = feed.withColumn("seen_hour", F.floor(now_ms() / HOUR)).groupBy("order_id")
+    sighting = F.struct(now_ms(), utc_day("received_ms").alias("day"))
+    by_id = feed.withColumn("sighting", sighting).groupBy("order_id")
     latest = by_id.agg(
         *[F.max(F.when(F.col("side") == side, record)).alias(side) for side in shown],
-        F.min("seen_hour").alias("first_seen_hour"),
+        F.min("sighting")["day"].alias("first_day"),
     )
     fields = [F.col(side)[name].alias(f"{side}_{name}") for side in shown for name in shown[side]]
-    changed = latest.select("order_id", *fields, "first_seen_hour")
+    changed = latest.select("order_id", *fields, "first_day")
     job.each_batch(changed, "latest", upsert, mode="update")
     job.run()
-    return table.read().drop("first_seen_hour")
+    return table.read().drop("first_day")
 
 
 def summarize_page_visitors(

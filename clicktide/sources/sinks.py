@@ -58,7 +58,7 @@ def insert_new(rows: DataFrame, path: str, key: Sequence[str], by: Sequence[str]
 class Sink:
     """An append-only result table under `output`. Its label names the folder and marks each row.
 
-    `file_format` is parquet, orc or json; with ``console``, rows are printed instead of stored.
+    `file_format` is parquet, orc or json; ``console`` prints the start of each batch instead.
     """
 
     def __init__(
@@ -85,11 +85,8 @@ class Sink:
         return read_table(self._spark, self.path, schema, self._format)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends each row of a stream exactly once."""
-        writer = self._labelled(rows).writeStream.outputMode("append").format(self._format)
-        if self._format == CONSOLE:
-            return writer.options(truncate=False, numRows=_CONSOLE_ROWS)
-        return writer.option("path", self.path)
+        """A writer that appends each row of a stream to the sink's files exactly once."""
+        return self._labelled(rows).writeStream.format(self._format).option("path", self.path)
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch of rows. Storing the same batch again replaces it."""

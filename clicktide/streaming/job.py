@@ -20,7 +20,7 @@ from clicktide.session import not_yet_set, scoped_settings
 from clicktide.sources.feeds import Feed
 from clicktide.sources.files import SharedPath
 from clicktide.sources.scratch import scratch_scope
-from clicktide.sources.sinks import Sink
+from clicktide.sources.sinks import CONSOLE, Sink
 from clicktide.sources.versioned import VersionedTable
 from clicktide.streaming.event_time import with_event_time
 from clicktide.streaming.keyed_log import KeyedLog
@@ -114,6 +114,8 @@ class StreamJob:
 
     def append(self, rows: DataFrame, label: str) -> Sink:
         """Append a stream's rows to a sink."""
+        if self._options.sink_format == CONSOLE:
+            return self.append_transformed(rows, label, rows.schema.toDDL(), lambda batch: batch)
         sink = self.sink(label, rows.schema.toDDL())
         self._add(sink.stream_writer(rows), label)
         return sink

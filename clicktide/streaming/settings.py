@@ -11,8 +11,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 COUNT_STATE_ROWS = f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"
 
-# State takes up to some fifty times its compressed input, and may have a tenth of the heap.
-_HEAP_BYTES_PER_INPUT_BYTE = 500
+# State takes up to some fifty times its compressed input, and may have a fifth of the heap.
+_HEAP_BYTES_PER_INPUT_BYTE = 250
 
 
 def preferred_settings(
@@ -30,7 +30,9 @@ def preferred_settings(
     }
     if is_single_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if not _state_fits_in_heap(spark, final_input):
+    if _state_fits_in_heap(spark, final_input):
+        settings["spark.sql.streaming.maxBatchesToRetainInMemory"] = "1"
+    else:
         rocksdb = f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
         settings[f"{_STATE_STORE}.providerClass"] = rocksdb
         settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"

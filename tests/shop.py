@@ -160,6 +160,7 @@ def _live_feed(rng: random.Random, size: int, *choices: list) -> list[tuple]:
     return numbered
 
 
+# Made up for the tests: valid, mistyped and deliberately broken messages.
 PAYLOADS = [
     json.dumps({"name": " zoë\n🦊", "url": "/a?b=\"c\"", "timeStamp": 5, "more": {"name": 1}}),
     *[f'{{"timeStamp":{n}}}' for n in ("0", "-0", "-1", LAST_CLOCK_MS, LAST_CLOCK_MS + 1, 10**25)],
@@ -173,6 +174,7 @@ PAYLOADS = [
 
 
 def _ledger_lines() -> list[tuple]:
+    """Made-up export lines, most of them deliberately broken."""
     lines = [
         *["header", None, "", "\r", "\r\r", " ", "a,web,5", "a,web,5\r", "a,web,5\r\r", "a,,007"],
         *[",web,5", " ,web,5", "a,web,", "a,web, 5", "a,web,-5", "a,web,5.0", "a,web,٥"],

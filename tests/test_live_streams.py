@@ -74,6 +74,14 @@ def test_the_end_of_input_waits_for_all_files_when_triggers_are_limited(spark, t
     assert_rows(copied, [("input", *click) for click in sent])
 
 
+def test_results_can_be_printed_with_their_labels(spark, tmp_path, capsys):
+    live = Live(spark, tmp_path, traffic.log_clicks_and_counts)
+    live(clicks((None, "/a?b", 1050)), until=Until.END_OF_INPUT, sink_format="console")
+    printed = capsys.readouterr().out
+    assert "|input|Event{name='null', url='/a?b', timeStamp=1970-01-01 00:00:01.05}|" in printed
+    assert printed.count("|CountAggregate|(null,1)|") == 2
+
+
 def test_a_stop_between_the_end_of_input_and_its_flush_loses_nothing(spark, tmp_path):
     live = Live(spark, tmp_path, traffic.count_user_clicks)
     with scoped_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -12,51 +13,59 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from clicktide.functions.clock import now_ms
 from clicktide.operators.joins import connect
 
-_LANES_PER_SPLIT = 32
-
 
 def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
     """Each row as an 'arrival' at once, and as a 'timer' when `delay_ms` of wall time have passed.
 
     `at_ms` is the time of arrival or the scheduled time, and `emitted_ms` the clock at emission.
-    Timers fire even if no more input comes.
+    """
+    arrivals = stream.withColumn("at_ms", now_ms())
+    timers = delayed(arrivals, delay_ms).withColumn("at_ms", F.col("at_ms") + delay_ms)
+    return connect("kind", arrival=arrivals, timer=timers).withColumn("emitted_ms", now_ms())
+
+
+def delayed(stream: DataFrame, delay_ms: int) -> DataFrame:
+    """Each row of a source `delay_ms` after its micro-batch began, even if no more input comes.
 
     The rows of a micro-batch are all due together, so they wait in bundles that share a timeout.
-    A bundle is a fraction of one input split, which bounds its size whatever the rows' keys are.
+    A bundle is one Arrow batch, which bounds its size whatever the rows' keys are. The rows must
+    come straight from their files, so that a task that runs again makes the same bundles.
     """
 
-    def wait(
-        key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        rows = state.get[0].split("\n") if state.exists else []
+    def wait(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bundles = list(state.get[0]) if state.exists else []
         if state.hasTimedOut:
             state.remove()
-            times = {"at_ms": key[0] + delay_ms, "emitted_ms": state.getCurrentProcessingTimeMs()}
-            yield pd.DataFrame({"row": rows, **times})
+            yield pd.DataFrame({"bundle": bundles})
         else:
-            for chunk in chunks:
-                rows += chunk["row"].tolist()
-            state.update(("\n".join(rows),))
+            state.update((bundles + [bundle for chunk in chunks for bundle in chunk["bundle"]],))
             state.setTimeoutDuration(delay_ms)
 
-    row = F.to_json(F.struct("*"))
-    timers = (
-        stream.select(
-            now_ms().alias("arrival_ms"),
-            F.spark_partition_id().alias("split"),
-            F.pmod(F.hash(*stream.columns), F.lit(_LANES_PER_SPLIT)).alias("lane"),
-            row.alias("row"),
-        )
-        .groupBy("arrival_ms", "split", "lane")
+    return (
+        stream.mapInArrow(_pack, "bundle binary")
+        .withColumns({"arrival_ms": now_ms(), "digest": F.xxhash64("bundle")})
+        .groupBy("arrival_ms", "digest")
         .applyInPandasWithState(
             wait,
-            outputStructType="row string, at_ms bigint, emitted_ms bigint",
-            stateStructType="json_lines string",
+            outputStructType="bundle binary",
+            stateStructType="bundles array<binary>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
         )
-        .withColumn("row", F.from_json("row", stream.schema))
-        .select("row.*", "at_ms", "emitted_ms")
+        .mapInArrow(_unpack, stream.schema)
     )
-    arrivals = stream.withColumns({"at_ms": now_ms(), "emitted_ms": now_ms()})
-    return connect("kind", arrival=arrivals, timer=timers)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, batch.schema, options=compressed) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"bundle": [packed.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for bundle in batch["bundle"]:
+            yield from pa.ipc.open_stream(bundle.as_buffer())

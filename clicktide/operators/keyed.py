@@ -13,6 +13,7 @@ even logic that never forgets settles in a logarithmic number of passes, at sequ
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -121,6 +122,8 @@ class _Passes:
 
     def _one_pass(self, chained: DataFrame) -> DataFrame:
         ordered = in_sorted_groups(chained, [*self._keys, _CHAIN], [~_is_state(), *self._order])
+        # Timers go in as text: Spark takes quadratic time to put a run of null arrays into Arrow.
+        ordered = ordered.withColumn("saved_timers", F.col("saved_timers").cast("string"))
         return ordered.mapInArrow(self._task.run, self._schema)
 
     def _settle(self, sliced: DataFrame, first_pass: DataFrame) -> DataFrame:
@@ -214,7 +217,7 @@ class _Task:
                     if context:
                         end_slice()
                     if chain != current_chain or key != context.key:
-                        context = KeyContext(key, emit, state, timers or ())
+                        context = KeyContext(key, emit, state, json.loads(timers or "[]"))
                     current_slice, current_chain = number, chain
                 if timers is None:
                     row = dict(zip(self.columns, values))

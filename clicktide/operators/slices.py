@@ -51,7 +51,7 @@ class Slices:
         self._key_hash = F.xxhash64(F.lit(0), *keys)
         self._position = [self._key_hash.alias("_key_hash"), *order]
         self._key_type = rows.select(*keys).schema
-        self._position_type = rows.select(*self._position).schema
+        self._position_type = rows.select(*self._position).schema.toNullable()
         self._by_hash = self._cut_hot_keys(rows.select(*keys, *order))
 
         self.hot_keys: list[range] = []
@@ -77,7 +77,8 @@ class Slices:
         if not self.hot_keys:
             return rows
         cuts = [cut for key in self._by_hash.values() for cut in key.cuts]
-        rows = rows.withColumn("_position", F.when(self.may_be_hot(), F.struct(*self._position)))
+        position = F.struct(*self._position).cast(self._position_type)
+        rows = rows.withColumn("_position", F.when(self.may_be_hot(), position))
         for bit in reversed(range(len(cuts).bit_length())):
             midpoints = _constants(cuts[2**bit - 1 :: 2 ** (bit + 1)], self._position_type)
             reached = F.col("_position") >= F.get(midpoints, F.shiftright(passed, bit + 1))

@@ -52,35 +52,10 @@ def stalls(feeds: Mapping[str, DataFrame], silence_ms: int = MINUTE) -> DataFram
     Arrivals are summed up per period of that length, inside which no silence fits. The rows during
     a silence are then a difference of running totals, corrected in the two periods at its ends.
     """
-    received, feed = F.col("received_ms"), F.col("feed")
+    received = F.col("received_ms")
     arrivals = connect("feed", **{name: rows.select(received) for name, rows in feeds.items()})
-    arrivals = arrivals.withColumn("period", floor_to(received, silence_ms))
-
-    edges, counts, spans = [], [F.count("*").alias("rows")], []
-    for n, name in enumerate(feeds):
-        first, last = F.col(f"first_{n}"), F.col(f"last_{n}")
-        edges += [
-            F.min(F.when(feed == name, received)).alias(f"first_{n}"),
-            F.max(F.when(feed == name, received)).alias(f"last_{n}"),
-        ]
-        counts += [
-            F.count_if(received < first).alias(f"before_{n}"),
-            F.count_if(received <= last).alias(f"through_{n}"),
-        ]
-        spans.append(
-            F.struct(
-                F.lit(name).alias("feed"),
-                first.alias("first_ms"),
-                last.alias("last_ms"),
-                (F.col("earlier") + F.col(f"before_{n}")).alias("rows_before"),
-                (F.col("earlier") + F.col(f"through_{n}")).alias("rows_through"),
-            )
-        )
-    period_edges = materialize(arrivals.groupBy("period").agg(*edges))
-    periods = lookup(arrivals, period_edges, ["period"]).groupBy(*period_edges.columns).agg(*counts)
-    totals = scan(materialize(periods), [], ["period"], earlier=sum_before("rows"))
-    active = totals.select(F.inline(F.array(*spans))).where(F.col("first_ms").isNotNull())
-    paired = scan(active, ["feed"], ["first_ms"], previous=row_before("last_ms", "rows_through"))
+    spans = _active_spans(arrivals.withColumn("period", floor_to(received, silence_ms)))
+    paired = scan(spans, ["feed"], ["first_ms"], previous=row_before("last_ms", "rows_through"))
     return paired.where(F.col("first_ms") - F.col("previous.last_ms") > silence_ms).select(
         "feed",
         F.col("previous.last_ms").alias("from_ms"),
@@ -89,6 +64,23 @@ def stalls(feeds: Mapping[str, DataFrame], silence_ms: int = MINUTE) -> DataFram
     )
 
 
+def _active_spans(arrivals: DataFrame) -> DataFrame:
+    """Each feed's first and last arrival per period, and the rows of all feeds until then."""
+    received, first, last = F.col("received_ms"), F.col("first_ms"), F.col("last_ms")
+    edges = [F.min(received).alias("first_ms"), F.max(received).alias("last_ms")]
+    spans = materialize(arrivals.groupBy("feed", "period").agg(*edges, F.count("*").alias("rows")))
+    periods = spans.groupBy("period").agg(F.sum("rows").alias("rows"))
+    earlier = scan(periods, [], ["period"], earlier=sum_before("rows")).drop("rows")
+    within = {"rows_before": received < first, "rows_through": received <= last}
+    return materialize(
+        lookup(arrivals.drop("feed"), spans, ["period"])
+        .groupBy("feed", "period", first, last)
+        .agg(*[F.count_if(condition).alias(name) for name, condition in within.items()])
+        .join(earlier, "period")
+        .withColumns({name: F.col("earlier") + F.col(name) for name in within})
+    )
+
+
 def lag_quantiles(
     feeds: Mapping[str, DataFrame], period_ms: int = HOUR, accuracy: int = 5000
 ) -> DataFrame:

@@ -149,12 +149,15 @@ def reconcile_on_arrival(feed: DataFrame, waits: Waits = DEFAULT_WAITS) -> DataF
     return keyed_process(with_slower_clock(rows), ["order_id"], matcher(waits), ARRIVAL, "clock_ms")
 
 
-def with_slower_clock(feed: DataFrame, reached_ms: Mapping[str, int] | None = None) -> DataFrame:
-    """Add `clock_ms`: the lower of the two feeds' highest times when each row arrived.
+def with_slower_clock(
+    feed: DataFrame, reached_ms: Mapping[str, int] | None = None, disorder_ms: int = 0
+) -> DataFrame:
+    """Add `clock_ms`: the lower of the two feeds' clocks when each row arrived.
 
-    `reached_ms` has each side's highest time before this stretch of the feed, if there was any.
+    A feed's clock is its highest time so far, less `disorder_ms`. `reached_ms` has each side's
+    clock before this stretch of the feed, if it had one.
     """
-    time = F.col("ts_ms")
+    time = F.col("ts_ms") - disorder_ms
     highest = {side: max_before(F.when(F.col("side") == side, time)) for side in (APP, PAY)}
     floors = dict.fromkeys(highest, -END_OF_TIME_MS) | dict(reached_ms or {})
     slower = F.least(*[F.greatest(side, F.lit(floor)) for side, floor in floors.items()])

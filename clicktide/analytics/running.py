@@ -52,7 +52,7 @@ def advance_day_totals(counts: DataFrame, newcomers: DataFrame, totals: DataFram
 def judge_lateness(
     clicks: DataFrame,
     open_counts: DataFrame,
-    high_ms: int | None,
+    closed_ms: int | None,
     windows: Windows,
     disorder_ms: int,
 ) -> DataFrame:
@@ -60,10 +60,10 @@ def judge_lateness(
 
     A click is too late if one that arrived before it had closed its window. That is decided row
     by row, by `seq`, so it does not depend on how the feed is cut up. The earlier instalments left
-    the `open_counts`, which are added, and their highest time, `high_ms`.
+    the `open_counts`, which are added, and closed the windows that end by `closed_ms`.
     """
-    high = F.greatest("high_ms", F.lit(high_ms))
-    too_late = F.coalesce(F.col("end_ms") <= high - disorder_ms, F.lit(False)).cast("bigint")
+    closed = F.greatest(F.col("high_ms") - disorder_ms, F.lit(closed_ms))
+    too_late = F.coalesce(F.col("end_ms") <= closed, F.lit(False)).cast("bigint")
     judged = windows.assign(with_high_water(clicks))
     judged = judged.withColumns({"clicks": 1 - too_late, "dropped": too_late})
     return materialize(

@@ -84,29 +84,28 @@ def reconcile_as_rows_arrive(
     """
     job = StreamJob(spark, output, restart, options)
     sink = job.sink("reconciliation", f"{OUTCOME_COLUMNS}, message string")
-    high_water = job.state_table("high-water", "side string, ts_ms bigint")
+    clocks = job.state_table("clocks", "side string, clock_ms bigint")
     feed = order_feed(
         job.read_with_signals(APP_ORDERS, orders), job.read_with_signals(PAYMENTS, payments)
     )
     matching = KeyedStage(job, "waiting", feed, ["order_id"], matcher(waits), ARRIVAL, "clock_ms")
 
-    def clock_ms(reached_ms: dict[str, int]) -> int:
-        slower_ms = min(reached_ms.get(side, 0) for side in (APP, PAY))
-        return min(slower_ms - options.disorder_ms, END_OF_TIME_MS)
+    def slower(reached_ms: dict[str, int]) -> int:
+        return min(reached_ms.get(APP, 0), reached_ms.get(PAY, 0), END_OF_TIME_MS)
 
     def advance(batch: MicroBatch) -> None:
-        before = high_water.read(before=batch.number)
-        after = stack(before, batch.rows).groupBy("side").agg(F.max("ts_ms").alias("ts_ms"))
+        before = clocks.read(before=batch.number)
+        readings = batch.rows.withColumn("clock_ms", F.col("ts_ms") - options.disorder_ms)
+        after = stack(before, readings).groupBy("side").agg(F.max("clock_ms").alias("clock_ms"))
         reached_before, reached = dict(before.collect()), dict(after.collect())
-        rows = with_slower_clock(usable(batch.rows), reached_before)
-        rows = rows.withColumn("clock_ms", F.col("clock_ms") - options.disorder_ms)
-        clocked = MicroBatch(batch.number, rows, clock_ms(reached_before), clock_ms(reached))
+        rows = with_slower_clock(usable(batch.rows), reached_before, options.disorder_ms)
+        clocked = MicroBatch(batch.number, rows, slower(reached_before), slower(reached))
         outcomes = matching.advance(clocked)
         sink.put(outcomes.withColumn("message", reconciliation_line()), batch.number)
-        high_water.replace_all(batch.number, after)
+        clocks.replace_all(batch.number, after)
 
-    counts = F.col("order_id").isNotNull() | (F.col("ts_ms") == END_MARKER_MS)
-    job.each_batch(feed.where(counts).dropna(subset=["ts_ms"]), sink.label, advance)
+    moves_clock = F.col("order_id").isNotNull() | (F.col("ts_ms") == END_MARKER_MS)
+    job.each_batch(feed.where(moves_clock).dropna(subset=["ts_ms"]), sink.label, advance)
     job.run()
     return sink.read()
 

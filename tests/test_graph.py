@@ -19,12 +19,15 @@ def test_distances_along_long_chains_with_shortcuts_and_an_unreached_ring(spark)
     links = [(n, n + 1) for n in range(3000)]
     links += [(rng.randrange(3000), rng.randrange(3000)) for _ in range(6)]
     links += [(5000 + n, 5000 + (n + 1) % 7) for n in range(7)] + [(5003, 2500), (9, 9)]
+    # A sparse random tangle hangs off the start.
+    tangle = range(6000, 6400)
+    links += [(0, 6000), *((node, rng.choice(tangle)) for node in [*tangle, *tangle[:60]])]
     expected, queue = {0: 0}, [0]
     for node in queue:
-        for end in [end for start, end in links if start == node and end not in expected]:
+        for end in {end for start, end in links if start == node and end not in expected}:
             expected[end] = expected[node] + 1
             queue.append(end)
-    assert max(expected.values()) > 1000
+    assert max(expected.values()) > 1000 and len(expected.keys() & set(tangle)) > 50
     result = distances(spark.range(1), spark.createDataFrame(links, "src bigint, dst bigint"))
     assert_rows(result, expected.items())
 

@@ -62,6 +62,15 @@ def test_tolerated_disorder_keeps_windows_open(spark, tmp_path):
     assert_rows(live(later, disorder_ms=3000), [(0, 10_000, "ada", 2)])
 
 
+def test_closed_windows_stay_closed_even_if_more_disorder_is_then_tolerated(spark, tmp_path):
+    live = Live(spark, tmp_path, traffic.count_punctual_clicks)
+    first = clicks(*[("ada", "/a", ms) for ms in (1, 10_999, 2, 11_000, 3)])
+    assert_rows(live(first, disorder_ms=1000), [(0, 10_000, "ada", 2)])
+    second = clicks(*[("ada", "/a", ms) for ms in (4, 25_000, 12_000)], first_seq=5)
+    final = live(second, disorder_ms=9000, until=Until.END_OF_INPUT)
+    assert_rows(final.select("start_ms", "clicks"), [(0, 2), (10_000, 3), (20_000, 1)])
+
+
 def test_the_end_of_input_waits_for_all_files_when_triggers_are_limited(spark, tmp_path):
     live = Live(spark, tmp_path, traffic.report_visitors)
     sent = clicks(("ada", "/a", 1), (None, "/a", None), ("bob", "/a", 2))

@@ -1,4 +1,4 @@
-"""Reports that judge orders and payments by their times alone.
+"""Reports that compare orders and payments by their times alone.
 
 Unlike one-to-one reconciliation, nothing is consumed here: one payment can cover several orders of
 its id. Rows without an id or a time are left out. Whether a row is covered follows from the nearest

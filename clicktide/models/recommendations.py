@@ -64,7 +64,7 @@ def _charts(grouped: DataFrame) -> DataFrame:
 
 
 def _views(grouped: DataFrame) -> DataFrame:
-    """One row per group, of which there are `max_groups` at most, with the `views` of its items."""
+    """One row per group, so a fixed few, with the `views` of its items."""
     return grouped.groupBy("group").agg(F.sum("users").alias("views"))
 
 

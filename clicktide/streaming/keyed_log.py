@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.joins import lookup, stack
 from clicktide.sources.schemas import as_schema
+from clicktide.sources.scratch import materialize
 from clicktide.sources.versioned import VersionedTable
 
 
@@ -35,9 +36,10 @@ class KeyedLog:
         return self._table.read(before)
 
     def latest(self, before: int, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
+        """The current rows of the keys that occur in `wanted`, from a single scan of the log."""
         keys = wanted.select(*self._keys).distinct()
-        return self._newest(lookup(self.entries(before), keys, self._keys, "left_semi"))
+        rows = self._newest(lookup(self.entries(before), keys, self._keys, "left_semi"))
+        return materialize(rows) if self._table.part_count() else rows
 
     def update(
         self,

@@ -42,5 +42,5 @@ class StreamOptions:
 LIVE = StreamOptions()
 # A stored table played as a stream: no row is late, and its end closes every window.
 REPLAY = StreamOptions(until=Until.END_OF_INPUT, disorder_ms=LAST_CLOCK_MS)
-# The same with no disorder tolerated, for jobs that judge lateness row by row.
+# The same with no disorder tolerated, for jobs that follow event time row by row.
 STRICT = StreamOptions(until=Until.END_OF_INPUT)

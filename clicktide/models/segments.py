@@ -21,7 +21,8 @@ def segment_visitors(clicks: DataFrame, segments: int = 4, seed: int = 1) -> Dat
         .groupBy("user_name")
         .agg(F.count("*").alias("clicks"), F.array(*shares).alias("profile"))
     )
-    if profiles.isEmpty():
+    # Spark's k-means needs two different points.
+    if profiles.agg(F.min("profile").eqNullSafe(F.max("profile"))).first()[0]:
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))

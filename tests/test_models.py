@@ -22,7 +22,7 @@ from clicktide.plans.models import CUT_MS
 from clicktide.sources.feeds import APP_ORDERS, PAGE_VIEWS, PAYMENTS, VISITOR_LABELS
 from tests import brute_force
 from tests.compare import assert_rows, assert_same, tuples
-from tests.shop import Shop
+from tests.shop import Shop, make_shop
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +143,14 @@ def test_segments_are_tight_and_stable(spark, stored_shop):
     assert ((profiles - means[segments]) ** 2).sum() <= 0.7 * len(rows) * profiles.var(0).sum()
 
 
+@pytest.mark.parametrize("urls", [["/shelf/a"] * 3, ["/shelf/a", "/shelf/b", "/basket"]])
+def test_fewer_profiles_than_segments(spark, tmp_path, urls):
+    rows = [(n, f"user-{n}", url, 1, 1) for n, url in enumerate(urls)]
+    result = tuples(models.visitor_segments(spark, str(make_shop(tmp_path, page_views=rows))))
+    assert len(result) == 3
+    assert len({segment for *_, segment in result}) == len({url[:6] for url in urls})
+
+
 def item_views(shop: Shop) -> tuple[dict[str, set], dict[str, set]]:
     """Each user's items before the cut, and from it on."""
     before, after = defaultdict(set), defaultdict(set)

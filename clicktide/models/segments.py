@@ -21,8 +21,9 @@ def segment_visitors(clicks: DataFrame, segments: int = 4, seed: int = 1) -> Dat
         .groupBy("user_name")
         .agg(F.count("*").alias("clicks"), F.array(*shares).alias("profile"))
     )
-    # Spark's k-means needs two different points.
-    if profiles.agg(F.min("profile").eqNullSafe(F.max("profile"))).first()[0]:
+    # Spark's k-means needs at least two segments, and a different point for each.
+    segments = profiles.select("profile").distinct().limit(segments).count()
+    if segments < 2:
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))

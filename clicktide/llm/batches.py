@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 SLICE_SIZE = 2**22
 
@@ -26,13 +25,13 @@ def column_function(
     items at a time, and must answer with one value per row.
     """
 
-    def convert_slices(batches):
+    def convert_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = None
         for batch in batches:
             convert = convert or prepare()
             yield from map(convert, bounded_slices(batch, slice_size))
 
-    return F.arrow_udf(convert_slices, returns, ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(convert_slices, returns)
 
 
 def bounded_slices(values: pa.Array, size: int) -> Iterator[pa.Array]:

@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.llm.bpe import BytePairCodec
+from clicktide.llm.embeddings import embedding_classes
 from clicktide.llm.jaccard import jaccard_classes
+from clicktide.llm.language import fit_language_model
+from clicktide.llm.licenses import find_licenses
+from clicktide.llm.packing import pack_pieces
+from clicktide.llm.pieces import cut_into_pieces
+from clicktide.llm.pii import replace_personal_data
+from clicktide.llm.quality import QualityModel, fit_quality_model
+from clicktide.llm.search import PivotIndex
 from clicktide.llm.substrings import remove_repeats
+from clicktide.llm.tokenizer_files import tokenizer_path
+from clicktide.llm.vectors import is_finite
 from clicktide.llm.words import whole_text
 
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+GOOD_FROM_SCORE = 0.3
+SURROGATE_SECRET = "spark.clicktide.surrogateSecret"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` of a corpus folder."""
@@ -79,3 +96,119 @@ rest AS (
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
     sha256(coalesce(text, '')) AS kept_sha256
 FROM texts LEFT JOIN rest USING (doc_id)"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of highest inner product, in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = vectors.select("vec_id", steps.alias("embedding"))
+    best = PivotIndex.build(vectors).top_k(vectors.where("vec_id % 20 = 0"), k=20)
+    return best.withColumn("score", F.col("score").try_cast("long"))
+
+
+_FINITE_SQL = "len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0"
+
+NEAREST_VECTORS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS steps
+    FROM embeddings WHERE {_FINITE_SQL}),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.steps, v.steps)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 20"""
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class and number of links, at a cosine of 0.98 within its label."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), 0.98, within="label")
+
+
+NEAR_DUPLICATE_VECTORS_SQL = f"""
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE {_FINITE_SQL} AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM vectors a JOIN vectors b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.98),
+reached(vec_id, member) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT vec_id, other FROM reached JOIN links ON one = member)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+    min(member) AS component_id, vec_id = min(member) AS kept
+FROM reached GROUP BY vec_id"""
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens, with a checksum."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER)
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of their decoded text."""
+    codec = BytePairCodec(spark, tokenizer_path("word_bpe_49k.json"))
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. A fifth of the labels is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    score = learn_quality(spark, docs, data_dir).score("text").alias("score")
+    scored = docs.select("doc_id", _in_fold(5, 0).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM_SCORE).cast("int"))
+
+
+def learn_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """The model that trusts the documents labelled good, apart from the held-out ones."""
+    labels = read_table(spark, data_dir, "labels")
+    return fit_quality_model(docs, labels.where((F.col("quality") == 1) & ~_in_fold(5, 0)))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its number of switches. A third is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~_in_fold(3, 1)))
+    return docs.select("doc_id", model.label(spark, "text").alias("found")).select(
+        "doc_id",
+        _in_fold(3, 1).alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.greatest(F.size("found.spans") - 1, F.lit(0)).alias("n_switches"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each license found in a document, with coverage and span. Others get one row of nulls."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", find_licenses("text").alias("found"))
+    return found.select("doc_id", F.inline_outer("found"))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for personal data, and their number and kinds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_secret(spark)).select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("long").alias("n_replaced"),
+        F.array_join(F.array_sort(F.array_distinct("replaced.kind")), ",").alias("kinds"),
+    )
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The session's secret for surrogates. The default is public and fit only for trials."""
+    return spark.conf.get(SURROGATE_SECRET, "for trials only")
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold

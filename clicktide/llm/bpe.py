@@ -13,9 +13,9 @@ import json
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,21 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clicktide.llm.batches import bounds_of, column_function, ranges
+from clicktide.llm.batches import Converter, bounded_slices, bounds_of, column_function, ranges
 from clicktide.llm.tokenizer_files import read_tokenizer
 from clicktide.llm.word_cache import WordCache, splits_before_spaces
 from clicktide.llm.words import whole_text
 
 _IDS_AT_ONCE = 2**19
 _BYTES_PER_STEP = 2**16
+_UNSUPPORTED_OPTIONS = (
+    "dropout",
+    "unk_token",
+    "continuing_subword_prefix",
+    "byte_fallback",
+    "ignore_merges",
+)
+_UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 # The bytes that byte-level vocabularies write as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
@@ -115,58 +123,65 @@ class TextDecoder:
 
 
 class BytePairCodec:
-    """Column functions that encode and decode as a JSON tokenizer of the BPE kind prescribes."""
+    """Column functions that encode and decode as a JSON tokenizer of the BPE kind prescribes.
 
-    def __init__(self, spark: SparkSession, tokenizer: str) -> None:
+    A `readable` decoding is made of the bytes that the tokens stand for, with a space at each word
+    end. Otherwise it lists the tokens with spaces between them. The default is readable only if the
+    tokenizer has a decoder.
+    """
+
+    def __init__(self, spark: SparkSession, tokenizer: str, readable: bool | None = None) -> None:
         definition = json.loads(read_tokenizer(spark, tokenizer))
         _refuse_unsupported(definition)
-        vocabulary, merges = definition["model"]["vocab"], definition["model"].pop("merges")
+        ids, merges = definition["model"]["vocab"], definition["model"].pop("merges")
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        self.transducer = Transducer.of(
-            [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        )
-        self._context = spark.sparkContext
-        self._definition = definition
+        self.transducer = Transducer.of([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self._readable = definition["decoder"] is not None if readable is None else readable
+        self._definition = spark.sparkContext.broadcast(definition)
+        self._merges = spark.sparkContext.broadcast(vars(self.transducer))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without added tokens, padding or truncation. Null has none."""
-        shared = self._context.broadcast((self._definition, vars(self.transducer)))
+        return column_function(self._encoder(), "array<int>")(whole_text(text))
 
-        def prepare():
-            definition, transducer = shared.value
-            return _Encoder(definition, Transducer(**transducer)).encode
+    def decode(self, ids: Column | str) -> Column:
+        """The text of a list of ids, special tokens included. Null and unknown ids give nothing."""
+        ids = (F.col(ids) if isinstance(ids, str) else ids).cast("array<int>")
+        return column_function(self._decoder(), "string", _IDS_AT_ONCE)(ids)
 
-        return column_function(prepare, "array<int>")(whole_text(text))
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's `ids` and what they are `decoded` to, with one hand-over to Python."""
+        encoder, decoder = self._encoder(), self._decoder()
 
-    def decode(self, ids: Column | str, readable: bool | None = None) -> Column:
-        """The text of a list of ids, special tokens included. Null and unknown ids give nothing.
+        def prepare() -> Converter:
+            encode, decode = encoder(), decoder()
 
-        A `readable` text is made of the bytes that the tokens stand for, with a space at each word
-        end. Otherwise it lists the tokens with spaces between them. The default is readable only
-        if the tokenizer has a decoder.
-        """
-        if readable is None:
-            readable = self._definition["decoder"] is not None
-        spellings = _spellings(self._definition, readable)
-        table = np.frombuffer(b"".join(spellings), np.uint8), bounds_of([*map(len, spellings)])
-        shared = self._context.broadcast(table)
+            def both(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                decoded = pa.concat_arrays([*map(decode, bounded_slices(ids, _IDS_AT_ONCE))])
+                return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-        def decode_lists(lists: pa.Array) -> pa.Array:
-            return pa.array(_texts(lists, *shared.value, skip=0 if readable else 1), pa.string())
+            return both
 
-        ids = (F.col(ids) if isinstance(ids, str) else ids).cast("array<int>")
-        return column_function(lambda: decode_lists, "string", _IDS_AT_ONCE)(ids)
+        return column_function(prepare, "struct<ids:array<int>,decoded:string>")(whole_text(text))
+
+    def _encoder(self) -> Callable[[], Converter]:
+        definition, merges = self._definition, self._merges
+        return lambda: _Encoder(definition.value, Transducer(**merges.value)).encode
+
+    def _decoder(self) -> Callable[[], Converter]:
+        definition, readable = self._definition, self._readable
+        return lambda: _Decoder(definition.value, readable).decode
 
 
 def _refuse_unsupported(definition: dict) -> None:
     model, decoder = definition["model"], definition["decoder"] or {"type": "ByteLevel"}
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-    unsupported = [option for option in options if model.get(option)]
-    unsupported += [kind for kind in (model["type"], decoder["type"]) if kind not in ("BPE", "ByteLevel")]
+    unsupported = {model["type"], decoder["type"]} - {"BPE", "ByteLevel"}
+    unsupported |= {option for option in _UNSUPPORTED_OPTIONS if model.get(option)}
     for token in definition["added_tokens"]:
-        unsupported += [f for f in ("single_word", "lstrip", "rstrip", "normalized") if token[f]]
+        unsupported |= {flag for flag in _UNSUPPORTED_TOKEN_FLAGS if token[flag]}
     if unsupported:
-        raise ValueError(f"the tokenizer uses what is not supported: {', '.join(unsupported)}")
+        raise ValueError(f"the tokenizer uses what is not supported: {sorted(unsupported)}")
 
 
 class _Encoder:
@@ -211,32 +226,36 @@ class _Encoder:
             yield last
 
 
-def _spellings(definition: dict, readable: bool) -> list[bytes]:
-    """The bytes of each id, and an empty last entry for all unknown ids."""
-    word_end = definition["model"].get("end_of_word_suffix") or ""
-    tokens = {number: token for token, number in definition["model"]["vocab"].items()}
-    tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
+class _Decoder:
+    """Looks up the bytes of ids and feeds them to a `TextDecoder` in steps of a fixed size."""
 
-    def spell(token: str) -> bytes:
-        if not readable:
+    def __init__(self, definition: dict, readable: bool) -> None:
+        self._readable = readable
+        self._word_end = definition["model"].get("end_of_word_suffix") or ""
+        tokens = {number: token for token, number in definition["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
+        self._unknown = max(tokens, default=-1) + 1
+        spellings = [self._spell(tokens[n]) if n in tokens else b"" for n in range(self._unknown)]
+        self._bytes = np.frombuffer(b"".join(spellings), np.uint8)
+        self._lengths = np.array([*map(len, spellings), 0])
+        self._starts = bounds_of(self._lengths)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
+        data = self._bytes[ranges(self._starts[ids], self._lengths[ids])].tobytes()
+        counts = lists.value_lengths().fill_null(0).to_numpy()
+        cuts = bounds_of(self._lengths[ids])[bounds_of(counts)].tolist()
+        return pa.array([self._text(data[first:last]) for first, last in pairwise(cuts)], pa.string())
+
+    def _spell(self, token: str) -> bytes:
+        if not self._readable:
             return b" " + token.encode()
-        stem = token.removesuffix(word_end)
+        stem = token.removesuffix(self._word_end)
         raw = bytes(map(_BYTE_OF.get, stem)) if set(stem) <= _BYTE_OF.keys() else stem.encode()
         return raw + b" " * (stem != token)
 
-    return [spell(tokens[n]) if n in tokens else b"" for n in range(max(tokens, default=-1) + 2)]
-
-
-def _texts(lists: pa.Array, table: np.ndarray, bounds: np.ndarray, skip: int) -> Iterator[str]:
-    """Decode lists of ids, leaving out the first `skip` bytes of each."""
-    unknown = len(bounds) - 2
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    ids = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-    lengths = np.diff(bounds)[ids]
-    data = table[ranges(bounds[ids], lengths)].tobytes()
-    cuts = bounds_of(lengths)[bounds_of(lists.value_lengths().fill_null(0).to_numpy())].tolist()
-    decoder = TextDecoder()
-    for first, last in zip(cuts, cuts[1:]):
-        steps = range(first + skip, last, _BYTES_PER_STEP)
-        parts = [decoder.feed(data[at : min(at + _BYTES_PER_STEP, last)]) for at in steps]
-        yield "".join(parts) + decoder.finish()
+    def _text(self, data: bytes) -> str:
+        decoder, steps = TextDecoder(), range(0 if self._readable else 1, len(data), _BYTES_PER_STEP)
+        parts = [decoder.feed(data[at : at + _BYTES_PER_STEP]) for at in steps]
+        return "".join(parts) + decoder.finish()

@@ -24,7 +24,7 @@ from clicktide.llm.words import Words, run_hashes, split_words, whole_text
 _GRAM = 3
 _WINNOW_WINDOW = 4
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
-# In a notice this short, one other word can mean another license, so only its ends may be missing.
+# In a notice this short, one other word can mean another license, so it must be there in full.
 _SHORT_NOTICE = 16
 _MAX_TEMPLATE_BYTES = 2**24
 _FIELDS = [("license", pa.string()), ("coverage", pa.float64())]
@@ -52,8 +52,9 @@ def find_licenses(
 
     `templates` are pairs of a name and a wording of at least three words, 16 MB at most. Coverage
     is the share of a template's words that were aligned, ignoring ASCII case and punctuation, and
-    the span is in characters, half-open. Of overlapping findings only the best stays. `band` is how
-    many words may be added or dropped between two fingerprints. A null text has no findings.
+    the span is in characters, half-open. Notices of up to 16 words must be covered in full. Of
+    overlapping findings only the best stays, and on a tie the earlier template. `band` is how many
+    words may be added or dropped between two fingerprints. Null and empty texts have no findings.
     """
     if sum(len(wording.encode()) for _, wording in templates) > _MAX_TEMPLATE_BYTES:
         raise ValueError("the templates are too large to be sent to every task")
@@ -116,8 +117,7 @@ class _Scanner:
                 raise ValueError(f"a template of {name} has fewer than {_GRAM} words")
             self._templates.append(words.hashes().tolist())
             grams = run_hashes(words.hashes(), words.windows(_GRAM)[0], _GRAM)
-            window = 1 if len(words.codes) <= _SHORT_NOTICE else _WINNOW_WINDOW
-            for place in winnow(grams, window).tolist():
+            for place in winnow(grams, _WINNOW_WINDOW).tolist():
                 self._index[int(grams[place])].append((number, place))
 
     def scan(self, texts: pa.Array) -> pa.Array:
@@ -143,7 +143,7 @@ class _Scanner:
                 shifts[number].add(place - own_place)
         for number, found in shifts.items():
             size = len(self._templates[number])
-            band = 0 if size <= _SHORT_NOTICE else min(self._band, size // 4)
+            band = min(self._band, size // 4)
             low, *others = sorted(found)
             high = low
             for shift in others:
@@ -156,9 +156,10 @@ class _Scanner:
     def _best_matches(self, words: list[int], seeds: Iterable[tuple[int, int]]) -> list[tuple]:
         matches = []
         for number, low, high in self._candidates(seeds):
-            alignment = align(self._templates[number], words, low, high)
-            coverage = alignment.matched / len(self._templates[number])
-            if coverage >= self._min_coverage:
+            template = self._templates[number]
+            alignment = align(template, words, low, high)
+            coverage = alignment.matched / len(template)
+            if coverage >= (1 if len(template) <= _SHORT_NOTICE else self._min_coverage):
                 matches.append((-alignment.score, -coverage, number, alignment))
         taken, chosen = np.zeros(len(words), bool), []
         for _, shortfall, number, (_, _, start, end) in sorted(matches):

@@ -152,11 +152,12 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of their decoded text."""
     codec = BytePairCodec(spark, tokenizer_path("word_bpe_49k.json"))
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    ids = F.array_join(F.col("trip.ids").cast("array<string>"), " ")
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -11,7 +12,7 @@ from clicktide.llm.batches import bounds_of, objects, ranges
 from clicktide.llm.words import distinct_pieces, is_space, utf8_bytes
 
 TOKEN_ID = np.dtype("<u4")
-_REMEMBERED_BYTES = 2**26
+_REMEMBERED_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 120
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -43,7 +44,7 @@ def splits_before_spaces(definition: dict) -> bool:
         and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in to_bytes)
         and any(step == _SPACELESS_WORDS or step.get("use_regex", True) for step in splitters[:1])
         and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -84,9 +85,11 @@ class WordCache:
 
 
 def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The text bounds, and the ASCII spaces that surely follow something other than a space."""
-    cuts = np.flatnonzero(is_space(data[1:]) & (data[:-1] > 0x20)) + 1
-    unsure = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
+    """The text bounds, spaces that surely follow no space, and stops and commas after a letter."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[cuts[~unsure]] = is_cut[text_bounds] = True
+    before, at = data[:-1] | 0x20, data[1:]
+    is_cut[1:-1] = (before >= ord("a")) & (before <= ord("z")) & ((at == ord(".")) | (at == ord(",")))
+    spaces = np.flatnonzero(is_space(at) & (data[:-1] > 0x20)) + 1
+    unsure = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
+    is_cut[spaces[~unsure]] = is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -104,7 +104,7 @@ class Transducer:
 
 
 class TextDecoder:
-    """Turns bytes into text as they come. Its state is the at most three bytes of a cut character."""
+    """Turns bytes into text as they come. Its state is the start of one cut character."""
 
     def __init__(self) -> None:
         self.pending = b""
@@ -246,7 +246,8 @@ class _Decoder:
         data = self._bytes[ranges(self._starts[ids], self._lengths[ids])].tobytes()
         counts = lists.value_lengths().fill_null(0).to_numpy()
         cuts = bounds_of(self._lengths[ids])[bounds_of(counts)].tolist()
-        return pa.array([self._text(data[first:last]) for first, last in pairwise(cuts)], pa.string())
+        texts = [self._text(data[first:last]) for first, last in pairwise(cuts)]
+        return pa.array(texts, pa.string())
 
     def _spell(self, token: str) -> bytes:
         if not self._readable:
@@ -256,6 +257,7 @@ class _Decoder:
         return raw + b" " * (stem != token)
 
     def _text(self, data: bytes) -> str:
-        decoder, steps = TextDecoder(), range(0 if self._readable else 1, len(data), _BYTES_PER_STEP)
+        data = data if self._readable else data.removeprefix(b" ")
+        decoder, steps = TextDecoder(), range(0, len(data), _BYTES_PER_STEP)
         parts = [decoder.feed(data[at : at + _BYTES_PER_STEP]) for at in steps]
         return "".join(parts) + decoder.finish()

@@ -41,7 +41,7 @@ def summary_batches(summaries: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]
 
 
 def with_originals(items: DataFrame) -> DataFrame:
-    """Add `original`, the least `id` among the rows of equal `digest`, and their number `copies`."""
+    """Add `original`, the least `id` of the rows of equal `digest`, and their number, `copies`."""
     totals = {"original": (F.min, "id"), "copies": (F.sum, F.lit(1))}
     return with_group_totals(items, "digest", "id", **totals).drop("digest")
 

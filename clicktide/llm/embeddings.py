@@ -131,7 +131,8 @@ def _verified(tiles: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray]:
         lows, highs = (np.flatnonzero(blocks.to_numpy() == block) for block in (low, high))
         left, right = np.nonzero(unit[lows] @ unit[highs].T >= threshold)
         left, right = lows[left], highs[right]
-        is_new = (signatures[table, left] == signatures[table, right]) & ((left < right) | (low < high))
+        is_new = signatures[table, left] == signatures[table, right]
+        is_new &= (low < high) | (left < right)
         left, right = left[is_new], right[is_new]
         for earlier in signatures[:table]:
             if not len(left):

@@ -265,7 +265,8 @@ class _Join:
             rows, right = np.nonzero(overlap >= self.least_overlap(union))
             left = left[rows]
         if queries.group == target.group:
-            return summarize_links(target.ids, target.copies, left[left < right], right[left < right])
+            once = left < right
+            return summarize_links(target.ids, target.copies, left[once], right[once])
         ids, copies = np.r_[queries.ids, target.ids], np.r_[queries.copies, target.copies]
         return summarize_links(ids, copies, left, len(queries.ids) + right)
 

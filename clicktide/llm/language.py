@@ -124,7 +124,7 @@ def fit_language_model(
 
     room = F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1))
     start = (1 + F.pmod(F.xxhash64("text"), room)).cast("int")
-    passages = labelled.select("lang", F.substring("text", start, _PASSAGE_CHARACTERS).alias("text"))
+    passages = labelled.withColumn("text", F.substring("text", start, _PASSAGE_CHARACTERS))
     passages = _first_per_language(passages, max_passages // n_languages, F.xxhash64("text"))
     return _fitted(_untrained(sorted(set(passages["lang"].to_pylist())), entries), passages)
 

@@ -106,7 +106,9 @@ def _is_gap(data: np.ndarray) -> np.ndarray:
 class _Scanner:
     """The templates as word hashes, and the index from a fingerprint to where they have it."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float, band: int) -> None:
+    def __init__(
+        self, templates: Sequence[tuple[str, str]], min_coverage: float, band: int
+    ) -> None:
         self._min_coverage, self._band = min_coverage, band
         self._names = [name for name, _ in templates]
         self._templates: list[list[int]] = []

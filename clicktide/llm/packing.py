@@ -60,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 2**15) ->
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into `sequence_id`, `ids`, and the `doc_ids` and `lengths` of its parts."""
+    """Each `sequence_id` with its `ids`, and the `doc_ids` and `lengths` of its pieces."""
     part = F.struct("offset", "doc_id", "length", "ids")
     sequences = placed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
     return sequences.agg(F.sort_array(F.collect_list(part)).alias("parts")).select(
@@ -81,7 +81,7 @@ def _placements(shard: pa.Table, capacity: int) -> pa.Table:
     offsets = before[:-1] - before[bounds_of(counts)[numbers]]
     order = np.argsort(lengths, kind="stable")
     sequence_ids = (shard["shard"][0].as_py() << 32) + numbers[order]
-    return pa.table({"row_id": shard["row_id"], "sequence_id": sequence_ids, "offset": offsets[order]})
+    return pa.table([shard["row_id"], sequence_ids, offsets[order]], ["row_id", *_ADDED])
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:

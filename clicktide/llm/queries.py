@@ -116,9 +116,9 @@ WITH vectors AS (
 scores AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.steps, v.steps)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 20 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-    vec_id, score
-FROM scores QUALIFY rank <= 20"""
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
+FROM scores WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 20"""
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ class PivotIndex:
     directory: pa.Table
 
     @classmethod
-    def build(cls, vectors: DataFrame, block_rows: int = 2048, max_pivots: int = 1024) -> PivotIndex:
+    def build(
+        cls, vectors: DataFrame, block_rows: int = 2048, max_pivots: int = 1024
+    ) -> PivotIndex:
         """Index every `embedding` under its `vec_id`.
 
         The pivots are fitted to a sample of at most 32 vectors for each, which affects only speed.
@@ -118,7 +120,8 @@ class PivotIndex:
             asking = queries.join(floors, "query_id", "left")
             asking = asking.withColumn("tile", part_of(tiles, "query_id"))
             scores = best.drop("rank").union(self._scores(asking, wave, k, skip_own_id))
-            best = store(scores.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}"))
+            ranked = scores.withColumn("rank", F.row_number().over(order))
+            best = store(ranked.where(F.col("rank") <= k))
             wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
         return best.select("query_id", "rank", "vec_id", "score")
 

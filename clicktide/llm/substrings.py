@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm import census
-from clicktide.llm.batches import objects, run_bounds
+from clicktide.llm.batches import run_bounds
 from clicktide.llm.words import Words, run_hashes, split_words, whole_text
 
 _HITS = "shard long, bundle long, start long, end long, anchor long, context binary"
@@ -69,7 +69,7 @@ def remove_repeats(
     hits = bundles.groups.cogroup(answers).applyInArrow(cut_out_hits, _HITS)
     spans = hits.groupBy("shard").applyInArrow(extend, _SPANS).groupBy("bundle")
     schema = packed.select("row", F.lit(None).cast(f"struct<{_FINDINGS}>").alias("found")).schema
-    cleaned = bundles.groups.cogroup(spans).applyInArrow(_remove_spans, schema.toNullable())
+    cleaned = bundles.groups.cogroup(spans).applyInArrow(_remove_spans, schema)
     with_text = F.col("row").withField("text", F.concat("row.text", "found.rest"))
     found = [f"found.{name}" for name in _ADDED]
     return cleaned.withColumn("row", with_text).select("row.*", *found)

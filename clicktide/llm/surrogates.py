@@ -26,6 +26,15 @@ _ALPHABETS = (string.digits, *_LETTERS, *(letters.upper() for letters in _LETTER
 _HEX = (string.digits, "abcdef", "ABCDEF")
 # Endings of surnames that show their bearer's gender.
 _GENDERED_ENDING = "(?:ova|eva|ov|ev|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)"
+# The parts of a value that say what it is rather than whose: country, network, issuer, ending.
+_KEPT_STARTS = {
+    "phone": r"^\+(?:[17]|\d\d)",
+    "card": r"^\d",
+    "iban": "^[A-Z]{2}",
+    "ipv6": "^.",
+    "secret": f"^(?:{KEY_PREFIX})",
+}
+_KEPT_ENDS = {"email": r"\.[^.]+$", "surname": f"(?<=..){_GENDERED_ENDING}$"}
 _DIGIT_KINDS = ("phone", "card", "national_id", "iban")
 
 
@@ -57,15 +66,7 @@ def written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
 def propose(kind: Column, value: Column, seed: Column, key: str) -> Column:
     """A surrogate for a canonical value, which `seed` or, for given names, `key` decides."""
     is_hex = value.rlike(r"^[\p{XDigit}:-]+$")
-    kept_start = F.create_map(
-        *map(F.lit, ("phone", r"^(?:\+[17]|\+\d\d)?", "card", r"^\d", "iban", "^[A-Z]{2}")),
-        *map(F.lit, ("secret", f"^(?:{KEY_PREFIX})?", "ipv6", "^.")),
-    )
-    kept_end = F.create_map(*map(F.lit, ("email", r"\.[^.]+$", "surname", f"(?<=..){_GENDERED_ENDING}$")))
-    start, end = (
-        F.length(F.coalesce(F.regexp_substr(value, F.try_element_at(kept, kind)), F.lit("")))
-        for kept in (kept_start, kept_end)
-    )
+    start, end = (_kept_length(kind, value, kept) for kept in (_KEPT_STARTS, _KEPT_ENDS))
     middle = F.substring(value, start + 1, F.length(value) - start - end)
     scrambled = F.when(is_hex & kind.isin("secret", "ipv6"), _scrambled(middle, seed, _HEX))
     scrambled = scrambled.otherwise(_scrambled(middle, seed, _ALPHABETS))
@@ -85,6 +86,11 @@ def propose(kind: Column, value: Column, seed: Column, key: str) -> Column:
     )
 
 
+def _kept_length(kind: Column, value: Column, patterns: dict[str, str]) -> Column:
+    kept = (F.when(kind == name, F.regexp_extract(value, own, 0)) for name, own in patterns.items())
+    return F.length(F.coalesce(*kept, F.lit("")))
+
+
 def _by_character(text: Column, replace: Callable[[Column, Column], Column]) -> Column:
     return F.array_join(F.transform(F.split(text, ""), replace), "")
 

@@ -13,19 +13,21 @@ from clicktide.llm.batches import objects, run_bounds
 from clicktide.llm.words import Words, run_hashes, split_words
 
 # Kinds of characters: by the start of their Unicode category, then the marks of running prose.
-_KINDS = {"Ll": 0, "Lo": 0, "Lm": 0, "M": 0, "Lu": 1, "Lt": 1, "N": 2, "Z": 3, "P": 4, "S": 5, "C": 6}
-_PROSE_MARKS = {"\t\r": 3, "\n": 7, ".。": 8, ",;:、，": 9, "!?": 10}
-_N_KINDS = 11
+_CATEGORIES = (("Ll", "Lo", "Lm", "M"), ("Lu", "Lt"), "N", "Z", "P", "S", "C")
+_PROSE_MARKS = ("\n\r", ".。", ",;:、，", "!?")
+_N_KINDS = len(_CATEGORIES) + len(_PROSE_MARKS)
 _REPEAT_WIDTHS = (4, 10)
 N_STATISTICS = _N_KINDS + len(_REPEAT_WIDTHS) + 7
 
 
 def statistics_reader() -> Callable[[pa.Array], np.ndarray]:
     """A function from whole texts without nulls to a row of `N_STATISTICS` numbers for each."""
-    categories = (unicodedata.category(chr(point)) for point in range(0x20000))
-    kinds = np.array([_KINDS.get(name, _KINDS.get(name[0])) for name in categories], np.uint8)
-    for marks, kind in _PROSE_MARKS.items():
+    categories = [unicodedata.category(chr(point)) for point in range(0x20000)]
+    kind_of = {name: [*map(name.startswith, _CATEGORIES)].index(True) for name in set(categories)}
+    kinds = np.array([kind_of[name] for name in categories], np.uint8)
+    for kind, marks in enumerate(_PROSE_MARKS, len(_CATEGORIES)):
         kinds[[*map(ord, marks)]] = kind
+    kinds[ord("\t")] = kinds[ord(" ")]
 
     def count_kinds(text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -55,7 +57,8 @@ def statistics_reader() -> Callable[[pa.Array], np.ndarray]:
 def _share_of(words: Words, holds: np.ndarray, width: int = 1) -> np.ndarray:
     """The share of each text's runs of `width` for which something holds."""
     _, texts = words.windows(width)
-    return np.bincount(texts, holds, len(words.counts())) / np.maximum(words.counts() - width + 1, 1)
+    runs = np.maximum(words.counts() - width + 1, 1)
+    return np.bincount(texts, holds, len(runs)) / runs
 
 
 def _repeated_share(words: Words, width: int) -> np.ndarray:

@@ -37,10 +37,11 @@ def splits_before_spaces(definition: dict) -> bool:
     def steps(part: dict | None, key: str) -> list[dict]:
         return [] if part is None else part.get(key, [part])
 
+    normalizers = steps(definition["normalizer"], "normalizers")
     splitters = steps(definition["pre_tokenizer"], "pretokenizers")
     to_bytes = [step for step in splitters if step != _SPACELESS_WORDS]
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in steps(definition["normalizer"], "normalizers"))
+        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in to_bytes)
         and any(step == _SPACELESS_WORDS or step.get("use_regex", True) for step in splitters[:1])
         and not any(
@@ -88,7 +89,8 @@ def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The text bounds, spaces that surely follow no space, and stops and commas after a letter."""
     is_cut = np.zeros(len(data) + 1, bool)
     before, at = data[:-1] | 0x20, data[1:]
-    is_cut[1:-1] = (before >= ord("a")) & (before <= ord("z")) & ((at == ord(".")) | (at == ord(",")))
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_cut[1:-1] = after_letter & ((at == ord(".")) | (at == ord(",")))
     spaces = np.flatnonzero(is_space(at) & (data[:-1] > 0x20)) + 1
     unsure = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     is_cut[spaces[~unsure]] = is_cut[text_bounds] = True

@@ -35,7 +35,8 @@ def made_up_words(draw: random.Random, language: str, count: int) -> list[str]:
 
 def made_up_prose(draw: random.Random, sentences: int) -> str:
     each = (made_up_words(draw, "north", draw.randint(4, 14)) for _ in range(sentences))
-    return "".join(f"{' '.join(words).capitalize()}.{draw.choice('  ' + chr(10))}" for words in each)
+    ends = [". ", ". ", ".\n"]
+    return "".join(" ".join(words).capitalize() + draw.choice(ends) for words in each)
 
 
 def test_quality_is_learned_without_bad_examples_and_the_prior_is_found(spark):
@@ -89,7 +90,8 @@ def test_words_of_code_switched_texts_get_their_own_language(spark):
     truths.append(["east"] * 30_000)
     texts = [" ".join(made_up_words(draw, name, 1)[0] for name in truth) for truth in truths]
     docs = documents(spark, enumerate([*texts, None, "", "12 ... 🦊"]))
-    found = [label for _, label in sorted(tuples(docs.select("doc_id", model.label(spark, "text"))))]
+    labels = docs.select("doc_id", model.label(spark, "text"))
+    found = [label for _, label in sorted(tuples(labels))]
     assert found[len(texts) :] == [{"lang": "und", "score": 0, "spans": []}] * 3
     assert [label["lang"] for label in found[: len(texts)]] == [truth[20] for truth in truths]
     right = sum(
@@ -112,8 +114,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     chances, moves = np.zeros_like(factors), np.zeros_like(transitions)
     for places in np.split(np.arange(lengths.sum()), lengths.cumsum()[:-1]):
         paths = [list(path) for path in product(range(3), repeat=len(places))]
-        weights = np.array([factors[places, p].prod() * transitions[p[:-1], p[1:]].prod() for p in paths])
-        for path, chance in zip(paths, weights / weights.sum()):
+        weights = [factors[places, p].prod() * transitions[p[:-1], p[1:]].prod() for p in paths]
+        for path, chance in zip(paths, weights / np.sum(weights)):
             chances[places, path] += chance
             for step in pairwise(path):
                 moves[step] += chance

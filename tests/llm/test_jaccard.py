@@ -55,7 +55,9 @@ def tangled_corpus() -> list[tuple]:
     return list(zip(draw.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("width", "percent", "group_size"), [(5, 80, 512), (5, 80, 8), (2, 50, 16)])
+@pytest.mark.parametrize(
+    ("width", "percent", "group_size"), [(5, 80, 512), (5, 80, 8), (2, 50, 16)]
+)
 def test_classes_equal_those_of_all_pairs(side_by_side, width, percent, group_size):
     def check(spark, width, percent, group_size):
         rows = tangled_corpus()

@@ -38,8 +38,8 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, data_root):
     assert not any("example.com" in text for text in private.values())
 
     library = Tokenizer.from_file(tokenizer_path(queries.PACKING_TOKENIZER))
-    packed = dict.fromkeys(private, b"")
-    for doc_id, _, ids in sorted(tuples(pack(spark, docs, folder).select("doc_id", "piece", "ids"))):
-        packed[doc_id] += ids
-    decoded = {n: library.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for n, ids in packed.items()}
-    assert decoded == private
+    pieces = pack(spark, docs, folder).select("doc_id", "piece", "ids")
+    packed = {doc_id: [] for doc_id in private}
+    for doc_id, _, ids in sorted(tuples(pieces)):
+        packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
+    assert {doc_id: library.decode(ids[:-1]) for doc_id, ids in packed.items()} == private

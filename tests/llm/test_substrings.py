@@ -37,7 +37,8 @@ def repetitive_texts(width: int) -> list[str | None]:
     crowded = own(3 * width).split()
     for _ in range(60):
         start = draw.randrange(width)
-        texts.append(f"{own(draw.randrange(20))} {' '.join(crowded[start:-start or None])} {own(5)}")
+        middle = " ".join(crowded[start : len(crowded) - start])
+        texts.append(f"{own(draw.randrange(20))} {middle} {own(5)}")
     texts += ["la " * width, "li " * (width + 1), "do re mi " * width, prose(1, 900, vocabulary=2)]
     return [*texts, prose(2, 20_000), f"{own(7)} {prose(2, 5000)}"]
 
@@ -60,7 +61,7 @@ def test_exactly_the_covered_words_go(side_by_side, width, crowd):
 
 
 def test_layout_other_columns_and_odd_ids_are_kept(spark):
-    rows = [(1, " a\n\nx y z\nb  c\n"), (None, "d\tx  y z\n"), (2, "p q r"), (2, "p q r"), (3, None)]
+    rows = [(1, " a\n\nx y z\nb  c\n"), (None, "d\tx  y z\n"), *[(2, "p q r")] * 2, (3, None)]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS n_words")
     cleaned = remove_repeats(docs, min_words=3)
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_words", "n_removed", "repeats"]

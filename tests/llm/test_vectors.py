@@ -37,7 +37,8 @@ def clustered(count: int) -> list[list[float]]:
 def test_top_k_is_exact_with_ties_copies_and_odd_vectors(side_by_side, count, k):
     def check(spark, count, k):
         copies = [[30, 30, 30, 30]] * 300
-        usable = dict(enumerate([*clustered(count), *copies, [0, 0, 0, 0], [], [50], [900, 1, 1, 1]]))
+        odd = [[0, 0, 0, 0], [], [50], [900, 1, 1, 1]]
+        usable = dict(enumerate([*clustered(count), *copies, *odd]))
         rows = [(n, vector, 0) for n, vector in (*usable.items(), *enumerate(UNUSABLE, -9))]
         table = with_clashing_columns(vectors(spark, [*rows, *rows[:5], (None, [99, 99], 0)]))
         asking = [*range(0, len(usable) - 4, 101), *range(len(usable) - 4, len(usable))]

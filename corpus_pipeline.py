@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result before the next reads it."""
+    """Apply the stages to the folder's `documents`, writing each result for the next to read."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
@@ -67,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put the columns out of reach of the names that an operator adds."""
-    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("columns"))
+    columns = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", columns.alias("columns"))
 
 
 def _unwrapped(rewritten: DataFrame) -> DataFrame:

@@ -12,45 +12,44 @@ _WEEK = 7 * DAY
 
 
 def hourly_forecast(
-    clicks: DataFrame,
-    cut_ms: int,
-    hours: int = 72,
-    history_days: int = 56,
-    half_life_days: float = 14,
+    clicks: DataFrame, cut_ms: int, hours: int = 72, half_life_days: float = 14
 ) -> DataFrame:
-    """`forecast_pv` for each of the `hours` from `cut_ms`, from earlier clicks, and `actual_pv`.
+    """`forecast_pv` for each of the `hours` from `cut_ms`, from all earlier clicks.
 
     The forecast is the mean for that hour of the day, with recent days weighing more, times a
     factor for the day of the week, which is drawn towards 1 while few weeks are known. Days with
     no traffic at all count as missing, not as quiet. After the first aggregation, there is one row
-    per hour of the history.
+    per hour of an observed day. `actual_pv` is what each forecast hour really had.
     """
     if cut_ms % HOUR:
         raise ValueError(f"the cut must be a whole hour, got {cut_ms}")
-    since_ms, until_ms = cut_ms - history_days * DAY, cut_ms + hours * HOUR
-    start, pv = F.col("start_ms"), F.col("pv")
-    every_hour = clicks.sparkSession.range(since_ms, until_ms, HOUR, 1).toDF("start_ms")
-    in_span = clicks.where(F.col("ts_ms").between(since_ms, until_ms - 1))
+    until_ms, start, pv = cut_ms + hours * HOUR, F.col("start_ms"), F.col("pv")
+    hour, day = floor_to("ts_ms", HOUR).alias("hour"), floor_to("hour", DAY)
+    clicked = clicks.where(F.col("ts_ms") < until_ms).groupBy(hour).count()
+    whole_days = clicked.withColumn(
+        "start_ms", F.explode(F.sequence(day, day + DAY - HOUR, F.lit(HOUR)))
+    )
+    ahead = clicks.sparkSession.range(cut_ms, until_ms, HOUR, 1).toDF("start_ms")
     counts = (
-        stack(every_hour, in_span.select(floor_to("ts_ms", HOUR).alias("start_ms"), "ts_ms"))
+        stack(ahead, whole_days.where(start < until_ms))
         .groupBy("start_ms")
-        .agg(F.count("ts_ms").alias("pv"))
+        .agg(F.sum(F.when(start == F.col("hour"), F.col("count")).otherwise(0)).alias("pv"))
     )
 
-    same_day = Window.partitionBy(floor_to(start, DAY))
     same_hour_of_day = Window.partitionBy(F.pmod(start, F.lit(DAY)))
     same_weekday = Window.partitionBy(F.pmod(floor_to(start, DAY), F.lit(_WEEK)))
     is_past = start < cut_ms
-    is_observed = is_past & (F.sum(F.when(is_past, pv)).over(same_day) > 0)
     weight, usual = F.col("weight"), F.col("usual")
-    recency = F.pow(0.5, (cut_ms - start) / (half_life_days * DAY))
+    # Age counts from the latest observation, so that an old history does not weigh nothing at all.
+    age = F.max(F.when(is_past, start)).over(same_hour_of_day) - start
+    recency = F.pow(0.5, age / (half_life_days * DAY))
 
     hour_mean = F.try_divide(*[F.sum(v).over(same_hour_of_day) for v in (weight * pv, weight)])
     weekday_ratio = F.try_divide(*[F.sum(weight * v).over(same_weekday) for v in (pv, usual)])
     weeks = F.count(weight).over(same_weekday) / 24
     weekday_factor = 1 + F.zeroifnull(weekday_ratio - 1) * weeks / (weeks + 0.5)
     return (
-        counts.withColumn("weight", F.when(is_observed, recency))
+        counts.withColumn("weight", F.when(is_past, recency))
         .withColumn("usual", F.zeroifnull(hour_mean))
         .select("start_ms", pv.alias("actual_pv"), (usual * weekday_factor).alias("forecast_pv"))
         .where(~is_past)

@@ -42,6 +42,13 @@ def test_forecast_beats_the_weekly_mean(spark, stored_shop):
     assert abs(actual - forecast).sum() <= 0.5 * abs(actual - mean).sum()
 
 
+def test_forecast_learns_from_a_history_of_any_age(spark, stored_shop):
+    clicks = PAGE_VIEWS.load(spark, str(stored_shop)).where(F.col("ts_ms") < CUT_MS)
+    soon, much_later = (hourly_forecast(clicks, CUT_MS + weeks * 7 * DAY) for weeks in (0, 3000))
+    forecasts = [[row[2] for row in sorted(tuples(result))] for result in (soon, much_later)]
+    assert sum(forecasts[0]) > 0 and forecasts[1] == pytest.approx(forecasts[0])
+
+
 def test_forecast_ignores_later_clicks(spark, shop):
     clicks = PAGE_VIEWS.load(spark, str(shop))
     blind = hourly_forecast(clicks.where(F.col("ts_ms") < CUT_MS), CUT_MS)

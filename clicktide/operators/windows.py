@@ -113,18 +113,17 @@ def in_pandas(
     code: Callable[[tuple, pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
     keys: Sequence[str] = (),
-    max_rows: int = 5_000_000,
+    max_rows: int | None = None,
 ) -> Transform:
     """Turn ``code((start_ms, end_ms, *keys), rows)`` on pandas frames into whole-window code.
 
-    Each group must fit in a worker's memory, so their sizes are checked first, and one above
-    `max_rows` is an error.
+    Each group must fit in a worker's memory. With `max_rows`, their sizes are counted first, and a
+    larger one is an error.
     """
 
     def apply(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(*BOUNDS, *keys)
-        oversized = groups.count().where(F.col("count") > max_rows).first()
-        if oversized:
+        if max_rows and (oversized := groups.count().where(F.col("count") > max_rows).first()):
             raise ValueError(f"too large for pandas, use DataFrame code or more keys: {oversized}")
         return groups.applyInPandas(code, schema)
 

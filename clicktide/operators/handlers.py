@@ -14,9 +14,13 @@ class KeyContext:
 
     `state` is the handler's own: any value that JSON can hold, or None for no state. A key with
     no state and no timers is forgotten.
+
+    `watermark_ms` is the last millisecond that event time has passed. It is None before there is
+    one, and for timers that only the end of input fires. Where timers follow the wall clock,
+    `now_ms` is its reading instead.
     """
 
-    __slots__ = ("key", "state", "_timers", "_queue", "_emit")
+    __slots__ = ("key", "state", "watermark_ms", "now_ms", "_timers", "_queue", "_emit")
 
     def __init__(
         self,
@@ -27,6 +31,8 @@ class KeyContext:
     ) -> None:
         self.key = key
         self.state: Any = None if saved_state is None else json.loads(saved_state)
+        self.watermark_ms: int | None = None
+        self.now_ms: int | None = None
         self._timers = set(saved_timers)
         self._queue = sorted(self._timers)
         self._emit = emit
@@ -69,8 +75,7 @@ class Handlers:
     """Per-key logic, and the DDL schema of the values that it emits.
 
     A row reaches `on_row` as a dict of its columns other than the key. Handlers must depend on
-    their arguments alone and have no side effects, since they may run more than once. They must
-    also put up with any row as a key's first, since the slices of a hot key start on a guess.
+    their arguments alone and have no side effects, since they may run more than once.
     """
 
     on_row: RowHandler

@@ -9,12 +9,14 @@ other state runs again from that state, until every slice starts where the one b
 which is exactly the sequential result. Logic that forgets its distant past, as waits and matches
 do, settles in two or three passes. Each further pass chains twice as many slices in a task, so
 even logic that never forgets settles in a logarithmic number of passes, at sequential speed.
+An error of a handler counts only if it also occurs from the slice's true state.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+import traceback
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -38,6 +40,12 @@ SAVED_COLUMNS = "saved_state string, saved_timers array<bigint>"
 _SAVED = ("saved_state", "saved_timers")
 # The first of the consecutive slices that one task runs in a row.
 _CHAIN = "_chain"
+_FAILURE = "_failure"
+_FAILURE_CHARACTERS = 2000
+
+
+class HandlerError(RuntimeError):
+    """A handler failed on a row of a hot key."""
 
 
 def keyed_process(
@@ -52,7 +60,7 @@ def keyed_process(
     Before a row, its key's timers earlier than the row's `clock` fire. The end of the table
     fires the rest. Rows without a `clock` reading are left out.
     """
-    return _Passes(rows, None, keys, handlers, order, clock, END_OF_TIME_MS).run().results
+    return _Passes(rows, None, keys, handlers, order, clock, END_OF_TIME_MS, None).run().results
 
 
 def keyed_advance(
@@ -63,9 +71,13 @@ def keyed_advance(
     handlers: Handlers,
     order: Sequence[str] = ("ts_ms", "seq"),
     clock: str = "ts_ms",
+    last_clock_ms: int | None = None,
 ) -> Progress:
-    """`keyed_process` in instalments: go on from `saved` and fire the timers before `until_ms`."""
-    return _Passes(rows, saved, keys, handlers, order, clock, until_ms).run()
+    """`keyed_process` in instalments: go on from `saved` and fire the timers before `until_ms`.
+
+    If that is the end of time, `last_clock_ms` may say how far the clock had really come.
+    """
+    return _Passes(rows, saved, keys, handlers, order, clock, until_ms, last_clock_ms).run()
 
 
 class _Passes:
@@ -80,6 +92,7 @@ class _Passes:
         order: Sequence[str],
         clock: str,
         until_ms: int,
+        last_clock_ms: int | None,
     ) -> None:
         if not keys:
             raise ValueError("handlers need at least one key column")
@@ -89,15 +102,15 @@ class _Passes:
             saved = empty_table(rows.sparkSession, StructType(key_fields + saved_fields))
         self._rows, self._saved, self._keys, self._order = rows, saved, list(keys), list(order)
         self._slices = Slices(rows, keys, order)
-        self._schema = StructType(
-            key_fields + as_schema(f"{handlers.schema}, {SLICE} int").fields + saved_fields
-        ).toNullable()
+        own_fields = as_schema(f"{handlers.schema}, {SLICE} int, {_FAILURE} string").fields
+        self._schema = StructType(key_fields + own_fields + saved_fields).toNullable()
         self._task = _Task(
             handlers=handlers,
             keys=self._keys,
             columns=[name for name in rows.columns if name not in keys],
             clock=clock,
             until_ms=until_ms,
+            last_clock_ms=until_ms if last_clock_ms is None else last_clock_ms,
             continued={number for slices in self._slices.hot_keys for number in slices[:-1]},
             schema=to_arrow_schema(self._schema),
         )
@@ -110,7 +123,7 @@ class _Passes:
         elif self._task.until_ms < END_OF_TIME_MS:
             output = materialize(output)
         return Progress(
-            output.where(~_is_state()).drop(SLICE, *_SAVED),
+            output.where(~_is_state()).drop(SLICE, _FAILURE, *_SAVED),
             output.where(_is_state() & ~self._is_continued()).select(*self._keys, *_SAVED),
         )
 
@@ -138,6 +151,8 @@ class _Passes:
             )
             stale = {s + 1 for s in self._task.continued if started.get(s + 1) != ended.get(s)}
             if not stale:
+                if failure := output.agg(F.min_by(_FAILURE, _failed_slice())).first()[0]:
+                    raise HandlerError(failure)
                 return output
             chains = _chain_slices(self._slices.hot_keys, stale, 2 ** (len(passes) - 1))
             passes.append(materialize(self._one_pass(self._rerun_input(sliced, output, chains))))
@@ -172,6 +187,10 @@ def _is_state() -> Column:
     return F.col("saved_timers").isNotNull()
 
 
+def _failed_slice() -> Column:
+    return F.when(F.col(_FAILURE).isNotNull(), F.col(SLICE))
+
+
 def _chain_slices(hot_keys: Sequence[range], stale: set[int], length: int) -> list[range]:
     """Cover the stale slices with runs of up to `length` consecutive slices of one key."""
     chains: list[range] = []
@@ -191,23 +210,46 @@ class _Task:
     columns: list[str]
     clock: str
     until_ms: int
+    last_clock_ms: int
     continued: set[int]
     schema: pa.Schema
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         on_row, on_timer = self.handlers.on_row, self.handlers.on_timer
-        no_result = (None,) * (len(self.schema) - len(self.keys) - len(_SAVED) - 1)
+        no_result = (None,) * (len(self.schema) - len(self.keys) - len((SLICE, _FAILURE, *_SAVED)))
         output: list[tuple] = []
+        failed: set[int] = set()
         context = current_slice = current_chain = None
 
         def emit(values: tuple) -> None:
-            output.append((*values, current_slice, None, None))
+            output.append((*values, current_slice, None, None, None))
+
+        def move_clock(clock_ms: int) -> None:
+            context.watermark_ms = clock_ms - 1 if abs(clock_ms) < END_OF_TIME_MS else None
+            context.fire_timers(clock_ms, on_timer)
+
+        def take(row: dict) -> None:
+            move_clock(row[self.clock])
+            on_row(row, context)
+
+        def attempt(step: Callable, argument: dict | int) -> None:
+            """In a slice that may have started on a wrong guess, an error is only noted."""
+            try:
+                step(argument)
+            except Exception:
+                if current_slice - 1 not in self.continued:
+                    raise
+                if current_slice not in failed:
+                    failed.add(current_slice)
+                    failure = traceback.format_exc()[-_FAILURE_CHARACTERS:]
+                    output.append((*context.key, *no_result, current_slice, failure, None, None))
 
         def end_slice() -> None:
             if current_slice not in self.continued:
-                context.fire_timers(self.until_ms, on_timer)
+                attempt(move_clock, self.last_clock_ms)
+                attempt(move_clock, self.until_ms)
             if saved := context.save():
-                output.append((*context.key, *no_result, current_slice, *saved))
+                output.append((*context.key, *no_result, current_slice, None, *saved))
 
         for batch in batches:
             parts = (self.keys, (SLICE, _CHAIN, *_SAVED), self.columns)
@@ -220,9 +262,7 @@ class _Task:
                         context = KeyContext(key, emit, state, json.loads(timers or "[]"))
                     current_slice, current_chain = number, chain
                 if timers is None:
-                    row = dict(zip(self.columns, values))
-                    context.fire_timers(row[self.clock], on_timer)
-                    on_row(row, context)
+                    attempt(take, dict(zip(self.columns, values)))
             yield from drain(output, self.schema)
         if context:
             end_slice()

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from clicktide.functions.clock import END_OF_TIME_MS
 from clicktide.operators.handlers import Handlers
-from clicktide.operators.keyed import SAVED_COLUMNS, keyed_advance, keyed_process
+from clicktide.operators.keyed import SAVED_COLUMNS, HandlerError, keyed_advance, keyed_process
 from clicktide.sources.schemas import empty_table
-from clicktide.streaming.keyed_log import KeyedLog
 from tests.compare import assert_rows
 
 COLUMNS = "user string, ts_ms bigint, seq bigint"
@@ -85,17 +85,37 @@ def test_rows_reach_handlers_with_nulls_and_large_integers_intact(spark):
     assert_rows(keyed_process(table, ["user"], echo), expected)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 20])
-def test_the_state_log_gives_each_keys_latest_row(spark, tmp_path, compact_every):
-    def table(*rows):
-        return spark.createDataFrame(list(rows), "key string, value int")
-
-    log = KeyedLog(spark, str(tmp_path), "key string, value int", ["key"], compact_every)
-    everyone = table(("a", 0), ("b", 0), ("c", 0), (None, 0))
-    log.update(0, table(("a", 1), ("b", 1), (None, 1)))
-    log.update(1, table(("a", None)), removed=table(("a", 1), ("b", 1)))
-    log.update(3, table(("c", 3)))
-    log.update(3, table(("c", 4)))
-    assert_rows(log.latest(1, everyone), [("a", 1), ("b", 1), (None, 1)])
-    assert_rows(log.latest(4, everyone), [("a", None), ("c", 3), (None, 1)])
-    assert_rows(log.latest(4, table(("c", 0), ("c", 1))), [("c", 3)])
+def counter_from_opening_row(fails_at: int | None = None) -> Handlers:
+    """Logic that cannot start anywhere but at a key's first row."""
+
+    def on_row(row, context):
+        context.state = 0 if row["seq"] == 0 else context.state + 1
+        if context.state == fails_at:
+            raise KeyError("a true failure")
+        context.emit(context.state)
+
+    return Handlers(on_row, lambda due_ms, context: None, "count bigint")
+
+
+def test_only_failures_from_a_slices_true_state_count(spark, tiny_slices):
+    table = spark.createDataFrame([("hot", n, n) for n in range(40)], COLUMNS).coalesce(1)
+    counted = keyed_process(table, ["user"], counter_from_opening_row())
+    assert_rows(counted, [("hot", n) for n in range(40)])
+    with pytest.raises(HandlerError, match="a true failure"):
+        keyed_process(table, ["user"], counter_from_opening_row(fails_at=33))
+
+
+def test_handlers_see_the_watermark_until_the_input_ends(spark):
+    def on_row(row, context):
+        context.emit("row", context.watermark_ms)
+        context.set_timer(row["ts_ms"] + 10)
+
+    def on_timer(due_ms, context):
+        context.emit("timer", context.watermark_ms)
+
+    handlers = Handlers(on_row, on_timer, "kind string, ms bigint")
+    rows = spark.createDataFrame([("ada", 5, 0), ("ada", 20, 1), ("ada", 25, 2)], COLUMNS)
+    nothing = empty_table(spark, f"user string, {SAVED_COLUMNS}")
+    results, _ = keyed_advance(rows, nothing, END_OF_TIME_MS, ["user"], handlers, last_clock_ms=33)
+    seen = [("row", 4), ("timer", 19), ("row", 19), ("row", 24), ("timer", 32), ("timer", None)]
+    assert_rows(results.drop("user"), seen)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.analytics.payments import SUCCESS
-from clicktide.functions.clock import MINUTE, utc_day
+from clicktide.functions.clock import MINUTE, floor_to, utc_day
 from clicktide.functions.columns import ColumnOrName, as_column
 from clicktide.functions.urls import BASKET_PAGE, checkout_order_id, item_url, page_path
-from clicktide.operators.joins import connect, lookup
+from clicktide.operators.joins import connect, lookup, stack
 from clicktide.operators.ordered import (
     latest_before,
     max_before,
@@ -20,11 +20,8 @@ from clicktide.operators.ordered import (
     row_after,
     row_before,
     scan,
-    scan_slices,
-    sum_before,
 )
 from clicktide.operators.ranking import rank
-from clicktide.operators.slices import Slices
 from clicktide.sources.scratch import materialize
 
 # A longer pause between two clicks ends a visit.
@@ -65,23 +62,35 @@ def with_moves(
 
 
 def sessions(clicks: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
-    """Each user's visits, numbered from 1, with their span, size and entry and exit pages."""
-    kept = attributable(clicks).select("user_name", *CLICK_ORDER, "url")
-    slices = Slices(kept, ["user_name"], CLICK_ORDER)
-    paused = F.coalesce(F.col("ts_ms") - F.col("previous_ms") > gap_ms, F.lit(True))
-    marked = scan_slices(kept, slices, previous_ms=max_before("ts_ms"))
-    marked = marked.withColumn("opens", paused.cast("int"))
-    numbered = scan_slices(marked, slices, opened=sum_before("opens"))
+    """Each user's visits, numbered from 1, with their span, size and entry and exit pages.
 
+    No visit can begin inside a period as short as the gap. Clicks are therefore summed up per such
+    period first, and even the busiest user is then ordered by a few dozen rows a day.
+    """
+    kept = attributable(clicks).withColumn("period", floor_to("ts_ms", gap_ms + 1))
     click = F.struct(*CLICK_ORDER, "url")
-    session_no = (F.col("opened") + F.col("opens")).alias("session_no")
-    return numbered.groupBy("user_name", session_no).agg(
-        F.min("ts_ms").alias("first_ms"),
-        F.max("ts_ms").alias("last_ms"),
-        F.min(click)["url"].alias("entry_url"),
-        F.max(click)["url"].alias("exit_url"),
-        F.count("*").alias("clicks"),
-        F.count_distinct("url").alias("urls"),
+    periods = kept.groupBy("user_name", "period").agg(
+        F.min(click).alias("entry"), F.max(click).alias("exit"), F.count("*").alias("clicks")
+    )
+    in_order = Window.partitionBy("user_name").orderBy("period")
+    pause = F.col("entry.ts_ms") - F.lag("exit.ts_ms").over(in_order)
+    session_no = 1 + F.count_if(pause > gap_ms).over(in_order)
+    numbered = materialize(periods.withColumn("session_no", session_no))
+
+    visit = ["user_name", "session_no"]
+    seen = kept.select("user_name", "period", "url").dropna().distinct()
+    urls = lookup(seen, numbered, ["user_name", "period"]).select(*visit, "url").distinct()
+    return (
+        stack(numbered, urls)
+        .groupBy(*visit)
+        .agg(
+            F.min("entry.ts_ms").alias("first_ms"),
+            F.max("exit.ts_ms").alias("last_ms"),
+            F.min("entry")["url"].alias("entry_url"),
+            F.max("exit")["url"].alias("exit_url"),
+            F.sum("clicks").alias("clicks"),
+            F.count("url").alias("urls"),
+        )
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +47,14 @@ def test_scans_read_only_the_columns_in_use_and_push_their_filters(spark, awkwar
     assert "PushedFilters: [IsNotNull(ts_ms)]" in plan
 
 
+@pytest.mark.parametrize("query", [journeys.user_sessions, traffic.url_traffic_sliding])
+def test_the_last_plan_scans_the_clicks_once_even_with_hot_keys(spark, awkward, tiny_slices, query):
+    result = query(spark, str(awkward))
+    result.collect()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*ts_ms", final_plan)) == 1
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, awkward):
     plan = plan_of(traffic.trending_urls(spark, str(awkward)))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

@@ -10,24 +10,27 @@ The rules, per order id:
 
 By default a payment does not wait beyond its own millisecond. Every order then sets a timer, and
 with the timers sorted in among the rows, the fate of each row follows from its two neighbours.
-That takes one ordered scan in the JVM. Other settings run the same rules as per-key handlers.
+That takes one ordered scan in the JVM. With other settings, an id that has at most one row of each
+feed is still decided by a column expression, and only the others go through per-key handlers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import END_OF_TIME_MS, MINUTE, SECOND, floor_to
+from clicktide.functions.clock import MINUTE, SECOND, floor_to
+from clicktide.operators.clocks import NOT_STARTED_MS, with_slowest_clock
 from clicktide.operators.handlers import Handlers, KeyContext
-from clicktide.operators.joins import connect, stack
+from clicktide.operators.joins import connect, lookup, stack
 from clicktide.operators.keyed import SAVED_COLUMNS, keyed_advance, keyed_process
-from clicktide.operators.ordered import count_before, max_before, row_after, row_before, scan
+from clicktide.operators.ordered import count_before, row_after, row_before, scan
 from clicktide.operators.progress import Progress
+from clicktide.sources.scratch import materialize
 
 # The sides of the connected feed. Their names sort in the order in which they take turns.
 APP, PAY, TIMER = "app", "pay", "timer"
@@ -41,6 +44,8 @@ _OUTCOME_FIELDS = (
     "pay_seq bigint, pay_channel string, pay_status string, pay_ts_ms bigint"
 )
 OUTCOME_COLUMNS = f"order_id string, {_OUTCOME_FIELDS}"
+_SHOWN = {APP: ("seq", "channel", "ts_ms"), PAY: ("seq", "channel", "status", "ts_ms")}
+_ALERT = {APP: "payment_missing", PAY: "app_missing"}
 
 
 @dataclass(frozen=True)
@@ -92,7 +97,7 @@ def reconcile(feed: DataFrame, waits: Waits = DEFAULT_WAITS) -> DataFrame:
     """One row of `OUTCOME_COLUMNS` per match or expiry, and `at_ms`, when it happened."""
     rows = usable(_entries(feed))
     if waits.pay_ms:
-        return keyed_process(rows, ["order_id"], matcher(waits), TURN)
+        return _in_turn(rows, waits, TURN, "ts_ms")
     return _outcomes(_fates(_with_timers(rows, waits.app_ms), waits.app_ms))
 
 
@@ -146,22 +151,8 @@ def reconcile_on_arrival(feed: DataFrame, waits: Waits = DEFAULT_WAITS) -> DataF
     and rows match whatever their times.
     """
     rows = usable(feed).select("order_id", "channel", "status", "ts_ms", *ARRIVAL)
-    return keyed_process(with_slower_clock(rows), ["order_id"], matcher(waits), ARRIVAL, "clock_ms")
-
-
-def with_slower_clock(
-    feed: DataFrame, reached_ms: Mapping[str, int] | None = None, disorder_ms: int = 0
-) -> DataFrame:
-    """Add `clock_ms`: the lower of the two feeds' clocks when each row arrived.
-
-    A feed's clock is its highest time so far, less `disorder_ms`. `reached_ms` has each side's
-    clock before this stretch of the feed, if it had one.
-    """
-    time = F.col("ts_ms") - disorder_ms
-    highest = {side: max_before(F.when(F.col("side") == side, time)) for side in (APP, PAY)}
-    floors = dict.fromkeys(highest, -END_OF_TIME_MS) | dict(reached_ms or {})
-    slower = F.least(*[F.greatest(side, F.lit(floor)) for side, floor in floors.items()])
-    return scan(feed, [], ARRIVAL, **highest).withColumn("clock_ms", slower).drop(*highest)
+    clocked = with_slowest_clock(rows, dict.fromkeys((APP, PAY), NOT_STARTED_MS), ARRIVAL)
+    return _in_turn(materialize(clocked), waits, ARRIVAL, "clock_ms")
 
 
 def outcome_rates(outcomes: DataFrame, period_ms: int = MINUTE) -> DataFrame:
@@ -176,9 +167,7 @@ def outcome_rates(outcomes: DataFrame, period_ms: int = MINUTE) -> DataFrame:
 def matcher(waits: Waits) -> Handlers:
     """The rules as per-key handlers. An id's state maps its waiting side to that row's fields."""
     wait_ms = {APP: waits.app_ms, PAY: waits.pay_ms}
-    shown = {APP: ("seq", "channel", "ts_ms"), PAY: ("seq", "channel", "status", "ts_ms")}
-    absent = {side: [None] * len(names) for side, names in shown.items()}
-    alert = {APP: "payment_missing", PAY: "app_missing"}
+    absent = {side: [None] * len(names) for side, names in _SHOWN.items()}
 
     def close(context: KeyContext, outcome: str, sides: dict[str, list], at_ms: int) -> None:
         fields = absent | sides
@@ -187,8 +176,8 @@ def matcher(waits: Waits) -> Handlers:
 
     def on_row(row: dict[str, Any], context: KeyContext) -> None:
         side = row["side"]
-        sides = (context.state or {}) | {side: [row[name] for name in shown[side]]}
-        if len(sides) == len(shown):
+        sides = (context.state or {}) | {side: [row[name] for name in _SHOWN[side]]}
+        if len(sides) == len(_SHOWN):
             close(context, "matched", sides, row["ts_ms"])
         else:
             context.state = sides
@@ -197,11 +186,45 @@ def matcher(waits: Waits) -> Handlers:
     def on_timer(due_ms: int, context: KeyContext) -> None:
         if context.state:
             (side,) = context.state
-            close(context, alert[side], context.state, due_ms)
+            close(context, _ALERT[side], context.state, due_ms)
 
     return Handlers(on_row, on_timer, f"{_OUTCOME_FIELDS}, at_ms bigint")
 
 
+def _in_turn(rows: DataFrame, waits: Waits, order: Sequence[str], clock: str) -> DataFrame:
+    """The outcomes of rows that take turns in `order`, each after the timers before its `clock`."""
+    entry = F.struct(F.struct(*order).alias("turn"), F.col(clock).alias("clock_ms"), *_SHOWN[PAY])
+    ids = rows.groupBy("order_id").agg(
+        F.greatest(*(F.count_if(F.col("side") == side) for side in _SHOWN)).alias("most"),
+        *(F.max(F.when(F.col("side") == side, entry)).alias(side) for side in _SHOWN),
+    )
+    ids = materialize(ids)
+    tangled = lookup(rows, ids.where("most > 1").select("order_id"), ["order_id"], "left_semi")
+    handled = keyed_process(materialize(tangled), ["order_id"], matcher(waits), order, clock)
+    return handled.unionByName(_outcomes_of_pairs(ids.where("most = 1"), waits))
+
+
+def _outcomes_of_pairs(ids: DataFrame, waits: Waits) -> DataFrame:
+    """A lone order and a lone payment match unless the first one's timer fires between them."""
+    order, payment = F.col(APP), F.col(PAY)
+    due = {APP: order["ts_ms"] + waits.app_ms, PAY: payment["ts_ms"] + waits.pay_ms}
+    order_is_first = order["turn"] < payment["turn"]
+    second = F.when(order_is_first, payment).otherwise(order)
+    in_time = F.when(order_is_first, due[APP]).otherwise(due[PAY]) >= second["clock_ms"]
+
+    def outcome(name: str, at_ms: Column, *sides: str) -> Column:
+        fields = [
+            F.when(F.lit(side in sides), F.col(side)[field]).alias(f"{side}_{field}")
+            for side, shown in _SHOWN.items()
+            for field in shown
+        ]
+        return F.struct(F.lit(name).alias("outcome"), *fields, at_ms.alias("at_ms"))
+
+    expiries = F.array(*(outcome(_ALERT[side], due[side], side) for side in _SHOWN))
+    outcomes = F.when(in_time, F.array(outcome("matched", second["ts_ms"], APP, PAY)))
+    return ids.select("order_id", F.inline(outcomes.otherwise(expiries))).dropna(subset=["at_ms"])
+
+
 def _with_timers(rows: DataFrame, app_wait_ms: int) -> DataFrame:
     """The rows, and for each order one more entry that stands for its timer."""
     side = F.col("side")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.analytics.lateness import with_high_water
+from clicktide.functions.clock import utc_day
 from clicktide.operators.joins import lookup, stack
 from clicktide.operators.progress import Progress
 from clicktide.operators.ranking import rank
-from clicktide.operators.windows import BOUNDS, Windows
+from clicktide.operators.windows import BOUNDS, Windows, window_aggregate
 from clicktide.sources.scratch import materialize
 
 DAY_VISITOR = ("day", "user_name")
@@ -20,10 +21,28 @@ DAY_TOTAL_COLUMNS = "day date, clicks bigint, visitors bigint"
 URL_SUMMARY_COLUMNS = "click_day date, url string, day_clicks bigint, clicks_estimate bigint"
 
 
-def first_visits(counts: DataFrame, known_visitors: DataFrame) -> DataFrame:
-    """The first window of each `day` and user in `counts`, unless the user is known that day."""
-    firsts = counts.groupBy(*DAY_VISITOR).agg(*[F.min(bound).alias(bound) for bound in BOUNDS])
-    return lookup(firsts, known_visitors, DAY_VISITOR, "left_anti")
+def counts_and_new_visitors(clicks: DataFrame, windows: Windows) -> DataFrame:
+    """A stream of the `clicks` per `day`, closed window and user, and of the day's new users.
+
+    A new user is a row without a window, in the micro-batch that closes the user's first one.
+    Spark's state store remembers each day's users until the day is over.
+    """
+
+    def with_day(counts: DataFrame) -> DataFrame:
+        return counts.select("user_name", F.window("window", "1 day").alias("whole_day"))
+
+    counted = [F.count("*").alias("clicks")]
+    counts = window_aggregate(clicks, windows, counted, ["user_name"])
+    visits = window_aggregate(clicks, windows, counted, ["user_name"], with_day).dropDuplicates()
+    day = utc_day(F.coalesce("start_ms", F.unix_millis("whole_day.start")))
+    return stack(counts, visits).withColumn("day", day).drop("whole_day")
+
+
+def first_visits(rows: DataFrame) -> DataFrame:
+    """The first window of each new user in a micro-batch of `counts_and_new_visitors`."""
+    is_new = F.bool_or(F.col("clicks").isNull()).alias("is_new")
+    firsts = rows.groupBy(*DAY_VISITOR).agg(is_new, *[F.min(end).alias(end) for end in BOUNDS])
+    return firsts.where("is_new").drop("is_new")
 
 
 def advance_day_totals(counts: DataFrame, newcomers: DataFrame, totals: DataFrame) -> Progress:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide import plans
 from clicktide.analytics.reconciliation import Waits
-from clicktide.jobs import books, ingest, reconciliation, signals, tables, traffic
+from clicktide.jobs import archive, books, ingest, reconciliation, signals, tables, traffic
 from clicktide.operators.windows import Windows
 from clicktide.session import build_session
 from clicktide.streaming.options import StreamOptions, Until
@@ -31,12 +31,15 @@ JOBS: tuple[Job, ...] = (
     traffic.report_visitors,
     traffic.process_whole_windows,
     traffic.rank_urls,
+    traffic.report_on_feed,
     traffic.report_day_so_far,
     traffic.estimate_visitors,
     traffic.track_heavy_urls,
     traffic.feed_dashboard,
     signals.follow_up_by_event_time,
     signals.follow_up_by_wall_clock,
+    signals.send_click_digests,
+    signals.report_late_spells,
     signals.attach_previous_click,
     signals.signal_inactivity,
     signals.alert_on_bursts,
@@ -44,6 +47,8 @@ JOBS: tuple[Job, ...] = (
     signals.match_checkouts,
     reconciliation.reconcile_streams,
     reconciliation.reconcile_as_rows_arrive,
+    reconciliation.reconcile_and_set_aside,
+    reconciliation.correct_outcomes,
     reconciliation.monitor_outcome_rates,
     reconciliation.pair_by_interval,
     reconciliation.alert_on_missing_payments,
@@ -57,6 +62,9 @@ JOBS: tuple[Job, ...] = (
     tables.merge_click_history,
     tables.track_order_state,
     tables.summarize_page_visitors,
+    tables.list_unused_folders,
+    archive.archive_clicks,
+    archive.purge_visitors,
 )
 
 

@@ -18,8 +18,7 @@ from clicktide.functions.clock import DAY, day_start_ms, utc_day
 from clicktide.operators.joins import stack
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
 from clicktide.sources.files import SharedPath
-from clicktide.sources.sinks import read_table, replace_days
-from clicktide.sources.versioned import VersionedTable
+from clicktide.sources.versioned import DayTable, VersionedTable
 
 BOOKINGS = ("matched", "replaced", "payment_missing", "app_missing", "carried")
 _BOOK_COLUMNS = (
@@ -51,14 +50,19 @@ def close_books(
     own_days = feed.where(F.col("ts_ms").between(since_ms, until_ms - 1))
 
     fates, still_open = advance_fates(own_days, opening, until_ms, wait_ms)
-    replace_days(_bookings(fates, still_open, first_day), f"{output}/bookings", "book_day")
+    books(spark, output).replace_days(_bookings(fates, still_open, first_day), first_day, last_day)
     closing.replace_all(closing.next_version(), still_open)
     return daily_totals(spark, output)
 
 
+def books(spark: SparkSession, output: str) -> DayTable:
+    """The table with every booking of the runs so far."""
+    return DayTable(spark, f"{output}/bookings", _BOOK_COLUMNS, "book_day")
+
+
 def daily_totals(spark: SparkSession, output: str) -> DataFrame:
     """Per booked day: matched pairs, replaced rows, both kinds of expiry, and carried orders."""
-    bookings = read_table(spark, f"{output}/bookings", _BOOK_COLUMNS)
+    bookings = books(spark, output).read()
     return bookings.groupBy("book_day").agg(
         *[F.count_if(F.col("booking") == booking).alias(booking) for booking in BOOKINGS]
     )

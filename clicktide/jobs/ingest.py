@@ -86,9 +86,9 @@ def ingest_click_messages(
         clicks.put(parsed.where(F.col("verdict") == OK), batch.number)
         quarantine.put(parsed.where(F.col("verdict") != OK), batch.number)
 
-    delivered = job.read(CLICK_MESSAGES, source)
+    delivered = job.read(CLICK_MESSAGES, source, "received_ms")
     messages = first_sightings(delivered, ["msg_id"], "received_ms", remember_ms)
-    job.each_batch(messages, "messages", route, mode="update")
+    job.each_batch(messages, "messages", route)
     job.run()
     return stack(clicks.read(), quarantine.read().select("msg_id", "verdict"))
 
@@ -107,9 +107,7 @@ def drop_resent_clicks(
     """
     job = StreamJob(spark, output, restart, options)
     identity = ["user_name", "url", "ts_ms"]
-    sent = job.read(PAGE_VIEWS, source).dropna(subset=["ts_ms"]).select(*identity, "seq")
-    sink = job.sink("clicks", "user_name string, url string, ts_ms bigint, seq bigint")
-    clicks = first_sightings(sent, identity, "ts_ms", remember_ms)
-    job.each_batch(clicks, "clicks", lambda batch: sink.put(batch.rows, batch.number), "update")
+    sent = job.read(PAGE_VIEWS.only(*identity, "seq"), source, "ts_ms").dropna(subset=["ts_ms"])
+    sink = job.append(first_sightings(sent, identity, "ts_ms", remember_ms), "clicks")
     job.run()
     return sink.read()

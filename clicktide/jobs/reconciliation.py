@@ -3,10 +3,14 @@
 Except in `reconcile_as_rows_arrive`, rows wait until both feeds' event time has passed them, so
 results do not depend on which feed is ahead, and a silent feed holds everything back. Each job
 appends its rows once to a sink under `output` and keeps waiting rows and timers under `restart`.
+A row that comes after event time has passed it goes to a second sink, ``<label>-late``.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +31,31 @@ from clicktide.analytics.reconciliation import (
     matcher,
     order_feed,
     outcome_rates,
+    reconcile,
     usable,
-    with_slower_clock,
 )
-from clicktide.functions.clock import END_OF_TIME_MS, MINUTE
+from clicktide.functions.clock import MINUTE
 from clicktide.functions.report_lines import reconciliation_line
-from clicktide.operators.joins import stack
+from clicktide.operators.joins import lookup, stack
+from clicktide.operators.keyed import SAVED_COLUMNS, keyed_advance
 from clicktide.operators.progress import Progress
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
-from clicktide.streaming.event_time import hold_until_final
+from clicktide.sources.scratch import materialize, scratch_scope
+from clicktide.sources.sinks import Sink
+from clicktide.sources.versioned import VersionedTable
+from clicktide.streaming.arrival import ArrivalClock
 from clicktide.streaming.job import END_MARKER_MS, MicroBatch, StreamJob
-from clicktide.streaming.keyed import KeyedStage
 from clicktide.streaming.options import LIVE, StreamOptions
 
+# The sinks of `reconcile_and_set_aside`, with their columns.
+OUTCOMES, ON_TIME, SET_ASIDE, PROGRESS = "outcomes", "on-time", "set-aside", "progress"
+_SINK_COLUMNS = {
+    OUTCOMES: f"{OUTCOME_COLUMNS}, at_ms bigint",
+    ON_TIME: f"side string, {PAYMENTS.schema}",
+    SET_ASIDE: f"side string, {PAYMENTS.schema}",
+    PROGRESS: "number bigint, until_ms bigint",
+}
+
 
 def reconcile_streams(
     spark: SparkSession,
@@ -58,7 +74,7 @@ def reconcile_streams(
 
     job = StreamJob(spark, output, restart, options)
     sink = job.append_stepwise(
-        hold_until_final(_read_both(job, orders, payments)),
+        _read_both(job, orders, payments),
         "reconciliation",
         f"{OUTCOME_COLUMNS}, message string",
         step,
@@ -84,32 +100,101 @@ def reconcile_as_rows_arrive(
     """
     job = StreamJob(spark, output, restart, options)
     sink = job.sink("reconciliation", f"{OUTCOME_COLUMNS}, message string")
-    clocks = job.state_table("clocks", "side string, clock_ms bigint")
-    feed = order_feed(
-        job.read_with_signals(APP_ORDERS, orders), job.read_with_signals(PAYMENTS, payments)
+    clock = ArrivalClock(job, sink.label, (APP, PAY), ARRIVAL)
+    step = partial(
+        keyed_advance, keys=["order_id"], handlers=matcher(waits), order=ARRIVAL, clock="clock_ms"
     )
-    matching = KeyedStage(job, "waiting", feed, ["order_id"], matcher(waits), ARRIVAL, "clock_ms")
-
-    def slower(reached_ms: dict[str, int]) -> int:
-        return min(reached_ms.get(APP, 0), reached_ms.get(PAY, 0), END_OF_TIME_MS)
+    match = job.carrying("waiting", step, f"order_id string, {SAVED_COLUMNS}")
 
     def advance(batch: MicroBatch) -> None:
-        before = clocks.read(before=batch.number)
-        readings = batch.rows.withColumn("clock_ms", F.col("ts_ms") - options.disorder_ms)
-        after = stack(before, readings).groupBy("side").agg(F.max("clock_ms").alias("clock_ms"))
-        reached_before, reached = dict(before.collect()), dict(after.collect())
-        rows = with_slower_clock(usable(batch.rows), reached_before, options.disorder_ms)
-        clocked = MicroBatch(batch.number, rows, slower(reached_before), slower(reached))
-        outcomes = matching.advance(clocked)
+        outcomes = match(clock.advance(batch))
         sink.put(outcomes.withColumn("message", reconciliation_line()), batch.number)
-        clocks.replace_all(batch.number, after)
 
+    feed = order_feed(
+        job.with_signals(job.read(APP_ORDERS, orders, "received_ms")),
+        job.read(PAYMENTS, payments, "received_ms"),
+    )
     moves_clock = F.col("order_id").isNotNull() | (F.col("ts_ms") == END_MARKER_MS)
     job.each_batch(feed.where(moves_clock).dropna(subset=["ts_ms"]), sink.label, advance)
     job.run()
     return sink.read()
 
 
+def reconcile_and_set_aside(
+    spark: SparkSession,
+    orders: str,
+    payments: str,
+    output: str,
+    restart: str,
+    options: StreamOptions = LIVE,
+    waits: Waits = DEFAULT_WAITS,
+) -> DataFrame:
+    """Reconcile live, and keep what a later run of `correct_outcomes` needs to take in late rows.
+
+    A row is late if, by `received_ms`, each feed had delivered a time more than the tolerated
+    disorder above its own. That does not depend on the micro-batches. Every usable row goes to
+    either the sink 'set-aside' or the sink 'on-time', and the latter are reconciled to 'outcomes'.
+    """
+    job = StreamJob(spark, output, restart, options)
+    sinks = {label: job.sink(label, columns) for label, columns in _SINK_COLUMNS.items()}
+    clock = ArrivalClock(job, OUTCOMES, (APP, PAY), ARRIVAL)
+    not_final = job.state_table("not-final", _SINK_COLUMNS[ON_TIME])
+    decide = job.carrying(OUTCOMES, partial(advance_outcomes, waits=waits), waits.carried_columns)
+
+    def advance(arrived: MicroBatch, delayed: DataFrame | None) -> None:
+        if delayed is not None:
+            arrived = replace(arrived, rows=stack(arrived.rows, delayed))
+        batch = clock.advance(arrived)
+        is_late, is_final = F.col("ts_ms") < F.col("clock_ms"), F.col("ts_ms") < batch.until_ms
+        pending = stack(not_final.read(before=batch.number), batch.rows.where(~is_late))
+        not_final.replace_all(batch.number, pending.where(~is_final))
+        reached = {"number": F.lit(batch.number), "until_ms": F.lit(batch.until_ms)}
+        for label, rows in {
+            OUTCOMES: decide(replace(batch, rows=pending.where(is_final))),
+            ON_TIME: batch.rows.where(~is_late),
+            SET_ASIDE: batch.rows.where(is_late),
+            PROGRESS: spark.range(0, 1, 1, 1).withColumns(reached),
+        }.items():
+            sinks[label].put(rows, batch.number)
+
+    feed = order_feed(
+        job.read_timed(APP_ORDERS, orders, time="received_ms"),
+        job.read_timed(PAYMENTS, payments, time="received_ms"),
+    )
+    job.each_final_batch(usable(feed), OUTCOMES, advance)
+    job.run()
+    return sinks[OUTCOMES].read()
+
+
+def correct_outcomes(
+    spark: SparkSession, output: str, waits: Waits = DEFAULT_WAITS, sink_format: str = "parquet"
+) -> DataFrame:
+    """Write the table 'corrected': the outcomes of `reconcile_and_set_aside` with its late rows.
+
+    Only the ids that have late rows are reconciled again, up to the time that the live job has
+    reached. It may still be running. Until it has come further, another run changes nothing.
+    """
+    written = partial(written_by_live_job, spark, output, sink_format=sink_format)
+    number, until_ms = written(PROGRESS).agg(F.max("number"), F.max("until_ms")).first()
+    corrected = VersionedTable(spark, f"{output}/corrected", _SINK_COLUMNS[OUTCOMES])
+    if number is None or corrected.has(number):
+        return corrected.read()
+    with scratch_scope(spark):
+        ids = materialize(written(SET_ASIDE).select("order_id").distinct())
+        rows = stack(lookup(written(ON_TIME), ids, ["order_id"], "left_semi"), written(SET_ASIDE))
+        untouched = lookup(written(OUTCOMES), ids, ["order_id"], "left_anti")
+        whole = stack(untouched, reconcile(materialize(rows), waits))
+        corrected.replace_all(number, whole.where(F.col("at_ms") < until_ms))
+    return corrected.read()
+
+
+def written_by_live_job(
+    spark: SparkSession, output: str, label: str, sink_format: str = "parquet"
+) -> DataFrame:
+    """The rows in one of the sinks of `reconcile_and_set_aside`."""
+    return Sink(spark, output, label, _SINK_COLUMNS[label], sink_format).read()
+
+
 def monitor_outcome_rates(
     spark: SparkSession,
     orders: str,
@@ -129,12 +214,13 @@ def monitor_outcome_rates(
 
     job = StreamJob(spark, output, restart, options)
     sink = job.append_stepwise(
-        hold_until_final(_read_both(job, orders, payments), period_ms),
+        _read_both(job, orders, payments),
         "outcome-rates",
         "start_ms bigint, channel string, matched bigint, payment_missing bigint, "
         "app_missing bigint, match_rate double",
         step,
         waits.carried_columns,
+        period_ms,
     )
     job.run()
     return sink.read()
@@ -152,7 +238,7 @@ def pair_by_interval(
     """Pair each order with all payments of its id in the next 5 seconds, and report the rest."""
     job = StreamJob(spark, output, restart, options)
     sink = job.append_stepwise(
-        hold_until_final(_read_both(job, orders, payments)),
+        _read_both(job, orders, payments),
         "interval-pairs",
         "order_id string, outcome string, app_seq bigint, app_ts_ms bigint, "
         "pay_seq bigint, pay_ts_ms bigint, pay_status string",
@@ -175,7 +261,7 @@ def alert_on_missing_payments(
     """Alert on every order for which no payment notice comes within 5 seconds."""
     job = StreamJob(spark, output, restart, options)
     sink = job.append_stepwise(
-        hold_until_final(_read_both(job, orders, payments).drop("status")),
+        _read_both(job, orders, payments),
         "payment-missing",
         "seq bigint, order_id string, channel string, ts_ms bigint, alert_ms bigint",
         lambda *instalment: advance_payment_alerts(*instalment, wait_ms),
@@ -186,5 +272,9 @@ def alert_on_missing_payments(
 
 
 def _read_both(job: StreamJob, orders: str, payments: str) -> DataFrame:
-    feed = order_feed(job.read_timed(APP_ORDERS, orders), job.read_timed(PAYMENTS, payments))
-    return usable(feed).drop("received_ms")
+    used = ("seq", "order_id", "channel", "status", "ts_ms")
+    feed = order_feed(
+        job.read_timed(APP_ORDERS.requiring(*used), orders),
+        job.read_timed(PAYMENTS.requiring(*used), payments),
+    )
+    return usable(feed)

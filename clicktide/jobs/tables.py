@@ -8,17 +8,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktide.analytics.rankings import url_ranking
 from clicktide.analytics.reconciliation import APP, PAY, order_feed, usable
 from clicktide.analytics.traffic import clicks_per, views_and_visitors, visitor_sketch
-from clicktide.functions.clock import DAY, day_start_ms, now_ms, utc_day
+from clicktide.functions.clock import DAY, HOUR, day_start_ms, floor_to, utc_day
 from clicktide.functions.urls import page_path
 from clicktide.operators.joins import connect, stack
 from clicktide.operators.windows import BOUNDS, SLIDING, TUMBLING, Transform, window_aggregate
 from clicktide.sources.feeds import APP_ORDERS, PAGE_VIEWS, PAYMENTS
-from clicktide.sources.sinks import read_table, replace_days
-from clicktide.sources.versioned import VersionedTable
+from clicktide.sources.files import SharedPath
+from clicktide.sources.schemas import empty_table
+from clicktide.sources.versioned import DayTable, VersionedTable
 from clicktide.streaming.job import MicroBatch, StreamJob
 from clicktide.streaming.options import LIVE, StreamOptions
 
@@ -36,6 +38,12 @@ REPORTS = {
 }
 
 
+def report_table(spark: SparkSession, output: str, report: str) -> DayTable:
+    """The stored table of one of the `REPORTS`."""
+    columns = REPORTS[report].build(empty_table(spark, PAGE_VIEWS.schema)).schema.toNullable()
+    return DayTable(spark, f"{output}/{report}", columns.add("report_day", "date"), "report_day")
+
+
 def backfill_reports(
     spark: SparkSession,
     source: str,
@@ -46,23 +54,24 @@ def backfill_reports(
 ) -> DataFrame:
     """Rebuild window reports from stored clicks, as tables stored by the day a window starts on.
 
-    A run replaces the days for which it has rows and leaves the others. Returns control totals per
-    report and day, counted from the written tables.
+    A run replaces all days of its range at once, also those that no longer have rows, and leaves
+    the others. Returns control totals per report and day, counted from the written tables.
     """
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"choose reports from {', '.join(REPORTS)}; got {list(reports)}")
     first_ms, last_ms = day_start_ms(first_day), day_start_ms(last_day) + DAY - 1
     # The last day's last windows reach past its midnight.
     is_needed = F.col("ts_ms").between(first_ms, last_ms + SLIDING.size_ms)
-    clicks = PAGE_VIEWS.read(spark, source).where(is_needed)
+    clicks = PAGE_VIEWS.only("user_name", "url", "ts_ms").read(spark, source).where(is_needed)
     in_range = F.unix_date("report_day").between(first_ms // DAY, last_ms // DAY)
 
     totals = {}
     for name in reports:
         build, counted = REPORTS[name]
         rows = build(clicks).withColumn("report_day", utc_day("start_ms")).where(in_range)
-        replace_days(rows, f"{output}/{name}", "report_day")
-        written = read_table(spark, f"{output}/{name}", rows.schema).where(in_range)
+        table = report_table(spark, output, name)
+        table.replace_days(rows, first_day, last_day)
+        written = table.read().where(in_range)
         totals[name] = written.select("report_day", F.col(counted).alias("clicks"))
     return (
         connect("report", **totals)
@@ -75,15 +84,16 @@ class WindowTraffic:
     """A stored table of page views and exact visitors per window, which late clicks correct.
 
     Beside it lies one row per window and visitor, so that a load can be merged without the raw
-    clicks of earlier ones. Both tables are stored by day, and a load rewrites the days it touches.
+    clicks of earlier ones. Both tables are stored in periods of `part_ms`, and a load rewrites
+    only the periods that it touches. The denser the traffic, the shorter they should be.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, part_ms: int = HOUR) -> None:
         visitors = "start_ms bigint, end_ms bigint, user_name string, pv bigint, last_seq bigint"
         windows = "start_ms bigint, end_ms bigint, pv bigint, uv bigint, last_seq bigint"
-        day = F.unix_date(utc_day("start_ms"))
-        self._visitors = VersionedTable(spark, f"{path}/visitors", visitors, day)
-        self._windows = VersionedTable(spark, f"{path}/windows", windows, day, keep_history=True)
+        part = floor_to("start_ms", lasting_period(spark, path, part_ms))
+        self._visitors = VersionedTable(spark, f"{path}/visitors", visitors, part)
+        self._windows = VersionedTable(spark, f"{path}/windows", windows, part, keep_history=True)
 
     def merge(self, clicks: DataFrame, load_number: int) -> None:
         """Merge a load. Loads are numbered in rising order; one that is in already is skipped."""
@@ -91,13 +101,13 @@ class WindowTraffic:
             return
         counted = [F.count("*").alias("pv"), F.max("seq").alias("last_seq")]
         summed = [F.sum("pv").alias("pv"), F.max("last_seq").alias("last_seq")]
-        days = self._windows.parts_of(TUMBLING.assign(clicks))
+        placed = TUMBLING.assign(clicks)
         visitors = stack(
             window_aggregate(clicks, TUMBLING, counted, ["user_name"]),
-            self._visitors.read(parts=days),
+            self._visitors.read(parts=self._visitors.parts_of(placed)),
         ).groupBy(*BOUNDS, "user_name")
         self._visitors.replace_parts(load_number, visitors.agg(*summed))
-        windows = self._visitors.read(parts=days).groupBy(*BOUNDS)
+        windows = self._visitors.read(parts=self._visitors.parts_of(placed)).groupBy(*BOUNDS)
         self._windows.replace_parts(load_number, windows.agg(*summed, F.count("*").alias("uv")))
 
     def read(self) -> DataFrame:
@@ -105,16 +115,27 @@ class WindowTraffic:
         return self._windows.read()
 
 
-def merge_click_load(spark: SparkSession, source: str, output: str, load_number: int) -> DataFrame:
+def lasting_period(spark: SparkSession, path: str, part_ms: int) -> int:
+    """Note the length of the periods in which new tables are stored, or hold old ones to it."""
+    if (noted := SharedPath(spark, f"{path}/_part_ms").text_or(str(part_ms))) != str(part_ms):
+        raise ValueError(f"{path} is stored in periods of {noted} ms, not of {part_ms}")
+    return part_ms
+
+
+def merge_click_load(
+    spark: SparkSession, source: str, output: str, load_number: int, part_ms: int = HOUR
+) -> DataFrame:
     """Merge one numbered load of clicks into the stored traffic per window."""
-    table = WindowTraffic(spark, output)
+    table = WindowTraffic(spark, output, part_ms)
     table.merge(PAGE_VIEWS.read(spark, source), load_number)
     return table.read()
 
 
-def merge_click_history(spark: SparkSession, source: str, output: str, loads: int = 3) -> DataFrame:
+def merge_click_history(
+    spark: SparkSession, source: str, output: str, loads: int = 3, part_ms: int = HOUR
+) -> DataFrame:
     """Fill the stored traffic per window from a finished history, in resumable ranges of `seq`."""
-    table, clicks = WindowTraffic(spark, output), PAGE_VIEWS.read(spark, source)
+    table, clicks = WindowTraffic(spark, output, part_ms), PAGE_VIEWS.read(spark, source)
     low, high = clicks.agg(F.min("seq"), F.max("seq")).fillna(0).first()
     cuts = [low + (high - low + 1) * number // loads for number in range(loads + 1)]
     for number in range(loads):
@@ -129,40 +150,47 @@ def track_order_state(
     output: str,
     restart: str,
     options: StreamOptions = LIVE,
+    part_ms: int = HOUR,
 ) -> DataFrame:
     """Keep a table with each order id's latest order and latest payment, however late rows come.
 
-    Latest means highest `ts_ms`, then `seq`. The table is stored by the day on which an id's first
-    delivery was received. That never changes, so a micro-batch knows which days to rewrite.
+    Latest means highest `ts_ms`, then `seq`. An id is stored in the period of `part_ms` in which
+    it was first received, and a micro-batch rewrites only the periods of its ids.
     """
     job = StreamJob(spark, output, restart, options)
-    table = VersionedTable(
-        spark,
-        f"{output}/order-state",
+    table = job.result_table(
+        "order-state",
         "order_id string, app_channel string, app_ts_ms bigint, "
-        "pay_channel string, pay_status string, pay_ts_ms bigint, first_day date",
-        part=F.unix_date("first_day"),
+        "pay_channel string, pay_status string, pay_ts_ms bigint, period_ms bigint",
+        part=F.col("period_ms"),
     )
+    period = floor_to("received_ms", lasting_period(spark, f"{output}/order-state", part_ms))
 
     def upsert(batch: MicroBatch) -> None:
-        stored = table.read(parts=table.parts_of(batch.rows))
-        unchanged = stored.join(batch.rows, "order_id", "left_anti")
-        table.replace_parts(batch.number, unchanged.unionByName(batch.rows))
-
-    feed = usable(order_feed(job.read(APP_ORDERS, orders), job.read(PAYMENTS, payments)))
+        parts = table.parts_of(batch.rows)
+        # An id that is not in its period is new, or an older delivery has just moved it there.
+        strays = batch.rows.join(table.read(parts=parts), "order_id", "left_anti")
+        since = F.explode(F.sequence("period_ms", "last_period_ms", F.lit(part_ms)))
+        parts |= table.parts_of(strays.select(since.alias("period_ms")))
+        unchanged = table.read(parts=parts).join(batch.rows, "order_id", "left_anti")
+        table.replace_parts(batch.number, stack(unchanged, batch.rows), emptied=parts)
+
+    feed = order_feed(
+        job.read(APP_ORDERS, orders, "received_ms"), job.read(PAYMENTS, payments, "received_ms")
+    )
     record = F.struct("ts_ms", "seq", "channel", "status")
     shown = {APP: ("channel", "ts_ms"), PAY: ("channel", "status", "ts_ms")}
-    sighting = F.struct(now_ms(), utc_day("received_ms").alias("day"))
-    by_id = feed.withColumn("sighting", sighting).groupBy("order_id")
+    by_id = usable(feed).groupBy("order_id")
     latest = by_id.agg(
         *[F.max(F.when(F.col("side") == side, record)).alias(side) for side in shown],
-        F.min("sighting")["day"].alias("first_day"),
+        F.min(period).alias("period_ms"),
+        F.max(period).alias("last_period_ms"),
     )
     fields = [F.col(side)[name].alias(f"{side}_{name}") for side in shown for name in shown[side]]
-    changed = latest.select("order_id", *fields, "first_day")
+    changed = latest.select("order_id", *fields, "period_ms", "last_period_ms")
     job.each_batch(changed, "latest", upsert, mode="update")
     job.run()
-    return table.read().drop("first_day")
+    return table.read().drop("period_ms")
 
 
 def summarize_page_visitors(
@@ -183,15 +211,13 @@ def summarize_page_visitors(
         .groupBy(page_path().alias("page_path"), utc_day("ts_ms").alias("click_day"))
         .agg(visitor_sketch().alias("visitors"))
     )
-    replace_days(summaries, f"{output}/page-visitors", "click_day")
+    _page_summaries(spark, output).replace_days(summaries, first_day, last_day)
     return recent_page_visitors(spark, output)
 
 
 def recent_page_visitors(spark: SparkSession, output: str, days: int = 7) -> DataFrame:
     """From the summaries alone: a page's visitors in the `days` up to each day it was clicked."""
-    summaries = read_table(
-        spark, f"{output}/page-visitors", "page_path string, visitors binary, click_day date"
-    )
+    summaries = _page_summaries(spark, output).read()
     served_days = F.sequence("click_day", F.date_add("click_day", days - 1))
     estimates = (
         summaries.withColumn("last_day", F.explode(served_days))
@@ -202,3 +228,14 @@ def recent_page_visitors(spark: SparkSession, output: str, days: int = 7) -> Dat
         )
     )
     return estimates.where(F.col("last_clicked") == F.col("last_day")).drop("last_clicked")
+
+
+def list_unused_folders(spark: SparkSession, table: str) -> None:
+    """Print the folders of a versioned table that no recent version reads, for deletion."""
+    for folder in VersionedTable(spark, table, StructType()).unused_folders():
+        print(folder)
+
+
+def _page_summaries(spark: SparkSession, output: str) -> DayTable:
+    columns = "page_path string, visitors binary, click_day date"
+    return DayTable(spark, f"{output}/page-visitors", columns, "click_day")

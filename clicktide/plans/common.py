@@ -29,13 +29,14 @@ def replay(
     data_dir: str,
     *feeds: Feed,
     options: StreamOptions = REPLAY,
+    output: str | None = None,
     **parameters: Any,
 ) -> DataFrame:
     """Run a streaming job over stored feeds to the end of their input, and return its result."""
     sources = [feed.path_in(data_dir) for feed in feeds]
-    restart = scratch_folder(spark, "restart")
+    output, restart = output or new_output(spark), scratch_folder(spark, "restart")
     try:
-        return job(spark, *sources, new_output(spark), str(restart), options, **parameters)
+        return job(spark, *sources, output, str(restart), options, **parameters)
     finally:
         restart.remove()
 

@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.jobs import ingest, tables
+from clicktide.jobs.archive import ClickArchive
+from clicktide.operators.windows import BOUNDS
 from clicktide.plans.common import WITH_CLICKS_SQL, day_sql, new_output, replay
-from clicktide.sources.feeds import APP_ORDERS, CLICK_MESSAGES, LEDGER_LINES, PAGE_VIEWS, PAYMENTS
+from clicktide.sources.feeds import (
+    APP_ORDERS,
+    CLICK_MESSAGES,
+    LEDGER_LINES,
+    PAGE_VIEWS,
+    PAYMENTS,
+    VISITOR_LABELS,
+)
 
 
 def click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +92,28 @@ FROM tumbling GROUP BY ALL
 """
 
 
+def robot_traffic_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored traffic per window before and after the clicks of known robots are deleted."""
+    archive = ClickArchive(spark, new_output(spark))
+    archive.store(PAGE_VIEWS.load(spark, data_dir))
+    before = archive.traffic.read().selectExpr(*BOUNDS, "pv AS pv_before", "uv AS uv_before")
+    archive.purge(VISITOR_LABELS.load(spark, data_dir).where("is_robot"))
+    after = archive.traffic.read().drop("day")
+    return before.join(after, list(BOUNDS), "left").fillna(0, ["pv", "uv"])
+
+
+TRAFFIC_WITHOUT_ROBOTS_SQL = f"""{WITH_CLICKS_SQL},
+judged AS (
+    SELECT *,
+        NOT EXISTS (FROM visitor_labels l WHERE is_robot AND l.user_name = t.user_name) AS stays
+    FROM tumbling t)
+SELECT start_ms, end_ms, count(*) AS pv_before, count(DISTINCT [user_name]) AS uv_before,
+    count(*) FILTER (stays) AS pv, count(DISTINCT [user_name]) FILTER (stays) AS uv,
+    pv / nullif(uv, 0) AS pv_per_uv
+FROM judged GROUP BY start_ms, end_ms
+"""
+
+
 def order_state_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order id's latest order and latest payment, merged from both streams."""
     return replay(tables.track_order_state, spark, data_dir, APP_ORDERS, PAYMENTS)

@@ -11,13 +11,17 @@ from clicktide.analytics import reconciliation
 from clicktide.functions.clock import LAST_CLOCK_MS, SECOND, day_of
 from clicktide.jobs.books import close_books
 from clicktide.jobs.reconciliation import (
+    SET_ASIDE,
+    correct_outcomes,
     monitor_outcome_rates,
+    reconcile_and_set_aside,
     reconcile_as_rows_arrive,
     reconcile_streams,
+    written_by_live_job,
 )
+from clicktide.operators.joins import connect
 from clicktide.plans.common import new_output, replay, stored_order_feed
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
-from clicktide.streaming.options import STRICT
 
 
 def connect_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,17 @@ def reconcile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(reconcile_streams, spark, data_dir, APP_ORDERS, PAYMENTS)
 
 
+def reconcile_late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes decided live, the late rows set aside, and the outcomes once corrected."""
+    output = new_output(spark)
+    live = replay(reconcile_and_set_aside, spark, data_dir, APP_ORDERS, PAYMENTS, output=output)
+    late = written_by_live_job(spark, output, SET_ASIDE).withColumn("outcome", F.lit("late"))
+    for side in (reconciliation.APP, reconciliation.PAY):
+        late = late.withColumn(f"{side}_seq", F.when(F.col("side") == side, F.col("seq")))
+    stages = connect("stage", live=live, set_aside=late, corrected=correct_outcomes(spark, output))
+    return stages.select("stage", "order_id", "outcome", "app_seq", "pay_seq")
+
+
 def reconcile_outcome_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, alerts and the match rate per minute and order channel."""
     return replay(monitor_outcome_rates, spark, data_dir, APP_ORDERS, PAYMENTS)
@@ -63,7 +78,7 @@ def reconcile_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_arrival_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same decisions made live, with both sides' fields and the report line."""
-    return replay(reconcile_as_rows_arrive, spark, data_dir, APP_ORDERS, PAYMENTS, options=STRICT)
+    return replay(reconcile_as_rows_arrive, spark, data_dir, APP_ORDERS, PAYMENTS)
 
 
 def reconcile_daily_carryover(spark: SparkSession, data_dir: str) -> DataFrame:

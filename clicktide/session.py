@@ -14,6 +14,15 @@ _SESSION = {
     # Noting the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For a session whose restart folders are on its own disk. There, Spark's usual way to rename a file
+# starts several processes, and Hadoop already keeps a checksum of every file.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 _ITERATIVE = {
     # Equal steps then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clicktide.sources.files import SharedPath
+from clicktide.sources.schemas import as_schema
 
 # Formats whose files name their own columns, so that a missing one is found without a scan.
 _SELF_DESCRIBING = ("parquet", "orc")
@@ -17,6 +22,9 @@ _READ_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
+# By type, the default that a reader puts in for a column that a file lacks. No real value is like
+# it, and it lies outside of any file's statistics, so a search for it ends at the footers.
+_ABSENT = {"bigint": f"{-(2**63) + 1}L", "string": "'\U0010ffff\U0010ffffabsent'"}
 
 
 class MissingColumnsError(ValueError):
@@ -25,10 +33,25 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Feed:
-    """A named input and the columns that it must have."""
+    """A named input and its columns. Unless said otherwise, all are read and all are required."""
 
     name: str
     schema: str
+    selected: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+    stored_names: tuple[tuple[str, str], ...] = ()
+
+    def only(self, *columns: str) -> Feed:
+        """This feed with no other columns than these."""
+        return replace(self, selected=columns)
+
+    def requiring(self, *columns: str) -> Feed:
+        """This feed with nulls for any other columns than these that its files lack."""
+        return replace(self, required=columns)
+
+    def stored_as(self, names: Mapping[str, str]) -> Feed:
+        """This feed from files that call columns otherwise, as in ``{"ts_ms": "timeStamp"}``."""
+        return replace(self, stored_names=(*self.stored_names, *names.items()))
 
     def path_in(self, data_dir: str) -> str:
         """Where a folder of stored feeds keeps this one."""
@@ -39,28 +62,87 @@ class Feed:
         return self.read(spark, self.path_in(data_dir))
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """The rows stored in a file or folder."""
-        self._check_columns(spark, path, file_format)
-        reader = spark.read.format(file_format).schema(self.schema)
-        return reader.options(**_READ_OPTIONS.get(file_format, {})).load(path)
+        """The rows stored in a file or folder. Executors first check every file's columns."""
+        reader = spark.read.format(file_format).options(**_READ_OPTIONS.get(file_format, {}))
+        schema = self._file_schema(spark, path, file_format)
+        if absent := self._absence_tests(file_format):
+            files = reader.schema(_with_defaults(schema, absent)).load(path)
+            lacking = files.where(reduce(or_, absent.values())).select(self._complaint(absent))
+            if complaint := lacking.agg(F.min("complaint")).first()[0]:
+                raise MissingColumnsError(complaint)
+        return self._declared(reader.schema(schema).load(path), {})
 
     def stream(
         self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str
     ) -> DataFrame:
-        """The rows of a file, or of a folder's present and future files, as a stream."""
-        self._check_columns(spark, path, file_format)
+        """The rows of a file, or of a folder's present and future files, as a stream.
+
+        A file that lacks a required column fails the query that comes to use that column.
+        """
+        schema = self._file_schema(spark, path, file_format)
+        absent = self._absence_tests(file_format)
         if SharedPath(spark, path).is_file():
             path = _glob_of_one(path)
-        reader = spark.readStream.format(file_format).schema(self.schema)
-        return reader.options(**_READ_OPTIONS.get(file_format, {}), **options).load(path)
-
-    def _check_columns(self, spark: SparkSession, path: str, file_format: str) -> None:
-        if file_format not in _SELF_DESCRIBING or not SharedPath(spark, path).names():
-            return
-        found = spark.read.format(file_format).load(path).columns
-        missing = [name for name in StructType.fromDDL(self.schema).names if name not in found]
-        if missing:
-            raise MissingColumnsError(f"{self.name} at {path} lacks {', '.join(missing)}")
+        reader = spark.readStream.format(file_format).schema(_with_defaults(schema, absent))
+        files = reader.options(**_READ_OPTIONS.get(file_format, {}), **options).load(path)
+        return self._declared(files, absent)
+
+    def _fields(self) -> dict[str, StructField]:
+        """The declared fields by the names that the files give them."""
+        names, declared = dict(self.stored_names), as_schema(self.schema)
+        return {names.get(name, name): declared[name] for name in self.selected or declared.names}
+
+    def _requires(self, field: StructField) -> bool:
+        return not self.required or field.name in self.required
+
+    def _file_schema(self, spark: SparkSession, path: str, file_format: str) -> StructType:
+        """The schema to read with, checked against one file. CSV needs all of its header."""
+        fields = self._fields()
+        names = list(fields)
+        if file_format != "json" and SharedPath(spark, path).names():
+            found = spark.read.format(file_format).option("header", True).load(path).columns
+            lacks = [n for n in names if n not in found and self._requires(fields[n])]
+            if lacks:
+                raise MissingColumnsError(f"{self.name} at {path} lacks {', '.join(lacks)}")
+            names = found if file_format == "csv" else names
+        types = [fields[name].dataType if name in fields else StringType() for name in names]
+        return StructType([*map(StructField, names, types)])
+
+    def _absence_tests(self, file_format: str) -> dict[str, Column]:
+        """For required columns, whether a row that was read with defaults comes without them."""
+        return {
+            name: _stored(name) == F.expr(_ABSENT[kind])
+            for name, field in self._fields().items()
+            if file_format in _SELF_DESCRIBING and self._requires(field)
+            if (kind := field.dataType.simpleString()) in _ABSENT
+        }
+
+    def _complaint(self, absent: dict[str, Column]) -> Column:
+        names = F.concat_ws(", ", *(F.when(is_absent, name) for name, is_absent in absent.items()))
+        file = F.col("_metadata.file_path")
+        return F.format_string(f"{self.name} at %s lacks %s", file, names).alias("complaint")
+
+    def _declared(self, files: DataFrame, absent: dict[str, Column]) -> DataFrame:
+        columns = []
+        for name, field in self._fields().items():
+            value = _stored(name) if name in files.columns else F.lit(None).cast(field.dataType)
+            if name in absent:
+                refusal = F.raise_error(self._complaint({name: absent[name]}))
+                value = F.when(absent[name], refusal).otherwise(value)
+            columns.append(value.alias(field.name))
+        return files.select(*columns)
+
+
+def _stored(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
+def _with_defaults(schema: StructType, absent: dict[str, Column]) -> StructType:
+    def marked(field: StructField) -> StructField:
+        default = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+        return StructField(field.name, field.dataType, metadata=default)
+
+    return StructType([marked(field) if field.name in absent else field for field in schema])
 
 
 def _glob_of_one(path: str) -> str:

@@ -32,12 +32,6 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def is_local(self) -> bool:
-        return self._fs.getUri().getScheme() == "file"
-
-    def total_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> SharedPath:
         self._fs.mkdirs(self._path)
         return self
@@ -56,6 +50,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def text_or(self, first_text: str) -> str:
+        """The text of this file, which is created with `first_text` if it is not there yet."""
+        if self.exists():
+            return self.read_text()
+        self.publish_text(first_text)
+        return first_text
+
     def publish_text(self, text: str) -> OwnPath:
         """Create this file under a hidden name and rename it, so that it is never seen in part."""
         if self.exists():
@@ -70,6 +71,11 @@ class SharedPath:
             raise OSError(f"could not publish {self}")
         return OwnPath(self._spark, str(self))
 
+    def move_into(self, folder: SharedPath) -> None:
+        """Put this file into another folder of the same file system."""
+        if not self._fs.rename(self._path, (folder / self.name)._path):
+            raise OSError(f"could not move {self} into {folder}")
+
     def fresh_folder(self, prefix: str) -> OwnPath:
         """A place inside this folder, under a name that no one else has."""
         return OwnPath(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,6 @@ from clicktide.sources.files import SharedPath
 from clicktide.sources.schemas import as_schema, conform, empty_table
 
 CONSOLE = "console"
-_CONSOLE_ROWS = 1000
 
 
 def read_table(
@@ -36,11 +36,6 @@ def replace_partitions(rows: DataFrame, path: str, by: str, file_format: str = "
     writer.option("partitionOverwriteMode", "dynamic").save(path)
 
 
-def replace_days(rows: DataFrame, path: str, day: str) -> None:
-    """`replace_partitions` by day, with busy days split over tasks and quiet ones in one file."""
-    replace_partitions(rows.hint("rebalance", day), path, day)
-
-
 def insert_new(rows: DataFrame, path: str, key: Sequence[str], by: Sequence[str] = ()) -> None:
     """Append the rows whose `key` the table lacks, so that a repeated load adds nothing.
 
@@ -58,7 +53,7 @@ def insert_new(rows: DataFrame, path: str, key: Sequence[str], by: Sequence[str]
 class Sink:
     """An append-only result table under `output`. Its label names the folder and marks each row.
 
-    `file_format` is parquet, orc or json; ``console`` prints the start of each batch instead.
+    `file_format` is parquet, orc or json; ``console`` prints every row instead.
     """
 
     def __init__(
@@ -92,7 +87,9 @@ class Sink:
         """Store one batch of rows. Storing the same batch again replaces it."""
         rows = self._labelled(rows)
         if self._format == CONSOLE:
-            rows.show(_CONSOLE_ROWS, truncate=False)
+            for row in rows.toLocalIterator():
+                cells = ("NULL" if value is None else str(value) for value in row)
+                sys.stdout.write(f"|{'|'.join(cells)}|\n")
         else:
             rows = rows.withColumn("batch", F.lit(batch_id))
             replace_partitions(rows, self.path, "batch", self._format)

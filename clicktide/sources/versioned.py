@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Container
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicktide.functions.clock import EPOCH
+from clicktide.session import not_yet_set, scoped_settings
 from clicktide.sources.files import OwnPath, SharedPath
 from clicktide.sources.schemas import as_schema, conform, empty_table
 
 # Superseded files stay for this many versions, for retries and for readers that are under way.
 KEPT_VERSIONS = 10
+# Each part is a file to open, so even few rows are worth several tasks.
+_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class VersionedTable:
@@ -24,8 +29,9 @@ class VersionedTable:
     part lies. Readers therefore see whole versions only, and a version that is applied a second
     time is recognised. There must be one writer at a time.
 
-    A writer removes its own superseded files. With `keep_history` it leaves the small lists, so
-    that even a version from long ago is recognised.
+    A writer removes the superseded files that it has written itself; `unused_folders` names those
+    of earlier runs. With `keep_history` it leaves the small lists, so that even a version from
+    long ago is recognised.
     """
 
     def __init__(
@@ -54,13 +60,22 @@ class VersionedTable:
         """The number that follows the newest version; 0 for a new table."""
         return self._versions[-1] + 1 if self._versions else 0
 
-    def part_count(self) -> int:
-        """How many parts the newest version has."""
-        return len(self._folders())
-
     def parts_of(self, rows: DataFrame) -> set[int]:
-        """The parts in which `rows` fall."""
-        return {part for (part,) in rows.select(self._part).distinct().collect()}
+        """The stored parts in which `rows` fall. There are no more of them than the list holds."""
+        stored = F.from_json(F.lit(json.dumps([*map(int, self._folders())])), "array<bigint>")
+        parts = self._spark.range(1).select(F.explode(stored).alias("part"))
+        touched = rows.select(self._part.alias("part")).distinct().join(parts, "part", "left_semi")
+        return {part for (part,) in touched.collect()} if self._versions else set()
+
+    def unused_folders(self) -> list[str]:
+        """The folders that none of the last `KEPT_VERSIONS` versions reads. They may be deleted."""
+        recent = self._versions[-KEPT_VERSIONS:]
+        in_use = {folder for version in recent for folder in self._folders(version + 1).values()}
+        return [
+            f"{self._data}/{name}"
+            for name in self._data.names()
+            if name not in in_use and int(name[1:].partition("-")[0]) < self.next_version()
+        ]
 
     def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
         """The newest version, or the newest below `before`; all of it, or only `parts`."""
@@ -77,9 +92,10 @@ class VersionedTable:
         """Publish `rows` as the whole table, unless this version is published already."""
         self._publish(version, rows, {})
 
-    def replace_parts(self, version: int, rows: DataFrame) -> None:
-        """Publish `rows` as the new content of the parts they fall in, and keep the others."""
-        self._publish(version, rows, self._folders())
+    def replace_parts(self, version: int, rows: DataFrame, emptied: Container[int] = ()) -> None:
+        """Publish `rows` as the new content of the parts they fall in and the `emptied` ones."""
+        kept = {part: place for part, place in self._folders().items() if int(part) not in emptied}
+        self._publish(version, rows, kept)
 
     def _folders(self, before: int | None = None) -> dict[str, str]:
         earlier = [version for version in self._versions if before is None or version < before]
@@ -92,7 +108,8 @@ class VersionedTable:
             raise ValueError(f"version {version} comes after version {self._versions[-1]}")
         folder = self._data.fresh_folder(f"v{version}")
         rows = conform(rows, self._schema).withColumn("part", self._part).hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(str(folder))
+        with scoped_settings(rows.sparkSession, not_yet_set(rows.sparkSession, _WRITING)):
+            rows.write.partitionBy("part").parquet(str(folder))
 
         current = kept | {entry.removeprefix("part="): folder.name for entry in folder.names()}
         listing = (self._lists / str(version)).publish_text(json.dumps(current))
@@ -108,3 +125,15 @@ class VersionedTable:
             if self._idle_versions[path] == KEPT_VERSIONS:
                 path.remove()
                 del self._idle_versions[path]
+
+
+class DayTable(VersionedTable):
+    """A table stored by the date in column `day`, whose days are replaced a range at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str) -> None:
+        super().__init__(spark, path, schema, F.unix_date(day))
+
+    def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
+        """Publish `rows` as all that these days hold. Readers see the whole change or none."""
+        days = range((first_day - EPOCH).days, (last_day - EPOCH).days + 1)
+        self.replace_parts(self.next_version(), rows, emptied=days)

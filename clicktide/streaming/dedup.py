@@ -1,13 +1,20 @@
-"""Removal of repeated deliveries from an at-least-once stream."""
+"""Lasting facts per key in Spark's state store: that it has been seen, and its latest row.
+
+Spark shuffles every row of a key to the task that holds its state. Rows are therefore first cut
+down to one per key in each Arrow batch, after which a flood on one key costs next to nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clicktide.functions.clock import now_ms
 from clicktide.operators.windows import EVENT_TIME
 from clicktide.streaming.event_time import with_event_time
 
@@ -15,18 +22,43 @@ from clicktide.streaming.event_time import with_event_time
 def first_sightings(
     stream: DataFrame, keys: Sequence[str], time: str, remember_ms: int | None = None
 ) -> DataFrame:
-    """One row per key, in the micro-batch that first brings it. To be written in update mode.
-
-    Spark's own streaming deduplication shuffles every copy of a key to one task. This aggregate
-    merges copies before the shuffle, so a flood of one resent row costs next to nothing.
+    """One row per key, in the micro-batch that first brings it.
 
     Keys are remembered for good, unless `remember_ms` is given: rows whose `time`, on which copies
-    must agree, is that far behind the newest are then forgotten, and dropped if they still come.
+    must agree, is more than that behind the newest are then forgotten, and dropped if they come.
     """
-    values = [F.first(name).alias(name) for name in stream.columns if name not in keys]
-    copies, groups = stream.withColumn("_seen_ms", now_ms()), list(keys)
-    if remember_ms is not None:
-        copies = with_event_time(copies, remember_ms, time)
-        groups.append(F.window(EVENT_TIME, "1 millisecond"))
-    seen = copies.groupBy(*groups).agg(F.min("_seen_ms").alias("_seen_ms"), *values)
-    return seen.where(F.col("_seen_ms") == now_ms()).select(*stream.columns)
+    rows = _one_per_key_and_batch(stream, keys, time)
+    if remember_ms is None:
+        return rows.dropDuplicates(list(keys))
+    timed = with_event_time(rows, remember_ms + 1, time)
+    return timed.dropDuplicates([*keys, EVENT_TIME]).drop(EVENT_TIME)
+
+
+def latest_of_earlier_batches(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """For each key of a micro-batch, its row of highest integer `order` in those before, if any."""
+
+    def swap(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        latest = max(pair for chunk in chunks for pair in zip(chunk["place"], chunk["row"]))
+        before = state.getOption
+        state.update(max(latest, before or latest))
+        if before:
+            yield pd.DataFrame({"row": before[1:]})
+
+    rows = _one_per_key_and_batch(stream, keys, order).select(
+        *keys, F.col(order).alias("place"), F.to_json(F.struct("*")).alias("row")
+    )
+    earlier = rows.groupBy(*keys).applyInPandasWithState(
+        swap, "row string", "place bigint, row string", "append", GroupStateTimeout.NoTimeout
+    )
+    return earlier.select(F.inline(F.array(F.from_json("row", stream.schema))))
+
+
+def _one_per_key_and_batch(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    def keep_latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by(order)
+            places = pa.table(batch.select(keys)).append_column("_at", [np.arange(len(batch))])
+            last = places.group_by(keys, use_threads=False).aggregate([("_at", "max")])
+            yield batch.take(last["_at_max"].to_numpy())
+
+    return stream.mapInArrow(keep_latest, stream.schema)

@@ -5,31 +5,34 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktide.functions.clock import END_OF_TIME_MS
+from clicktide.functions.clock import END_OF_TIME_MS, floor_to
 from clicktide.operators.joins import stack
 from clicktide.operators.progress import Progress
-from clicktide.operators.windows import Transform
-from clicktide.session import not_yet_set, scoped_settings
+from clicktide.operators.windows import EVENT_TIME, Transform
+from clicktide.session import scoped_settings
 from clicktide.sources.feeds import Feed
 from clicktide.sources.files import SharedPath
 from clicktide.sources.scratch import scratch_scope
 from clicktide.sources.sinks import CONSOLE, Sink
 from clicktide.sources.versioned import VersionedTable
-from clicktide.streaming.event_time import with_event_time
-from clicktide.streaming.keyed_log import KeyedLog
+from clicktide.streaming.backlog import Backlog
+from clicktide.streaming.event_time import hold_until_final, with_event_time
 from clicktide.streaming.options import LIVE, StreamOptions, Until
 from clicktide.streaming.settings import COUNT_STATE_ROWS, preferred_settings
 
 # The time of the row that signals the end of input. Less any disorder, it is past the end of time.
 END_MARKER_MS = 2 * END_OF_TIME_MS
 _POLL_SECONDS = 0.2
+_OFFSET_LOG_VERSION = "v1"
+# In a row that has just arrived: the watermark from which on it is late.
+_LATE_FROM = "_late_from_ms"
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,8 @@ class StreamJob:
     """Collects the queries of one job and runs them together.
 
     Results go under `output`. Offsets and state go under `restart`; a job that is started again
-    with the same folder resumes with no result lost or doubled.
+    with the same folder resumes with no result lost or doubled. Results that were written from
+    another restart folder are refused, since their batch numbers would be taken for this job's.
     """
 
     def __init__(
@@ -63,58 +67,66 @@ class StreamJob:
         self._spark = spark
         self._output = output
         self._restart = SharedPath(spark, restart)
-        self._options = options
+        self.options = options
+        self._id = (self._restart / "job-id").text_or(uuid.uuid4().hex)
         self._signals = (self._restart / "signals").make_folder()
         self._end_signal = self._signals / "end-of-input.csv"
-        self._sources: set[str] = set()
+        self._backlog = Backlog(self._restart / "backlog", options.replay_rows or 0)
         self._writers: list[DataStreamWriter] = []
         if self._end_signal.exists() and options.until is not Until.END_OF_INPUT:
             raise ValueError(f"the input of {restart} has ended; all further rows would be late")
 
-    def read(self, feed: Feed, path: str) -> DataFrame:
-        """A feed as a stream in which event time plays no part."""
-        self._sources.add(path)
-        limit = self._options.max_files_per_trigger
+    def read(self, feed: Feed, path: str, order: str | None = None) -> DataFrame:
+        """A feed as a stream without event time. A replay delivers it by ascending `order`."""
+        feed, file_format = feed.stored_as(self.options.stored_names), self.options.source_format
+        if self.options.replay_rows and order:
+            return self._backlog.stream(feed.name, feed.read(self._spark, path, file_format), order)
+        limit = self.options.max_files_per_trigger
         options = {"maxFilesPerTrigger": str(limit)} if limit else {}
-        return feed.stream(self._spark, path, self._options.source_format, **options)
+        return feed.stream(self._spark, path, file_format, **options)
 
-    def read_with_signals(self, feed: Feed, path: str) -> DataFrame:
-        """A feed joined by the job's own signals, which reach it as files too.
+    def with_signals(self, stream: DataFrame, time: str = "ts_ms") -> DataFrame:
+        """A stream joined by the job's own signals, which reach it as files too.
 
-        The end of input is one row with `END_MARKER_MS` as its `ts_ms`. A restart is an empty file:
+        The end of input is one row with `END_MARKER_MS` as its `time`. A restart is an empty file:
         Spark looks at what is due only once a query has run a micro-batch, and input may not come.
         """
-        signals = self._spark.readStream.schema("ts_ms bigint").csv(str(self._signals))
-        return stack(self.read(feed, path), signals)
+        signals = self._spark.readStream.schema(f"{time} bigint").csv(str(self._signals))
+        return stack(stream, signals)
 
-    def read_timed(self, feed: Feed, path: str, hold_back_ms: int = 0) -> DataFrame:
-        """A feed with a watermark, which the end of input raises past everything.
+    def read_timed(
+        self, feed: Feed, path: str, hold_back_ms: int = 0, time: str = "ts_ms"
+    ) -> DataFrame:
+        """A feed with a watermark on `time`, which the end of input raises past everything.
 
         Of several such feeds in one query, the slowest sets the pace; the query's progress reports
         show each one's `highest_ms`.
         """
-        delay_ms = self._options.disorder_ms + hold_back_ms
-        timed = with_event_time(self.read_with_signals(feed, path), delay_ms)
+        rows = self.with_signals(self.read(feed, path, time), time)
+        timed = with_event_time(rows, self.options.disorder_ms + hold_back_ms, time)
         # Spark moves no filter below an observation. The watermark therefore follows the whole
         # feed, marker included, whichever rows a job goes on to use.
-        observed = timed.observe(feed.name, F.max("ts_ms").alias("highest_ms"))
-        return observed.where(F.col("ts_ms") < END_MARKER_MS)
+        observed = timed.observe(feed.name, F.max(time).alias("highest_ms"))
+        return observed.where(F.col(time) < END_MARKER_MS)
 
     def sink(self, label: str, schema: str) -> Sink:
         """A labelled sink under the job's output folder."""
-        return Sink(self._spark, self._output, label, schema, self._options.sink_format)
+        if self.options.sink_format != CONSOLE:
+            self._claim(label)
+        return Sink(self._spark, self._output, label, schema, self.options.sink_format)
+
+    def result_table(self, name: str, schema: str, part: Column) -> VersionedTable:
+        """A table under the job's output folder, with a version per micro-batch."""
+        self._claim(name)
+        return VersionedTable(self._spark, f"{self._output}/{name}", schema, part)
 
     def state_table(self, name: str, schema: str) -> VersionedTable:
         """A table under the restart folder, for what one micro-batch hands to the next."""
         return VersionedTable(self._spark, f"{self._restart}/tables/{name}", schema)
 
-    def state_log(self, name: str, schema: str, keys: Sequence[str]) -> KeyedLog:
-        """Like `state_table`, for many keys of which each micro-batch touches few."""
-        return KeyedLog(self._spark, f"{self._restart}/tables/{name}", schema, keys)
-
     def append(self, rows: DataFrame, label: str) -> Sink:
         """Append a stream's rows to a sink."""
-        if self._options.sink_format == CONSOLE:
+        if self.options.sink_format == CONSOLE:
             return self.append_transformed(rows, label, rows.schema.toDDL(), lambda batch: batch)
         sink = self.sink(label, rows.schema.toDDL())
         self._add(sink.stream_writer(rows), label)
@@ -129,23 +141,71 @@ class StreamJob:
         return sink
 
     def append_stepwise(
-        self, rows: DataFrame, label: str, schema: str, step: Step, carried_schema: str
+        self,
+        stream: DataFrame,
+        label: str,
+        schema: str,
+        step: Step,
+        carried_schema: str,
+        period_ms: int = 1,
+        beside: DataFrame | None = None,
     ) -> Sink:
-        """Append the results of ``step(rows, carried, until_ms)``, run on each micro-batch in turn.
+        """Append the results of ``step(rows, carried, until_ms)`` as a stream's rows become final.
 
-        What a step carries is stored under its batch's number, so a batch that is run again after
-        a stop starts from the same rows and replaces its own results.
+        The arguments after `carried_schema` are as for `each_final_batch`. Late rows go, as they
+        are, to a sink whose label ends in ``-late``.
         """
-        sink, state = self.sink(label, schema), self.state_table(label, carried_schema)
+        sink, advance = self.sink(label, schema), self.carrying(label, step, carried_schema)
+        late_sink = self.sink(f"{label}-late", stream.drop(EVENT_TIME).schema.toDDL())
+
+        def append(batch: MicroBatch, late: DataFrame | None) -> None:
+            sink.put(advance(batch), batch.number)
+            if late is not None:
+                late_sink.put(late, batch.number)
+
+        self.each_final_batch(stream, label, append, period_ms, beside)
+        return sink
 
-        def advance(batch: MicroBatch) -> None:
+    def carrying(self, name: str, step: Step, schema: str) -> Callable[[MicroBatch], DataFrame]:
+        """`step` as a function from a micro-batch to its results.
+
+        What it carries is stored under its batch's number, so a batch that is run again after a
+        stop starts from the same rows. That is written whole, and should be only what is open.
+        """
+        state = self.state_table(name, schema)
+
+        def advance(batch: MicroBatch) -> DataFrame:
             results, carried = step(batch.rows, state.read(before=batch.number), batch.until_ms)
-            sink.put(results, batch.number)
             if not batch.is_last:
                 state.replace_all(batch.number, carried)
+            return results
 
-        self.each_batch(rows, label, advance)
-        return sink
+        return advance
+
+    def each_final_batch(
+        self,
+        stream: DataFrame,
+        name: str,
+        handle: Callable[[MicroBatch, DataFrame | None], None],
+        period_ms: int = 1,
+        beside: DataFrame | None = None,
+    ) -> None:
+        """Call ``handle(batch, late)`` with what `hold_until_final` releases and what it refuses.
+
+        Every row is in exactly one of the two, and `late` is None if no row is. The rows of the
+        stream `beside` are added to the batch as they come.
+        """
+        late_from = floor_to(F.unix_millis(EVENT_TIME), period_ms) + period_ms
+        arrivals = stream.withColumn(_LATE_FROM, late_from).drop(EVENT_TIME)
+        streams = [hold_until_final(stream, period_ms), arrivals, beside]
+
+        def split(batch: MicroBatch) -> None:
+            final, late = (batch.rows.where(is_(_LATE_FROM)) for is_ in (F.isnull, F.isnotnull))
+            has_late = batch.since_ms > 0 and not late.isEmpty()
+            late = late.select(stream.drop(EVENT_TIME).columns) if has_late else None
+            handle(replace(batch, rows=final.drop(_LATE_FROM)), late)
+
+        self.each_batch(stack(*(rows for rows in streams if rows is not None)), name, split)
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[MicroBatch], None], mode: str = "append"
@@ -155,6 +215,8 @@ class StreamJob:
         def on_trigger(batch_rows: DataFrame, number: int) -> None:
             since_ms, until_ms = (self._watermark(name, n) for n in (number - 1, number))
             session = batch_rows.sparkSession
+            if _LATE_FROM in batch_rows.columns:
+                batch_rows = batch_rows.where(F.nvl(_LATE_FROM, F.lit(since_ms)) <= since_ms)
             # Coalescing to no limit only sheds a sort order, which can trip Spark's cache.
             batch_rows = batch_rows.coalesce(2**31 - 1).persist()
             try:
@@ -170,19 +232,24 @@ class StreamJob:
 
     def run(self) -> None:
         """Run the job's queries for as long as its options say."""
-        until = self._options.until
+        until = self.options.until
         if until is Until.STOPPED:
             self._run_queries(self._periodically())
             return
         if until is Until.END_OF_INPUT and not self._end_signal.exists():
-            if self._options.max_files_per_trigger:
+            deliveries = self._backlog.prepare() if self.options.replay_rows else []
+            for number in deliveries:
+                self._backlog.deliver(number)
+                if number != deliveries[-1]:
+                    self._run_queries({"availableNow": True})
+            if self.options.max_files_per_trigger:
                 self._run_queries({"availableNow": True})
             self._end_signal.publish_text(f"{END_MARKER_MS}\n")
         self._run_queries({"availableNow": True})
 
     def run_by_wall_clock(self) -> None:
         """`run` for a job whose state is wall-clock timers, which the end of input waits for."""
-        until = self._options.until
+        until = self.options.until
 
         def is_done(query: StreamingQuery) -> bool:
             progress = query.lastProgress
@@ -196,8 +263,13 @@ class StreamJob:
         with scoped_settings(self._spark, {COUNT_STATE_ROWS: "true"}):
             self._run_queries(self._periodically(), is_done)
 
+    def _claim(self, name: str) -> None:
+        results = SharedPath(self._spark, f"{self._output}/{name}")
+        if (results / "_writer").text_or(self._id) != self._id:
+            raise ValueError(f"{results} was written from another restart folder")
+
     def _periodically(self) -> dict[str, str]:
-        return {"processingTime": f"{self._options.trigger_ms} milliseconds"}
+        return {"processingTime": f"{self.options.trigger_ms} milliseconds"}
 
     def _add(self, writer: DataStreamWriter, name: str) -> None:
         self._writers.append(writer.option("checkpointLocation", f"{self._restart}/queries/{name}"))
@@ -206,14 +278,11 @@ class StreamJob:
         """The watermark of a micro-batch, which Spark logs with its offsets before running it."""
         if batch_number < 0:
             return 0
-        entry = (self._restart / f"queries/{name}/offsets/{batch_number}").read_text()
-        return min(END_OF_TIME_MS, json.loads(entry.splitlines()[1])["batchWatermarkMs"])
-
-    def _settings(self) -> dict[str, str]:
-        sources = [SharedPath(self._spark, path) for path in self._sources]
-        final_input = sources if self._options.until is Until.END_OF_INPUT else None
-        preferred = preferred_settings(self._spark, self._restart, final_input)
-        return not_yet_set(self._spark, preferred)
+        entry = self._restart / f"queries/{name}/offsets/{batch_number}"
+        version, metadata, *_ = entry.read_text().splitlines()
+        if version != _OFFSET_LOG_VERSION:
+            raise RuntimeError(f"cannot read a watermark from {entry}, whose format is {version}")
+        return min(END_OF_TIME_MS, json.loads(metadata)["batchWatermarkMs"])
 
     def _run_queries(
         self, trigger: dict, is_done: Callable[[StreamingQuery], bool] = lambda query: False
@@ -223,7 +292,7 @@ class StreamJob:
             (self._signals / f"restart-{uuid.uuid4().hex}.csv").publish_text("")
         running: list[StreamingQuery] = []
         try:
-            with scoped_settings(self._spark, self._settings()):
+            with scoped_settings(self._spark, preferred_settings(self._spark)):
                 for writer in self._writers:
                     running.append(writer.trigger(**trigger).start())
             while running:

@@ -1,17 +1,24 @@
-"""The caller's per-key handlers, run on a stream."""
+"""The caller's per-key handlers, run on a stream with timers of event time.
+
+Each micro-batch goes through `keyed_advance`, which splits hot keys, and hands the keys that still
+have a state or a timer to the next. Handlers should therefore clear what they are done with.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.handlers import Handlers
 from clicktide.operators.joins import stack
 from clicktide.operators.keyed import SAVED_COLUMNS, keyed_advance
+from clicktide.operators.progress import Progress
+from clicktide.operators.windows import EVENT_TIME
+from clicktide.sources.scratch import materialize
 from clicktide.sources.sinks import Sink
+from clicktide.streaming.arrival import ArrivalClock
 from clicktide.streaming.event_time import hold_until_final
 from clicktide.streaming.job import MicroBatch, StreamJob
 
@@ -23,45 +30,75 @@ def append_processed(
     keys: Sequence[str],
     handlers: Handlers,
     order: Sequence[str] = ("ts_ms", "seq"),
+    once: Column | None = None,
 ) -> Sink:
     """Have `job` append to a sink what `handlers` emit for a stream with event time.
 
     Rows reach the handlers in `order`, which must tell them apart, once the watermark has passed
     them, and timers fire between them. The result equals that of `keyed_process` over the rows
-    that were not late, however they were delivered, and hot keys are split in the same way.
+    that were not late, however they were delivered. Late rows go to the sink ``<label>-late``.
+
+    Of the rows for which `once` holds, only each key's first ever reaches the handlers. Spark's
+    state store remembers those keys, so that the handlers need not.
     """
-    stage = KeyedStage(job, label, stream, keys, handlers, order)
-    sink = job.sink(label, stage.result_schema)
-    settled = hold_until_final(stream).drop("copies")
-    job.each_batch(settled, label, lambda batch: sink.put(stage.advance(batch), batch.number))
-    return sink
+    columns, new_keys = stream.drop(EVENT_TIME).columns, None
+    if once is not None:
+        candidates = hold_until_final(stream.where(once).select(*keys, EVENT_TIME))
+        new_keys = candidates.select(*keys).dropDuplicates()
+
+    def step(rows: DataFrame, saved: DataFrame, until_ms: int) -> Progress:
+        if once is not None:
+            rows = materialize(_without_repeats(rows, keys, order, once))
+        return keyed_advance(rows.select(columns), saved, until_ms, keys, handlers, order)
+
+    results, saved = _schemas(stream, keys, handlers)
+    return job.append_stepwise(stream, label, results, step, saved, beside=new_keys)
+
+
+def append_processed_on_arrival(
+    job: StreamJob,
+    stream: DataFrame,
+    label: str,
+    keys: Sequence[str],
+    handlers: Handlers,
+    arrival: Sequence[str] = ("seq",),
+) -> Sink:
+    """Like `append_processed`, but every row that has a `ts_ms` is handled at once, however late.
 
+    `stream` must be delivered in order of `arrival`. The watermark moves with each row, so what the
+    handlers see of it does not depend on the micro-batches.
+    """
+    results, saved = _schemas(stream, keys, handlers)
+    sink, states = job.sink(label, results), job.state_table(label, saved)
+    clock = ArrivalClock(job, label, ["feed"], arrival)
 
-class KeyedStage:
-    """Handlers together with their keys' states, which a job keeps under `name`."""
-
-    def __init__(
-        self,
-        job: StreamJob,
-        name: str,
-        stream: DataFrame,
-        keys: Sequence[str],
-        handlers: Handlers,
-        order: Sequence[str],
-        clock: str = "ts_ms",
-    ) -> None:
-        key_columns = stream.select(*keys).schema.toNullable().toDDL()
-        self.result_schema = f"{key_columns}, {handlers.schema}"
-        self._keys = keys
-        self._states = job.state_log(name, f"{key_columns}, {SAVED_COLUMNS}", keys)
-        self._run = partial(keyed_advance, keys=keys, handlers=handlers, order=order, clock=clock)
-
-    def advance(self, batch: MicroBatch) -> DataFrame:
-        """Run the keys that have new rows or due timers, store their states, return the results."""
-        has_due_timer = F.get("saved_timers", 0).between(batch.since_ms, batch.until_ms - 1)
-        due = self._states.entries(batch.number).where(has_due_timer)
-        before = self._states.latest(batch.number, stack(batch.rows.select(*self._keys), due))
-        results, after = self._run(batch.rows, before, batch.until_ms)
+    def advance(arrived: MicroBatch) -> None:
+        batch, before = clock.advance(arrived), states.read(before=arrived.number)
+        rows = batch.rows.drop("side")
+        emitted, after = keyed_advance(
+            rows, before, batch.until_ms, keys, handlers, arrival, "clock_ms", batch.reached_ms
+        )
+        sink.put(emitted, batch.number)
         if not batch.is_last:
-            self._states.update(batch.number, after, removed=before)
-        return results
+            states.replace_all(batch.number, after)
+
+    timed = job.with_signals(stream).dropna(subset=["ts_ms"])
+    job.each_batch(timed.withColumn("side", F.lit("feed")), label, advance)
+    return sink
+
+
+def _schemas(stream: DataFrame, keys: Sequence[str], handlers: Handlers) -> tuple[str, str]:
+    """The schemas of the results and of the saved states."""
+    key_columns = stream.select(*keys).schema.toNullable().toDDL()
+    return f"{key_columns}, {handlers.schema}", f"{key_columns}, {SAVED_COLUMNS}"
+
+
+def _without_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], once: Column
+) -> DataFrame:
+    """`rows` holds the final rows, and one without `copies` for each key that is new to `once`."""
+    is_new_key, is_candidate = F.col("copies").isNull(), once.eqNullSafe(True)
+    first = F.min_by(F.struct(*rows.columns), F.when(~is_new_key, F.struct(*order)))
+    by_key = rows.where(is_new_key | is_candidate).groupBy(*keys)
+    firsts = by_key.agg(first.alias("_row"), F.bool_or(is_new_key).alias("_is_new"))
+    return stack(firsts.where("_is_new").select("_row.*"), rows.where(~is_new_key & ~is_candidate))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from clicktide.functions.clock import LAST_CLOCK_MS
-
 
 class Until(Enum):
     """When a job returns."""
@@ -33,14 +32,27 @@ class StreamOptions:
     """How often a live job looks for new files."""
     max_files_per_trigger: int | None = None
     """Cuts a backlog into several micro-batches."""
+    replay_rows: int | None = None
+    """For a finished input: put it in order first, and feed about this many rows at a time."""
+    columns: Sequence[str] = ()
+    """What the files call a feed's columns, as in ``user_name=name`` and ``ts_ms=timeStamp``."""
     source_format: str = "parquet"
     """parquet, orc, json, or csv with a header."""
     sink_format: str = "parquet"
     """parquet, orc, json or console."""
 
+    def __post_init__(self) -> None:
+        if self.replay_rows and self.until is not Until.END_OF_INPUT:
+            raise ValueError("only an input that has ended can be put in order")
+        if not all("=" in pair for pair in self.columns):
+            raise ValueError(f"columns are given as ours=theirs, got {list(self.columns)}")
+
+    @property
+    def stored_names(self) -> dict[str, str]:
+        """`columns` as a mapping."""
+        return dict(pair.split("=", 1) for pair in self.columns)
+
 
 LIVE = StreamOptions()
-# A stored table played as a stream: no row is late, and its end closes every window.
-REPLAY = StreamOptions(until=Until.END_OF_INPUT, disorder_ms=LAST_CLOCK_MS)
-# The same with no disorder tolerated, for jobs that follow event time row by row.
-STRICT = StreamOptions(until=Until.END_OF_INPUT)
+# A stored table played as a stream, in the order that the job goes by. Its end closes every window.
+REPLAY = StreamOptions(until=Until.END_OF_INPUT, replay_rows=100_000_000)

@@ -4,50 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from clicktide.session import is_single_machine
-from clicktide.sources.files import SharedPath
+from clicktide.session import is_single_machine, not_yet_set
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 COUNT_STATE_ROWS = f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"
 
-# State takes up to some fifty times its compressed input, and may have a fifth of the heap.
-_HEAP_BYTES_PER_INPUT_BYTE = 250
+_PREFERRED = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    COUNT_STATE_ROWS: "false",
+    # Pieces of a session window are merged before the shuffle, which shrinks hot keys.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
-def preferred_settings(
-    spark: SparkSession, restart: SharedPath, final_input: list[SharedPath] | None
-) -> dict[str, str]:
-    """The settings for a job. `final_input` is all it will ever read, or None if more may come.
-
-    State is kept on disk, unless it is sure to fit in the memory of a single machine.
-    """
-    settings = {
-        # Pieces of a session window are merged before the shuffle, which shrinks hot keys.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # A micro-batch is cached for seconds only.
-        "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    }
+def preferred_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to add to the session's own. State is kept on disk at every size."""
+    settings = dict(_PREFERRED)
     if is_single_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if _state_fits_in_heap(spark, final_input):
-        settings["spark.sql.streaming.maxBatchesToRetainInMemory"] = "1"
-    else:
-        rocksdb = f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
-        settings[f"{_STATE_STORE}.providerClass"] = rocksdb
-        settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
-        settings[COUNT_STATE_ROWS] = "false"
-    if restart.is_local():
-        # There, Spark's usual way to rename a file starts several processes, and Hadoop already
-        # keeps a checksum of every file.
-        manager = f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-        settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
-    return settings
-
-
-def _state_fits_in_heap(spark: SparkSession, sources: list[SharedPath] | None) -> bool:
-    if sources is None or not is_single_machine(spark) or not all(s.exists() for s in sources):
-        return False
-    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return sum(s.total_bytes() for s in sources) * _HEAP_BYTES_PER_INPUT_BYTE <= heap_bytes
+    return not_yet_set(spark, settings)

@@ -1,17 +1,24 @@
-"""Follow-up events by the wall clock."""
+"""Follow-up events, and the caller's per-key handlers, with timers on the wall clock."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from clicktide.functions.clock import now_ms
+from clicktide.operators.handlers import Handlers, KeyContext
 from clicktide.operators.joins import connect
+from clicktide.operators.keyed import SAVED_COLUMNS
+from clicktide.sources.schemas import as_schema
+
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
@@ -24,6 +31,50 @@ def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
     return connect("kind", arrival=arrivals, timer=timers).withColumn("emitted_ms", now_ms())
 
 
+def process_by_wall_clock(stream: DataFrame, keys: Sequence[str], handlers: Handlers) -> DataFrame:
+    """What `handlers` emit if their timers follow the wall clock, which they read as `now_ms`.
+
+    States and timers live in Spark's state store, and its timeouts fire them even if no more input
+    comes. A key's due timers fire before its new rows, which come in no fixed order. Equal rows
+    are merged before the shuffle and bear their number as `copies`, so a stream with only the
+    columns that the handlers need has no hot keys. All values must be ones that JSON can hold.
+    """
+
+    def run(
+        key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        emitted: list[tuple] = []
+        context = KeyContext(key, emitted.append, *(state.getOption or ()))
+        context.now_ms = state.getCurrentProcessingTimeMs()
+
+        def results() -> Iterator[pd.DataFrame]:
+            context.fire_timers(context.now_ms + 1, handlers.on_timer)
+            if emitted:
+                yield pd.DataFrame({"row": [json.dumps(dict(zip(names, row))) for row in emitted]})
+                emitted.clear()
+
+        yield from results()
+        for chunk in () if state.hasTimedOut else chunks:
+            for row, copies in zip(chunk["row"], chunk["copies"]):
+                handlers.on_row(json.loads(row) | {"copies": copies}, context)
+            yield from results()
+        if saved := context.save():
+            state.update(saved)
+            for due_ms in saved[1][:1]:
+                state.setTimeoutDuration(due_ms - context.now_ms)
+        else:
+            state.remove()
+
+    schema = StructType(stream.select(*keys).schema.fields + as_schema(handlers.schema).fields)
+    names, values = schema.names, F.struct(*stream.drop(*keys).columns)
+    rows = stream.select(*keys, F.to_json(values, _WITH_NULLS).alias("row"))
+    merged = rows.mapInArrow(_merge_copies, f"{rows.schema.toDDL()}, copies bigint")
+    emitted = merged.groupBy(*keys).applyInPandasWithState(
+        run, "row string", SAVED_COLUMNS, "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
+    return emitted.select(F.inline(F.array(F.from_json("row", schema))))
+
+
 def delayed(stream: DataFrame, delay_ms: int) -> DataFrame:
     """Each row of a source `delay_ms` after its micro-batch began, even if no more input comes.
 
@@ -56,6 +107,13 @@ def delayed(stream: DataFrame, delay_ms: int) -> DataFrame:
     )
 
 
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        equal = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        counted = equal.aggregate([([], "count_all")])
+        yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:

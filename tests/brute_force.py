@@ -218,3 +218,29 @@ def check_heavy_urls(rows: list[tuple], clicks: list[dict], share: float) -> Non
     for day, url, day_clicks, estimate in rows:
         assert day_clicks == days[day] and reported[day, url] == 1
         assert abs(estimate - counts[day, url]) <= share / 2 * day_clicks <= counts[day, url]
+
+
+def split_by_lateness(feed: list[dict]) -> tuple[list[dict], list[dict]]:
+    """The usable rows that came in time, and those that both feeds had passed already."""
+    kept = [row for row in feed if row["order_id"] is not None and row["ts_ms"] is not None]
+    highest, on_time, late = {"app": -math.inf, "pay": -math.inf}, [], []
+    for row in sorted(kept, key=lambda row: (row["received_ms"], row["side"], row["seq"])):
+        (late if row["ts_ms"] < min(highest.values()) else on_time).append(row)
+        highest[row["side"]] = max(highest[row["side"]], row["ts_ms"])
+    return on_time, late
+
+
+def late_spells(clicks: list[dict]) -> list[tuple]:
+    watermark, latest, spells = -math.inf, {}, []
+    for click in sorted((c for c in clicks if c["ts_ms"] is not None), key=lambda c: c["seq"]):
+        name = click["user_name"]
+        if click["ts_ms"] <= watermark:
+            if name not in latest or latest[name]["due_ms"] <= watermark:
+                latest[name] = {"first": click, "due_ms": watermark + 10_000, "times": []}
+                spells.append(latest[name])
+            latest[name]["times"].append(click["ts_ms"])
+        watermark = max(watermark, click["ts_ms"] - 1)
+    return [
+        (s["first"]["seq"], s["first"]["user_name"], s["due_ms"], len(s["times"]), min(s["times"]))
+        for s in spells
+    ]

@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clicktide.operators.slices import MIN_SLICE_ROWS
-from clicktide.session import build_session, scoped_settings
+from clicktide.session import LOCAL_CHECKPOINTS, build_session, scoped_settings
 from tests.shop import TINY_SLICE_ROWS, Shop, awkward_shop
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
+    settings = LOCAL_CHECKPOINTS | {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",

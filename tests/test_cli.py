@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clicktide.cli import JOBS, main
+from clicktide.jobs.tables import report_table
 from clicktide.sources.feeds import PAGE_VIEWS
 from tests.compare import assert_rows
 from tests.shop import clicks, make_shop
@@ -25,7 +31,40 @@ def test_a_streaming_job_runs_with_its_folders_and_parameters(spark, small_shop,
 def test_a_batch_job_takes_lists_and_days(spark, small_shop, tmp_path):
     folders = f"--source {small_shop.path(PAGE_VIEWS)} --output {tmp_path}/o"
     main(f"backfill-reports {folders} --reports pv_uv --first-day 1970-01-01".split(), spark)
-    assert list(tmp_path.glob("o/*/report_day=*")) == [tmp_path / "o/pv_uv/report_day=1970-01-01"]
+    assert [folder.name for folder in (tmp_path / "o").iterdir()] == ["pv_uv"]
+    days = report_table(spark, f"{tmp_path}/o", "pv_uv").read().select("report_day")
+    assert_rows(days.distinct(), [(date(1970, 1, 1),)])
+
+
+@pytest.mark.parametrize(
+    ("command", "label", "copies_input"),
+    [
+        ("count-user-clicks", "count-click", False),
+        ("count-recent-user-clicks", "CountAggregate", True),
+        ("report-views-per-visitor", "PvAndUv", True),
+        ("report-visitors", "uvCount", True),
+        ("process-whole-windows", "UVCount", True),
+        ("rank-urls", "Top-Three", False),
+        ("follow-up-by-event-time", "EventTime", False),
+        ("follow-up-by-wall-clock --delay-ms 1", "ProcessingTimeTimer", False),
+    ],
+)
+def test_a_job_fills_its_labelled_sinks_from_a_feed_of_three_columns(
+    side_by_side, tmp_path, command, label, copies_input
+):
+    def check(spark, command, label, copies_input):
+        folder = tempfile.mkdtemp(dir=tmp_path)
+        pq.write_table(pa.table({"name": ["ada"], "url": ["/a"], "timeStamp": [7]}), f"{folder}/in")
+        folders = f"--source {folder}/in --output {folder}/o --restart {folder}/r"
+        options = "--until end-of-input --columns user_name=name ts_ms=timeStamp"
+        main(f"{command} {folders} {options}".split(), spark)
+        results = spark.read.parquet(f"{folder}/o/{label}")
+        assert_rows(results.select("label").distinct(), [(label,)])
+        if copies_input:
+            copied = spark.read.parquet(f"{folder}/o/input")
+            assert_rows(copied, [("input", None, "ada", "/a", 7, None)])
+
+    side_by_side(check)
 
 
 def test_a_named_query_is_written(spark, small_shop, tmp_path):

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clicktide.analytics.reconciliation import ENTRY_COLUMNS
-from clicktide.analytics.signals import checkout_matcher
+from clicktide.analytics.signals import checkout_matcher, click_digester
 from clicktide.analytics.traffic import url_mix
-from clicktide.jobs import ingest, reconciliation, signals, traffic
+from clicktide.functions.clock import HOUR
+from clicktide.jobs import ingest, reconciliation, signals, tables, traffic
 from clicktide.operators.folding import reduce_in_windows
+from clicktide.operators.keyed import SAVED_COLUMNS
 from clicktide.operators.windows import BOUNDS
 from clicktide.session import scoped_settings
 from clicktide.sources.feeds import APP_ORDERS, PAGE_VIEWS, PAYMENTS, Feed
@@ -22,7 +26,7 @@ from clicktide.sources.versioned import VersionedTable
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.options import REPLAY, StreamOptions, Until
 from tests.compare import assert_rows, assert_same, tuples
-from tests.shop import Inbox, clicks, orders, payments
+from tests.shop import Inbox, as_table, clicks, orders, payments
 
 
 class Live:
@@ -203,8 +207,8 @@ def test_on_arrival_a_match_is_emitted_at_once_even_for_a_late_row(spark, tmp_pa
 
 
 def test_a_decided_checkout_can_be_forgotten_after_a_while(spark, tmp_path):
-    handlers = checkout_matcher(remember_ms=5000)
-    live = Live(spark, tmp_path, signals.match_checkouts, PAGE_VIEWS, APP_ORDERS, handlers=handlers)
+    forgetful = {"handlers": checkout_matcher(remember_ms=5000), "with_reloads": True}
+    live = Live(spark, tmp_path, signals.match_checkouts, PAGE_VIEWS, APP_ORDERS, **forgetful)
     reloads = clicks(*[("ada", "/checkout?order=a", ms) for ms in (0, 15_000, 15_001)])
     result = live(reloads, orders(("a", 10_000)), until=Until.END_OF_INPUT)
     outcomes = [(0, "ordered", 10_000), (15_001, "abandoned", None)]
@@ -216,3 +220,93 @@ def test_with_a_short_memory_old_clicks_are_dropped_rather_than_doubled(spark, t
     live(clicks(("ada", "/a", 1000), ("ada", "/a", 60_000)))
     again = live(clicks(*[("ada", "/a", ms) for ms in (1000, 55_000, 60_000)], first_seq=2))
     assert_rows(again.select("ts_ms", "seq"), [(1000, 0), (60_000, 1), (55_000, 3)])
+
+
+def rewrite_offsets(entry: Path, old: str, new: str) -> None:
+    entry.write_text(re.sub(old, new, entry.read_text(), count=1))
+    entry.with_name(f".{entry.name}.crc").unlink()
+
+
+def test_a_clock_that_steps_back_doubles_no_click(spark, tmp_path):
+    live = Live(spark, tmp_path, ingest.drop_resent_clicks)
+    live(clicks(("ada", "/a", 1)))
+    query = tmp_path / "restart/queries/clicks"
+    rewrite_offsets(query / "offsets/0", r'"batchTimestampMs":\d', '"batchTimestampMs":9')
+    for name in ("0", ".0.crc"):
+        (query / "commits" / name).unlink()
+    again = live(clicks(("ada", "/a", 1), ("ada", None, 1), first_seq=1))
+    assert_rows(again.select("seq"), [(0,), (2,)])
+
+
+def test_only_open_waits_are_carried_and_reloads_still_change_nothing(spark, tmp_path):
+    live = Live(spark, tmp_path, signals.match_checkouts, PAGE_VIEWS, APP_ORDERS)
+    checkouts = [("ada", f"/checkout?order={n}", n) for n in (*range(500), 59_000, 60_000)]
+    assert live(clicks(*checkouts), orders(("7", 8), (None, 60_000))).count() == 500
+    carried = f"{tmp_path}/restart/tables/checkouts", f"order_id string, {SAVED_COLUMNS}"
+    assert_rows(VersionedTable(spark, *carried).read().select("order_id"), [("59000",)])
+    reloads = clicks(*[("bob", "/checkout?order=7", ms) for ms in (9, 61_000)], first_seq=502)
+    assert live(reloads, until=Until.END_OF_INPUT).count() == 502
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/checkouts-late").select("seq"), [(502,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "label"),
+    [
+        (reconciliation.reconcile_streams, "reconciliation"),
+        (reconciliation.monitor_outcome_rates, "outcome-rates"),
+        (reconciliation.pair_by_interval, "interval-pairs"),
+        (reconciliation.alert_on_missing_payments, "payment-missing"),
+    ],
+)
+def test_an_order_is_either_reconciled_or_set_aside(side_by_side, tmp_path, job, label):
+    def check(spark, job, label):
+        live = Live(spark, tmp_path / label, job, APP_ORDERS, PAYMENTS)
+        live(orders((None, 60_000)), payments((None, 60_000)))
+        placed = orders(("late", 59_999), ("in time", 60_000), first_seq=1)
+        assert live(placed, until=Until.END_OF_INPUT).count() == 1
+        late = spark.read.parquet(f"{tmp_path}/{label}/out/{label}-late").drop("label", "batch")
+        assert_rows(late, [("app", *placed[0], None)])
+
+    side_by_side(check)
+
+
+def test_a_file_that_arrives_without_a_column_fails_the_stream_by_name(spark, tmp_path):
+    live = Live(spark, tmp_path, traffic.count_user_clicks)
+    live.inboxes[0].deliver(clicks(("ada", "/a", 1)))
+    timeless = as_table(PAGE_VIEWS, clicks(("ada", "/a", 2))).drop_columns("ts_ms")
+    pq.write_table(timeless, live.inboxes[0].folder / "timeless.parquet")
+    with pytest.raises(StreamingQueryException, match="timeless.parquet lacks ts_ms"):
+        live()
+
+
+def test_each_report_requires_only_the_columns_that_it_uses(spark, tmp_path):
+    feed = Feed("plain", "name string, at bigint")
+    names = {"user_column": "name", "url_column": "page", "time_column": "at"}
+    live = Live(spark, tmp_path / "1", traffic.report_on_feed, feed, reports=["uv"], **names)
+    assert_rows(live([("ada", 1), (None, 2), ("ada", 10_000)]), [("uv", 0, 10_000, 2)])
+    assert_rows(live([("bob", 3)], until=Until.END_OF_INPUT).select("uv"), [(2,), (1,)])
+    with pytest.raises(ValueError, match="lacks page"):
+        Live(spark, tmp_path / "2", traffic.report_on_feed, feed, **names)([("ada", 1)])
+
+
+def test_an_order_rewrites_only_its_hour_and_another_restart_folder_is_refused(spark, tmp_path):
+    live = Live(spark, tmp_path, tables.track_order_state, APP_ORDERS, PAYMENTS)
+    before = set(live(orders(("a", 1), ("b", 2 * HOUR), ("c", 3 * HOUR))).inputFiles())
+    moved = live([], payments(("b", HOUR)))
+    assert len(before & set(moved.inputFiles())) == 2
+    expected = [("a", 1, None), ("b", 2 * HOUR, HOUR), ("c", 3 * HOUR, None)]
+    assert_rows(moved.select("order_id", "app_ts_ms", "pay_ts_ms"), expected)
+    sources = [str(inbox.folder) for inbox in live.inboxes]
+    with pytest.raises(ValueError, match="another restart folder"):
+        tables.track_order_state(spark, *sources, f"{tmp_path}/out", f"{tmp_path}/new", REPLAY)
+
+
+def test_a_digest_survives_a_stop_and_is_sent_once_and_never_early(spark, tmp_path):
+    live = Live(spark, tmp_path, signals.send_click_digests, handlers=click_digester(20_000))
+    assert_rows(live(clicks(("ada", "/a", None), (None, "/a", 1), ("ada", "/a", 2))), [])
+    rows = live(clicks(("ada", "/a", 3), first_seq=3), until=Until.END_OF_INPUT).collect()
+    assert sorted(row.seq for row in rows) == [0, 1, 2, 3]
+    for row in rows:
+        digest = [r for r in rows if (r.user_name, r.due_ms) == (row.user_name, row.due_ms)]
+        assert row.digest_clicks == len(digest) and row.fired_ms >= row.due_ms > row.taken_ms
+        assert row.due_ms == min(other.taken_ms for other in digest) + 20_000

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.analytics import reconciliation
 from clicktide.analytics.payments import interval_pairs
 from clicktide.analytics.reconciliation import TURN, Waits, matcher, order_feed, reconcile, usable
 from clicktide.functions.clock import DAY
@@ -58,6 +60,14 @@ def test_the_scan_and_the_handlers_agree(spark, awkward, tiny_slices, wait_ms):
     assert_same(reconcile(feed, waits), keyed_process(feed, ["order_id"], matcher(waits), TURN))
 
 
+def test_ids_with_one_row_per_feed_never_reach_the_handlers(cases, monkeypatch):
+    unique, waits = cases.where(cases.order_id.isin(list(CASES)[:4])), Waits(5000, 1000)
+    expected = keyed_process(unique, ["order_id"], matcher(waits), TURN)
+    monkeypatch.setattr(reconciliation, "matcher", lambda _: replace(matcher(waits), on_row=None))
+    assert_same(reconcile(unique, waits), expected)
+    assert reconciliation.reconcile_on_arrival(unique).count() == 4
+
+
 def test_a_crowded_moment_costs_only_the_pairs_it_gives(spark):
     size, number = 300_000, F.col("id")
     crowd = spark.range(size).select(number.alias("seq"), F.lit("probe").alias("order_id"))

@@ -5,17 +5,21 @@ from __future__ import annotations
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import orc
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import DAY
-from clicktide.jobs import ingest, tables
+from clicktide.functions.clock import DAY, EPOCH, HOUR
+from clicktide.jobs import archive, ingest, tables
 from clicktide.sources import scratch
 from clicktide.sources.feeds import LEDGER_LINES, PAGE_VIEWS, PAYMENTS, MissingColumnsError
-from clicktide.sources.sinks import Sink, replace_days
-from clicktide.sources.versioned import KEPT_VERSIONS, VersionedTable
+from clicktide.sources.files import SharedPath
+from clicktide.sources.sinks import Sink
+from clicktide.sources.versioned import KEPT_VERSIONS, DayTable, VersionedTable
 from tests.compare import assert_rows, tuples
-from tests.shop import clicks, make_shop
+from tests.shop import as_table, clicks, make_shop
 
 
 def click_file(folder, *rows, first_seq=0) -> str:
@@ -28,12 +32,25 @@ def test_a_missing_column_is_named(spark, awkward):
             read(spark, awkward.path(PAYMENTS))
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_column_that_only_one_file_lacks_is_named_with_that_file(spark, tmp_path, file_format):
+    write = {"parquet": pq.write_table, "orc": orc.write_table}[file_format]
+    whole = as_table(PAGE_VIEWS, clicks(("ada", None, None)))
+    for name, table in (("a", whole), ("b", whole.drop_columns(["url", "ts_ms"])), ("c", whole)):
+        write(table, f"{tmp_path}/{name}.{file_format}")
+    with pytest.raises(MissingColumnsError, match="lacks url, ts_ms"):
+        ingest.ingest_clicks(spark, str(tmp_path), f"{tmp_path}/_out", file_format)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_feeds_are_read_from_each_format(spark, tmp_path, file_format):
     rows = clicks(("zoë, k", "/a?b=1", 5), (None, "/b", None))
     writer = spark.createDataFrame(rows, PAGE_VIEWS.schema).write.option("header", True)
     writer.save(f"{tmp_path}/feed", file_format)
     assert_rows(PAGE_VIEWS.read(spark, f"{tmp_path}/feed", file_format), rows)
+    other = PAGE_VIEWS.only("ts_ms", "url").stored_as({"ts_ms": "seq", "url": "link"})
+    read = other.requiring("ts_ms").read(spark, f"{tmp_path}/feed", file_format)
+    assert_rows(read, [(0, None), (1, None)])
 
 
 def test_a_sink_keeps_one_copy_of_a_repeated_batch(spark, tmp_path, capsys):
@@ -42,8 +59,8 @@ def test_a_sink_keeps_one_copy_of_a_repeated_batch(spark, tmp_path, capsys):
     for batch in (0, 1, 1):
         sink.put(spark.range(batch, batch + 1), batch)
     assert_rows(sink.read_labelled(), [("numbers", 0), ("numbers", 1)])
-    Sink(spark, str(tmp_path), "shown", "id bigint", "console").put(spark.range(7, 8), 0)
-    assert "|shown|7  |" in capsys.readouterr().out
+    Sink(spark, str(tmp_path), "shown", "id bigint", "console").put(spark.range(2500), 0)
+    assert capsys.readouterr().out.splitlines() == [f"|shown|{n}|" for n in range(2500)]
 
 
 def test_click_loads_add_up_and_can_be_repeated(spark, tmp_path):
@@ -70,22 +87,70 @@ def test_a_backfill_replaces_its_own_days_only(spark, tmp_path):
         source = click_file(tmp_path / name, *[("ada", "/a", ms) for ms in times])
         return tables.backfill_reports(spark, source, f"{tmp_path}/out", ["user_sliding"], **days)
 
+    def stored_clicks():
+        table = tables.report_table(spark, f"{tmp_path}/out", "user_sliding")
+        return table.read().groupBy("report_day").sum("clicks")
+
     second = date(1970, 1, 2)
     backfill("old", [50_000, DAY + 50_000])
     totals = backfill("new", [DAY + 90_000] * 3 + [2 * DAY], first_day=second, last_day=second)
     assert_rows(totals, [("user_sliding", second, 3, 7)])
-    stored = spark.read.parquet(f"{tmp_path}/out/user_sliding").groupBy("report_day").sum("clicks")
-    assert_rows(stored, [(date(1970, 1, 1), 2), (second, 7)])
+    assert_rows(stored_clicks(), [(EPOCH, 2), (second, 7)])
+    assert_rows(backfill("emptied", [50_000], first_day=second, last_day=second), [])
+    assert_rows(stored_clicks(), [(EPOCH, 2)])
     with pytest.raises(ValueError, match="choose reports"):
         tables.backfill_reports(spark, "unused", "unused", ["no such report"])
 
 
-def test_a_failed_write_leaves_the_stored_days_as_they_were(spark, tmp_path):
-    rows = spark.range(4).withColumn("day", F.col("id") % 2)
-    replace_days(rows, str(tmp_path), "day")
+def test_a_stop_while_writing_or_publishing_changes_no_day(spark, tmp_path, monkeypatch):
+    def table():
+        return DayTable(spark, str(tmp_path), "id bigint, day date", "day")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    rows = spark.range(4).selectExpr("id", "date_from_unix_date(int(id % 2)) AS day")
+    table().replace_days(rows, date.min, date.max)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        replace_days(rows.withColumn("id", F.expr("9 div id")), str(tmp_path), "day")
-    assert_rows(spark.read.parquet(str(tmp_path)), tuples(rows))
+        table().replace_days(rows.withColumn("id", F.expr("9 div id")), date.min, date.max)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(SharedPath, "publish_text", stop)
+        table().replace_days(rows.where("id = 0"), date.min, date.max)
+    assert_rows(table().read(), tuples(rows))
+
+
+def test_a_load_rewrites_only_the_hour_that_it_touches(spark, tmp_path):
+    first = click_file(tmp_path / "1", *[("ada", "/a", hour * HOUR) for hour in range(3)])
+    late = click_file(tmp_path / "2", ("bob", "/a", HOUR), first_seq=3)
+    before = set(tables.merge_click_load(spark, first, f"{tmp_path}/out", 0).inputFiles())
+    after = set(tables.merge_click_load(spark, late, f"{tmp_path}/out", 1).inputFiles())
+    assert len(before & after) == 2 and len(after) == 3
+    with pytest.raises(ValueError, match="stored in periods"):
+        tables.merge_click_load(spark, late, f"{tmp_path}/out", 2, part_ms=60_000)
+
+
+def test_a_purge_survives_a_stop_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    sent = [("bot", "/a", 1), ("Bot", "/a", 2), (None, "/a", 3), ("ada", "/a", 4)]
+    sent += [("bot", "/a", DAY), ("eve", "/a", 2 * DAY)]
+    output, publish = f"{tmp_path}/out", VersionedTable.replace_parts
+    archive.archive_clicks(spark, click_file(tmp_path / "in", *sent), output)
+
+    def purge(*names):
+        pq.write_table(pa.table({"user_name": list(names)}), tmp_path / "names")
+        return archive.purge_visitors(spark, f"{tmp_path}/names", output)
+
+    def stop_afterwards(*arguments, **options):
+        publish(*arguments, **options)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(VersionedTable, "replace_parts", stop_afterwards)
+        purge("bot", None, "bot")
+    purge("bot", None, "bot")
+    restated = purge("ada")
+    assert_rows(restated.select("start_ms", "pv", "uv"), [(0, 2, 2), (2 * DAY, 1, 1)])
+    assert_rows(archive.ClickArchive(spark, output).clicks.read().select("seq"), [(1,), (2,), (5,)])
+    assert set(purge("ada", "bot").inputFiles()) == set(restated.inputFiles())
 
 
 def test_window_traffic_survives_a_stop_within_a_load(spark, tmp_path, monkeypatch):
@@ -121,6 +186,15 @@ def test_versions_rise_and_superseded_files_go(spark, tmp_path):
         table.replace_all(3, spark.range(1))
 
 
+def test_folders_that_earlier_runs_superseded_are_listed_but_left(spark, tmp_path, capsys):
+    for version in range(KEPT_VERSIONS + 3):
+        table = VersionedTable(spark, str(tmp_path), "id bigint", part=F.col("id"))
+        table.replace_parts(version, spark.range(0, 1 if version else 2, 1, 1))
+    tables.list_unused_folders(spark, str(tmp_path))
+    unused = sorted(map(str, tmp_path.glob("data/v[12]-*")))
+    assert capsys.readouterr().out.splitlines() == unused and len(unused) == 2
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch.scratch_scope(spark):
         (path,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()

@@ -13,9 +13,12 @@ import pytest
 from clicktide.analytics.reconciliation import Waits
 from clicktide.functions.clock import DAY
 from clicktide.jobs import ingest, reconciliation, signals, tables, traffic
+from clicktide.plans import live_traffic
+from clicktide.plans import reconciliation as reconciliation_plans
+from clicktide.plans import signals as signal_plans
 from clicktide.plans.common import replay
 from clicktide.sources.feeds import APP_ORDERS, CLICK_MESSAGES, PAGE_VIEWS, PAYMENTS, Feed
-from clicktide.streaming.options import STRICT, StreamOptions, Until
+from clicktide.streaming.options import StreamOptions, Until
 from tests import brute_force
 from tests.compare import assert_rows, assert_same, tuples
 from tests.shop import MIDNIGHT_MS, Inbox, Shop, make_shop
@@ -79,6 +82,8 @@ def run_in_deliveries(spark, job, shop: Shop, feeds: list[Feed], folder: Path, o
     ("job", "feeds", "order"),
     [
         (traffic.count_user_clicks, CLICKS, "ts_ms"),
+        (traffic.count_recent_user_clicks, CLICKS, "ts_ms"),
+        (traffic.report_visitors, CLICKS, "ts_ms"),
         (traffic.log_clicks_and_counts, CLICKS, "ts_ms"),
         (traffic.report_views_per_visitor, CLICKS, "ts_ms"),
         (traffic.process_whole_windows, CLICKS, "ts_ms"),
@@ -121,7 +126,7 @@ def test_event_timers_survive_stops_and_never_fire_early(spark, sane, tmp_path):
 def test_late_clicks_are_judged_alike_however_they_are_delivered(spark, sane, tmp_path):
     job = traffic.count_punctual_clicks
     result = run_in_deliveries(spark, job, sane, CLICKS, tmp_path, "seq")
-    assert_same(result, replay(job, spark, str(sane), PAGE_VIEWS, options=STRICT))
+    assert_same(result, replay(job, spark, str(sane), PAGE_VIEWS))
 
     drops = spark.read.parquet(f"{tmp_path}/out/{traffic.DROPPED}")
     (kept,) = result.groupBy().sum("clicks").first()
@@ -138,13 +143,81 @@ def test_reconciliation_on_arrival_goes_on_across_deliveries(spark, sane, tmp_pa
         for inbox in inboxes:
             rows = [tuple(row.values()) for row in sane.rows(inbox.feed)]
             inbox.deliver([row for row in rows if since_ms <= row[-1] < until_ms])
-        options = STRICT if until_ms == cuts[-1] else StreamOptions(Until.CAUGHT_UP)
+        options = StreamOptions(Until.END_OF_INPUT if until_ms == cuts[-1] else Until.CAUGHT_UP)
         result = reconciliation.reconcile_as_rows_arrive(spark, *folders, options)
         forget_last_commits(tmp_path / "restart")
     expected = brute_force.outcomes_on_arrival(brute_force.sided(*map(sane.rows, ORDERS)))
     assert_rows(result.select("order_id", "outcome", "app_seq", "pay_seq"), expected)
 
 
+def test_late_rows_are_set_aside_once_and_corrected_to_the_batch_result(spark, sane, tmp_path):
+    job, output = reconciliation.reconcile_and_set_aside, f"{tmp_path}/out"
+    live = run_in_deliveries(spark, job, sane, ORDERS, tmp_path, "received_ms")
+    on_time, late = brute_force.split_by_lateness(brute_force.sided(*map(sane.rows, ORDERS)))
+    assert_rows(live, brute_force.outcomes(on_time))
+    for label, rows in ((reconciliation.ON_TIME, on_time), (reconciliation.SET_ASIDE, late)):
+        written = reconciliation.written_by_live_job(spark, output, label)
+        assert_rows(written, [tuple(map(row.get, written.columns)) for row in rows])
+    corrected = reconciliation.correct_outcomes(spark, output)
+    assert_rows(corrected, brute_force.outcomes(on_time + late))
+    again = reconciliation.correct_outcomes(spark, output)
+    assert late and again.inputFiles() == corrected.inputFiles()
+
+
+def test_the_stages_of_late_rows_over_the_stored_feeds(spark, stored_shop):
+    on_time, late = brute_force.split_by_lateness(brute_force.sided(*map(stored_shop.rows, ORDERS)))
+    expected = [
+        (stage, *outcome[:3], outcome[5])
+        for stage, rows in (("live", on_time), ("corrected", on_time + late))
+        for outcome in brute_force.outcomes(rows)
+    ]
+    for row in late:
+        seqs = (row["seq"], None) if row["side"] == "app" else (None, row["seq"])
+        expected.append(("set_aside", row["order_id"], "late", *seqs))
+    assert_rows(reconciliation_plans.reconcile_late_rows_stream(spark, str(stored_shop)), expected)
+
+
+def test_spells_of_late_clicks_do_not_depend_on_the_deliveries(spark, sane, tmp_path):
+    delivered = run_in_deliveries(spark, signals.report_late_spells, sane, CLICKS, tmp_path, "seq")
+    replayed = signal_plans.late_click_spells_stream(spark, str(sane))
+    expected = brute_force.late_spells(sane.rows(PAGE_VIEWS))
+    last_ms = max(click["ts_ms"] or 0 for click in sane.rows(PAGE_VIEWS)) - 1
+    for spells in (replayed, delivered.select(replayed.columns)):
+        assert_rows(spells.drop("fired_watermark_ms"), expected)
+        for due_ms, fired_ms in tuples(spells.select("due_ms", "fired_watermark_ms")):
+            assert fired_ms is None if due_ms > last_ms else due_ms <= fired_ms <= last_ms
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds", "sql"),
+    [
+        (traffic.process_whole_windows, CLICKS, live_traffic.VISITOR_LINES_SQL),
+        (traffic.report_day_so_far, CLICKS, live_traffic.DAY_SO_FAR_SQL),
+        (signals.attach_previous_click, CLICKS, signal_plans.PREVIOUS_CLICKS_SQL),
+        (signals.match_checkouts, [PAGE_VIEWS, APP_ORDERS], signal_plans.CHECKOUT_OUTCOMES_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_replay_in_many_deliveries_drops_no_row(side_by_side, awkward, job, feeds, sql):
+    def check(spark, job, feeds, sql):
+        options = StreamOptions(Until.END_OF_INPUT, replay_rows=500)
+        assert_same(replay(job, spark, str(awkward), *feeds, options=options), awkward.sql(sql))
+
+    side_by_side(check)
+
+
+def test_a_replay_never_holds_much_more_than_one_delivery(spark, stored_shop):
+    def count_released(window_clicks):
+        return window_clicks.groupBy().count()
+
+    job = partial(traffic.process_whole_windows, code=count_released, schema="count bigint")
+    options = StreamOptions(Until.END_OF_INPUT, replay_rows=11_000)
+    counts = replay(job, spark, str(stored_shop), *CLICKS, options=options)
+    released = [count for (count,) in tuples(counts)]
+    assert sum(released) == sum(row["ts_ms"] is not None for row in stored_shop.rows(PAGE_VIEWS))
+    assert max(released) < 13_000 < sum(released) / 3
+
+
 def test_copies_are_recognised_after_a_restart(spark, sane, tmp_path):
     job = ingest.drop_resent_clicks
     result = run_in_deliveries(spark, job, sane, CLICKS, tmp_path, None)

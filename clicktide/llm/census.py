@@ -1,16 +1,19 @@
-"""Corpus-wide counts of word runs, at about four shuffled bytes per run.
+"""Corpus-wide counts of word runs, at a few shuffled bytes per run.
 
 Documents are dealt into bundles of a few megabytes. Each bundle asks about its distinct hashes
 once, however often they occur in it, so a passage that fills a third of the corpus is no hot key.
-Questions and answers travel as packed arrays, one for each bundle and range of hashes.
+Questions and answers travel as packed arrays, one for each asker and range of hashes. With very
+many bundles those would shrink to single hashes, so questions then go by relays that merge them.
 
-Only 32 bits of a hash are compared within its range. A count can therefore be too high, but never
-too low, and every bundle is told the same count for the same hash.
+Only 32 bits of a hash are compared within its last range. A count can therefore be too high, but
+never too low, and every bundle is told the same count for the same hash.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,68 +25,101 @@ from clicktide.llm.batches import bounds_of, objects, pack, run_bounds, unpack
 from clicktide.llm.spread import part_of, parts_for
 
 BUNDLE_BYTES = 2**22
-QUESTIONS = "shard long, bundle long, keys binary, counts binary, indexed binary"
-_ANSWERS = "shard long, bundle long, totals binary"
+# Session setting: into how many ranges one task may split its questions.
+FAN_OUT = "spark.clicktide.censusFanOut"
+DEFAULT_FAN_OUT = 2**14
+QUESTIONS = "shard long, asker long, keys binary, counts binary, indexed binary"
+_ANSWERS = "shard long, asker long, totals binary"
+
+
+def deal_into_bundles(
+    docs: DataFrame, bundle_bytes: int, *keys: Column | str
+) -> tuple[GroupedData, Census]:
+    """Group documents by a column `bundle`, fixed by `keys`, of about `bundle_bytes` of `text`."""
+    spark, row_bytes = docs.sparkSession, F.octet_length("text").cast("long") + 32
+    count = parts_for(spark, docs.agg(F.sum(row_bytes)).first()[0] or 0, bundle_bytes)
+    hops = max(1, math.ceil(math.log(count, int(spark.conf.get(FAN_OUT, str(DEFAULT_FAN_OUT))))))
+    census = Census(hops, math.ceil(count ** (1 / hops)))
+    return docs.withColumn("bundle", part_of(count, *keys)).groupBy("bundle"), census
+
+
+@dataclass(frozen=True)
+class Census:
+    """The way of a question: at each hop, `fan_out` askers meet in a range that much narrower."""
+
+    hops: int
+    fan_out: int
+
+    @property
+    def shards(self) -> int:
+        """The number of last ranges, which is about that of the bundles."""
+        return self.fan_out**self.hops
+
+    def ask(
+        self, asker: int, hashes: np.ndarray, counts: np.ndarray, indexed: np.ndarray, hop: int = 1
+    ) -> pa.Table:
+        """The `QUESTIONS` about sorted distinct `hashes`, of which the asker holds `counts`."""
+        ranges = self.fan_out**hop
+        own_range = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        bounds = run_bounds(own_range)
+        keys = hashes.astype(np.uint32) if hop == self.hops else hashes
+        return pa.table(
+            {
+                "shard": asker - asker % ranges + own_range[bounds[:-1]].astype(np.int64),
+                "asker": np.full(len(bounds) - 1, asker, np.int64),
+                "keys": pa.array([keys[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary()),
+                "counts": _packed(np.minimum(counts, 2**32 - 1).astype(np.uint32), bounds),
+                "indexed": _packed(indexed, bounds),
+            }
+        )
+
+    def answer(self, questions: DataFrame, hop: int = 1) -> GroupedData:
+        """By asker, the total count of each hash if any bundle has indexed it, and otherwise 0."""
+        shards = questions.groupBy("shard")
+        if hop == self.hops:
+            return shards.applyInArrow(_probe_index, _ANSWERS).groupBy("asker")
+
+        def ask_on(asked: pa.Table) -> pa.Table:
+            hashes, entry = np.unique(_keys(asked, np.uint64), return_inverse=True)
+            counts = np.bincount(entry, _unpacked(asked["counts"], np.uint32))
+            indexed = np.bincount(entry, _unpacked(asked["indexed"], np.bool_)) > 0
+            return self.ask(asked["shard"][0].as_py(), hashes, counts, indexed, hop + 1)
+
+        further = self.answer(shards.applyInArrow(ask_on, QUESTIONS), hop + 1)
+        return shards.cogroup(further).applyInArrow(_pass_back, _ANSWERS).groupBy("asker")
 
 
-class Bundles(NamedTuple):
-    """Documents grouped by their column `bundle`, and the number of those groups."""
-
-    groups: GroupedData
-    count: int
-
-
-def deal_into_bundles(docs: DataFrame, bundle_bytes: int, *keys: Column | str) -> Bundles:
-    """Deal documents by `keys` into bundles that hold about `bundle_bytes` of `text`."""
-    row_bytes = F.octet_length("text").cast("long") + 32
-    size = docs.agg(F.sum(row_bytes)).first()[0] or 0
-    count = parts_for(docs.sparkSession, size, bundle_bytes)
-    return Bundles(docs.withColumn("bundle", part_of(count, *keys)).groupBy("bundle"), count)
+def totals_in(answers: pa.Table) -> np.ndarray:
+    """One asker's answers, in the order in which it asked."""
+    return _unpacked(answers.sort_by("shard")["totals"], np.uint32)
 
 
-def ask(
-    bundle: int, shards: int, hashes: np.ndarray, counts: np.ndarray, indexed: np.ndarray
-) -> pa.Table:
-    """A bundle's questions about its sorted distinct `hashes`, of which it holds `counts`."""
-    shard = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-    bounds = run_bounds(shard)
+def _probe_index(asked: pa.Table) -> pa.Table:
+    keys = _keys(asked, np.uint32)
+    index = keys[_unpacked(asked["indexed"], np.bool_)]
+    missing = len(index)
+    entry = pc.index_in(pa.array(keys), pa.array(index)).fill_null(missing).to_numpy()
+    sums = np.bincount(entry, _unpacked(asked["counts"], np.uint32), missing + 1)
+    sums[missing] = 0
+    return _answers(asked, np.minimum(sums, 2**32 - 1).astype(np.uint32)[entry], keys.itemsize)
 
-    def by_shard(values: np.ndarray, encode) -> pa.Array:
-        parts = [encode(values[first:last]) for first, last in zip(bounds, bounds[1:])]
-        return pa.array(parts, pa.binary())
 
-    return pa.table(
-        {
-            "shard": shard[bounds[:-1]].astype(np.int64),
-            "bundle": np.full(len(bounds) - 1, bundle, np.int64),
-            "keys": by_shard(hashes.astype(np.uint32), np.ndarray.tobytes),
-            "counts": by_shard(counts.astype(np.uint32), pack),
-            "indexed": by_shard(indexed, pack),
-        }
-    )
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    hashes, entry = np.unique(_keys(asked, np.uint64), return_inverse=True)
+    return _answers(asked, totals_in(answers)[entry], hashes.itemsize)
 
 
-def answer(questions: DataFrame) -> GroupedData:
-    """Each bundle's answers: the total count of a hash if any bundle indexed it, otherwise 0."""
-    return questions.groupBy("shard").applyInArrow(_probe_index, _ANSWERS).groupBy("bundle")
+def _answers(asked: pa.Table, totals: np.ndarray, key_bytes: int) -> pa.Table:
+    bounds = bounds_of(pc.binary_length(asked["keys"]).to_numpy() // key_bytes)
+    return asked.select(["shard", "asker"]).append_column("totals", _packed(totals, bounds))
 
 
-def totals_in(answers: pa.Table) -> np.ndarray:
-    """One bundle's answers, in the order in which it asked."""
-    return _unpacked(answers.sort_by("shard")["totals"], np.uint32)
+def _keys(asked: pa.Table, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(objects(asked["keys"])), dtype)
 
 
-def _probe_index(questions: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(objects(questions["keys"])), np.uint32)
-    index = keys[_unpacked(questions["indexed"], np.bool_)]
-    missing = len(index)
-    entry = pc.index_in(pa.array(keys), pa.array(index)).fill_null(missing).to_numpy()
-    sums = np.bincount(entry, _unpacked(questions["counts"], np.uint32), missing + 1)
-    sums[missing] = 0
-    totals = np.minimum(sums, 2**32 - 1).astype(np.uint32)[entry]
-    bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // 4)
-    packed = [pack(totals[first:last]) for first, last in zip(bounds, bounds[1:])]
-    return questions.select(["shard", "bundle"]).append_column("totals", pa.array(packed))
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([pack(values[first:last]) for first, last in pairwise(bounds)], pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -23,12 +23,13 @@ from clicktide.llm.components import (
     summary_batches,
     with_originals,
 )
-from clicktide.llm.spread import part_of, store, with_group_totals
+from clicktide.llm.spread import part_of, store, storing_only_its_result, with_group_totals
 from clicktide.llm.vectors import as_matrix, is_finite
 
 _COMPONENTS_AT_ONCE = 2**17
 
 
+@storing_only_its_result
 def embedding_classes(
     vectors: DataFrame,
     threshold: float = 0.98,

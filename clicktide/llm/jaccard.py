@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm import census
 from clicktide.llm.batches import pack, run_bounds, unpack
+from clicktide.llm.census import BUNDLE_BYTES, QUESTIONS, Census, deal_into_bundles, totals_in
 from clicktide.llm.components import (
     LINK_SUMMARY,
     label_classes,
@@ -32,7 +32,7 @@ from clicktide.llm.components import (
     summary_batches,
     with_originals,
 )
-from clicktide.llm.spread import part_of, store, with_group_totals
+from clicktide.llm.spread import part_of, store, storing_only_its_result, with_group_totals
 from clicktide.llm.words import run_hashes, split_words, whole_text
 
 _PROFILES = "id long, size long, tokens binary, n_rare long, family long, digest binary"
@@ -45,12 +45,13 @@ _TOKENS_PER_PLACE = 1024
 _COLUMNS_AT_ONCE = 4096
 
 
+@storing_only_its_result
 def jaccard_classes(
     docs: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
     group_size: int = 512,
-    bundle_bytes: int = census.BUNDLE_BYTES,
+    bundle_bytes: int = BUNDLE_BYTES,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
@@ -64,21 +65,16 @@ def jaccard_classes(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text("text").alias("text"))
-    bundles = census.deal_into_bundles(texts.where("id IS NOT NULL"), bundle_bytes, "id")
-    join = _Join(width, Fraction(threshold).limit_denominator(10**6), bundles.count)
-
-    def count_shingles(bundle):
-        return join.count_shingles(bundle)
-
-    def profile(bundle, answers):
-        return join.profile(bundle, answers)
+    bundles, census = deal_into_bundles(texts.where("id IS NOT NULL"), bundle_bytes, "id")
+    join = _Join(width, Fraction(threshold).limit_denominator(10**6), census)
 
     def open_groups(batches):
         meetings = (row for batch in batches for row in zip(*batch.columns))
         return summary_batches(join.links(*map(_Group.read, meeting)) for meeting in meetings)
 
-    answers = census.answer(bundles.groups.applyInArrow(count_shingles, census.QUESTIONS))
-    profiles = store(bundles.groups.cogroup(answers).applyInArrow(profile, _PROFILES))
+    questions = bundles.applyInArrow(lambda bundle: join.count_shingles(bundle), QUESTIONS)
+    answered = bundles.cogroup(census.answer(questions))
+    profiles = store(answered.applyInArrow(lambda own, told: join.profile(own, told), _PROFILES))
     linkable = profiles.where("digest IS NOT NULL")
     items = store(with_originals(linkable.drop("tokens")))
     matrix = store(_token_group_matrix(items, linkable.select("id", "tokens"), group_size))
@@ -194,7 +190,7 @@ class _Join:
 
     width: int
     threshold: Fraction
-    shards: int
+    census: Census
 
     def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
         return -(-sizes * self.threshold.numerator // self.threshold.denominator)
@@ -216,13 +212,13 @@ class _Join:
     def count_shingles(self, bundle: pa.Table) -> pa.Table:
         _, distinct, _, shingles = self.shingle_sets(bundle)
         counts = np.bincount(shingles)
-        return census.ask(bundle["bundle"][0].as_py(), self.shards, distinct, counts, counts > 0)
+        return self.census.ask(bundle["bundle"][0].as_py(), distinct, counts, counts > 0)
 
     def profile(self, bundle: pa.Table, answers: pa.Table) -> pa.Table:
         """Each document's size and, if it could be linked, its shared tokens from the rarest up."""
         ids, distinct, docs, shingles = self.shingle_sets(bundle)
         sizes = np.bincount(docs, minlength=len(ids))
-        frequencies = census.totals_in(answers)[shingles]
+        frequencies = totals_in(answers)[shingles]
         shared = frequencies > 1
         tokens, frequencies = distinct.view(np.int64)[shingles[shared]], frequencies[shared]
         bounds = np.searchsorted(docs[shared], np.arange(len(ids) + 1))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.session import not_yet_set, scoped_settings
-from clicktide.sources.scratch import materialize
+from clicktide.sources.scratch import materialize, scratch_scope
 
 _SALT = "_salt"
 _STORING = {
@@ -25,6 +28,18 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def storing_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the result of an operator on a DataFrame, and remove the tables it made on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        outside_the_scope = copy_context()
+        with scratch_scope(rows.sparkSession):
+            return outside_the_scope.run(store, operator(rows, *args, **kwargs))
+
+    return run
+
+
 def parts_for(spark: SparkSession, amount: int, per_part: int) -> int:
     """How many parts give each at most `per_part`, and each core one unless they would be tiny."""
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(16 * amount / per_part))

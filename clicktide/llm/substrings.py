@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm import census
 from clicktide.llm.batches import run_bounds
+from clicktide.llm.census import BUNDLE_BYTES, QUESTIONS, Census, deal_into_bundles, totals_in
 from clicktide.llm.words import Words, run_hashes, split_words, whole_text
 
 _HITS = "shard long, bundle long, start long, end long, anchor long, context binary"
@@ -37,7 +37,7 @@ def remove_repeats(
     docs: DataFrame,
     min_words: int = 35,
     crowd: int = 1024,
-    bundle_bytes: int = census.BUNDLE_BYTES,
+    bundle_bytes: int = BUNDLE_BYTES,
 ) -> DataFrame:
     """Cut from `text` every run of at least `min_words` words that also stands anywhere else.
 
@@ -53,23 +53,16 @@ def remove_repeats(
         raise ValueError("min_words must be at least 1")
     row = F.struct(*map(_carried, docs.drop(*_ADDED).columns))
     packed = docs.select("doc_id", whole_text("text").alias("text"), row.alias("row"))
-    bundles = census.deal_into_bundles(packed, bundle_bytes, "doc_id", "text")
-    search = _Search(min_words, crowd, bundles.count)
+    bundles, census = deal_into_bundles(packed, bundle_bytes, "doc_id", "text")
+    search = _Search(min_words, crowd, census)
+    answers = census.answer(bundles.applyInArrow(lambda bundle: search.probe(bundle), QUESTIONS))
+    hits = bundles.cogroup(answers).applyInArrow(
+        lambda bundle, answers: search.cut_out_hits(bundle, answers), _HITS
+    )
+    spans = hits.groupBy("shard").applyInArrow(lambda hits: search.extend(hits), _SPANS)
 
-    def probe(bundle):
-        return search.probe(bundle)
-
-    def cut_out_hits(bundle, answers):
-        return search.cut_out_hits(bundle, answers)
-
-    def extend(hits):
-        return search.extend(hits)
-
-    answers = census.answer(bundles.groups.applyInArrow(probe, census.QUESTIONS))
-    hits = bundles.groups.cogroup(answers).applyInArrow(cut_out_hits, _HITS)
-    spans = hits.groupBy("shard").applyInArrow(extend, _SPANS).groupBy("bundle")
     schema = packed.select("row", F.lit(None).cast(f"struct<{_FINDINGS}>").alias("found")).schema
-    cleaned = bundles.groups.cogroup(spans).applyInArrow(_remove_spans, schema)
+    cleaned = bundles.cogroup(spans.groupBy("bundle")).applyInArrow(_remove_spans, schema)
     with_text = F.col("row").withField("text", F.concat("row.text", "found.rest"))
     found = [f"found.{name}" for name in _ADDED]
     return cleaned.withColumn("row", with_text).select("row.*", *found)
@@ -87,7 +80,7 @@ class _Search:
 
     min_words: int
     crowd: int
-    shards: int
+    census: Census
 
     @property
     def block(self) -> int:
@@ -107,7 +100,7 @@ class _Search:
         anchors = np.sort(hashes[(starts - words.bounds[texts]) % self.block == 0])
         indexed = np.zeros(len(distinct), bool)
         indexed[np.searchsorted(distinct, anchors)] = True
-        return census.ask(bundle["bundle"][0].as_py(), self.shards, distinct, counts, indexed)
+        return self.census.ask(bundle["bundle"][0].as_py(), distinct, counts, indexed)
 
     def cut_out_hits(self, bundle: pa.Table, answers: pa.Table) -> pa.Table:
         """The hits that stand for a bundle's possible repeats, each with its context."""
@@ -117,7 +110,7 @@ class _Search:
         hashes, totals = np.zeros((2, len(word_hashes)), np.uint64)
         hashes[starts] = run_hashes(word_hashes, starts, self.block)
         _, asked = np.unique(hashes[starts], return_inverse=True)
-        totals[starts] = census.totals_in(answers)[asked]
+        totals[starts] = totals_in(answers)[asked]
 
         # A window can only be repeated if the block of its own text that lies in it was hit.
         windows, texts = words.windows(self.min_words)
@@ -131,7 +124,7 @@ class _Search:
         first, last = bounds[:-1], bounds[1:] - 1
         hits = pd.DataFrame(
             {
-                "shard": (keys[first] >> np.uint64(32)).astype(np.int64) % self.shards,
+                "shard": (keys[first] >> np.uint64(32)).astype(np.int64) % self.census.shards,
                 "bundle": bundle["bundle"][0].as_py(),
                 "start": windows[first],
                 "end": windows[last] + self.min_words,

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from clicktide.llm.census import FAN_OUT
 from clicktide.llm.substrings import remove_repeats
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -43,9 +44,12 @@ def repetitive_texts(width: int) -> list[str | None]:
     return [*texts, prose(2, 20_000), f"{own(7)} {prose(2, 5000)}"]
 
 
-@pytest.mark.parametrize(("width", "crowd"), [(35, 1024), (35, 3), (12, 20), (1, 2)])
-def test_exactly_the_covered_words_go(side_by_side, width, crowd):
-    def check(spark, width, crowd):
+@pytest.mark.parametrize(
+    ("width", "crowd", "fan_out"), [(35, 1024, 1000), (35, 3, 6), (12, 20, 3), (1, 2, 1000)]
+)
+def test_exactly_the_covered_words_go(side_by_side, width, crowd, fan_out):
+    def check(spark, width, crowd, fan_out):
+        spark.conf.set(FAN_OUT, fan_out)
         texts = repetitive_texts(width)
         cleaned = remove_repeats(documents(spark, enumerate(texts)), width, crowd, 20_000)
         rows = zip(sorted(tuples(cleaned)), texts, covered_words(texts, width), strict=True)

@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from clicktide.llm.batches import column_function, pack, unpack
 from clicktide.llm.spread import part_of, parts_for, store
@@ -34,9 +33,9 @@ _QUERIES_PER_TILE = 1024
 _COMPONENTS_AT_ONCE = 2**17
 # Bounds are loosened by this share of the lengths involved, which covers any rounding.
 _SLACK = 1e-6
-_VISITS = pa.schema(
-    [(name, pa.int64()) for name in ("annulus", "block")]
-    + [(name, pa.binary()) for name in ("query_ids", "queries", "floors", "lows", "highs")]
+_VISITS = (
+    "annulus long, blocks long, query_ids binary, queries binary, "
+    "floors binary, lows binary, highs binary"
 )
 _SCORES = "query_id long, vec_id long, score double"
 
@@ -128,15 +127,17 @@ class PivotIndex:
     def _scores(self, asking: DataFrame, wave: range, k: int, skip_own_id: bool) -> DataFrame:
         pivots, directory = self.pivots, self.directory
 
-        def plan_visits(tile):
-            return _visits(tile, wave, pivots, directory)
+        def plan_visits(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for visit in _visits(pa.Table.from_batches(tile), wave, pivots, directory):
+                yield pa.RecordBatch.from_pylist([visit])
 
-        def scan_blocks(batches):
+        def scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
                     yield from _scan(batch.slice(row, 1).to_pylist()[0], k, skip_own_id)
 
-        visits = asking.groupBy("tile").applyInArrow(plan_visits, from_arrow_schema(_VISITS))
+        visits = asking.groupBy("tile").applyInArrow(plan_visits, _VISITS)
+        visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         return visits.join(self.blocks, ["annulus", "block"]).mapInArrow(scan_blocks, _SCORES)
 
 
@@ -184,8 +185,8 @@ def _sorted_block(rows: pa.Table) -> pa.Table:
     return pa.table(place | {name: [pack(values)] for name, values in arrays.items()})
 
 
-def _visits(tile: pa.Table, wave: range, pivots: _Pivots, directory: pa.Table) -> pa.Table:
-    """For each block, those queries of a tile whose turn it is and whose radius reaches it."""
+def _visits(tile: pa.Table, wave: range, pivots: _Pivots, directory: pa.Table) -> Iterator[dict]:
+    """For each annulus, those queries of a tile whose turn it is and whose radius reaches it."""
     queries = as_matrix(tile["vector"], pivots.width)
     floors = tile["floor"].fill_null(-np.inf).to_numpy()
     squares = (queries**2).sum(axis=1) + pivots.length**2
@@ -199,7 +200,6 @@ def _visits(tile: pa.Table, wave: range, pivots: _Pivots, directory: pa.Table) -
     np.put_along_axis(due, turns[:, wave.start : wave.stop], True, axis=1)
     due &= bounds <= radius[:, None]
 
-    rows = []
     for place in np.flatnonzero(due.any(axis=0)):
         who = due[:, place]
         arrays = {
@@ -209,9 +209,8 @@ def _visits(tile: pa.Table, wave: range, pivots: _Pivots, directory: pa.Table) -
             "lows": to_pivot[who, place] - radius[who],
             "highs": to_pivot[who, place] + radius[who],
         }
-        visit = {name: pack(values) for name, values in arrays.items()} | {"annulus": annuli[place]}
-        rows += [visit | {"block": block} for block in range(blocks[place])]
-    return pa.Table.from_pylist(rows, _VISITS)
+        packed = {name: pack(values) for name, values in arrays.items()}
+        yield {"annulus": annuli[place], "blocks": blocks[place]} | packed
 
 
 def _pivot_distances(queries: np.ndarray, pivots: _Pivots) -> np.ndarray:

@@ -56,7 +56,7 @@ def test_a_good_score_rules_out_the_annuli_of_other_clusters(spark):
     floor = np.sort(points @ points[0])[-10]
     tile = pa.table({"query_id": [0], "vector": [points[0]], "floor": [floor]})
     visits = search._visits(tile, range(10**6), index.pivots, index.directory)
-    assert 0 < len(visits["annulus"].unique()) < index.directory.num_rows / 2
+    assert 0 < len(list(visits)) < index.directory.num_rows / 2
 
 
 @pytest.mark.parametrize("block_size", [512, 16])

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from clicktide.llm import queries
+from clicktide.llm.__main__ import COMMANDS, main
 from tests.compare import assert_same
 from tests.llm.corpus import run_sql
 
@@ -16,16 +17,6 @@ WITH_SQL = [
     (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL),
     (queries.near_duplicate_vectors, queries.NEAR_DUPLICATE_VECTORS_SQL),
 ]
-ALL = [
-    *(query for query, _ in WITH_SQL),
-    queries.packed_sequences,
-    queries.token_round_trips,
-    queries.quality_scores,
-    queries.document_languages,
-    queries.document_licenses,
-    queries.pseudonymized_documents,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture(scope="module")
@@ -45,9 +36,17 @@ def test_query_equals_its_sql(side_by_side, data_root, query, sql):
     side_by_side(check)
 
 
-@pytest.mark.parametrize("query", ALL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*COMMANDS, corpus_pipeline.run], ids=lambda run: run.__name__)
 def test_empty_tables_give_no_rows(side_by_side, empty_corpus, query):
     def check(spark, query):
         assert query(spark, str(empty_corpus)).collect() == []
 
     side_by_side(check)
+
+
+def test_the_command_line_lists_the_queries_and_writes_a_result(spark, data_root, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "near-duplicate-documents" in capsys.readouterr().out
+    main(f"document-licenses --data-dir {data_root}/sf0.001 --output {tmp_path}/o".split(), spark)
+    assert spark.read.parquet(f"{tmp_path}/o").where("license = 'MIT'").count() > 0

@@ -25,6 +25,8 @@ MAX_SLICES = 32_768
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
+# The start of a text cuts an order as well as all of it, and keeps the sample and the plan small.
+_CUT_CHARACTERS = 100
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -102,8 +104,10 @@ class Slices:
             return {}
         fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
         as_json = [F.to_json(F.struct(*part), _EXACT_JSON) for part in (self.keys, self._position)]
+        texts = [name for name, kind in rows.dtypes if kind == "string" and name not in self.keys]
         sample = (
             rows.sample(fraction, seed=2)
+            .withColumns({name: F.substring(name, 1, _CUT_CHARACTERS) for name in texts})
             .orderBy(self._key_hash, *self.keys, *self.order)
             .limit(4 * wanted * _SAMPLES_PER_SLICE)
             .select(self._key_hash, *as_json)

@@ -169,9 +169,10 @@ def track_order_state(
     def upsert(batch: MicroBatch) -> None:
         parts = table.parts_of(batch.rows)
         # An id that is not in its period is new, or an older delivery has just moved it there.
-        strays = batch.rows.join(table.read(parts=parts), "order_id", "left_anti")
-        since = F.explode(F.sequence("period_ms", "last_period_ms", F.lit(part_ms)))
-        parts |= table.parts_of(strays.select(since.alias("period_ms")))
+        strays = batch.rows.where("period_ms < last_period_ms")
+        strays = strays.join(table.read(parts=parts), "order_id", "left_anti")
+        low, high = strays.agg(F.min("period_ms"), F.max("last_period_ms")).fillna(0).first()
+        parts |= {part for part in table.parts() if low < part <= high}
         unchanged = table.read(parts=parts).join(batch.rows, "order_id", "left_anti")
         table.replace_parts(batch.number, stack(unchanged, batch.rows), emptied=parts)
 

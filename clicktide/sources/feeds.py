@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -64,12 +64,14 @@ class Feed:
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """The rows stored in a file or folder. Executors first check every file's columns."""
         reader = spark.read.format(file_format).options(**_READ_OPTIONS.get(file_format, {}))
-        schema = self._file_schema(spark, path, file_format)
-        if absent := self._absence_tests(file_format):
+        absent = self._absence_tests(file_format)
+        is_tested = absent.keys() == self._required().keys()
+        schema = self._schema() if is_tested else self._file_schema(spark, path, file_format)
+        if absent:
             files = reader.schema(_with_defaults(schema, absent)).load(path)
             lacking = files.where(reduce(or_, absent.values())).select(self._complaint(absent))
-            if complaint := lacking.agg(F.min("complaint")).first()[0]:
-                raise MissingColumnsError(complaint)
+            if found := lacking.first():
+                raise MissingColumnsError(found.complaint)
         return self._declared(reader.schema(schema).load(path), {})
 
     def stream(
@@ -92,29 +94,33 @@ class Feed:
         names, declared = dict(self.stored_names), as_schema(self.schema)
         return {names.get(name, name): declared[name] for name in self.selected or declared.names}
 
-    def _requires(self, field: StructField) -> bool:
-        return not self.required or field.name in self.required
+    def _required(self) -> dict[str, StructField]:
+        return {
+            name: field
+            for name, field in self._fields().items()
+            if not self.required or field.name in self.required
+        }
+
+    def _schema(self, names: Sequence[str] = ()) -> StructType:
+        """The stored columns, or these, of which the undeclared ones are read as text."""
+        types = {name: field.dataType for name, field in self._fields().items()}
+        return StructType([StructField(n, types.get(n, StringType())) for n in names or types])
 
     def _file_schema(self, spark: SparkSession, path: str, file_format: str) -> StructType:
         """The schema to read with, checked against one file. CSV needs all of its header."""
-        fields = self._fields()
-        names = list(fields)
-        if file_format != "json" and SharedPath(spark, path).names():
-            found = spark.read.format(file_format).option("header", True).load(path).columns
-            lacks = [n for n in names if n not in found and self._requires(fields[n])]
-            if lacks:
-                raise MissingColumnsError(f"{self.name} at {path} lacks {', '.join(lacks)}")
-            names = found if file_format == "csv" else names
-        types = [fields[name].dataType if name in fields else StringType() for name in names]
-        return StructType([*map(StructField, names, types)])
+        if file_format == "json" or not SharedPath(spark, path).names():
+            return self._schema()
+        found = spark.read.format(file_format).option("header", True).load(path).columns
+        if lacks := [name for name in self._required() if name not in found]:
+            raise MissingColumnsError(f"{self.name} at {path} lacks {', '.join(lacks)}")
+        return self._schema(found if file_format == "csv" else ())
 
     def _absence_tests(self, file_format: str) -> dict[str, Column]:
         """For required columns, whether a row that was read with defaults comes without them."""
         return {
-            name: _stored(name) == F.expr(_ABSENT[kind])
-            for name, field in self._fields().items()
-            if file_format in _SELF_DESCRIBING and self._requires(field)
-            if (kind := field.dataType.simpleString()) in _ABSENT
+            name: _stored(name) == F.expr(_ABSENT[field.dataType.simpleString()])
+            for name, field in self._required().items()
+            if file_format in _SELF_DESCRIBING and field.dataType.simpleString() in _ABSENT
         }
 
     def _complaint(self, absent: dict[str, Column]) -> Column:

@@ -60,12 +60,18 @@ class VersionedTable:
         """The number that follows the newest version; 0 for a new table."""
         return self._versions[-1] + 1 if self._versions else 0
 
+    def parts(self) -> set[int]:
+        """The parts of the newest version."""
+        return {int(part) for part in self._folders()}
+
     def parts_of(self, rows: DataFrame) -> set[int]:
-        """The stored parts in which `rows` fall. There are no more of them than the list holds."""
-        stored = F.from_json(F.lit(json.dumps([*map(int, self._folders())])), "array<bigint>")
-        parts = self._spark.range(1).select(F.explode(stored).alias("part"))
-        touched = rows.select(self._part.alias("part")).distinct().join(parts, "part", "left_semi")
-        return {part for (part,) in touched.collect()} if self._versions else set()
+        """Those of the `parts` in which `rows` fall."""
+        if not (stored := self.parts()):
+            return set()
+        listed = F.from_json(F.lit(json.dumps(list(stored))), "array<bigint>")
+        touched = rows.select(self._part.cast("bigint").alias("part")).distinct()
+        parts = self._spark.range(0, 1, 1, 1).select(F.explode(listed).alias("part"))
+        return {part for (part,) in touched.join(parts, "part", "left_semi").collect()}
 
     def unused_folders(self) -> list[str]:
         """The folders that none of the last `KEPT_VERSIONS` versions reads. They may be deleted."""

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.clock import DAY, EPOCH, HOUR
 from clicktide.jobs import archive, ingest, tables
+from clicktide.plans.common import replay
 from clicktide.sources import scratch
-from clicktide.sources.feeds import LEDGER_LINES, PAGE_VIEWS, PAYMENTS, MissingColumnsError
+from clicktide.sources.feeds import (
+    CLICK_MESSAGES,
+    LEDGER_LINES,
+    PAGE_VIEWS,
+    PAYMENTS,
+    MissingColumnsError,
+)
 from clicktide.sources.files import SharedPath
 from clicktide.sources.sinks import Sink
 from clicktide.sources.versioned import KEPT_VERSIONS, DayTable, VersionedTable
 from tests.compare import assert_rows, tuples
-from tests.shop import as_table, clicks, make_shop
+from tests.shop import PAYLOADS, as_table, clicks, make_shop
 
 
 def click_file(folder, *rows, first_seq=0) -> str:
@@ -82,6 +89,21 @@ def test_a_ledger_file_can_be_loaded_again_with_more_lines(spark, awkward, tmp_p
     assert_rows(loaded, tuples(ingest.ingest_ledgers(spark, whole, f"{tmp_path}/once")))
 
 
+def test_quarantines_keep_what_they_reject_word_for_word(spark, awkward, tmp_path):
+    verdicts = ingest.ingest_ledgers(spark, awkward.path(LEDGER_LINES), f"{tmp_path}/ledgers")
+    lines = {(row["file_name"], row["line_no"]): row["line"] for row in awkward.rows(LEDGER_LINES)}
+    rejected = tuples(verdicts.where("verdict != 'ok'").select("file_name", "line_no"))
+    kept = spark.read.parquet(f"{tmp_path}/ledgers/quarantine").drop("feed", "verdict")
+    assert_rows(kept, [(*place, lines[place]) for place in rejected])
+
+    job, output = ingest.ingest_click_messages, f"{tmp_path}/messages"
+    verdicts = replay(job, spark, str(awkward), CLICK_MESSAGES, output=output)
+    numbers = tuples(verdicts.where("verdict != 'ok'").select("msg_id"))
+    kept = spark.read.parquet(f"{output}/quarantine").select("msg_id", "payload")
+    assert_rows(kept, [(number, PAYLOADS[number]) for (number,) in numbers])
+    assert rejected and numbers
+
+
 def test_a_backfill_replaces_its_own_days_only(spark, tmp_path):
     def backfill(name, times, **days):
         source = click_file(tmp_path / name, *[("ada", "/a", ms) for ms in times])

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,7 +14,7 @@ from clicktide.llm import queries
 from clicktide.llm.spread import store
 from clicktide.llm.tokenizer_files import tokenizer_path
 from tests.compare import tuples
-from tests.llm.corpus import with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words_of
 from tests.llm.test_jaccard import all_pairs
 from tests.llm.test_substrings import covered_words
 
@@ -43,3 +47,25 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, data_root):
     for doc_id, _, ids in sorted(tuples(pieces)):
         packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
     assert {doc_id: library.decode(ids[:-1]) for doc_id, ids in packed.items()} == private
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_nulls_repeated_rows_and_long_texts(side_by_side, data_root, name, stage):
+    def check(spark, name, stage):
+        rows = [*enumerate([*ODD_TEXTS, "long" * 50_000], 1000), (1003, "one"), (None, "nameless")]
+        docs = with_clashing_columns(documents(spark, rows))
+        docs = docs.selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
+        result = stage(spark, docs, str(data_root / "sf0.001"))
+        gone = {1004, None} if name == "jaccard_join" else set()
+        assert {row.doc_id for row in result.collect()} == {doc_id for doc_id, _ in rows} - gone
+
+    side_by_side(check)
+
+
+def test_the_example_in_the_readme_runs(spark):
+    readme = (Path(queries.__file__).parent / "README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    rows = [(1, "Free words."), (2, "free  words."), (3, "Licensed under CC BY-NC 4.0.")]
+    names = {"docs": documents(spark, rows)}
+    exec(example, names)
+    assert tuples(names["sequences"].select("doc_ids")) == [([1],)]

@@ -78,7 +78,8 @@ def estimated_visitors(clicks: DataFrame, windows: Windows) -> DataFrame:
 def url_traffic(clicks: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Per window and url: `clicks`, `uv` and `click_share`, its part of the window's clicks."""
     per_url = views_and_visitors(clicks, windows, ["url"])
-    totals = per_url.groupBy("start_ms").agg(F.sum("pv").alias("total"))
+    # Scanning the times alone once more costs less than going through the shuffled urls again.
+    totals = window_aggregate(clicks, windows, [F.count("*").alias("total")]).drop("end_ms")
     share = (F.col("pv") / F.col("total")).alias("click_share")
     return lookup(per_url, totals, ["start_ms"]).select(
         *BOUNDS, "url", F.col("pv").alias("clicks"), "uv", share

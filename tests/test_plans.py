@@ -47,9 +47,8 @@ def test_scans_read_only_the_columns_in_use_and_push_their_filters(spark, awkwar
     assert "PushedFilters: [IsNotNull(ts_ms)]" in plan
 
 
-@pytest.mark.parametrize("query", [journeys.user_sessions, traffic.url_traffic_sliding])
-def test_the_last_plan_scans_the_clicks_once_even_with_hot_keys(spark, awkward, tiny_slices, query):
-    result = query(spark, str(awkward))
+def test_the_last_plan_of_visits_scans_the_clicks_once_with_hot_keys(spark, awkward, tiny_slices):
+    result = journeys.user_sessions(spark, str(awkward))
     result.collect()
     final_plan = plan_of(result).partition("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet \[[^]]*ts_ms", final_plan)) == 1

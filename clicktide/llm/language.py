@@ -8,13 +8,14 @@ gives every word of a text its chance of each language.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm.batches import (
@@ -27,6 +28,7 @@ from clicktide.llm.batches import (
 )
 from clicktide.llm.crf import forward_backward
 from clicktide.llm.learning import Adam
+from clicktide.llm.spread import part_of, store
 from clicktide.llm.words import split_words, utf8_bytes, whole_text
 
 UNDETERMINED = "und"
@@ -105,37 +107,39 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_passages: int = 20_000, lexicon_size: int = 50_000
+    docs: DataFrame, max_passages: int = 20_000, max_entries: int = 500_000
 ) -> LanguageModel:
     """Learn the languages that `lang` gives for the `text` of documents.
 
-    The lexicon holds the `lexicon_size` entries that are most frequent in their languages. The
-    field is fitted to at most `max_passages` labelled rows, chosen by hash, with one passage of 400
-    characters from each. Languages share both numbers equally. Rows with a null language or
-    without letters are left out, and other columns are ignored.
+    The field is fitted to at most `max_passages` labelled rows, chosen by hash, with one passage of
+    400 characters from each. The lexicon takes the words so frequent in their language that there
+    cannot be more than `max_entries` of them. Languages share both numbers equally. Rows with a
+    null language or without letters are left out, and other columns are ignored.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
-    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    n_languages = max(docs.select("lang").dropna().distinct().count(), 1)
+    labelled = labelled.where("lang IS NOT NULL")
+    sizes = store(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    n_languages = max(sizes.count(), 1)
 
     counts = labelled.mapInArrow(_count_words, "lang string, word string, n long")
-    counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    entries = _first_per_language(counts, lexicon_size // n_languages, F.desc("n"), "word")
+    counts = store(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    totals = store(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+    # From 0 for the rarest word that is taken up to 1 for a language's only word.
+    usage = 1 + F.log(F.col("n") / F.col("total")) / math.log(max(max_entries / n_languages, 2))
+    entries = counts.join(totals, "lang").withColumn("usage", usage).where("usage > 0")
 
     room = F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1))
-    start = (1 + F.pmod(F.xxhash64("text"), room)).cast("int")
-    passages = labelled.withColumn("text", F.substring("text", start, _PASSAGE_CHARACTERS))
-    passages = _first_per_language(passages, max_passages // n_languages, F.xxhash64("text"))
-    return _fitted(_untrained(sorted(set(passages["lang"].to_pylist())), entries), passages)
-
-
-def _first_per_language(rows: DataFrame, count: int, *order: Column | str) -> pa.Table:
-    """Salted parts choose first, so that a dominant language is not sorted in one task."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for keys in (["lang", F.pmod(F.xxhash64(*rows.columns), F.lit(salts))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        rows = rows.withColumn("place", place).where(F.col("place") <= count)
-    return rows.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    start = (1 + part_of(room, "text")).cast("int")
+    passages = labelled.where(F.col("text").rlike(r"\p{L}")).join(sizes, "lang")
+    passages = passages.select(
+        (part_of(2**40, "text") / 2**40 * F.col("size")).alias("place"),
+        "lang",
+        F.substring("text", start, _PASSAGE_CHARACTERS).alias("text"),
+    )
+    drawn = passages.where(F.col("place") < max_passages / n_languages).distinct()
+    sample = drawn.orderBy(*drawn.columns).limit(max_passages).toArrow()
+    languages = sorted(row.lang for row in totals.collect())
+    return _fitted(_untrained(languages, entries.toArrow()), sample)
 
 
 def _spellings(texts: pa.Array | pa.ChunkedArray) -> _Spellings:
@@ -177,12 +181,10 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _untrained(languages: list[str], entries: pa.Table) -> LanguageModel:
-    """A word's usage in a language falls from 1 with the logarithm of its rank there."""
     count, words = max(len(languages), 1), entries["word"].combine_chunks().dictionary_encode()
     usage = np.zeros((len(words.dictionary) + 1, count), np.float32)
     column = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    ranks = entries["place"].to_numpy()
-    usage[words.indices.to_numpy(), column] = 1 - np.log(ranks) / np.log(ranks.max(initial=1) + 1)
+    usage[words.indices.to_numpy(), column] = entries["usage"].to_numpy()
     shapes = ((2**_FEATURE_BITS, count), (count, count), (count, count))
     weights = (np.zeros(shape, np.float32) for shape in shapes)
     return LanguageModel(languages, words.dictionary, usage, *weights)

@@ -15,11 +15,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.batches import bounds_of
-from clicktide.llm.spread import part_of, store
+from clicktide.llm.spread import part_of, store, with_turns
 
 _SHARDS_PER_DISTRICT = 16
 _ADDED = ("sequence_id", "offset")
@@ -45,11 +45,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 2**15) ->
     districts = math.ceil(shards / _SHARDS_PER_DISTRICT)
 
     # Within a district, the pieces of each length are dealt to the shards in turn.
-    turn = F.row_number().over(Window.partitionBy("district", "length").orderBy("doc_id", "piece"))
     hands = math.ceil(shards / districts)
-    dealt = items.withColumn("district", part_of(districts, "doc_id", "piece")).withColumn(
-        "shard", F.col("district") * hands + (turn + part_of(hands, "district", "length")) % hands
-    )
+    items = items.withColumn("district", part_of(districts, "doc_id", "piece"))
+    hand = (F.col("turn") + part_of(hands, "district", "length")) % hands
+    dealt = with_turns(items, ["district", "length"], ["doc_id", "piece"])
+    dealt = dealt.withColumn("shard", F.col("district") * hands + hand)
 
     def place_shard(shard):
         return _placements(shard, capacity)

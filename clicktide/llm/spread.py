@@ -72,6 +72,15 @@ def with_group_totals(
     return salted.join(whole, [key, _SALT]).drop(_SALT)
 
 
+def with_turns(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Number the rows of each non-null key from 1 as `turn`, one salt after the other."""
+    salted, within_salt = _salted(rows, *order), Window.partitionBy(*keys, _SALT).orderBy(*order)
+    sizes = salted.groupBy(*keys, _SALT).agg(F.count("*").alias("turn"))
+    earlier = F.sum("turn").over(Window.partitionBy(*keys).orderBy(_SALT)) - F.col("turn")
+    numbered = salted.join(sizes.withColumn("turn", earlier), [*keys, _SALT])
+    return numbered.withColumn("turn", F.col("turn") + F.row_number().over(within_salt)).drop(_SALT)
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
     """Left-join a table of one row per key, copying its rows only to the salts that ask."""
     salted = _salted(rows, spread_by)
@@ -79,6 +88,6 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str)
     return salted.join(answers, [*keys, _SALT], "left").drop(_SALT)
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+def _salted(rows: DataFrame, *spread_by: str) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, part_of(salts, spread_by))
+    return rows.withColumn(_SALT, part_of(salts, *spread_by))

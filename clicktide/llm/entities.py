@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NameLists = Sequence[Sequence[str]]
+
 # Common given names. Each list is of one script and gender, and stands in only for itself.
-GIVEN_NAMES = (
-    "Alice Anna Carmen Claire Elizabeth Emily Emma Hannah Isabel Jane Jennifer Julia Laura Linda "
-    "Lucia Maria Marie Mary Olivia Patricia Sarah Sophie Susan Ursula".split(),
-    "Andreas Antonio Carlos Daniel David Hans James Javier Jean John José Juan Klaus Louis "
-    "Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William".split(),
+GIVEN_NAMES: NameLists = (
+    "Aisha Alice Amanda Ana Angela Anna Barbara Camille Carmen Catherine Claire Claudia Elena "
+    "Elizabeth Emily Emma Fatima Giulia Hannah Helen Ingrid Isabel Jane Jennifer Jessica Julia "
+    "Karen Katharina Laura Linda Lisa Lucia Margaret Maria María Marie Mary Michelle Monika "
+    "Nathalie Olivia Patricia Priya Rachel Sabine Sarah Sophie Susan Ursula".split(),
+    "Ahmed Alejandro Andreas Andrew Anthony Antonio Brian Carlos Charles Christopher Daniel David "
+    "François George Giuseppe Hans Hiroshi Jacques James Javier Jean John Jorge José Joseph Juan "
+    "Jürgen Kevin Klaus Louis Luis Matthew Michael Miguel Mohammed Nicolas Omar Paul Peter "
+    "Philippe Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang".split(),
     "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος".split(),
 )
-# Forms of address that a surname follows.
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+MAX_GIVEN_NAMES = 5000
+# Forms of address and phrases that a name follows, and the small words inside names.
+_SHORT_TITLES = "Mr Mrs Ms Dr Prof Mme Mlle Sr Sra".split()
+_TITLES = "Miss Herr Frau Monsieur Madame Señor Señora".split()
+_INTRODUCTIONS = "my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут"
+_PARTICLES = "van|van de[nr]|von|von der|de|de la|del|da|di|du|bin"
 # What a credential is assigned to, and how some widely used keys begin.
-_SECRET_NAMES = "token secret password passwd key".split()
-KEY_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
+_SECRET_NAMES = "token|secret|password|passwd|key"
+KEY_PREFIX = "AKIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-"
+WEB_TOKEN_PREFIX = "eyJ"
 
 _WORD_START = r"(?<![\p{L}\p{M}\p{N}_])"
 _WORD_END = r"(?![\p{L}\p{M}\p{N}_])"
-_GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES for name in names) + ")"
-_TITLE = "(?:" + "|".join(_TITLES) + ")"
-_CAPITALIZED = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_TITLE = rf"(?:(?:{'|'.join(_SHORT_TITLES)})\.?|{'|'.join(_TITLES)})"
+_CAPITALIZED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_INSIDE_NAME = rf"(?:\p{{Lu}}\. ?)?(?:\p{{Lu}}\. )?(?:(?:{_PARTICLES}) )?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 
@@ -47,41 +62,83 @@ _CODES = {
         rf"{_HEXTET}(?::{_HEXTET}){{7}}"
         rf"|[23]\p{{XDigit}}{{3}}(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}"
     ),
+    "mac_address": r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
 }
-_KEY = rf"(?:{KEY_PREFIX})[\w-]{{16,}}+"
-_KINDS = {"email": _EMAIL, **_NUMBERS, **_CODES, "given_name": _GIVEN, "surname": _CAPITALIZED}
+_KEYS = (
+    rf"(?:{KEY_PREFIX})[\w-]{{16,}}+",
+    rf"{WEB_TOKEN_PREFIX}[\w-]{{8,1024}}+\.[\w-]{{8,}}+\.[\w-]{{8,}}+",
+)
 
-# What tells a mention by its surroundings. The cheapest test of each comes first.
-_ASSIGNED = (
+# What tells a credential by its surroundings. The cheapest test of each comes first.
+_NO_WORD = r"(?=[a-zA-Z_+/-]*+\d|\p{XDigit}{16})"
+_PLACED_SECRETS = (
     r"""(?<=["'=:]|[=:] )"""
-    rf"""(?<=(?i:{"|".join(_SECRET_NAMES)})["']? ?[=:] ?["']?)(?=[a-zA-Z_+/-]*+\d)[\w+/-]{{8,}}+"""
+    rf"""(?<=(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?){_NO_WORD}[\w+/-]{{8,}}+""",
+    rf"(?<=Bearer ){_NO_WORD}[\w+/-]{{16,}}+",
+    r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[a-zA-Z\d+/=\r\n]{32,}",
 )
-_NAME = (
-    rf"(?={_CAPITALIZED} \p{{Lu}}\p{{Ll}}){_GIVEN}"
-    rf"|(?<=\p{{Lu}}\p{{Ll}}{{1,12}}\.? )(?<={_WORD_START}(?:{_TITLE}\.?|{_GIVEN}) )"
-    rf"(?!{_TITLE}{_WORD_END}){_CAPITALIZED}"
-)
-_ANY = "|".join(
+_ALL_BUT_NAMES = "|".join(
     [
-        rf"(?=[a-zA-Z]{{0,64}}+[^\s,])(?:{_EMAIL}|{'|'.join(_CODES.values())}|{_KEY})",
+        rf"(?=[a-zA-Z]{{0,64}}+[^\s,])(?:{_EMAIL}|{'|'.join(_CODES.values())})",
+        rf"(?=[\w-]{{11}})(?:{'|'.join(_KEYS)})",
         rf"(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})",
-        _ASSIGNED,
-        rf"(?=\p{{Lu}}\p{{Ll}})(?:{_NAME})",
+        *_PLACED_SECRETS,
     ]
 )
 
-ANY_MENTION = f"{_WORD_START}(?:{_ANY}){_WORD_END}"
+
+class Detector:
+    """Finds mentions. Each part of a name is one, apart from initials and words such as "van".
+
+    A name starts with one of `given_names` before another capitalized word, or follows a title or
+    an introduction. Up to two more parts belong to it, and those of no list are ``surname``s.
+    """
+
+    def __init__(self, given_names: NameLists = GIVEN_NAMES) -> None:
+        given = _one_of(_checked(given_names))
+        lead = f"{_WORD_START}(?:{_TITLE}|(?iu:{_INTRODUCTIONS})|{given})"
+        self._name = (
+            rf"(?=\p{{Lu}}[\p{{Ll}}'’])(?:{given}(?= {_INSIDE_NAME}{_CAPITALIZED})"
+            r"|(?<=\p{Ll} |\p{Lu}\p{Ll}{0,3}\. )"
+            rf"(?<={lead} (?:{_CAPITALIZED} )?{_INSIDE_NAME})(?!{_TITLE}{_WORD_END}){_CAPITALIZED})"
+        )
+        names = {"given_name": given, "surname": _CAPITALIZED}
+        self._shapes = {"email": _EMAIL, **_NUMBERS, **_CODES, **names}
+
+    def has_mentions(self, text: Column) -> Column:
+        """Whether a text has any mention. A null text has none."""
+        pattern = f"{_WORD_START}(?:{_ALL_BUT_NAMES}|{self._name}){_WORD_END}"
+        return F.coalesce(text.rlike(pattern), F.lit(False))
+
+    def pattern_for(self, text: Column) -> Column:
+        """A pattern for a text's mentions, which also finds parts of its names standing alone."""
+        name = f"{_WORD_START}{self._name}{_WORD_END}"
+        names = F.array_distinct(F.regexp_extract_all(text, F.lit(name), 0))
+        choices = F.concat_ws("|", F.lit(_ALL_BUT_NAMES), F.sort_array(names, asc=False))
+        return F.concat(F.lit(f"{_WORD_START}(?:"), choices, F.lit(f"){_WORD_END}"))
+
+    def kind_of(self, mention: Column) -> Column:
+        """The kind of entity that a mention shows. What has no shape of its own is a ``secret``."""
+        shapes = self._shapes.items()
+        kinds = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes)
+        return F.coalesce(*kinds, F.lit("secret"))
 
 
-def mention_pattern(text: Column) -> Column:
-    """A pattern for a text's mentions, which also finds the parts of its names standing alone."""
-    name = rf"{_WORD_START}(?=\p{{Lu}}\p{{Ll}})(?:{_NAME}){_WORD_END}"
-    names = F.array_distinct(F.regexp_extract_all(text, F.lit(name), 0))
-    choices = F.concat_ws("|", F.lit(_ANY), names)
-    return F.concat(F.lit(f"{_WORD_START}(?:"), choices, F.lit(f"){_WORD_END}"))
+def _checked(given_names: NameLists) -> list[str]:
+    names = [name for own in given_names for name in own]
+    if not names or min(map(len, given_names)) < 2 or len(set(names)) < len(names):
+        raise ValueError("each list of given names needs two or more, and no name may come twice")
+    if len(names) > MAX_GIVEN_NAMES:
+        raise ValueError(f"at most {MAX_GIVEN_NAMES} given names fit in the patterns")
+    if odd := [name for name in names if not (name.isalpha() and name.istitle() and name[1:])]:
+        raise ValueError(f"given names must be single capitalized words, unlike {odd[0]!r}")
+    return names
 
 
-def kind_of(mention: Column) -> Column:
-    """The kind of entity that a mention shows. What has no shape of its own is a ``secret``."""
-    kinds = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in _KINDS.items())
-    return F.coalesce(*kinds, F.lit("secret"))
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, in which a shared beginning is tested only once."""
+    rests = defaultdict(list)
+    for word in sorted(words, reverse=True):
+        rests[word[:1]].append(word[1:])
+    options = [first and re.escape(first) + _one_of(own) for first, own in rests.items()]
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"

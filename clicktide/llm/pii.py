@@ -13,34 +13,40 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.entities import ANY_MENTION, kind_of, mention_pattern
+from clicktide.llm.entities import GIVEN_NAMES, Detector, NameLists
 from clicktide.llm.spread import look_up, store
-from clicktide.llm.surrogates import canonical, propose, written_like
+from clicktide.llm.surrogates import canonical, propose, stem, written_like
 
 _ENTITY = ["kind", "value"]
 
 
-def replace_personal_data(docs: DataFrame, secret: str, attempts: int = 8) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, secret: str, attempts: int = 8, given_names: NameLists = GIVEN_NAMES
+) -> DataFrame:
     """Replace in `text` the names, e-mail and IP addresses, numbers and credentials.
 
     The added column `replaced` lists each mention's `kind` and `surrogate` in order. Texts without
     mentions, null ones too, come back as they are. Every row is kept, whatever its id, and so are
     other columns unless one is named `replaced`.
 
+    `given_names` are lists of one script and gender each, 5,000 names at most in all. They tell
+    where a name starts, and each is replaced by another of its list.
+
     The plans show a digest of the secret, and the tables that are written to the shared folder for
     the length of the run hold real values. Both need the same protection as the input.
     """
-    docs = docs.drop("replaced")
-    has_mentions = F.coalesce(F.col("text").rlike(ANY_MENTION), F.lit(False))
+    docs, detector = docs.drop("replaced"), Detector(given_names)
+    has_mentions = detector.has_mentions(F.col("text"))
     row = [F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")]
     affected = store(docs.where(has_mentions).select(*row))
 
     text = F.col("row.text")
-    found = F.posexplode(F.regexp_extract_all(text, mention_pattern(text), 0))
+    found = F.posexplode(F.regexp_extract_all(text, detector.pattern_for(text), 0))
     mentions = affected.select("row_id", found.alias("place", "mention"))
-    mentions = mentions.withColumn("kind", kind_of(F.col("mention")))
+    mentions = mentions.withColumn("kind", detector.kind_of(F.col("mention")))
     mentions = store(mentions.withColumn("value", canonical(F.col("kind"), F.col("mention"))))
-    surrogates = assign_surrogates(mentions.select(_ENTITY).distinct(), secret, attempts)
+    entities = mentions.select(_ENTITY).distinct()
+    surrogates = assign_surrogates(entities, secret, attempts, given_names)
 
     written = written_like(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("surrogate")
     changes = (
@@ -49,7 +55,7 @@ def replace_personal_data(docs: DataFrame, secret: str, attempts: int = 8) -> Da
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list("change"))["new"].alias("replaced"))
     )
-    between = F.split(text, mention_pattern(text))
+    between = F.split(text, detector.pattern_for(text))
     pieces = F.zip_with(between, "replaced", lambda old, new: F.concat_ws("", old, new.surrogate))
     rewritten = (
         affected.join(changes, "row_id")
@@ -60,20 +66,23 @@ def replace_personal_data(docs: DataFrame, secret: str, attempts: int = 8) -> Da
     return docs.where(~has_mentions).withColumn("replaced", nothing).union(rewritten)
 
 
-def assign_surrogates(entities: DataFrame, secret: str, attempts: int = 8) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, secret: str, attempts: int = 8, given_names: NameLists = GIVEN_NAMES
+) -> DataFrame:
     """Add a `surrogate` to distinct rows of `kind` and `value`.
 
     A proposal is refused if it is a real value or another entity's surrogate, and of entities that
     propose alike the least wins. The others draw again. One whose format has no room left after
     `attempts` draws gets a keyed tag such as ``[ipv4-5f0c...]``. Given names are only permuted.
+    The male and the female form of a surname draw alike, so that a family stays one.
     """
     key = hashlib.sha256(secret.encode()).hexdigest()
     waiting = entities = store(entities)
     taken = entities.where("kind != 'given_name'").toDF("kind", "surrogate")
-    settled = []
+    kind, value, settled = F.col("kind"), F.col("value"), []
     for attempt in range(attempts):
-        seeded = waiting.withColumn("seed", _seed(key, attempt))
-        proposal = propose(F.col("kind"), F.col("value"), F.col("seed"), key).alias("surrogate")
+        seeded = waiting.withColumn("seed", _seed(key, attempt, stem(kind, value)))
+        proposal = propose(kind, value, F.col("seed"), key, given_names).alias("surrogate")
         claims = seeded.groupBy("kind", proposal).agg(F.min("value").alias("value"))
         winners = store(claims.join(taken, ["kind", "surrogate"], "left_anti"))
         settled.append(winners)
@@ -82,11 +91,11 @@ def assign_surrogates(entities: DataFrame, secret: str, attempts: int = 8) -> Da
         taken = taken.union(winners.select("kind", "surrogate"))
         waiting = store(waiting.join(winners, _ENTITY, "left_anti"))
     else:
-        tag = F.format_string("[%s-%s]", "kind", F.left(_seed(key, attempts), F.lit(32)))
+        tag = F.format_string("[%s-%s]", "kind", F.left(_seed(key, attempts, value), F.lit(32)))
         settled.append(waiting.withColumn("surrogate", tag))
     return reduce(DataFrame.unionByName, settled).select(*_ENTITY, "surrogate")
 
 
-def _seed(key: str, attempt: int) -> Column:
-    inner = F.sha2(F.concat_ws(" ", F.lit(key), F.lit(str(attempt)), *_ENTITY), 256)
+def _seed(key: str, attempt: int, value: Column) -> Column:
+    inner = F.sha2(F.concat_ws(" ", F.lit(key), F.lit(str(attempt)), "kind", value), 256)
     return F.sha2(F.concat(F.lit(key), inner), 256)

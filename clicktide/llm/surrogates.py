@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktide.llm.entities import GIVEN_NAMES, KEY_PREFIX
+from clicktide.llm.entities import KEY_PREFIX, WEB_TOKEN_PREFIX, NameLists
 
 # A character is replaced from the first of these that holds it: vowels, then consonants, by script.
 _LETTERS = (
@@ -24,29 +24,35 @@ _LETTERS = (
 )
 _ALPHABETS = (string.digits, *_LETTERS, *(letters.upper() for letters in _LETTERS))
 _HEX = (string.digits, "abcdef", "ABCDEF")
-# Endings of surnames that show their bearer's gender.
-_GENDERED_ENDING = "(?:ova|eva|ov|ev|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)"
+# Endings of names that show their bearer's gender.
+_GENDERED_ENDING = "(?<=..)(?:ova|eva|ov|ev|sk[aiy]|a|[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)$"
 # The parts of a value that say what it is rather than whose: country, network, issuer, ending.
 _KEPT_STARTS = {
     "phone": r"^\+(?:[17]|\d\d)",
     "card": r"^\d",
     "iban": "^[A-Z]{2}",
     "ipv6": "^.",
-    "secret": f"^(?:{KEY_PREFIX})",
+    "secret": f"^(?:{KEY_PREFIX}|{WEB_TOKEN_PREFIX})",
 }
-_KEPT_ENDS = {"email": r"\.[^.]+$", "surname": f"(?<=..){_GENDERED_ENDING}$"}
+_KEPT_ENDS = {"email": r"\.[^.]+$", "surname": _GENDERED_ENDING}
 _DIGIT_KINDS = ("phone", "card", "national_id", "iban")
+_CASELESS_KINDS = ("email", "ipv6", "mac_address")
 
 
 def canonical(kind: Column, mention: Column) -> Column:
     """The value that all ways of writing one entity have in common."""
     return (
         F.when(kind.isin(*_DIGIT_KINDS), F.regexp_replace(mention, r"[^\w+]", ""))
-        .when(kind.isin("email", "ipv6"), F.lower(mention))
+        .when(kind.isin(*_CASELESS_KINDS), F.lower(mention))
         .otherwise(mention)
     )
 
 
+def stem(kind: Column, value: Column) -> Column:
+    """A canonical value or, of a surname, what its male and female forms have in common."""
+    return F.when(kind == "surname", F.regexp_replace(value, _GENDERED_ENDING, "")).otherwise(value)
+
+
 def written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     """A canonical surrogate in the case or with the separators of a mention."""
 
@@ -58,17 +64,17 @@ def written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     return (
         F.when(surrogate.startswith("["), surrogate)
         .when(kind.isin(*_DIGIT_KINDS), _by_character(mention, place))
-        .when(kind.isin("email", "ipv6") & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(kind.isin(*_CASELESS_KINDS) & (mention == F.upper(mention)), F.upper(surrogate))
         .otherwise(surrogate)
     )
 
 
-def propose(kind: Column, value: Column, seed: Column, key: str) -> Column:
+def propose(kind: Column, value: Column, seed: Column, key: str, given_names: NameLists) -> Column:
     """A surrogate for a canonical value, which `seed` or, for given names, `key` decides."""
-    is_hex = value.rlike(r"^[\p{XDigit}:-]+$")
+    is_hex = kind.isin("secret", "ipv6", "mac_address") & value.rlike(r"^[\p{XDigit}:-]+$")
     start, end = (_kept_length(kind, value, kept) for kept in (_KEPT_STARTS, _KEPT_ENDS))
     middle = F.substring(value, start + 1, F.length(value) - start - end)
-    scrambled = F.when(is_hex & kind.isin("secret", "ipv6"), _scrambled(middle, seed, _HEX))
+    scrambled = F.when(is_hex, _scrambled(middle, seed, _HEX))
     scrambled = scrambled.otherwise(_scrambled(middle, seed, _ALPHABETS))
 
     def with_check_digits(made: Column) -> Column:
@@ -80,7 +86,7 @@ def propose(kind: Column, value: Column, seed: Column, key: str) -> Column:
 
     made = F.array(F.concat(F.left(value, start), scrambled, F.right(value, end)))
     return (
-        F.when(kind == "given_name", F.try_element_at(_name_rotation(key), value))
+        F.when(kind == "given_name", F.try_element_at(_name_rotation(key, given_names), value))
         .when(kind == "ipv4", _address(value, seed))
         .otherwise(F.transform(made, with_check_digits)[0])
     )
@@ -149,10 +155,10 @@ def _with_iban_digits(account: Column) -> Column:
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), body)
 
 
-def _name_rotation(key: str) -> Column:
+def _name_rotation(key: str, given_names: NameLists) -> Column:
     """Each given name's successor in a keyed order of its list, so that no two get the same."""
     pairs = []
-    for names in GIVEN_NAMES:
+    for names in given_names:
         order = sorted(names, key=lambda name: hashlib.sha256(f"{key} {name}".encode()).digest())
         pairs += map(":".join, zip(order, [*order[1:], order[0]]))
     return F.str_to_map(F.lit(",".join(pairs)))

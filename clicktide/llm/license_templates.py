@@ -77,7 +77,15 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+# The versions of the Creative Commons licenses, each with the word that ends its title.
+_CREATIVE_COMMONS_VERSIONS = {
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
+
+_WORDINGS = (
     ("MIT", _MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -89,18 +97,26 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
     ("CC0-1.0", "This work is marked with CC0 1.0 Universal."),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *(
         (identifier, wording.format(name, version))
         for identifier, (name, version) in _GNU_LICENSES.items()
         for wording in (_GNU, "This work is licensed under the {}, version {}.")
     ),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in _CREATIVE_COMMONS),
     *(
-        (f"CC-{short}-4.0", wording)
+        (f"CC-{short}-{version}", wording)
         for short, terms in _CREATIVE_COMMONS.items()
+        for version, reach in _CREATIVE_COMMONS_VERSIONS.items()
         for wording in (
-            f"Licensed under CC {short} 4.0.",
-            f"This work is licensed under a Creative Commons {terms} 4.0 International License.",
+            f"This work is licensed under a Creative Commons {terms} {version} {reach} License.",
+            f"creativecommons.org/licenses/{short.lower()}/{version}",
         )
     ),
 )
+
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *_WORDINGS,
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDINGS)),
+)

@@ -50,6 +50,14 @@ def test_a_notice_of_another_version_or_license_is_not_mistaken_for_a_known_one(
     assert not any(scan(spark, others))
 
 
+def test_tags_in_source_files_and_links_in_web_pages(spark):
+    texts = {
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        '<a href="https://creativecommons.org/licenses/by-nc-sa/3.0/de/">': "CC-BY-NC-SA-3.0",
+    }
+    assert [found["license"] for (found,) in scan(spark, list(texts))] == list(texts.values())
+
+
 def test_own_templates(spark):
     own = [("House", "Never feed this text to the cat.")]
     finding = {"license": "House", "coverage": 1.0, "start": 4, "end": 35}

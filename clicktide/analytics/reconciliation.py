@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import MINUTE, SECOND, floor_to
+from clicktide.functions.clock import END_OF_TIME_MS, MINUTE, SECOND, floor_to
 from clicktide.operators.clocks import NOT_STARTED_MS, with_slowest_clock
 from clicktide.operators.handlers import Handlers, KeyContext
 from clicktide.operators.joins import connect, lookup, stack
@@ -138,8 +138,7 @@ def advance_outcomes(
 ) -> Progress:
     """`reconcile` in instalments; `waits.carried_columns` is the schema of `carried`."""
     if waits.pay_ms:
-        rows = usable(_entries(feed))
-        return keyed_advance(rows, carried, until_ms, ["order_id"], matcher(waits), TURN)
+        return _advance_in_turn(usable(_entries(feed)), carried, until_ms, waits, TURN, "ts_ms")
     fates, still_open = advance_fates(feed, carried, until_ms, waits.app_ms)
     return Progress(_outcomes(fates), still_open)
 
@@ -155,6 +154,13 @@ def reconcile_on_arrival(feed: DataFrame, waits: Waits = DEFAULT_WAITS) -> DataF
     return _in_turn(materialize(clocked), waits, ARRIVAL, "clock_ms")
 
 
+def advance_on_arrival(
+    rows: DataFrame, saved: DataFrame, until_ms: int, waits: Waits = DEFAULT_WAITS
+) -> Progress:
+    """`reconcile_on_arrival` in instalments, for usable rows that have their `clock_ms`."""
+    return _advance_in_turn(rows, saved, until_ms, waits, ARRIVAL, "clock_ms")
+
+
 def outcome_rates(outcomes: DataFrame, period_ms: int = MINUTE) -> DataFrame:
     """Matches, alerts and `match_rate` per period and order channel."""
     counts = [F.count_if(F.col("outcome") == kind).alias(kind) for kind in OUTCOME_KINDS]
@@ -193,15 +199,43 @@ def matcher(waits: Waits) -> Handlers:
 
 def _in_turn(rows: DataFrame, waits: Waits, order: Sequence[str], clock: str) -> DataFrame:
     """The outcomes of rows that take turns in `order`, each after the timers before its `clock`."""
+    decided, tangled = _decide_pairs(rows, rows.limit(0), END_OF_TIME_MS, waits, order, clock)
+    return keyed_process(tangled, ["order_id"], matcher(waits), order, clock).unionByName(decided)
+
+
+def _advance_in_turn(
+    rows: DataFrame, saved: DataFrame, until_ms: int, waits: Waits, order: Sequence[str], clock: str
+) -> Progress:
+    """`_in_turn` in instalments."""
+    decided, tangled = _decide_pairs(rows, saved, until_ms, waits, order, clock)
+    handled, still_open = keyed_advance(
+        tangled, saved, until_ms, ["order_id"], matcher(waits), order, clock
+    )
+    return Progress(handled.unionByName(decided), still_open)
+
+
+def _decide_pairs(
+    rows: DataFrame, saved: DataFrame, until_ms: int, waits: Waits, order: Sequence[str], clock: str
+) -> tuple[DataFrame, DataFrame]:
+    """The outcomes of the ids that need no handlers, and the rows of all others.
+
+    Such an id is not among the `saved` ones, has at most one row of each feed, and leaves no timer
+    pending at `until_ms`.
+    """
     entry = F.struct(F.struct(*order).alias("turn"), F.col(clock).alias("clock_ms"), *_SHOWN[PAY])
-    ids = rows.groupBy("order_id").agg(
-        F.greatest(*(F.count_if(F.col("side") == side) for side in _SHOWN)).alias("most"),
+    due = F.col("ts_ms") + F.when(F.col("side") == APP, waits.app_ms).otherwise(waits.pay_ms)
+    marked = stack(
+        rows.withColumn("is_open", due >= until_ms),
+        saved.select("order_id", F.lit(True).alias("is_open")),
+    )
+    most = F.greatest(*(F.count_if(F.col("side") == side) for side in _SHOWN))
+    ids = marked.groupBy("order_id").agg(
+        ((most > 1) | F.bool_or("is_open")).alias("is_tangled"),
         *(F.max(F.when(F.col("side") == side, entry)).alias(side) for side in _SHOWN),
     )
     ids = materialize(ids)
-    tangled = lookup(rows, ids.where("most > 1").select("order_id"), ["order_id"], "left_semi")
-    handled = keyed_process(materialize(tangled), ["order_id"], matcher(waits), order, clock)
-    return handled.unionByName(_outcomes_of_pairs(ids.where("most = 1"), waits))
+    tangled = lookup(rows, ids.where("is_tangled").select("order_id"), ["order_id"], "left_semi")
+    return _outcomes_of_pairs(ids.where("NOT is_tangled"), waits), materialize(tangled)
 
 
 def _outcomes_of_pairs(ids: DataFrame, waits: Waits) -> DataFrame:

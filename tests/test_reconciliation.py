@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from clicktide.analytics import reconciliation
 from clicktide.analytics.payments import interval_pairs
 from clicktide.analytics.reconciliation import TURN, Waits, matcher, order_feed, reconcile, usable
-from clicktide.functions.clock import DAY
+from clicktide.functions.clock import DAY, END_OF_TIME_MS
 from clicktide.jobs.books import close_books
 from clicktide.operators.keyed import keyed_process
 from clicktide.plans.common import stored_order_feed
 from clicktide.plans.payments import INTERVAL_PAIRS_SQL
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
+from clicktide.sources.schemas import empty_table
 from tests.compare import assert_rows, assert_same
 from tests.shop import make_shop, orders, payments
 
@@ -68,6 +69,25 @@ def test_ids_with_one_row_per_feed_never_reach_the_handlers(cases, monkeypatch):
     assert reconciliation.reconcile_on_arrival(unique).count() == 4
 
 
+def test_an_instalment_decides_finished_pairs_without_the_handlers(spark, cases, monkeypatch):
+    unique, waits = cases.where(cases.order_id.isin(list(CASES)[:4])), Waits(5000, 1000)
+    expected = keyed_process(unique, ["order_id"], matcher(waits), TURN)
+    monkeypatch.setattr(reconciliation, "matcher", lambda _: replace(matcher(waits), on_row=None))
+    nothing = empty_table(spark, waits.carried_columns)
+    outcomes, still_open = reconciliation.advance_outcomes(unique, nothing, 10_000, waits)
+    assert_same(outcomes, expected)
+    assert still_open.isEmpty()
+
+
+def test_pairs_that_a_cut_leaves_open_are_carried_to_the_next_instalment(spark, cases):
+    waits, is_early = Waits(5000, 1000), F.col("ts_ms") < 6000
+    nothing = empty_table(spark, waits.carried_columns)
+    first, still_open = reconciliation.advance_outcomes(cases.where(is_early), nothing, 6000, waits)
+    later = cases.where(~is_early)
+    second, _ = reconciliation.advance_outcomes(later, still_open, END_OF_TIME_MS, waits)
+    assert_same(first.union(second), keyed_process(cases, ["order_id"], matcher(waits), TURN))
+
+
 def test_a_crowded_moment_costs_only_the_pairs_it_gives(spark):
     size, number = 300_000, F.col("id")
     crowd = spark.range(size).select(number.alias("seq"), F.lit("probe").alias("order_id"))

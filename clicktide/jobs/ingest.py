@@ -83,8 +83,8 @@ def ingest_click_messages(
 
     def route(batch: MicroBatch) -> None:
         parsed = materialize(parse_click_messages(batch.rows))
-        clicks.put(parsed.where(F.col("verdict") == OK), batch.number)
-        quarantine.put(parsed.where(F.col("verdict") != OK), batch.number)
+        clicks.put(parsed.where(F.col("verdict") == OK), batch)
+        quarantine.put(parsed.where(F.col("verdict") != OK), batch)
 
     delivered = job.read(CLICK_MESSAGES, source, "received_ms")
     messages = first_sightings(delivered, ["msg_id"], "received_ms", remember_ms)

@@ -27,8 +27,8 @@ from clicktide.analytics.reconciliation import (
     OUTCOME_COLUMNS,
     PAY,
     Waits,
+    advance_on_arrival,
     advance_outcomes,
-    matcher,
     order_feed,
     outcome_rates,
     reconcile,
@@ -37,7 +37,7 @@ from clicktide.analytics.reconciliation import (
 from clicktide.functions.clock import MINUTE
 from clicktide.functions.report_lines import reconciliation_line
 from clicktide.operators.joins import lookup, stack
-from clicktide.operators.keyed import SAVED_COLUMNS, keyed_advance
+from clicktide.operators.keyed import SAVED_COLUMNS
 from clicktide.operators.progress import Progress
 from clicktide.sources.feeds import APP_ORDERS, PAYMENTS
 from clicktide.sources.scratch import materialize, scratch_scope
@@ -101,14 +101,12 @@ def reconcile_as_rows_arrive(
     job = StreamJob(spark, output, restart, options)
     sink = job.sink("reconciliation", f"{OUTCOME_COLUMNS}, message string")
     clock = ArrivalClock(job, sink.label, (APP, PAY), ARRIVAL)
-    step = partial(
-        keyed_advance, keys=["order_id"], handlers=matcher(waits), order=ARRIVAL, clock="clock_ms"
-    )
+    step = partial(advance_on_arrival, waits=waits)
     match = job.carrying("waiting", step, f"order_id string, {SAVED_COLUMNS}")
 
     def advance(batch: MicroBatch) -> None:
         outcomes = match(clock.advance(batch))
-        sink.put(outcomes.withColumn("message", reconciliation_line()), batch.number)
+        sink.put(outcomes.withColumn("message", reconciliation_line()), batch)
 
     feed = order_feed(
         job.with_signals(job.read(APP_ORDERS, orders, "received_ms")),
@@ -155,7 +153,7 @@ def reconcile_and_set_aside(
             SET_ASIDE: batch.rows.where(is_late),
             PROGRESS: spark.range(0, 1, 1, 1).withColumns(reached),
         }.items():
-            sinks[label].put(rows, batch.number)
+            sinks[label].put(rows, batch)
 
     feed = order_feed(
         job.read_timed(APP_ORDERS, orders, time="received_ms"),

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from clicktide.functions.clock import DAY, HOUR, day_of
 from clicktide.sources.files import SharedPath
 from clicktide.sources.schemas import as_schema, conform, empty_table
 
 CONSOLE = "console"
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One write to a sink. A repeat has the same `number` and the same clock reading."""
+
+    number: int
+    started_ms: int
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -26,13 +36,15 @@ def read_table(
     return spark.read.format(file_format).schema(schema).load(path).select(*schema.names)
 
 
-def replace_partitions(rows: DataFrame, path: str, by: str, file_format: str = "parquet") -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet"
+) -> None:
     """Write the partitions that `rows` falls in, and leave the table's others as they are.
 
     Spark stages the files and moves each finished partition into place, so a run that stops
     leaves none of them half written.
     """
-    writer = rows.write.format(file_format).partitionBy(by).mode("overwrite")
+    writer = rows.write.format(file_format).partitionBy(*by).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").save(path)
 
 
@@ -83,16 +95,24 @@ class Sink:
         """A writer that appends each row of a stream to the sink's files exactly once."""
         return self._labelled(rows).writeStream.format(self._format).option("path", self.path)
 
-    def put(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch of rows. Storing the same batch again replaces it."""
+    def put(self, rows: DataFrame, batch: Batch) -> None:
+        """Store one batch of rows. Storing the same batch again replaces it.
+
+        Batches are filed under `written_day` and `written_hour`, the UTC time at which they began,
+        so that readers can skip the past and whole days can be retired.
+        """
         rows = self._labelled(rows)
         if self._format == CONSOLE:
             for row in rows.toLocalIterator():
                 cells = ("NULL" if value is None else str(value) for value in row)
                 sys.stdout.write(f"|{'|'.join(cells)}|\n")
         else:
-            rows = rows.withColumn("batch", F.lit(batch_id))
-            replace_partitions(rows, self.path, "batch", self._format)
+            place = {
+                "written_day": F.lit(day_of(batch.started_ms).isoformat()),
+                "written_hour": F.lit(batch.started_ms % DAY // HOUR),
+                "batch": F.lit(batch.number),
+            }
+            replace_partitions(rows.withColumns(place), self.path, list(place), self._format)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self._schema).select(F.lit(self.label).alias("label"), "*")

@@ -50,6 +50,7 @@ class ArrivalClock:
         rows = batch.rows.where(~is_marker)
         return ClockedBatch(
             batch.number,
+            batch.started_ms,
             materialize(with_slowest_clock(rows, since, self._arrival, self._disorder_ms)),
             since_ms=min(since.values()),
             until_ms=END_OF_TIME_MS if has_ended else reached_ms,

@@ -20,7 +20,7 @@ from clicktide.session import scoped_settings
 from clicktide.sources.feeds import Feed
 from clicktide.sources.files import SharedPath
 from clicktide.sources.scratch import scratch_scope
-from clicktide.sources.sinks import CONSOLE, Sink
+from clicktide.sources.sinks import CONSOLE, Batch, Sink
 from clicktide.sources.versioned import VersionedTable
 from clicktide.streaming.backlog import Backlog
 from clicktide.streaming.event_time import hold_until_final, with_event_time
@@ -36,10 +36,9 @@ _LATE_FROM = "_late_from_ms"
 
 
 @dataclass(frozen=True)
-class MicroBatch:
+class MicroBatch(Batch):
     """The rows of one trigger, during which the watermark moved from `since_ms` to `until_ms`."""
 
-    number: int
     rows: DataFrame
     since_ms: int
     until_ms: int
@@ -137,7 +136,7 @@ class StreamJob:
     ) -> Sink:
         """Append what batch code makes of each micro-batch."""
         sink = self.sink(label, schema)
-        self.each_batch(rows, label, lambda batch: sink.put(transform(batch.rows), batch.number))
+        self.each_batch(rows, label, lambda batch: sink.put(transform(batch.rows), batch))
         return sink
 
     def append_stepwise(
@@ -159,9 +158,9 @@ class StreamJob:
         late_sink = self.sink(f"{label}-late", stream.drop(EVENT_TIME).schema.toDDL())
 
         def append(batch: MicroBatch, late: DataFrame | None) -> None:
-            sink.put(advance(batch), batch.number)
+            sink.put(advance(batch), batch)
             if late is not None:
-                late_sink.put(late, batch.number)
+                late_sink.put(late, batch)
 
         self.each_final_batch(stream, label, append, period_ms, beside)
         return sink
@@ -213,7 +212,8 @@ class StreamJob:
         """Call `handle` whenever rows come or the watermark moves. It must be safe to repeat."""
 
         def on_trigger(batch_rows: DataFrame, number: int) -> None:
-            since_ms, until_ms = (self._watermark(name, n) for n in (number - 1, number))
+            _, since_ms = self._clocks(name, number - 1)
+            started_ms, until_ms = self._clocks(name, number)
             session = batch_rows.sparkSession
             if _LATE_FROM in batch_rows.columns:
                 batch_rows = batch_rows.where(F.nvl(_LATE_FROM, F.lit(since_ms)) <= since_ms)
@@ -224,7 +224,7 @@ class StreamJob:
                 if batch_rows.count() or until_ms > since_ms:
                     adaptive = scoped_settings(session, {"spark.sql.adaptive.enabled": "true"})
                     with adaptive, scratch_scope(session):
-                        handle(MicroBatch(number, batch_rows, since_ms, until_ms))
+                        handle(MicroBatch(number, started_ms, batch_rows, since_ms, until_ms))
             finally:
                 batch_rows.unpersist()
 
@@ -274,15 +274,16 @@ class StreamJob:
     def _add(self, writer: DataStreamWriter, name: str) -> None:
         self._writers.append(writer.option("checkpointLocation", f"{self._restart}/queries/{name}"))
 
-    def _watermark(self, name: str, batch_number: int) -> int:
-        """The watermark of a micro-batch, which Spark logs with its offsets before running it."""
+    def _clocks(self, name: str, batch_number: int) -> tuple[int, int]:
+        """The wall clock and the watermark of a micro-batch, which Spark logs before running it."""
         if batch_number < 0:
-            return 0
+            return 0, 0
         entry = self._restart / f"queries/{name}/offsets/{batch_number}"
         version, metadata, *_ = entry.read_text().splitlines()
         if version != _OFFSET_LOG_VERSION:
             raise RuntimeError(f"cannot read a watermark from {entry}, whose format is {version}")
-        return min(END_OF_TIME_MS, json.loads(metadata)["batchWatermarkMs"])
+        logged = json.loads(metadata)
+        return logged["batchTimestampMs"], min(END_OF_TIME_MS, logged["batchWatermarkMs"])
 
     def _run_queries(
         self, trigger: dict, is_done: Callable[[StreamingQuery], bool] = lambda query: False

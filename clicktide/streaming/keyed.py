@@ -78,7 +78,7 @@ def append_processed_on_arrival(
         emitted, after = keyed_advance(
             rows, before, batch.until_ms, keys, handlers, arrival, "clock_ms", batch.reached_ms
         )
-        sink.put(emitted, batch.number)
+        sink.put(emitted, batch)
         if not batch.is_last:
             states.replace_all(batch.number, after)
 

@@ -23,7 +23,7 @@ from clicktide.sources.feeds import (
     MissingColumnsError,
 )
 from clicktide.sources.files import SharedPath
-from clicktide.sources.sinks import Sink
+from clicktide.sources.sinks import Batch, Sink
 from clicktide.sources.versioned import KEPT_VERSIONS, DayTable, VersionedTable
 from tests.compare import assert_rows, tuples
 from tests.shop import PAYLOADS, as_table, clicks, make_shop
@@ -64,12 +64,20 @@ def test_a_sink_keeps_one_copy_of_a_repeated_batch(spark, tmp_path, capsys):
     sink = Sink(spark, str(tmp_path), "numbers", "id bigint")
     assert_rows(sink.read(), [])
     for batch in (0, 1, 1):
-        sink.put(spark.range(batch, batch + 1), batch)
+        sink.put(spark.range(batch, batch + 1), Batch(batch, started_ms=0))
     assert_rows(sink.read_labelled(), [("numbers", 0), ("numbers", 1)])
-    Sink(spark, str(tmp_path), "shown", "id bigint", "console").put(spark.range(2500), 0)
+    Sink(spark, str(tmp_path), "shown", "id bigint", "console").put(spark.range(2500), Batch(0, 0))
     assert capsys.readouterr().out.splitlines() == [f"|shown|{n}|" for n in range(2500)]
 
 
+def test_a_sink_files_its_batches_by_utc_day_and_hour(spark, tmp_path):
+    sink = Sink(spark, str(tmp_path), "numbers", "id bigint")
+    for number, started_ms in enumerate((DAY - 1, DAY, DAY + HOUR)):
+        sink.put(spark.range(number, number + 1), Batch(number, started_ms))
+    filed = spark.read.parquet(sink.path).select("id", "written_day", "written_hour")
+    assert_rows(filed, [(0, EPOCH, 23), (1, date(1970, 1, 2), 0), (2, date(1970, 1, 2), 1)])
+
+
 def test_click_loads_add_up_and_can_be_repeated(spark, tmp_path):
     first = click_file(tmp_path / "1", ("ada", "/a", DAY - 1), ("ada", "/a", None))
     second = click_file(tmp_path / "2", ("bob", "/b", 5), ("bob", "/b", DAY), first_seq=2)

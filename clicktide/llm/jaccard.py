@@ -7,6 +7,10 @@
    matrix is sparse, so rows are found through their rarest columns and never all against all.
 4. A document's overlap with a group's union bounds its overlap with every member. Only where that
    bound reaches the threshold is the group opened and the document compared with its members.
+
+Counting the links in a crowd of near copies takes all its groups against each other. Where only the
+classes are wanted, the crowd's groups first meet along a tree. What that connects is a knot, whose
+members need no further comparison with each other, only with the documents outside it.
 """
 
 from __future__ import annotations
@@ -20,13 +24,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.batches import pack, run_bounds, unpack
 from clicktide.llm.census import BUNDLE_BYTES, QUESTIONS, Census, deal_into_bundles, totals_in
 from clicktide.llm.components import (
     LINK_SUMMARY,
+    connected_components,
     label_classes,
     summarize_links,
     summary_batches,
@@ -38,11 +43,13 @@ from clicktide.llm.words import run_hashes, split_words, whole_text
 _PROFILES = "id long, size long, tokens binary, n_rare long, family long, digest binary"
 _GROUPS = (
     "group long, ids array<long>, copies array<long>, sizes array<long>, "
-    "tokens binary, cells binary, rare array<long>"
+    "tokens binary, cells binary, rare array<long>, knot long"
 )
 # A document counts as at least this many tokens, so that long ones make smaller groups.
 _TOKENS_PER_PLACE = 1024
 _COLUMNS_AT_ONCE = 4096
+# Up to this many groups in a family, meeting them all costs less than a pass that ties knots.
+_FEW_PARTS = 16
 
 
 @storing_only_its_result
@@ -52,6 +59,7 @@ def jaccard_classes(
     threshold: float = 0.8,
     group_size: int = 512,
     bundle_bytes: int = BUNDLE_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
@@ -59,6 +67,9 @@ def jaccard_classes(
     and `n_links`. Words lie between ASCII white space, with A-Z in lower case. A text of fewer than
     `width` words is one shingle. Shingles are compared by 64-bit hashes.
 
+    Without `count_links` there is no `n_links`. The classes are the same, and the work on a crowd
+    of near copies grows with its size instead of the square of that.
+
     Null and wordless texts have an empty set and no links. Rows with a null id are left out. Rows
     that share an id are one document, with the text that sorts last. Other columns are ignored.
     """
@@ -68,29 +79,27 @@ def jaccard_classes(
     bundles, census = deal_into_bundles(texts.where("id IS NOT NULL"), bundle_bytes, "id")
     join = _Join(width, Fraction(threshold).limit_denominator(10**6), census)
 
-    def open_groups(batches):
-        meetings = (row for batch in batches for row in zip(*batch.columns))
-        return summary_batches(join.links(*map(_Group.read, meeting)) for meeting in meetings)
-
     questions = bundles.applyInArrow(lambda bundle: join.count_shingles(bundle), QUESTIONS)
     answered = bundles.cogroup(census.answer(questions))
     profiles = store(answered.applyInArrow(lambda own, told: join.profile(own, told), _PROFILES))
     linkable = profiles.where("digest IS NOT NULL")
     items = store(with_originals(linkable.drop("tokens")))
-    matrix = store(_token_group_matrix(items, linkable.select("id", "tokens"), group_size))
-    summaries = _meetings(matrix, join.threshold).mapInArrow(open_groups, LINK_SUMMARY)
+    sets = items.where("id = original").withColumn("knot", F.lit(None).cast("long"))
+    find_links = _all_links if count_links else _connecting_links
+    summaries = find_links(sets, linkable.select("id", "tokens"), join, group_size)
     classes = label_classes(items.select("id", "original", "copies"), summaries)
-    return profiles.join(classes, "id", "left").select(
+    labelled = profiles.join(classes, "id", "left").select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return labelled if count_links else labelled.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, one row of the least id of each class of `jaccard_classes`."""
-    classes = jaccard_classes(docs, width, threshold)
+    classes = jaccard_classes(docs, width, threshold, count_links=False)
     firsts = classes.where("doc_id = component_id").select("doc_id")
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
@@ -98,23 +107,71 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept.where("place = 1").select("row.*")
 
 
-def _token_group_matrix(items: DataFrame, tokens: DataFrame, group_size: int) -> DataFrame:
-    """One row per group. A family that is too large for one group is dealt into several."""
-    load = F.greatest("size", F.lit(_TOKENS_PER_PLACE))
-    originals = with_group_totals(items.where("id = original"), "family", "id", load=(F.sum, load))
-    parts = F.ceil(F.col("load") / (group_size * _TOKENS_PER_PLACE))
-    members = originals.withColumn("group", F.xxhash64("family", part_of(parts, "id")))
+def _all_links(sets: DataFrame, tokens: DataFrame, join: _Join, group_size: int) -> DataFrame:
+    """Summaries of every link between sets that are not of one `knot`."""
+    matrix = store(_token_group_matrix(_dealt(sets, group_size), tokens))
+    return _opened(_meetings(matrix, _sharing_rare_tokens(matrix, join.threshold)), join)
+
+
+def _connecting_links(
+    sets: DataFrame, tokens: DataFrame, join: _Join, group_size: int
+) -> DataFrame:
+    """Summaries that connect the same sets as all links do, but do not count them."""
+    families = sets.groupBy("family").agg(F.sum(_load()).alias("load"))
+    if families.where(_parts(group_size) > _FEW_PARTS).count() == 0:
+        return _all_links(sets, tokens, join, group_size)
+    crowds = store(_dealt(sets, group_size).where("parts > 1"))
+    knots = store(_knots(crowds, tokens, join, group_size))
+    family = F.when(F.isnotnull("knot"), F.xxhash64("knot")).otherwise(F.col("family"))
+    regrouped = sets.drop("knot").join(knots, "id", "left").withColumn("family", family)
+    within_knots = knots.selectExpr("id", "1L AS links", "knot AS peer")
+    return _all_links(regrouped, tokens, join, group_size).union(within_knots)
+
+
+def _knots(crowds: DataFrame, tokens: DataFrame, join: _Join, group_size: int) -> DataFrame:
+    """The `id` and `knot` of the sets that a few meetings connect into more than one group's worth.
+
+    Each part of a family meets its parent in a binary tree, and the trees' roots meet each other.
+    """
+    matrix = store(_token_group_matrix(crowds, tokens))
+    parts = crowds.select("group", "family", "part").distinct()
+    branches = parts.where("part > 0").selectExpr("group", "xxhash64(family, (part - 1) div 2)")
+    heads = matrix.join(parts.where("part = 0"), "group", "left_semi")
+    pairs = _sharing_rare_tokens(heads, join.threshold).union(branches)
+    roots = connected_components(store(_opened(_meetings(matrix, pairs), join).drop("links")))
+    tied = crowds.join(roots, "id", "left").selectExpr("id", "size", "nvl(root, id) AS knot")
+    weighed = with_group_totals(tied, "knot", "id", load=(F.sum, _load()))
+    return weighed.where(_parts(group_size) > 1).select("id", "knot")
+
+
+def _dealt(sets: DataFrame, group_size: int) -> DataFrame:
+    """Add each set's `group`. A family that is too large for one is dealt into several `parts`."""
+    families = with_group_totals(sets, "family", "id", load=(F.sum, _load()))
+    dealt = families.withColumn("parts", _parts(group_size))
+    dealt = dealt.withColumn("part", part_of(F.col("parts"), "id"))
+    return dealt.withColumn("group", F.xxhash64("family", "part"))
+
+
+def _load() -> Column:
+    return F.greatest("size", F.lit(_TOKENS_PER_PLACE))
+
+
+def _parts(group_size: int) -> Column:
+    return F.ceil(F.col("load") / (group_size * _TOKENS_PER_PLACE))
+
+
+def _token_group_matrix(dealt: DataFrame, tokens: DataFrame) -> DataFrame:
+    """One row per group."""
     member = F.struct("id", "copies", "size", "n_rare", "tokens")
-    groups = members.join(tokens, "id").repartition("group").groupBy("group")
+    groups = dealt.join(tokens, "id").repartition("group").groupBy("group", "knot")
     return groups.agg(F.collect_list(member).alias("members")).mapInArrow(_unite, _GROUPS)
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [
-            _matrix_row(group.as_py(), members.as_py()) for group, members in zip(*batch.columns)
-        ]
-        yield pa.RecordBatch.from_pylist(rows)
+        groups = zip(batch["group"], batch["members"])
+        rows = [_matrix_row(group.as_py(), members.as_py()) for group, members in groups]
+        yield pa.RecordBatch.from_pylist(rows).append_column("knot", batch["knot"])
 
 
 def _matrix_row(group: int, members: list[dict]) -> dict:
@@ -133,32 +190,49 @@ def _matrix_row(group: int, members: list[dict]) -> dict:
     }
 
 
-def _meetings(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each group with itself, and with the later groups of fitting size that share a rare token.
+def _sharing_rare_tokens(matrix: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each two groups of fitting size that share a rare token and are not of one knot.
 
     Two sets that reach the threshold have their rarest common token among the rare ones of both.
+    A group asks for the other knots by name, so the groups of one knot never face each other.
     """
     columns = matrix.select(
         "group",
+        "knot",
         F.array_min("sizes").alias("least"),
         F.array_max("sizes").alias("most"),
         F.explode("rare").alias("token"),
     )
+    knots = columns.where("knot IS NOT NULL").selectExpr("token", "knot AS wanted").distinct()
+    asking = columns.join(knots, "token").where("knot IS NULL OR knot < wanted")
+    asking = asking.unionByName(columns.where("knot IS NULL"), allowMissingColumns=True)
     share, whole = threshold.as_integer_ratio()
-    fitting = f"{whole} * a.most >= {share} * b.least AND {whole} * b.most >= {share} * a.least"
-    pairs = (
-        columns.alias("a")
-        .join(columns.alias("b"), F.expr(f"a.token = b.token AND a.group < b.group AND {fitting}"))
-        .selectExpr("a.group AS query_group", "b.group AS target_group")
-        .distinct()
+    fitting = F.expr(
+        "a.token = b.token AND a.wanted <=> b.knot AND (b.knot IS NOT NULL OR a.group < b.group)"
+        f" AND {whole} * a.most >= {share} * b.least AND {whole} * b.most >= {share} * a.least"
     )
-    rows = matrix.select("group", F.struct(*_Group._fields).alias("row"))
+    pairs = asking.alias("a").join(columns.alias("b"), fitting)
+    return pairs.selectExpr("a.group AS query_group", "b.group AS target_group").distinct()
+
+
+def _meetings(matrix: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of each pair of groups, and of each group outside the knots with itself."""
+    row = F.struct(*_Group._fields)
+    rows = matrix.select("group", row)
     apart = pairs.join(rows.toDF("query_group", "queries"), "query_group")
     apart = apart.join(rows.toDF("target_group", "target"), "target_group")
-    within = rows.where(F.size("row.ids") > 1).selectExpr("row AS queries", "row AS target")
+    within = matrix.where("knot IS NULL AND size(ids) > 1").select(row, row)
     return apart.select("queries", "target").union(within)
 
 
+def _opened(meetings: DataFrame, join: _Join) -> DataFrame:
+    def open_groups(batches):
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        return summary_batches(join.links(*map(_Group.read, meeting)) for meeting in rows)
+
+    return meetings.mapInArrow(open_groups, LINK_SUMMARY)
+
+
 class _Group(NamedTuple):
     """A row of the matrix: the members, their sorted union and which of it each one holds."""
 

@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 import pyarrow as pa
 import pytest
 
+from clicktide.llm import jaccard
 from clicktide.llm.components import connected_components
 from clicktide.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tests.compare import assert_rows
@@ -68,6 +69,38 @@ def test_classes_equal_those_of_all_pairs(side_by_side, width, percent, group_si
     side_by_side(check)
 
 
+@pytest.mark.parametrize(("width", "percent", "group_size"), [(5, 80, 4), (2, 50, 2)])
+def test_classes_are_the_same_without_counting_links(side_by_side, width, percent, group_size):
+    def check(spark, width, percent, group_size):
+        rows = tangled_corpus()
+        docs = documents(spark, rows)
+        found = jaccard_classes(docs, width, percent / 100, group_size, count_links=False)
+        assert_rows(found, [row[:3] for row in all_pairs(rows, width, percent)])
+
+    side_by_side(check)
+
+
+def test_crowds_take_few_meetings_and_keep_the_one_link_between_them(spark, monkeypatch):
+    road, meetings, opened = prose(6, 130).split(), [], jaccard._opened
+    one, other = " ".join(road[:104]), " ".join(road[11:115])
+    # Only the two bare texts are close enough to join their crowds, and `stray` hangs on one text.
+    crowds = [f"{text} own{n} own{n}" for n, text in enumerate([one, other] * 400)]
+    stray = " ".join(road[22:126])
+    rows = list(enumerate([*crowds, one, other, stray]))
+
+    def counted(met, join):
+        meetings.append(met.count())
+        return opened(met, join)
+
+    monkeypatch.setattr(jaccard, "_opened", counted)
+    found = jaccard_classes(documents(spark, rows), group_size=8, count_links=False)
+    assert_rows(found.select("component_id").distinct(), [(0,)])
+    meetings.clear()
+    found = jaccard_classes(documents(spark, rows[:800:2]), group_size=8, count_links=False)
+    assert_rows(found.select("component_id").distinct(), [(0,)])
+    assert sum(meetings) <= 2 * 400 / 8
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A  B"), (2, "A  B"), (None, "c"), (4, None), (5, None), (6, "")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))

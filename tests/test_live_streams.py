@@ -264,7 +264,8 @@ def test_an_order_is_either_reconciled_or_set_aside(side_by_side, tmp_path, job,
         live(orders((None, 60_000)), payments((None, 60_000)))
         placed = orders(("late", 59_999), ("in time", 60_000), first_seq=1)
         assert live(placed, until=Until.END_OF_INPUT).count() == 1
-        late = spark.read.parquet(f"{tmp_path}/{label}/out/{label}-late").drop("label", "batch")
+        late = spark.read.parquet(f"{tmp_path}/{label}/out/{label}-late")
+        late = late.drop("label", "written_day", "written_hour", "batch")
         assert_rows(late, [("app", *placed[0], None)])
 
     side_by_side(check)

@@ -14,6 +14,7 @@ from clicktide.analytics.journeys import attributable
 from clicktide.functions.urls import item_url
 from clicktide.operators.joins import lookup, stack
 from clicktide.operators.ranking import rank
+from clicktide.operators.sizing import tasks_for
 from clicktide.session import iterative
 from clicktide.sources.scratch import materialize
 
@@ -21,6 +22,10 @@ from clicktide.sources.scratch import materialize
 _ALL_ITEMS = 0
 # Votes are counted in whole fractions of this, so that their sums do not depend on row order.
 _WHOLE_VOTE = 10_000
+# The viewers of an item are polled in panels of about this many.
+_PANEL_USERS = 20_000
+# So many places of each chart, which nearly all users are offered, are sent to every task.
+_HEAD_PLACES = 200
 
 
 @iterative
@@ -41,20 +46,36 @@ def suggest_items(
     )
     items = materialize(seen.groupBy("item_url").agg(F.count("*").alias("users")))
     founders = items.orderBy(F.desc("users"), "item_url").limit(max_groups)
-    grouped = founders.withColumn("group", F.xxhash64("item_url").bitwiseOR(1))
+    grouped = materialize(_numbered(founders))
+    tasks = tasks_for(seen, fan_out=2 * (top + 1))
+    voting_tasks = max(tasks, tasks_for(items, fan_out=max_groups))
     for _ in range(passes):
-        grouped = materialize(_regroup(seen, items, grouped))
+        grouped = materialize(_regroup(seen, items, grouped, voting_tasks))
 
     charts = _charts(stack(grouped, items.withColumn("group", F.lit(_ALL_ITEMS))))
+    unseen, is_head = _first_unseen(seen, charts, top, tasks), F.col("pos") <= _HEAD_PLACES
+    offers = stack(
+        lookup(unseen.where(is_head), F.broadcast(charts.where(is_head)), ["group", "pos"]),
+        lookup(unseen.where(~is_head), charts, ["group", "pos"]),
+    )
     scores = (
-        lookup(_first_unseen(seen, charts, top), charts, ["group", "pos"])
+        offers.select("user_name", "item_url", (F.col("liking") * F.col("pull")).alias("score"))
+        .repartition(tasks, "user_name")
         .groupBy("user_name", "item_url")
-        .agg(F.max(F.col("liking") * F.col("pull")).alias("score"))
+        .agg(F.max("score").alias("score"))
     )
     best = rank(scores, ["user_name"], "score", ["item_url"], top)
     return best.select("user_name", "pos", "item_url")
 
 
+def _numbered(founders: DataFrame) -> DataFrame:
+    """The few founding items, each with its `group`: a small number, which keeps lists short."""
+    founder = F.struct(F.xxhash64("item_url").alias("order"), "item_url", "users")
+    listed = founders.agg(F.sort_array(F.collect_list(founder)).alias("all"))
+    numbered = listed.select(F.posexplode("all"))
+    return numbered.select("col.item_url", "col.users", (F.col("pos") + 1).alias("group"))
+
+
 def _charts(grouped: DataFrame) -> DataFrame:
     """Each group's items by popularity, with their `pull`: their share of the group's views."""
     ranked = rank(grouped, ["group"], "users", ["item_url"])
@@ -68,27 +89,41 @@ def _views(grouped: DataFrame) -> DataFrame:
     return grouped.groupBy("group").agg(F.sum("users").alias("views"))
 
 
-def _regroup(seen: DataFrame, items: DataFrame, grouped: DataFrame) -> DataFrame:
+def _regroup(seen: DataFrame, items: DataFrame, grouped: DataFrame, tasks: int) -> DataFrame:
     """Put each item in the group to which its viewers' other items belong most, beyond chance.
 
     A viewer has one vote, shared out over their groups, so robots and shared accounts count no
-    more than anyone else.
+    more than anyone else. A viewer's groups travel as one list, which is unpacked only in the
+    item's task: an account that has seen everything is then spread over all of them.
     """
     own_groups = grouped.select("item_url", F.col("group").alias("own"))
-    placed = lookup(seen, own_groups, ["item_url"], "left")
+    panel = F.pmod(F.xxhash64("user_name"), F.ceil(F.col("users") / _PANEL_USERS)).alias("panel")
+    placed = lookup(seen, lookup(items, own_groups, ["item_url"], "left"), ["item_url"])
+    placed = materialize(placed.select("user_name", "item_url", "own", panel))
     tastes = (
-        placed.dropna()
+        placed.dropna(subset=["own"])
         .groupBy("user_name", F.col("own").alias("group"))
         .count()
-        .withColumn("total", F.sum("count").over(Window.partitionBy("user_name")))
+        .groupBy("user_name")
+        .agg(
+            F.collect_list(F.struct("group", "count")).alias("tastes"),
+            F.sum("count").alias("total"),
+        )
+        .select("user_name", "total", "tastes.group", F.col("tastes.count").cast("array<int>"))
+        .toDF("user_name", "total", "group", "count")
     )
-    others = F.col("count") - F.col("group").eqNullSafe(F.col("own")).cast("int")
+    others = F.col("count") - F.col("group").eqNullSafe(F.col("own")).cast("bigint")
     all_views = grouped.agg(F.sum("users")).scalar()
     by_chance = F.col("views") / all_views * F.sum("votes").over(Window.partitionBy("item_url"))
     return (
         lookup(placed, tastes, ["user_name"])
-        .groupBy("item_url", "group")
+        .repartition(tasks, "item_url", "panel")
+        .select("item_url", "panel", "own", "total", F.inline(F.arrays_zip("group", "count")))
+        .groupBy("item_url", "panel", "group")
         .agg(F.sum(F.floor(_WHOLE_VOTE * others / F.col("total"))).alias("votes"))
+        .repartition(tasks, "item_url")
+        .groupBy("item_url", "group")
+        .agg(F.sum("votes").alias("votes"))
         .join(F.broadcast(_views(grouped)), "group")
         .withColumn("excess", F.col("votes") - by_chance)
         .groupBy("item_url")
@@ -97,7 +132,7 @@ def _regroup(seen: DataFrame, items: DataFrame, grouped: DataFrame) -> DataFrame
     )
 
 
-def _first_unseen(seen: DataFrame, charts: DataFrame, top: int) -> DataFrame:
+def _first_unseen(seen: DataFrame, charts: DataFrame, top: int, tasks: int) -> DataFrame:
     """Unseen places in the charts, among them the first `top` of each of a user's groups.
 
     Every such place lies at most `top` below the head of the chart or a seen place, and no lower
@@ -112,6 +147,7 @@ def _first_unseen(seen: DataFrame, charts: DataFrame, top: int) -> DataFrame:
     liking = F.when(F.col("group") == _ALL_ITEMS, 1).otherwise(F.col("count")).alias("liking")
     return (
         starts.where(F.col("pos") <= lowest)
+        .repartition(tasks, "user_name", "group")
         .withColumn("step", F.explode(steps))
         .groupBy("user_name", "group", liking, (F.col("pos") + step).alias("pos"))
         .agg(F.min(step).alias("step"))

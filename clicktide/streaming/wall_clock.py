@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -15,10 +16,15 @@ from pyspark.sql.types import StructType
 from clicktide.functions.clock import now_ms
 from clicktide.operators.handlers import Handlers, KeyContext
 from clicktide.operators.joins import connect
-from clicktide.operators.keyed import SAVED_COLUMNS
 from clicktide.sources.schemas import as_schema
-
-_WITH_NULLS = {"ignoreNullFields": "false"}
+from clicktide.streaming.shards import (
+    DEFAULT_SHARDS,
+    SHARD_STATE,
+    as_json,
+    by_shard,
+    load_shard,
+    store_shard,
+)
 
 
 def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
@@ -31,46 +37,59 @@ def wall_clock_follow_ups(stream: DataFrame, delay_ms: int) -> DataFrame:
     return connect("kind", arrival=arrivals, timer=timers).withColumn("emitted_ms", now_ms())
 
 
-def process_by_wall_clock(stream: DataFrame, keys: Sequence[str], handlers: Handlers) -> DataFrame:
+def process_by_wall_clock(
+    stream: DataFrame, keys: Sequence[str], handlers: Handlers, shards: int = DEFAULT_SHARDS
+) -> DataFrame:
     """What `handlers` emit if their timers follow the wall clock, which they read as `now_ms`.
 
     States and timers live in Spark's state store, and its timeouts fire them even if no more input
     comes. A key's due timers fire before its new rows, which come in no fixed order. Equal rows
     are merged before the shuffle and bear their number as `copies`, so a stream with only the
     columns that the handlers need has no hot keys. All values must be ones that JSON can hold.
+    Keys are stored in `shards` entries, a number that must stay the same across restarts.
     """
 
-    def run(
-        key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
+    def run(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         emitted: list[tuple] = []
-        context = KeyContext(key, emitted.append, *(state.getOption or ()))
-        context.now_ms = state.getCurrentProcessingTimeMs()
+        contexts: dict[str, KeyContext] = {}
+        saved, clock_ms = load_shard(state), state.getCurrentProcessingTimeMs()
+
+        def wake(key: str) -> KeyContext:
+            if key not in contexts:
+                values = tuple(json.loads(key).values())
+                contexts[key] = context = KeyContext(values, emitted.append, *saved.pop(key, ()))
+                context.now_ms = clock_ms
+                context.fire_timers(clock_ms + 1, handlers.on_timer)
+            return contexts[key]
 
         def results() -> Iterator[pd.DataFrame]:
-            context.fire_timers(context.now_ms + 1, handlers.on_timer)
             if emitted:
                 yield pd.DataFrame({"row": [json.dumps(dict(zip(names, row))) for row in emitted]})
                 emitted.clear()
 
+        for key in [key for key, (_, timers) in saved.items() if timers and timers[0] <= clock_ms]:
+            wake(key)
         yield from results()
         for chunk in () if state.hasTimedOut else chunks:
-            for row, copies in zip(chunk["row"], chunk["copies"]):
-                handlers.on_row(json.loads(row) | {"copies": copies}, context)
+            arrived: Counter[tuple[str, str]] = Counter()
+            for key, row, copies in zip(chunk["key"], chunk["row"], chunk["copies"]):
+                arrived[key, row] += copies
+            for (key, row), copies in arrived.items():
+                handlers.on_row(json.loads(row) | {"copies": copies}, wake(key))
+            for key, _ in arrived:
+                contexts[key].fire_timers(clock_ms + 1, handlers.on_timer)
             yield from results()
-        if saved := context.save():
-            state.update(saved)
-            for due_ms in saved[1][:1]:
-                state.setTimeoutDuration(due_ms - context.now_ms)
-        else:
-            state.remove()
+        saved |= {key: kept for key, context in contexts.items() if (kept := context.save())}
+        store_shard(state, saved)
+        if pending := [timers[0] for _, timers in saved.values() if timers]:
+            state.setTimeoutDuration(min(pending) - clock_ms)
 
     schema = StructType(stream.select(*keys).schema.fields + as_schema(handlers.schema).fields)
-    names, values = schema.names, F.struct(*stream.drop(*keys).columns)
-    rows = stream.select(*keys, F.to_json(values, _WITH_NULLS).alias("row"))
+    names = schema.names
+    rows = stream.select(*keys, as_json(*stream.drop(*keys).columns).alias("row"))
     merged = rows.mapInArrow(_merge_copies, f"{rows.schema.toDDL()}, copies bigint")
-    emitted = merged.groupBy(*keys).applyInPandasWithState(
-        run, "row string", SAVED_COLUMNS, "append", GroupStateTimeout.ProcessingTimeTimeout
+    emitted = by_shard(merged, keys, shards).applyInPandasWithState(
+        run, "row string", SHARD_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     return emitted.select(F.inline(F.array(F.from_json("row", schema))))
 

@@ -7,7 +7,8 @@ Sums are combined before the shuffle, and the joins are of the kind that Spark s
 
 from __future__ import annotations
 
-from itertools import count, product
+import math
+from itertools import count, pairwise, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -44,31 +45,128 @@ def stationary_shares(nodes: DataFrame, links: DataFrame, tolerance: float) -> D
     The walker follows a link with the chance `weight`, and otherwise jumps to any node; a node's
     weights must sum to less than 1. Every share is right to within the relative `tolerance`.
 
-    The shares are proportional to the solution of ``visits = 1 + inflow(visits)``. If that equation
-    is off by at most e at every node, so is each node's `visits`, relatively, which gives a strict
-    rule for stopping. After each block, its last iterates are mixed to cancel their errors (reduced
-    rank extrapolation), which saves about two steps in three.
+    The shares are proportional to the solution of ``visits = 1 + inflow(visits)``. How far that
+    equation is off gives a strict rule for stopping; see `_relative_error`. Nodes with one way in
+    sit out the steps, and are worked out from their neighbour at the end.
     """
+    links = materialize(links.select("src", "dst", "weight"))
+    followers = materialize(_followers(links))
+    visits = _solve_visits(*_bypass(followers, nodes, links), tolerance)
+    followed = lookup(followers, visits.withColumnRenamed("id", "origin"), ["origin"])
+    own_visits = (1 + F.col("lead") * F.col("visits")).alias("visits")
+    visits = materialize(stack(visits, followed.select("id", own_visits)))
+    (total,) = visits.agg(F.sum("visits")).first()
+    return visits.select("id", (F.col("visits") / F.lit(total)).alias("share"))
+
+
+def _followers(links: DataFrame) -> DataFrame:
+    """Nodes whose only way in, of weight `lead`, comes from an `origin` that is no such node."""
+    only_ways_in = materialize(
+        links.groupBy(F.col("dst").alias("id"))
+        .agg(F.count("*").alias("n"), F.min("src").alias("origin"), F.min("weight").alias("lead"))
+        .where(F.col("n") == 1)
+        .drop("n")
+    )
+    return lookup(only_ways_in, only_ways_in.select("id").toDF("origin"), ["origin"], "left_anti")
+
+
+def _bypass(
+    followers: DataFrame, nodes: DataFrame, links: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The other nodes and the links between them, such that their visits stay the same.
+
+    A follower's links start at its origin instead. The walks that begin on it are added to the
+    `starts` of the nodes that it leads to.
+    """
+    onward = lookup(links, followers.withColumnRenamed("id", "src"), ["src"], "left")
+    weight, lead = F.col("weight"), F.col("lead")
+    merged = materialize(
+        lookup(onward, followers.select("id").toDF("dst"), ["dst"], "left_anti").select(
+            F.coalesce("origin", "src").alias("src"),
+            "dst",
+            F.coalesce(lead * weight, weight).alias("weight"),
+            F.when(lead.isNotNull(), weight).alias("starts"),
+        )
+    )
+    direct, detours = merged.where(F.isnull("starts")), merged.where(F.isnotnull("starts"))
+    kept = nodes.join(followers, "id", "left_anti").select("id", F.lit(1.0).alias("starts"))
+    starts = stack(kept, detours.select(F.col("dst").alias("id"), "starts"))
+    shortcuts = detours.groupBy("src", "dst").agg(F.sum(weight).alias("weight"))
+    return starts.groupBy("id").agg(F.sum("starts").alias("starts")), stack(direct, shortcuts)
+
+
+def _solve_visits(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+    """Solve ``visits = starts + inflow(visits)``, so that its shares are within `tolerance`.
+
+    After each block, its last iterates are mixed to cancel their errors (reduced rank
+    extrapolation), which saves about two steps in three.
+    """
+    weight, is_loop = F.col("weight"), F.col("src") == F.col("dst")
+    # Steps from a node to itself are not taken: each arrival is worth `dwell` visits instead.
+    nodes = materialize(
+        stack(nodes, links.where(is_loop).select(F.col("src").alias("id"), weight))
+        .groupBy("id")
+        .agg(F.sum("starts").alias("starts"), (1 / (1 - _sum_or_zero(weight))).alias("dwell"))
+    )
+    horizon, dwell = _horizon(nodes, links), F.col("dwell")
+    onward = lookup(links.where(~is_loop), nodes.withColumnRenamed("id", "src"), ["src"])
     # A link without weight from each node to itself carries its `visits` and latest increments on.
     stays = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    links = materialize(stack(links.select("src", "dst", "weight"), stays))
-    oldest, *newer = map(F.col, _INCREMENTS)
-    shifted = zip(["visits", *_INCREMENTS], [F.col("visits") + oldest, *newer])
-    step = [F.sum(F.when(F.col("weight").isNull(), kept)).alias(name) for name, kept in shifted]
-    step.append(F.zeroifnull(F.sum(newer[-1] * F.col("weight"))).alias(_INCREMENTS[-1]))
+    links = materialize(stack(onward.select("src", "dst", (weight * dwell).alias("weight")), stays))
 
-    estimate = nodes.select("id", F.lit(0.0).alias("visits"), F.lit(1.0).alias(_INCREMENTS[-1]))
+    first = _INCREMENTS[0]
+    estimate = nodes.select("id", F.lit(0.0).alias("visits"), F.col("starts").alias(first))
     while True:
-        estimate = estimate.withColumns(dict.fromkeys(_INCREMENTS[:-1], F.lit(0.0)))
-        for _ in range(_WALK_STEPS_PER_BLOCK):
-            estimate = _along(links, estimate).agg(*step)
-        estimate, worst_error, total = _extrapolate(materialize(estimate))
-        if 2 * worst_error <= tolerance * (1 - worst_error):
-            return estimate.select("id", (F.col("visits") / total).alias("share"))
+        estimate, worst_error = _extrapolate(materialize(_walk_block(links, estimate)), horizon)
+        if 2 * worst_error <= tolerance * (1 - 2 * worst_error):
+            visits = (F.col("visits") * dwell).alias("visits")
+            return estimate.join(nodes, "id").select("id", visits)
+
+
+def _walk_block(links: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Take a block of steps. Only the increments of the last few are kept apart from `visits`."""
+    weight, first = F.col("weight"), _INCREMENTS[0]
+
+    def step(rows: DataFrame, kept: dict[str, Column], sent: str, received: str) -> DataFrame:
+        own = [F.sum(F.when(weight.isNull(), value)).alias(name) for name, value in kept.items()]
+        return _along(links, rows).agg(*own, _sum_or_zero(F.col(sent) * weight).alias(received))
+
+    for _ in range(_WALK_STEPS_PER_BLOCK - len(_INCREMENTS) + 1):
+        estimate = step(estimate, {"visits": F.col("visits") + F.col(first)}, first, first)
+    for latest, following in pairwise(_INCREMENTS):
+        kept = {name: F.col(name) for name in estimate.columns if name != "id"}
+        estimate = step(estimate, kept, latest, following)
+    return estimate
+
+
+def _sum_or_zero(value: Column) -> Column:
+    return F.zeroifnull(F.sum(value))
+
+
+def _horizon(nodes: DataFrame, links: DataFrame) -> float:
+    """At most how many times its visits a node receives if all visits walk on for ever.
+
+    No step brings it more than its own visits, which are at least 1, nor more than all that are
+    still walking, which shrink by the highest chance to follow a link.
+    """
+    chances = links.groupBy("src").agg(F.sum("weight").alias("chance"))
+    (follow,), (starts,) = chances.agg(F.max("chance")).first(), nodes.agg(F.sum("starts")).first()
+    if not follow or follow >= 1:
+        return math.inf
+    return math.ceil(math.log((starts or 1) / (1 - follow), 1 / follow)) + 1 / (1 - follow)
+
+
+def _relative_error(visits: Column, off: Column, horizon: float) -> Column:
+    """Aggregate: a bound, to first order, on the relative error of any node's `visits`.
+
+    If the equation is `off` by at most ``a + b * visits`` at every node, that error is at most
+    ``a + b * horizon``. Without b, the steps would grow with the visits of the largest hub.
+    """
+    return F.least(F.max(F.abs(off)), F.max(2 * F.abs(off) / (1 + F.abs(visits) / horizon)))
 
 
-def _extrapolate(block: DataFrame) -> tuple[DataFrame, float, float]:
-    """The best mix of a block's last iterates, its largest error and its sum.
+def _extrapolate(block: DataFrame, horizon: float) -> tuple[DataFrame, float]:
+    """The best mix of a block's last iterates, and its `_relative_error`.
 
     The error of an iterate is its next increment. The last iterate stands in if the mix is no
     better, so that every block makes progress.
@@ -87,12 +185,12 @@ def _extrapolate(block: DataFrame) -> tuple[DataFrame, float, float]:
         for mix in (np.eye(size)[-1], least_squares / least_squares.sum())
     ]
     measures = [
-        F.array(*map(F.zeroifnull, [F.sum(F.abs(error)), F.max(F.abs(error)), F.sum(visits)]))
+        F.array(*map(F.zeroifnull, [F.sum(F.abs(error)), _relative_error(visits, error, horizon)]))
         for visits, error in candidates
     ]
     figures = list(block.agg(*measures).first())
-    (visits, error), (_, worst, total) = candidates[figures.index(min(figures))], min(figures)
-    return block.select("id", visits.alias("visits"), error.alias(_INCREMENTS[-1])), worst, total
+    (visits, error), (_, worst) = candidates[figures.index(min(figures))], min(figures)
+    return block.select("id", visits.alias("visits"), error.alias(_INCREMENTS[0])), worst
 
 
 @iterative

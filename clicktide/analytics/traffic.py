@@ -17,6 +17,7 @@ from clicktide.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to
 from clicktide.functions.columns import ColumnOrName, as_column
 from clicktide.operators.intervals import open_totals
 from clicktide.operators.joins import lookup, stack
+from clicktide.operators.sizing import tasks_for
 from clicktide.operators.windows import (
     BOUNDS,
     SLIDING,
@@ -129,6 +130,7 @@ def rollup(clicks: DataFrame, grains: Mapping[str, int] = GRAINS) -> DataFrame:
     """`pv`, `uv` and `pv_per_uv` per period of every grain, and of grain 'all', which starts at 0.
 
     Each grain must be a multiple of the finest, whose counts per visitor feed all the others.
+    Even the busiest visitor has one such count a period, so all of theirs are summed in one task.
     """
     finest = min(grains.values())
     if any(period % finest for period in grains.values()):
@@ -140,6 +142,7 @@ def rollup(clicks: DataFrame, grains: Mapping[str, int] = GRAINS) -> DataFrame:
     ]
     visitors = (
         clicks_per("user_name", clicks, Windows.tumbling(finest))
+        .repartition(tasks_for(clicks, fan_out=len(periods)), "user_name")
         .select(F.inline(F.array(*periods)), "user_name", "clicks")
         .groupBy("grain", "start_ms", "user_name")
         .agg(F.sum("clicks").alias("clicks"))

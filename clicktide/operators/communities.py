@@ -8,16 +8,21 @@ everything into one community, as it does under plain label propagation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.operators.joins import lookup, stack
-from clicktide.session import iterative
+from clicktide.operators.sizing import tasks_for
+from clicktide.session import iterative, scoped_settings
 from clicktide.sources.scratch import materialize
 
 _MOVES_PER_LEVEL = 4
 # A level that raises modularity by less than this is the last.
 _MIN_GAIN = 0.01
+# The links of a node with more neighbours than this are not gathered in one task.
+_HUB_NEIGHBOURS = 100_000
+# Lets two tables that are dealt out by block be joined on block and node where they lie.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @iterative
@@ -48,7 +53,7 @@ def _measure(links: DataFrame) -> tuple[DataFrame, float, float]:
     """Each node's `degree`, their sum, and the modularity if every node is a community."""
     loops = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
     sums = [F.sum("weight").cast("double").alias("degree"), F.sum(loops).alias("inner")]
-    degrees = materialize(links.groupBy("src").agg(*sums))
+    degrees = materialize(links.groupBy("src").agg(*sums, F.count("*").alias("neighbours")))
     totals = degrees.agg(F.sum("degree"), F.sum("inner"), F.sum(F.pow("degree", 2)))
     total, inner, squares = totals.first()
     return degrees, total, inner / total - squares / total**2 if total else 0.0
@@ -58,29 +63,57 @@ def _move_nodes(links: DataFrame, degrees: DataFrame, total: float) -> DataFrame
     """Each node's `label` after a few moves that all nodes make at the same time.
 
     Moves go to higher and to lower labels in turn, so that two nodes never merely swap places.
+    Links are dealt out once, in blocks that hold all links of their nodes. A move then sends each
+    label once to every block that needs it. Only the links of hubs are shuffled anew.
     """
+    blocks = tasks_for(links)
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        # With spare partitions, blocks seldom share one.
+        return rows.repartition(3 * blocks, "block")
+
+    hubs = materialize(degrees.where(F.col("neighbours") > _HUB_NEIGHBOURS).select("src", "degree"))
+    own_place = degrees.select("src", "degree", F.col("src").alias("dst"), F.lit(0).alias("weight"))
+    ties = stack(links.where(F.col("src") != F.col("dst")), own_place)
+    hub_ties = None if hubs.isEmpty() else materialize(lookup(ties.drop("degree"), hubs, ["src"]))
+    block = F.pmod(F.xxhash64("src"), F.lit(blocks)).cast("int")
+    block_ties = (
+        by_block(lookup(ties, hubs, ["src"], "left_anti").withColumn("block", block))
+        .withColumn("degree", F.max("degree").over(Window.partitionBy("block", "src")))
+        .persist()
+    )
+    labels = degrees.select(F.col("src").alias("id"), "degree", F.col("src").alias("label"))
+    try:
+        routes = materialize(block_ties.groupBy("dst").agg(F.collect_set("block").alias("block")))
+        for move in range(_MOVES_PER_LEVEL):
+            volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+            places = lookup(labels.select(F.col("id").alias("dst"), "label"), volumes, ["label"])
+            sent = by_block(lookup(routes, places, ["dst"]).withColumn("block", F.explode("block")))
+            moved = _choose(block_ties.join(sent, ["block", "dst"]), total, move, "block")
+            if hub_ties is not None:
+                moved = stack(moved, _choose(lookup(hub_ties, places, ["dst"]), total, move))
+            with scoped_settings(links.sparkSession, _JOIN_IN_PLACE):
+                labels = materialize(moved)
+    finally:
+        block_ties.unpersist()
+    return labels.drop("degree")
+
+
+def _choose(ties: DataFrame, total: float, move: int, *within: str) -> DataFrame:
+    """Each node's next `label`, given its ties with the `label` and `volume` at their far ends."""
     degree, is_own, label = F.col("degree"), F.col("is_own"), F.col("label")
-    own_place = degrees.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
-    ties = lookup(links.where(F.col("src") != F.col("dst")), degrees, ["src"])
-    ties = materialize(stack(ties, own_place))
     volume_of_others = F.col("volume") - F.when(is_own, degree).otherwise(0)
     gain = F.col("weight") - degree * volume_of_others / total
     holds_the_node = F.bool_or(F.col("src") == F.col("dst"))
-
-    labels = degrees.select(F.col("src").alias("id"), "degree", F.col("src").alias("label"))
-    for move in range(_MOVES_PER_LEVEL):
-        volumes = labels.groupBy("label").agg(F.sum(degree).alias("volume"))
-        places = lookup(labels.select(F.col("id").alias("dst"), "label"), volumes, ["label"])
-        allowed = F.least if move % 2 else F.greatest
-        best, own = F.max_by(label, F.struct(gain, is_own, label)), F.max(F.when(is_own, label))
-        labels = materialize(
-            lookup(ties, places, ["dst"])
-            .groupBy("src", "degree", "label", "volume")
-            .agg(F.sum("weight").alias("weight"), holds_the_node.alias("is_own"))
-            .groupBy(F.col("src").alias("id"), "degree")
-            .agg(allowed(best, own).alias("label"))
-        )
-    return labels.drop("degree")
+    allowed = F.least if move % 2 else F.greatest
+    best, own = F.max_by(label, F.struct(gain, is_own, label)), F.max(F.when(is_own, label))
+    return (
+        ties.groupBy(*within, "src", "degree", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), holds_the_node.alias("is_own"))
+        .groupBy(*within, "src", "degree")
+        .agg(allowed(best, own).alias("label"))
+        .select(F.col("src").alias("id"), "degree", "label")
+    )
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -17,6 +17,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicktide.operators.windows import EVENT_TIME
 from clicktide.streaming.event_time import with_event_time
+from clicktide.streaming.shards import (
+    DEFAULT_SHARDS,
+    SHARD_STATE,
+    by_shard,
+    load_shard,
+    store_shard,
+)
 
 
 def first_sightings(
@@ -34,21 +41,28 @@ def first_sightings(
     return timed.dropDuplicates([*keys, EVENT_TIME]).drop(EVENT_TIME)
 
 
-def latest_of_earlier_batches(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key of a micro-batch, its row of highest integer `order` in those before, if any."""
+def latest_of_earlier_batches(
+    stream: DataFrame, keys: Sequence[str], order: str, shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """For each key of a micro-batch, its row of highest integer `order` in those before, if any.
+
+    Keys are stored in `shards` entries, a number that must stay the same across restarts.
+    """
 
     def swap(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = max(pair for chunk in chunks for pair in zip(chunk["place"], chunk["row"]))
-        before = state.getOption
-        state.update(max(latest, before or latest))
-        if before:
-            yield pd.DataFrame({"row": before[1:]})
+        before, latest = load_shard(state), {}
+        for chunk in chunks:
+            for key, *placed in zip(*(chunk[name].tolist() for name in ("key", "place", "row"))):
+                latest[key] = max(placed, latest.get(key) or before.get(key) or placed)
+        store_shard(state, before | latest)
+        if known := [before[key][1] for key in latest if key in before]:
+            yield pd.DataFrame({"row": known})
 
     rows = _one_per_key_and_batch(stream, keys, order).select(
         *keys, F.col(order).alias("place"), F.to_json(F.struct("*")).alias("row")
     )
-    earlier = rows.groupBy(*keys).applyInPandasWithState(
-        swap, "row string", "place bigint, row string", "append", GroupStateTimeout.NoTimeout
+    earlier = by_shard(rows, keys, shards).applyInPandasWithState(
+        swap, "row string", SHARD_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return earlier.select(F.inline(F.array(F.from_json("row", stream.schema))))
 

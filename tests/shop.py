@@ -60,8 +60,8 @@ class Shop:
 
     def sql(self, query: str) -> pa.Table:
         with duckdb.connect() as database:
-            for feed in ALL_FEEDS:
-                database.read_parquet(self.path(feed)).create_view(feed.name)
+            for table in self.folder.glob("*.parquet"):
+                database.read_parquet(str(table)).create_view(table.stem)
             return pa.table(database.sql(query))
 
 
